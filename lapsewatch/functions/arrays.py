@@ -1,9 +1,23 @@
-"""Searching sorted arrays."""
+"""Helpers for expressions over arrays."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bind(*values: Column, then: Callable[..., Column]) -> Column:
+    """Compute ``values`` once per row and pass them to ``then`` as lambda variables.
+
+    Spark may inline a plain column into a lambda and recompute it for every element, which is
+    quadratic in the length of the array. It cannot do that to a lambda variable.
+    """
+    if not values:
+        return then()
+    return F.transform(F.array(values[0]), lambda first: bind(*values[1:], then=partial(then, first)))[0]
+
+
 def count_at_most(ascending: Column, value: Column) -> Column:
     """How many elements of an ascending array are at most ``value``, by binary search; 0 for null."""
     top_bit = F.floor(F.log2(F.greatest(F.array_size(ascending), F.lit(1)) + 0.5)).cast("int")

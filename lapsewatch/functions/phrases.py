@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.constants import constant
-from lapsewatch.functions.text import NOT_SPACE, SPACE
+from lapsewatch.functions.text import NOT_SPACE
 from lapsewatch.functions.valence import DAMPING_BY_DISTANCE, NEGATION_FACTOR, Cursor, RuleSet
 
 # Published idioms and their valences, which replace those of the words in them.
@@ -41,12 +41,12 @@ EMOJI = {"🙂": 1.5, "😀": 2.0, "😊": 2.2, "😍": 2.8, "👍": 1.8, "🙁"
 
 
 def _token_pattern() -> str:
-    """An emoticon that ends a run of characters, an emoji anywhere, or a word as in the core rules."""
+    """A word as in the core rules, an emoji anywhere, or an emoticon that ends a run of characters."""
     faces = "|".join(rf"\Q{face}\E" for face in EMOTICONS)
     emoji = "".join(EMOJI)
     emoticon = rf"(?i:{faces})(?=[.,!?]*+(?!{NOT_SPACE}))"
-    word_end = rf"[^{SPACE}\p{{Punct}}{emoji}]"
-    return f"{emoticon}|[{emoji}]|{word_end}[^{SPACE}{emoji}]*{word_end}"
+    word = rf"(?!\p{{Punct}})[{NOT_SPACE}&&[^{emoji}]]{{2,}}(?<!\p{{Punct}})"
+    return f"{word}|[{emoji}]|{emoticon}"
 
 
 def _phrase(at: Cursor, start: int, length: int) -> Column:
@@ -59,15 +59,14 @@ def _phrase(at: Cursor, start: int, length: int) -> Column:
 
 def _boost(at: Cursor, offset: int) -> Column:
     """What the booster, or the hedge that ends, at an offset adds to a word's magnitude."""
-    entry = at.entry(offset)
-    booster = entry["valence"] + F.signum(entry["valence"]) * at.emphasis(offset)
-    hedged = _phrase(at, offset - 1, 2).isin(*HEDGES)
-    return F.when(entry["kind"] == "booster", booster).when(hedged, HEDGE_GAIN).otherwise(0.0)
+    booster = at.entry(offset)["booster"]
+    hedge = F.when(_phrase(at, offset - 1, 2).isin(*HEDGES), HEDGE_GAIN).otherwise(0.0)
+    return F.coalesce(booster + F.signum(booster) * at.emphasis(offset), hedge)
 
 
 def _negation(at: Cursor, offset: int) -> Column:
     """The factor that the token at an offset puts on a word after it."""
-    negates = (at.entry(offset)["kind"] == "negator") | at.token(offset).rlike("n['’]t$")
+    negates = at.entry(offset)["negator"].isNotNull() | at.token(offset).rlike("n['’]t$")
     if offset == -1:
         superlative = F.coalesce(at.token(-2).isin("at", "very"), F.lit(False))
         negates |= (at.token(-1) == "no") | ((at.token(-1) == "least") & ~superlative)
@@ -82,20 +81,20 @@ def _token_score(at: Cursor) -> Column:
     idiom_here = F.when(opens_idiom, F.coalesce(*[idioms[_phrase(at, 0, length)] for length in lengths]))
     earlier_idioms = [idioms[_phrase(at, -back, length)] for length in lengths for back in range(1, length)]
 
-    word = at.entry()
+    valence = at.entry()["word"]
     only_modifies = (
         F.coalesce(*earlier_idioms).isNotNull()
         | _phrase(at, 0, 2).isin(*HEDGES)
         | _phrase(at, -1, 2).isin(*HEDGES, *STRESSING_PHRASES)
-        | ((at.token() == "no") & (at.entry(1)["kind"] == "word"))
+        | ((at.token() == "no") & at.entry(1)["word"].isNotNull())
     )
-    magnitude = F.abs(word["valence"]) + F.when(at.token().isin(*EMOTICONS), 0.0).otherwise(at.emphasis())
-    direction = F.signum(word["valence"])
+    magnitude = F.abs(valence) + F.when(at.token().isin(*EMOTICONS), 0.0).otherwise(at.emphasis())
+    direction = F.signum(valence)
     for distance, damping in DAMPING_BY_DISTANCE.items():
         magnitude += _boost(at, -distance) * damping
         direction *= _negation(at, -distance)
     word_score = F.when(only_modifies, 0.0).otherwise(magnitude * direction)
-    return F.coalesce(idiom_here, F.when(word["kind"] == "word", word_score))
+    return F.coalesce(idiom_here, F.when(valence.isNotNull(), word_score))
 
 
 FULL_RULES = RuleSet(_token_pattern(), _token_score, {**EMOTICONS, **EMOJI})

@@ -3,13 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
-_TOKEN_END = rf"[^{SPACE}\p{{Punct}}]"
 
 # A run without Unicode white space, from its first to its last character that is not ASCII
-# punctuation. Needing two such characters leaves out tokens of one character.
-TOKEN = f"{_TOKEN_END}{NOT_SPACE}*{_TOKEN_END}"
+# punctuation, provided that this leaves at least two characters.
+TOKEN = rf"[{NOT_SPACE}&&\P{{Punct}}]{NOT_SPACE}+(?<!\p{{Punct}})"
 
 
 def is_blank(text: Column) -> Column:
@@ -22,8 +20,9 @@ def tokens(text: Column, pattern: str = TOKEN) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def is_all_capitals(token: Column) -> Column:
-    return (token == F.upper(token)) & (token != F.lower(token))
+def count_up_to(text: Column, mark: str, most: int) -> Column:
+    """How often a punctuation mark occurs, counting no further than ``most``."""
+    return F.when(text.contains(mark), F.size(F.split(text, f"\\{mark}", most + 1)) - 1).otherwise(0)
 
 
 def has_lower_case(text: Column) -> Column:

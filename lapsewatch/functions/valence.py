@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arrays import bind
 from lapsewatch.functions.numbers import ROUNDING_NOISE
-from lapsewatch.functions.text import TOKEN, has_lower_case, is_all_capitals, tokens
+from lapsewatch.functions.text import TOKEN, count_up_to, has_lower_case, tokens
 
 # The published weights of the rules.
 CAPITALS_GAIN = 0.733
@@ -21,11 +22,13 @@ WEIGHT_BEFORE_BUT = 0.5
 WEIGHT_AFTER_BUT = 1.5
 EXCLAMATION_GAIN = 0.292
 MAX_EXCLAMATIONS = 4
-QUESTION_GAIN = 0.18
-MANY_QUESTIONS_GAIN = 0.96
+GAIN_BY_QUESTION_MARKS = (0.0, 0.0, 0.36, 0.54, 0.96)
 NORMALISER = 15.0
 
-# Maps a lower-case token to its lexicon entry, a struct of ``kind`` and ``valence``, or to null.
+# A lexicon entry has a field for each kind of token. That of its own kind holds its valence.
+KINDS = ("word", "booster", "negator")
+
+# Maps a lower-case token to its lexicon entry, or to null.
 Lookup = Callable[[Column], Column]
 
 
@@ -40,16 +43,20 @@ class Cursor:
     index: Column
 
     def token(self, offset: int = 0) -> Column:
-        return F.get(self.lowered, self.index + offset)
+        return self._of(self.lowered, offset)
 
     def entry(self, offset: int = 0) -> Column:
-        return F.get(self.entries, self.index + offset)
+        return self._of(self.entries, offset)
 
     def emphasis(self, offset: int = 0) -> Column:
         """The gain of a token in capitals, which stands out only in a text that has lower case."""
-        shouted = self.mixed_case & is_all_capitals(F.get(self.spelled, self.index + offset))
+        spelled = self._of(self.spelled, offset)
+        shouted = (spelled != self.token(offset)) & (spelled == F.upper(spelled)) & self.mixed_case
         return F.when(shouted, CAPITALS_GAIN).otherwise(0.0)
 
+    def _of(self, values: Column, offset: int) -> Column:
+        return F.get(values, self.index + offset if offset else self.index)
+
 
 @dataclass(frozen=True)
 class RuleSet:
@@ -64,15 +71,13 @@ class RuleSet:
 
 
 def _core_token_score(at: Cursor) -> Column:
-    word = at.entry()
-    magnitude = F.abs(word["valence"]) + at.emphasis()
-    direction = F.signum(word["valence"])
+    valence = at.entry()["word"]
+    magnitude, direction = F.abs(valence) + at.emphasis(), F.signum(valence)
     for distance, damping in DAMPING_BY_DISTANCE.items():
         earlier = at.entry(-distance)
-        kind = earlier["kind"]
-        magnitude += F.when(kind == "booster", earlier["valence"] * damping).otherwise(0.0)
-        direction *= F.when(kind == "negator", NEGATION_FACTOR).otherwise(1.0)
-    return F.when(word["kind"] == "word", magnitude * direction)
+        magnitude += F.coalesce(earlier["booster"] * damping, F.lit(0.0))
+        direction *= F.nvl2(earlier["negator"], F.lit(NEGATION_FACTOR), F.lit(1.0))
+    return F.when(valence.isNotNull(), magnitude * direction)
 
 
 CORE_RULES = RuleSet(TOKEN, _core_token_score)
@@ -81,45 +86,27 @@ CORE_RULES = RuleSet(TOKEN, _core_token_score)
 def compound_score(text: Column, lookup: Lookup, rules: RuleSet = CORE_RULES) -> Column:
     """The sentiment of ``text`` in [-1, 1], to four places; 0 for null, blank or neutral text."""
 
-    def lower(spelled: Column) -> Column:
-        return F.struct(spelled.alias("spelled"), F.transform(spelled, F.lower).alias("lowered"))
+    def from_tokens(spelled: Column) -> Column:
+        return bind(F.transform(spelled, F.lower), then=lambda lowered: from_words(spelled, lowered))
 
-    def look_up(words: Column) -> Column:
-        lowered = words["lowered"]
-        return F.struct(
-            words["spelled"].alias("spelled"),
-            lowered.alias("lowered"),
-            F.transform(lowered, lookup).alias("entries"),
-            has_lower_case(text).alias("mixed_case"),
-            (F.array_position(lowered, "but") - 1).alias("but_index"),
-        )
+    def from_words(spelled: Column, lowered: Column) -> Column:
+        def add_up(entries: Column, mixed_case: Column, but_index: Column) -> Column:
+            def weighted(_entry: Column, index: Column) -> Column:
+                score = rules.token_score(Cursor(spelled, lowered, entries, mixed_case, index))
+                return score * _contrast_weight(index, but_index)
 
-    def add_up(words: Column) -> Column:
-        def weighted(_token: Column, index: Column) -> Column:
-            at = Cursor(words["spelled"], words["lowered"], words["entries"], words["mixed_case"], index)
-            return rules.token_score(at) * _contrast_weight(index, words["but_index"])
+            scores = F.transform(entries, weighted)
+            return F.aggregate(scores, F.lit(0.0), lambda total, score: F.coalesce(score + total, total), normalise)
 
-        scores = F.transform(words["entries"], weighted)
-        return F.aggregate(scores, F.lit(0.0), lambda total, score: F.coalesce(total + score, total))
+        but_index = F.array_position(lowered, "but").cast("int") - 1
+        return bind(F.transform(lowered, lookup), has_lower_case(text), but_index, then=add_up)
 
     def normalise(total: Column) -> Column:
-        stressed = total + F.signum(total) * _punctuation_gain(text)
-        score = F.round(stressed / F.sqrt(stressed * stressed + NORMALISER), 4)
-        return F.when(F.abs(total) <= ROUNDING_NOISE, 0.0).otherwise(score)
-
-    return _in_steps(tokens(text, rules.token_pattern), lower, look_up, add_up, normalise)
+        stressed = F.abs(total) + _punctuation_gain(text)
+        size = F.rint(10_000 / F.sqrt(1 + NORMALISER / stressed**2)) / 10_000
+        return F.when(total > ROUNDING_NOISE, size).when(total < -ROUNDING_NOISE, 0.0 - size).otherwise(0.0)
 
-
-def _in_steps(value: Column, *steps: Callable[[Column], Column]) -> Column:
-    """Pass a value through steps that each see the previous result as a lambda variable.
-
-    A plain column may be inlined into a per-token lambda and recomputed for every token, which
-    is quadratic in the length of the text. A lambda variable is computed once.
-    """
-    boxed = F.array(value)
-    for step in steps:
-        boxed = F.transform(boxed, step)
-    return boxed[0]
+    return bind(tokens(text, rules.token_pattern), then=from_tokens)
 
 
 def _contrast_weight(index: Column, but_index: Column) -> Column:
@@ -128,8 +115,6 @@ def _contrast_weight(index: Column, but_index: Column) -> Column:
 
 
 def _punctuation_gain(text: Column) -> Column:
-    exclamations, questions = (
-        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark))) for mark in "!?"
-    )
-    doubt = F.when(questions > 3, MANY_QUESTIONS_GAIN).when(questions > 1, questions * QUESTION_GAIN)
-    return F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_GAIN + doubt.otherwise(0.0)
+    questions = count_up_to(text, "?", len(GAIN_BY_QUESTION_MARKS) - 1)
+    exclamations = count_up_to(text, "!", MAX_EXCLAMATIONS)
+    return exclamations * EXCLAMATION_GAIN + F.lit(list(GAIN_BY_QUESTION_MARKS))[questions]

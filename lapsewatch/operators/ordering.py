@@ -6,7 +6,7 @@ range slices first. Each slice is summed on its own, and only the slice subtotal
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsewatch.runtime import materialize
@@ -22,31 +22,33 @@ def running_totals(
     a group; counting equal values first ensures that, and also removes any hot value.
     """
     part = F.struct(F.spark_partition_id().alias("slice"), *keys)
-    # Range bounds come from a sample, so the slices are stored to stay the same for both readers.
+    # Range bounds come from a sample, so the slices are stored to stay the same for every reader.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_part", part))
-
-    subtotals = sliced.groupBy("_part").agg(F.count("*").alias("_rows"), *[F.sum(w).alias(w) for w in weights])
-    group = Window.partitionBy(*[f"_part.{key}" for key in keys] or [F.lit(0)]).orderBy("_part.slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_part = Window.partitionBy("_part").orderBy(*order)
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"position": F.count("*"), **{f"{weight}_through": F.sum(weight) for weight in weights}}
+    running = [total.over(so_far).alias(name) for name, total in sums.items()]
+
+    if len(sliced.inputFiles()) <= 1:
+        # Adaptive execution found the rows few enough for one slice, so there is nothing to chain.
+        totals = [F.sum(weight).over(_whole(in_part)).alias(f"{weight}_total") for weight in weights]
+        return sliced.coalesce(1).select(*rows.columns, *running, *totals)
+
+    subtotals = sliced.groupBy("_part").agg(*[total.alias(name) for name, total in sums.items()])
+    in_group = Window.partitionBy(*[f"_part.{key}" for key in keys]).orderBy("_part.slice")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     carried = subtotals.select(
         "_part",
-        *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(f"{w}_carried") for w in ("_rows", *weights)],
-        *[F.sum(w).over(whole).alias(f"{w}_total") for w in weights],
+        *[F.sum(name).over(earlier).alias(f"{name}_carried") for name in sums],
+        *[F.sum(f"{weight}_through").over(_whole(in_group)).alias(f"{weight}_total") for weight in weights],
     )
+    chained = [f"{name} + nvl({name}_carried, 0) AS {name}" for name in sums]
+    joined = sliced.select("*", *running).join(carried, "_part")
+    return joined.select(*rows.columns, *map(F.expr, chained), *[f"{weight}_total" for weight in weights])
 
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = sliced.select(
-        "*",
-        F.count("*").over(so_far).alias("_rows_so_far"),
-        *[F.sum(w).over(so_far).alias(f"{w}_so_far") for w in weights],
-    )
-    return within_slice.join(carried, "_part").select(
-        *rows.columns,
-        F.expr("_rows_carried + _rows_so_far AS position"),
-        *[F.expr(f"{w}_carried + {w}_so_far AS {w}_through") for w in weights],
-        *[f"{w}_total" for w in weights],
-    )
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

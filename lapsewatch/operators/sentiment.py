@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.constants import constant, small_frame
 from lapsewatch.functions.text import tokens
-from lapsewatch.functions.valence import CORE_RULES, RuleSet, compound_score
+from lapsewatch.functions.valence import CORE_RULES, KINDS, RuleSet, compound_score
 from lapsewatch.operators.joins import lookup_join
+from lapsewatch.runtime import spread
 from lapsewatch.sources.schemas import SENTIMENT_LEXICON, conform, ddl
 
 MAX_INLINE_ENTRIES = 20_000
-_ENTRIES_PER_BUCKET = 2
 
 
 class SentimentScorer:
@@ -30,20 +30,20 @@ class SentimentScorer:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         if self._inline_score is not None:
-            return rows.withColumn("sentiment", self._inline_score)
+            return spread(rows).withColumn("sentiment", self._inline_score)
         rows = rows.drop("sentiment")
         scored = lookup_join(rows, self._score_distinct_texts(rows), ["review_text"], "left")
         return scored.select(*rows.columns, F.coalesce("sentiment", F.lit(0.0)).alias("sentiment"))
 
     def _score_inline(self, entries: list) -> Column:
         # Spark searches a map key by key, so the lexicon is spread over many tiny maps.
-        buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
+        buckets = [{} for _ in range(1 << len(entries).bit_length())]
         for token, kind, valence, code in entries:
-            buckets[code % len(buckets)][token] = {"kind": kind, "valence": valence}
-        table = constant(buckets, "array<map<string, struct<kind string, valence double>>>")
+            buckets[code % len(buckets)][token] = {kind: valence}
+        table = constant(buckets, f"array<map<string, struct<{ddl(dict.fromkeys(KINDS, 'double'))}>>>")
 
         def lookup(token: Column) -> Column:
-            return table[F.pmod(F.hash(token), F.lit(len(buckets)))][token]
+            return table[F.hash(token).bitwiseAND(len(buckets) - 1)][token]
 
         return compound_score(F.col("review_text"), lookup, self._rules)
 
@@ -53,7 +53,8 @@ class SentimentScorer:
         texts = rows.select(text).where(text.isNotNull()).distinct()
         texts = texts.withColumn("digest", F.unhex(F.sha2(text, 256)))
         hits = lookup_join(texts.select("digest", F.explode(words).alias("token")), self._lexicon, ["token"])
-        entries = F.collect_list(F.struct("token", F.struct("kind", "valence")))
+        entry = F.struct(*[F.when(F.col("kind") == kind, F.col("valence")).alias(kind) for kind in KINDS])
+        entries = F.collect_list(F.struct("token", entry))
         glossaries = hits.groupBy("digest").agg(F.map_from_entries(entries).alias("glossary"))
         score = compound_score(text, lambda token: F.col("glossary")[token], self._rules)
         return texts.join(glossaries, "digest", "left").select(text, score.alias("sentiment"))

@@ -13,6 +13,8 @@ from lapsewatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+_BYTES_WORTH_A_TASK = 256 << 10
+_SMALLEST_FILE_SPLIT = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +46,17 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input of a few megabytes over all cores ahead of heavy per-row work.
+
+    Spark would read it in one or two tasks. Anything larger is left alone, as is anything tiny.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = min(n_cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 2 and size < n_cores * _SMALLEST_FILE_SPLIT else rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side, in the caller's job group, and list their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
