@@ -67,6 +67,10 @@ def write_balanced_set(labelled: DataFrame, lexicon: DataFrame, path: str, seed:
         F.struct(*row_keys(labelled)).alias("base"),
         preparation.coordinates(F.col("numbers"), F.col("slots")).alias("coordinates"),
     )
-    synthetic = balancing.synthetic_points(training.points, training.sizes, seed=seed)
+    synthetic = (
+        balancing.synthetic_points(training.points, training.sizes, seed=seed)
+        .withColumn("coordinates", balancing.synthetic_coordinates())
+        .withColumns({"base": F.col("base.key"), "neighbour": F.col("neighbour.key")})
+    )
     balanced = training.preparation.with_feature_names(synthetic.unionByName(real, allowMissingColumns=True))
     return publish_tables(path, {"rows": balanced, **training.preparation.tables()})["rows"]

@@ -14,6 +14,7 @@ from lapsewatch.jobs.training import parameter_table
 from lapsewatch.ml import balancing, clustering, fitting
 from lapsewatch.ml.fitting import TrainingSet, fit_tree
 from lapsewatch.ml.inputs import training_inputs
+from lapsewatch.ml.logistic import L2_PENALTY, fit_logistic
 from lapsewatch.ml.splits import row_keys, with_fold
 from lapsewatch.ml.tree import ChurnTree, leaf_of
 from lapsewatch.operators.evaluation import ScoreRanking, confusion
@@ -132,7 +133,7 @@ def challenge_with_ensembles(labelled: DataFrame, lexicon: DataFrame, path: str,
 
 
 def fit_logistic_baseline(
-    labelled: DataFrame, lexicon: DataFrame, path: str, penalty: float = fitting.L2_PENALTY
+    labelled: DataFrame, lexicon: DataFrame, path: str, penalty: float = L2_PENALTY
 ) -> DataFrame:
     """Fit a ridge logistic model on unbalanced classes, so that its scores read as real probabilities.
 
@@ -144,14 +145,12 @@ def fit_logistic_baseline(
     training = TrainingSet.of(development)
     if not min(training.sizes):
         return newest.selectExpr(*row_keys(newest), f"double(NULL) AS {SCORE}").limit(0)
-    with training.vectors(balancing.as_they_are) as examples:
-        model = fitting.logistic_learner(penalty).fit(examples.rows)
-
-    iterations = model.summary.totalIterations
-    outcome = {"intercept": model.intercept, "iterations": iterations, "converged": iterations < model.getMaxIter()}
-    weight = constant(model.coefficients.toArray().tolist(), "array<double>")[F.col("feature_no")]
+    model = fit_logistic(training, penalty)
+    outcome = {"intercept": model.intercept, "iterations": model.iterations, "converged": model.converged}
+    weight = constant(model.weights, "array<double>")[F.col("feature_no")]
+    score = model.probability(training.preparation).alias(SCORE)
     tables = {
-        "scores": fitting.with_probability(newest, model, training.preparation).select(*row_keys(newest), SCORE),
+        "scores": training.preparation.with_points(newest).select(*row_keys(newest), score),
         "weights": training.preparation.feature_table().withColumn("weight", weight),
         "fit": small_frame(spark, [outcome], "intercept double, iterations int, converged boolean"),
     }

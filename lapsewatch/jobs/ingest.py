@@ -1,4 +1,4 @@
-"""Bringing reviews in: importing exports, validating, and merging delivery batches."""
+"""Bringing reviews in: importing files, validating, and merging delivery batches."""
 
 from collections.abc import Iterator
 from datetime import date
@@ -13,13 +13,25 @@ from lapsewatch.operators import deliveries
 from lapsewatch.operators.quality import with_review_status
 from lapsewatch.runtime import concurrently, materialize
 from lapsewatch.sources.keyed import KeyedTable
-from lapsewatch.sources.schemas import REVIEW_EXPORTS, TYPED_REVIEWS, check
+from lapsewatch.sources.schemas import HOTELS, REVIEW_EXPORTS, REVIEW_FIELDS, TYPED_REVIEWS, USERS, check
+from lapsewatch.sources.sqlite import read_sqlite
 from lapsewatch.sources.tables import Sources
 from lapsewatch.sources.versions import append_batch, publish_tables, read_appended
 
 IMPORTED_RECORDS = {"file_name": "string", "record_id": "bigint"}
 
 
+def import_sqlite(spark: SparkSession, file: str, data_dir: str) -> None:
+    """Copy the three raw tables of an SQLite file into a data folder that does not hold them yet."""
+    sources = Sources(
+        reviews=read_sqlite(spark, file, "reviews", REVIEW_FIELDS).withColumn("loaded_at", F.current_timestamp()),
+        hotels=read_sqlite(spark, file, "hotels", HOTELS),
+        users=read_sqlite(spark, file, "users", USERS),
+    )
+    for name, rows in sources._asdict().items():
+        rows.write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def import_exports(exports: DataFrame, path: str) -> DataFrame:
     """Append the records that are new to the ``reviews`` and ``quarantine`` tables under ``path``.
 

@@ -1,7 +1,7 @@
 """Ways to give the rare class its due in training: synthetic rows, weights, or undersampling.
 
-Each takes prepared points and returns training examples: ``churn``, ``coordinates`` and ``weight``,
-and an ``example_no`` that fixes their order, so that a fit does not depend on the input's layout.
+Each takes prepared points and returns training examples: a point with its label, a ``weight``, and an
+``example_no`` that fixes their order, so that a fit does not depend on the input's layout.
 """
 
 from collections.abc import Callable
@@ -61,18 +61,18 @@ def synthetic_count(sizes: ClassSizes, k: int = N_NEIGHBOURS) -> int:
 def synthetic_points(points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS, seed: int = SEED) -> DataFrame:
     """SMOTE (Chawla et al. 2002): new minority points between a random one and a random near neighbour.
 
-    ``base`` and ``neighbour`` hold the keys of those two rows, and ``gap`` how far along the point lies.
+    ``base`` and ``neighbour`` hold the ``key``, ``numbers`` and ``slots`` of those two rows, and
+    ``gap`` says how far along the way the point lies.
     """
     spark, keys = points.sparkSession, row_keys(points)
     minority = points.where(F.col(LABEL) == sizes.minority).select(F.struct(*keys).alias("key"), "numbers", "slots")
     n_synthetic = synthetic_count(sizes, k)
     if not n_synthetic:
-        key = dict(minority.dtypes)["key"]
-        columns = f"synthetic_id bigint, {LABEL} int, base {key}, neighbour {key}, gap double"
-        return empty_frame(spark, f"{columns}, coordinates map<int, double>")
+        end = minority.schema.simpleString()
+        return empty_frame(spark, f"synthetic_id bigint, {LABEL} int, base {end}, neighbour {end}, gap double")
 
     numbered = materialize(with_position(minority, ["key"]))
-    far_ends = numbered.selectExpr("position AS neighbour_id", "struct(key, numbers, slots) AS far")
+    far_ends = numbered.selectExpr("position AS neighbour_id", "struct(key, numbers, slots) AS neighbour")
     segments = nearest_neighbours(numbered, "position", k).join(far_ends, "neighbour_id")
     n_tasks = max(spark.sparkContext.defaultParallelism, n_synthetic // _DRAWS_PER_TASK)
     draws = spark.range(1, n_synthetic + 1, numPartitions=n_tasks).select(
@@ -81,45 +81,47 @@ def synthetic_points(points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS
         (random_index(k, seed, "neighbour", "id") + 1).cast("int").alias("ranking"),
         random_fraction(seed, "gap", "id").alias("gap"),
     )
+    # The draws are the larger side, though their known size would tempt Spark to broadcast them.
+    drawn = draws.join(segments.hint("merge"), ["position", "ranking"])
+    label = f"{sizes.minority} AS {LABEL}"
+    return drawn.selectExpr("synthetic_id", label, "struct(key, numbers, slots) AS base", "neighbour", "gap")
+
+
+def _along_the_gap(near: Column, far: Column) -> Column:
+    return near + F.col("gap") * (far - near)
+
+
+def synthetic_coordinates() -> Column:
+    """The ``coordinates`` of a synthetic point, in which indicators can be fractions."""
 
     def between(_feature_no: Column, near: Column, far: Column) -> Column:
-        near, far = F.coalesce(near, F.lit(0.0)), F.coalesce(far, F.lit(0.0))
-        return near + F.col("gap") * (far - near)
-
-    ends = [coordinates(F.col(f"{end}numbers"), F.col(f"{end}slots")) for end in ("", "far.")]
-    return draws.join(segments, ["position", "ranking"]).select(
-        "synthetic_id",
-        F.lit(sizes.minority).alias(LABEL),
-        F.col("key").alias("base"),
-        F.col("far.key").alias("neighbour"),
-        "gap",
-        F.map_zip_with(*ends, between).alias("coordinates"),
-    )
+        return _along_the_gap(F.coalesce(near, F.lit(0.0)), F.coalesce(far, F.lit(0.0)))
+
+    ends = [coordinates(F.col(f"{end}.numbers"), F.col(f"{end}.slots")) for end in ("base", "neighbour")]
+    return F.map_zip_with(*ends, between)
 
 
 def as_they_are(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examples:
     """Every row once, with weight 1."""
-    rows = points.select(
-        random_bits(seed, "order", *row_keys(points)).alias("example_no"),
-        LABEL,
-        coordinates(F.col("numbers"), F.col("slots")).alias("coordinates"),
-        F.lit(1.0).alias("weight"),
-    )
-    return Examples(rows, sum(sizes))
-
-
-def with_synthetic(real: DataFrame, synthetic: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``synthetic_points`` to the rows of real examples."""
-    example_no = random_bits(seed, "synthetic order", "synthetic_id")
-    made = synthetic.withColumns({"example_no": example_no, "weight": F.lit(1.0)})
-    return real.unionByName(made.select(*real.columns))
+    example_no = random_bits(seed, "order", *row_keys(points)).alias("example_no")
+    return Examples(points.select(example_no, LABEL, "numbers", "slots", F.lit(1.0).alias("weight")), sum(sizes))
 
 
 def oversampled(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examples:
-    """Every row, plus synthetic minority rows until the classes are equally large."""
+    """Every row, plus synthetic minority rows until the classes are equally large.
+
+    A tree tests an indicator at one half, where a synthetic point sides with its nearer end, so it
+    takes that end's slots.
+    """
     real = as_they_are(points, sizes, seed)
-    synthetic = synthetic_points(points, sizes, seed=seed)
-    return Examples(with_synthetic(real.rows, synthetic, seed), real.size + synthetic_count(sizes))
+    synthetic = synthetic_points(points, sizes, seed=seed).select(
+        random_bits(seed, "synthetic order", "synthetic_id").alias("example_no"),
+        LABEL,
+        F.zip_with("base.numbers", "neighbour.numbers", _along_the_gap).alias("numbers"),
+        F.expr("IF(gap < 0.5, base.slots, neighbour.slots) AS slots"),
+        F.lit(1.0).alias("weight"),
+    )
+    return Examples(real.rows.unionByName(synthetic), real.size + synthetic_count(sizes))
 
 
 def weighted(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examples:

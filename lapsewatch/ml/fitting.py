@@ -6,28 +6,26 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from lapsewatch.columns import LABEL, SCORE
 from lapsewatch.functions.constants import constant
 from lapsewatch.functions.numbers import SEED
 from lapsewatch.ml.balancing import ClassSizes, Examples, Strategy, oversampled
-from lapsewatch.ml.preparation import Preparation, coordinates
+from lapsewatch.ml.preparation import Preparation
 from lapsewatch.ml.tree import ChurnTree, Node
 from lapsewatch.runtime import concurrently
 
 MAX_DEPTH = 5
 MAX_BINS = 32
 N_TREES = 20
-L2_PENALTY = 0.0005
-MAX_ITERATIONS = 1000
+BOOSTED_DEPTH = 3
 ROWS_PER_PARTITION = 500_000
 
 
@@ -61,21 +59,36 @@ class TrainingSet:
         if not size:
             raise ValueError("there are no rows to train on")
         laid_out = in_fixed_layout(rows, F.col("example_no"), size)
-        features = _as_vector(F.col("coordinates"), self.preparation.model_width())
-        cached = laid_out.select(F.col(LABEL).alias("label"), "weight", features).persist()
+        assembled = _with_features(laid_out.withColumn("numbers", self._attainable_numbers()), self.preparation)
+        cached = assembled.select(F.col(LABEL).alias("label"), "weight", "features").persist()
         try:
             yield Examples(cached, size)
         finally:
             cached.unpersist()
 
+    def _attainable_numbers(self) -> Column:
+        """``numbers`` with every count moved to the nearest whole number, which changes no real row.
 
-def _as_vector(point: Column, width: int) -> Column:
-    """A sparse MLlib vector. Spark has no constructor for one, but reads it from its JSON form."""
-    entries = F.sort_array(F.map_entries(point))
-    sparse = {"type": F.lit(0), "size": F.lit(width), "indices": entries["key"], "values": entries["value"]}
-    record = F.struct(F.struct(*[value.alias(name) for name, value in sparse.items()]).alias("features"))
-    vector = F.from_json(F.to_json(record), StructType([StructField("features", VectorUDT())]))["features"]
-    return vector.alias("features", metadata={"ml_attr": {"num_attrs": width}})
+        Thresholds then fall midway between counts. Otherwise a tree spends its splits on fencing off
+        the synthetic rows between two counts, in leaves that no real guest can reach.
+        """
+        types, numbers = dict(self.points.dtypes), []
+        for index, fitted in enumerate(self.preparation.numeric):
+            value, is_count = F.col("numbers")[index], types[fitted.feature].endswith("int")
+            numbers.append(F.rint(value * fitted.span) / fitted.span if is_count else value)
+        return F.array(*numbers)
+
+
+def _with_features(points: DataFrame, preparation: Preparation) -> DataFrame:
+    """Add ``features``, each point as a sparse MLlib vector in the order of the preparation's feature table."""
+    numbers = {f"_number{index}": F.col("numbers")[index] for index in range(len(preparation.numeric))}
+    parts, points = list(numbers), points.withColumns(numbers)
+    slot_names = [str(slot) for slot in range(preparation.model_width() - len(numbers))]
+    if slot_names:
+        indicators = CountVectorizerModel.from_vocabulary(slot_names, "_slot_names", "_indicators")
+        points = indicators.transform(points.withColumn("_slot_names", F.col("slots").cast("array<string>")))
+        parts.append("_indicators")
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(points)
 
 
 @dataclass(frozen=True)
@@ -127,28 +140,20 @@ def _as_churn_tree(model: DecisionTreeRegressionModel, preparation: Preparation)
     return ChurnTree(preparation.numeric, tuple(nodes))
 
 
-def ensemble_learners(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> dict:
-    """A random forest and gradient-boosted trees.
+def ensemble_learners(n_trees: int = N_TREES, seed: int = SEED) -> dict[str, Estimator]:
+    """A random forest, and gradient-boosted trees, which are shallower as each only corrects the last.
 
     Most features are rare indicators, so the forest looks at half of them per split, not at the
     usual square root, which would often miss every numeric input.
     """
-    shared = {"maxDepth": max_depth, "maxBins": MAX_BINS, "weightCol": "weight", "seed": seed}
+    shared = {"maxBins": MAX_BINS, "weightCol": "weight", "seed": seed}
     return {
-        "forest": RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="0.5", **shared),
-        "boosted": GBTClassifier(maxIter=n_trees, minWeightFractionPerNode=0.01, **shared),
+        "forest": RandomForestClassifier(numTrees=n_trees, maxDepth=MAX_DEPTH, featureSubsetStrategy="0.5", **shared),
+        "boosted": GBTClassifier(maxIter=n_trees, maxDepth=BOOSTED_DEPTH, **shared),
     }
 
 
-def logistic_learner(penalty: float = L2_PENALTY) -> LogisticRegression:
-    """Minimises the mean log loss plus ``penalty`` times the sum of the squared weights."""
-    return LogisticRegression(
-        family="binomial", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=MAX_ITERATIONS
-    )
-
-
 def with_probability(rows: DataFrame, model: Model, preparation: Preparation) -> DataFrame:
     """Add an MLlib classifier's ``churn_score`` to rows of model inputs."""
-    features = _as_vector(coordinates(F.col("numbers"), F.col("slots")), preparation.model_width())
-    predicted = model.transform(preparation.with_points(rows).select(*rows.columns, features))
+    predicted = model.transform(_with_features(preparation.with_points(rows), preparation))
     return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(SCORE))

@@ -3,7 +3,7 @@
 1. Copies of one point collapse to the few that can be anybody's neighbour.
 2. A bounded sample cuts space into cells of similar size, as a range partitioner would.
 3. Each point searches its own cell, which bounds how far away its neighbours can be.
-4. It is then shuffled to just the cells within that bound, and the best of their answers win.
+4. It is then shuffled to just the other cells within that bound, and the best of their answers win.
 """
 
 import math
@@ -29,7 +29,16 @@ APPROXIMATE = 0.6
 CELL_SIZE = 8192
 MAX_CELLS = 16_384
 _SAMPLED_PER_CELL = 64
-_CELLS_PER_TASK = 8
+_SITES_PER_TASK = 100_000
+
+_RESIDENT = "id bigint, point array<double>, copy_no int, cell int"
+_VISIT = "id bigint, point array<double>, limit double, cell int"
+_ANSWER = (
+    "id bigint, point array<double>, cell int,"
+    " closest array<struct<rounded double, neighbour_id bigint, squared double>>"
+)
+
+Batches = Iterator[pa.RecordBatch]
 
 ship_with_tasks(regions)
 ship_with_tasks(sys.modules[__name__])
@@ -39,7 +48,7 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["point"].flatten().to_numpy().reshape(len(batch), -1)
 
 
-def _assign_cells(cells: Regions, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign_cells(cells: Regions, batches: Batches) -> Batches:
     for batch in batches:
         numbers = np.zeros(len(batch), dtype=np.int32)
         for number, members in cells.homes(_matrix(batch)):
@@ -47,10 +56,10 @@ def _assign_cells(cells: Regions, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.append_column("cell", pa.array(numbers))
 
 
-def _visits_by_cell(n_numeric: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[CellIndex, pa.RecordBatch]]:
+def _visits_by_cell(n_numeric: int, batches: Batches) -> Iterator[tuple[CellIndex, pa.RecordBatch]]:
     """Index each cell's residents, which come first and have no limit, then stream its visitors."""
 
-    def pieces() -> Iterator[pa.RecordBatch]:
+    def pieces() -> Batches:
         for batch in batches:
             starts = np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1
             yield from (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]))
@@ -68,23 +77,20 @@ def _visits_by_cell(n_numeric: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 yield index, piece[n_residents:]
 
 
-def _plan_visits(cells: Regions, k: int, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for index, visitors in _visits_by_cell(cells.n_numeric, batches):
-        points = _matrix(visitors)
-        query, _, squared = index.nearest(points, visitors["limit"].to_numpy(), k, reach)
-        limits = np.where(np.bincount(query, minlength=len(points)) < k, np.inf, 0.0)
-        np.maximum.at(limits, query, squared)
-        for number, going in cells.within(points, limits, reach):
-            sent = visitors.select(["id", "point"]).take(going)
-            sent = sent.append_column("cell", pa.array(np.full(len(going), number, dtype=np.int32)))
-            yield sent.append_column("limit", pa.array(limits[going]))
-
-
-def _search(n_numeric: int, k: int, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(n_numeric: int, k: int, reach: float, batches: Batches) -> Batches:
     for index, visitors in _visits_by_cell(n_numeric, batches):
         query, ids, squared = index.nearest(_matrix(visitors), visitors["limit"].to_numpy(), k, reach)
-        found = {"rounded": squared.round(PLACES), "neighbour_id": ids, "squared": squared}
-        yield pa.record_batch({"id": visitors["id"].take(query), **found})
+        found = pa.StructArray.from_arrays([squared.round(PLACES), ids, squared], ["rounded", "neighbour_id", "squared"])
+        closest = pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(visitors) + 1)), found)
+        yield visitors.select(["id", "point", "cell"]).append_column("closest", closest)
+
+
+def _send_to_other_cells(cells: Regions, reach: float, batches: Batches) -> Batches:
+    for batch in batches:
+        home = batch["cell"].to_numpy()
+        for number, near in cells.within(_matrix(batch), batch["limit"].to_numpy(), reach):
+            sent = batch.drop_columns("cell").take(near[home[near] != number])
+            yield sent.append_column("cell", pa.array(np.full(len(sent), number, dtype=np.int32)))
 
 
 def _cut_into_cells(residents: DataFrame, n_residents: int, n_cells: int, n_numeric: int, k: int) -> Regions:
@@ -96,32 +102,41 @@ def _cut_into_cells(residents: DataFrame, n_residents: int, n_cells: int, n_nume
     return Regions(points, n_numeric, leaf_size, max(k, leaf_size // 8), from_sample=True)
 
 
-def _candidates(sites: DataFrame, k: int, reach: float, cell_size: int) -> DataFrame:
-    """For the first copy of each point, its ``k`` nearest in every cell that could hold one of them."""
+def _closest_by_point(sites: DataFrame, k: int, reach: float, cell_size: int) -> DataFrame:
+    """Each distinct ``point`` with the ``closest`` ``k`` sites, in order."""
     n_sites, n_numeric = sites.agg(F.count("*"), F.max("n_numeric")).first()
     n_cells = min(MAX_CELLS, math.ceil(n_sites / cell_size))
     n_cores = sites.sparkSession.sparkContext.defaultParallelism
-    n_tasks = 1 if n_cells <= 1 else max(n_cores, n_cells // _CELLS_PER_TASK)
+    n_tasks = 1 if n_cells <= 1 else max(n_cores, n_sites // _SITES_PER_TASK)
 
-    def meet(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    def search(residents: DataFrame, visitors: DataFrame) -> DataFrame:
         everyone = residents.select("id", "point", "cell").unionByName(visitors, allowMissingColumns=True)
-        return everyone.repartition(n_tasks, "cell").sortWithinPartitions("cell", F.isnotnull("limit"), "id")
+        by_cell = everyone.repartition(n_tasks, "cell").sortWithinPartitions("cell", F.isnotnull("limit"), "id")
+        return by_cell.mapInArrow(partial(_search, n_numeric, k, reach), _ANSWER)
 
-    def at_home(residents: DataFrame) -> DataFrame:
-        return residents.where("copy_no = 1").select("id", "point", "cell", F.lit(math.inf).alias("limit"))
+    def search_own_cell(residents: DataFrame) -> DataFrame:
+        first_copies = residents.where("copy_no = 1")
+        return search(residents, first_copies.select("id", "point", "cell", F.lit(math.inf).alias("limit")))
 
     sites = sites.select("id", "point", "copy_no")
     if n_cells <= 1:
-        residents = sites.withColumn("cell", F.lit(0))
-        visitors = at_home(residents)
-    else:
-        cells = _cut_into_cells(sites, n_sites, n_cells, n_numeric, k)
-        placed = "id bigint, point array<double>, copy_no int, cell int"
-        residents = materialize(sites.mapInArrow(partial(_assign_cells, cells), placed))
-        visits = "id bigint, point array<double>, cell int, limit double"
-        visitors = meet(residents, at_home(residents)).mapInArrow(partial(_plan_visits, cells, k, reach), visits)
-    found = "id bigint, rounded double, neighbour_id bigint, squared double"
-    return meet(residents, visitors).mapInArrow(partial(_search, n_numeric, k, reach), found)
+        return search_own_cell(sites.withColumn("cell", F.lit(0))).select("point", "closest")
+
+    cells = _cut_into_cells(sites, n_sites, n_cells, n_numeric, k)
+    residents = materialize(sites.mapInArrow(partial(_assign_cells, cells), _RESIDENT))
+    at_home = materialize(search_own_cell(residents))
+    limit = F.coalesce(F.get("closest", k - 1)["squared"], F.lit(math.inf)).alias("limit")
+    visitors = at_home.select("id", "point", limit, "cell").mapInArrow(partial(_send_to_other_cells, cells, reach), _VISIT)
+    found = at_home.union(search(residents, visitors)).select("id", F.inline("closest"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("rounded", "neighbour_id"))
+    return (
+        found.withColumn("place", place)
+        .where(F.col("place") <= k)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("rounded", "neighbour_id", "squared"))).alias("closest"))
+        .join(sites, "id")
+        .select("point", "closest")
+    )
 
 
 def nearest_neighbours(
@@ -141,16 +156,7 @@ def nearest_neighbours(
         .withColumn("copy_no", copy_no)
         .where(F.col("copy_no") <= k + 1)
     )
-    closest_first = Window.partitionBy("id").orderBy("rounded", "neighbour_id")
-    answers = (
-        _candidates(sites, k + 1, reach, cell_size)
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= k + 1)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "squared"))).alias("closest"))
-        .join(sites, "id")
-        .select("point", "closest")
-    )
+    answers = _closest_by_point(sites, k + 1, reach, cell_size)
     others = F.slice(F.filter("closest", lambda found: found["neighbour_id"] != F.col(id_column)), 1, k)
     pairs = lookup_join(rows, answers, ["point"]).select(*points.columns, F.posexplode(others))
     return pairs.select(

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arrays import bind
 from lapsewatch.functions.constants import constant, small_frame
 from lapsewatch.functions.numbers import number
 from lapsewatch.ml.preparation import NumericInput
@@ -121,15 +122,17 @@ def leaf_of(trees: Sequence[ChurnTree], tree_no: Column) -> Column:
         return {**step, **asdict(fitted), "span": fitted.span, "input": numeric.index(node.feature)}
 
     steps = constant([as_step(index, node) for index, node in nodes], f"array<{_STEP}>")
-    numbers = F.array(*map(number, numeric)).cast("array<double>")
-    categories = F.array(*categorical).cast("array<string>")
-
-    def descend(step: Column, _level: Column) -> Column:
-        scaled = (F.coalesce(F.get(numbers, step["input"]), step["median"]) - step["low"]) / step["span"]
-        matches = F.get(categories, step["input"]).eqNullSafe(step["category"]).cast("double")
-        value = F.when(step["category"].isNull(), scaled).otherwise(matches)
-        return steps[F.when(value <= step["threshold"], step["left_step"]).otherwise(step["right_step"])]
-
     roots = constant([place[index, ROOT_ID] for index in range(len(trees))], "array<int>")
     levels = F.array_repeat(F.lit(0), max((tree.depth for tree in trees), default=0))
-    return F.aggregate(levels, steps[roots[tree_no]], descend)
+
+    def walk(numbers: Column, categories: Column) -> Column:
+        def descend(step: Column, _level: Column) -> Column:
+            scaled = (F.coalesce(F.get(numbers, step["input"]), step["median"]) - step["low"]) / step["span"]
+            matches = F.get(categories, step["input"]).eqNullSafe(step["category"]).cast("double")
+            value = F.when(step["category"].isNull(), scaled).otherwise(matches)
+            return steps[F.when(value <= step["threshold"], step["left_step"]).otherwise(step["right_step"])]
+
+        return F.aggregate(levels, steps[roots[tree_no]], descend)
+
+    values = F.array(*map(number, numeric)).cast("array<double>"), F.array(*categorical).cast("array<string>")
+    return bind(*values, then=walk)

@@ -25,6 +25,11 @@ def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_publish(*read_panel_and_lexicon(spark, data_dir), scratch_folder(spark)).read("scores")
 
 
+def trained_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation published with a newly trained tree: accuracy, ROC area and more for each split."""
+    return train_and_publish(*read_panel_and_lexicon(spark, data_dir), scratch_folder(spark)).read("metrics")
+
+
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted tree as readable rules, with the real guests and churners at each node."""
     training = development_set(*read_panel_and_lexicon(spark, data_dir))

@@ -19,6 +19,11 @@ def score_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.publish_scores(*_inputs(spark, data_dir), scratch_folder(spark))
 
 
+def score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty guests with the highest churn scores."""
+    return scoring.preview(scoring.newest_scores(*_inputs(spark, data_dir)).select("user_id", SCORE))
+
+
 def top_risk_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's twenty guests with the highest churn scores."""
     scores = scoring.newest_scores(*_inputs(spark, data_dir)).select("hotel_name", "user_id", SCORE)

@@ -34,6 +34,8 @@ def tree_steps(rows: str, models: str = LATEST_MODEL, lost_inputs: tuple[str, ..
 
 SCORE_LATEST_SNAPSHOT = f"SELECT user_id, score AS churn_score FROM {tree_steps(NEWEST)} WHERE is_leaf"
 
+SCORE_PREVIEW = f"{SCORE_LATEST_SNAPSHOT} ORDER BY churn_score DESC, user_id LIMIT 20"
+
 TOP_RISK_GUESTS = f"""
 SELECT hotel_name, (row_number() OVER (PARTITION BY hotel_name ORDER BY score DESC, user_id))::INT AS ranking,
     user_id, score AS churn_score, count(*) OVER (PARTITION BY hotel_name) AS n_guests

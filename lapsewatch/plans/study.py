@@ -6,7 +6,7 @@ from lapsewatch.columns import CATEGORICAL_FEATURES, CATEGORICAL_INPUTS, LABEL,
 from lapsewatch.jobs import study
 from lapsewatch.operators import profiling, segments, significance
 from lapsewatch.operators.correlation import rank_correlations
-from lapsewatch.operators.panel import development_rows
+from lapsewatch.operators.panel import development_rows, overall_churn
 from lapsewatch.operators.sentiment import with_sentiment
 from lapsewatch.operators.sketches import quantile_estimates
 from lapsewatch.runtime import scratch_folder
@@ -72,6 +72,16 @@ def redundant_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.drop_redundant_features(read_table(spark, data_dir, "guest_panel"), scratch_folder(spark))
 
 
+def overall_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base churn rate of the development snapshots."""
+    return overall_churn(_development(spark, data_dir))
+
+
+def churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stayers and churners per category of every categorical feature: the tables behind the chi-square tests."""
+    return significance.crosstab(_development(spark, data_dir), CATEGORICAL_FEATURES)
+
+
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by gender, age group and traveller type, beside the base rate."""
     return segments.segment_rates(_development(spark, data_dir))

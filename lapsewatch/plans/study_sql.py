@@ -204,6 +204,13 @@ decided(place, feature, covered_by, status, rho, kept) AS (
             LEFT JOIN partners ON name = next WHERE next IS NOT NULL)))
 SELECT feature, status, covered_by, rho FROM decided WHERE place > 0"""
 
+OVERALL_CHURN_RATE = f"""
+SELECT count(*) AS n_rows, count(*) FILTER (churn = 1) AS n_churned, 100 * avg(churn) AS churn_pct FROM {DEVELOPMENT}"""
+
+CHURN_CROSSTAB = f"""
+SELECT feature, category, count(*) FILTER (churn = 0) AS n_stayed, count(*) FILTER (churn = 1) AS n_churned
+FROM {category_values(DEVELOPMENT, CATEGORICAL_FEATURES)} GROUP BY feature, category"""
+
 CHURN_BY_SEGMENT = f"""
 SELECT *, {_BASE_PCT} AS base_pct,
     (row_number() OVER (PARTITION BY feature ORDER BY churn_pct DESC, category))::INT AS ranking

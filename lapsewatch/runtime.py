@@ -51,8 +51,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark would read it in one or two tasks. Anything larger is left alone, as is anything tiny.
     """
+    if rows.isStreaming:
+        return rows
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
     n_tasks = min(n_cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(n_tasks) if n_tasks > 2 and size < n_cores * _SMALLEST_FILE_SPLIT else rows
 

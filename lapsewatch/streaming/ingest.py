@@ -9,6 +9,7 @@ from lapsewatch.columns import RATINGS
 from lapsewatch.functions.constants import empty_frame
 from lapsewatch.functions.dates import parse_date
 from lapsewatch.functions.numbers import numbers
+from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.timeline import dated
 from lapsewatch.runtime import concurrently, materialize
 from lapsewatch.sources import files
@@ -33,13 +34,13 @@ def append_new_reviews(batch: DataFrame, path: str) -> None:
     by the batch first, so a small batch is broadcast and the table is never shuffled.
     """
     distinct = dated(batch).withColumns(numbers(RATINGS)).select(*TYPED_REVIEWS).distinct()
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*TYPED_REVIEWS)), 256))
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*TYPED_REVIEWS)), 224))
     arrived = materialize(distinct.withColumns({"fingerprint": fingerprint, "review_year": F.year("review_date")}))
     years = [year for (year,) in arrived.select("review_year").distinct().collect()]
     candidates = _stored(batch.sparkSession, path).where(F.col("review_year").isin(years)).select("fingerprint")
     resent = candidates.join(arrived.select("fingerprint"), "fingerprint", "left_semi")
-    new = arrived.join(resent, "fingerprint", "left_anti").select(*arrived.columns)
-    new.hint("rebalance", "review_year").write.parquet(path, mode="append", partitionBy="review_year")
+    new = lookup_join(arrived, resent, ["fingerprint"], "left_anti").select(*arrived.columns)
+    new.write.parquet(path, mode="append", partitionBy="review_year")
 
 
 def review_ingest(reviews: DataFrame, path: str) -> StreamJob:

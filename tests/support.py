@@ -1,9 +1,11 @@
 """Building small tables, running DuckDB over a data folder, and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -87,3 +89,21 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(owner, name: str, call_no: int, after: bool = False):
+    """A context in which the given call of a function raises ``Stopped``, before or after doing its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call_no:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, name, interrupted)
