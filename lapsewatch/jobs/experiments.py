@@ -104,7 +104,8 @@ def compare_balancing(labelled: DataFrame, lexicon: DataFrame, path: str, seed:
         {"strategy": name, "n_fit": fit.n_fit, "tree_no": index}
         for index, (name, fit) in enumerate(zip(balancing.STRATEGIES, fits))
     ]
-    per_strategy = newest.select("*", F.inline(constant(runs, "array<struct<strategy string, n_fit long, tree_no int>>")))
+    strategies = constant(runs, "array<struct<strategy string, n_fit bigint, tree_no int>>")
+    per_strategy = newest.select("*", F.inline(strategies))
     score = leaf_of([fit.tree for fit in fits], F.col("tree_no"))["score"].alias(SCORE)
     scores = per_strategy.select("strategy", *row_keys(newest), LABEL, "n_fit", score)
     with VersionedStore(spark, path).publishing() as version:

@@ -16,7 +16,7 @@ from lapsewatch.sources.keyed import KeyedTable
 from lapsewatch.sources.schemas import HOTELS, REVIEW_EXPORTS, REVIEW_FIELDS, TYPED_REVIEWS, USERS, check
 from lapsewatch.sources.sqlite import read_sqlite
 from lapsewatch.sources.tables import Sources
-from lapsewatch.sources.versions import append_batch, publish_tables, read_appended
+from lapsewatch.sources.versions import VersionedStore, append_batch, publish_tables, read_appended, read_published
 
 IMPORTED_RECORDS = {"file_name": "string", "record_id": "bigint"}
 
@@ -56,17 +56,26 @@ def imported_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate(sources: Sources, path: str) -> DataFrame:
-    """Replace the ``accepted`` and ``quarantine`` tables under ``path``, and list every review's status."""
-    marked = with_review_status(sources)
-    typed_date = parse_date(F.col("review_date"))
-    accepted = marked.where("status = 'ok'").withColumn("review_date", typed_date).drop("status")
-    stored = publish_tables(path, {"accepted": accepted, "quarantine": marked.where("status <> 'ok'")})
-    rejected = stored["quarantine"].withColumn("review_date", typed_date)
-    reviews = stored["accepted"].withColumn("status", F.lit("ok")).unionByName(rejected)
+    """Replace the validated reviews under ``path``, and list every review with its status.
+
+    One pass writes ``reviews``, with typed dates and a partition per status. The few that are not
+    ``ok`` are then copied to ``quarantine`` as they arrived.
+    """
+    raw_date = F.col("review_date")
+    checked = with_review_status(sources).withColumn("rejected_date", F.when(F.col("status") != "ok", raw_date))
+    with VersionedStore(checked.sparkSession, path).publishing() as version:
+        reviews = version.write(checked.withColumn("review_date", parse_date(raw_date)), "reviews", "status")
+        rejected = reviews.where("status <> 'ok'").withColumn("review_date", F.col("rejected_date"))
+        version.write(rejected.drop("rejected_date"), "quarantine")
     blank_text = is_blank(F.col("review_text")).alias("blank_text")
     return reviews.select("review_id", "user_id", "hotel_id", "review_date", "status", blank_text)
 
 
+def accepted_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The reviews that the last validation found ``ok``, with typed dates."""
+    return read_published(spark, path, "reviews").where("status = 'ok'").drop("rejected_date", "status")
+
+
 def current_reviews(spark: SparkSession, path: str) -> KeyedTable:
     """The table of one current row per review and user that ``merge_batch`` maintains."""
     return KeyedTable(spark, f"{path}/reviews", deliveries.CURRENT_REVIEWS, deliveries.DELIVERY_KEY)

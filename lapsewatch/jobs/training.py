@@ -70,6 +70,6 @@ def train_and_publish(
         scored = scores.withColumnRenamed(SCORE, "score")
         ranking = ScoreRanking.of(scored, ["split_name"])
         metrics = classification_metrics(scored, ["split_name"]).join(ranking.area(), "split_name")
-        evaluation = {"metrics": metrics, "roc_curves": ranking.curve()}
-        version.write_all({**_model_tables(fit, version), **evaluation, "parameters": parameter_table(spark, parameters)})
+        record = {"metrics": metrics, "roc_curves": ranking.curve(), "parameters": parameter_table(spark, parameters)}
+        version.write_all({**_model_tables(fit, version), **record})
     return version

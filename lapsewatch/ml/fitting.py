@@ -27,6 +27,7 @@ MAX_BINS = 32
 N_TREES = 20
 BOOSTED_DEPTH = 3
 ROWS_PER_PARTITION = 500_000
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def in_fixed_layout(rows: DataFrame, row_hash: Column, n_rows: int) -> DataFrame:
@@ -60,7 +61,8 @@ class TrainingSet:
             raise ValueError("there are no rows to train on")
         laid_out = in_fixed_layout(rows, F.col("example_no"), size)
         assembled = _with_features(laid_out.withColumn("numbers", self._attainable_numbers()), self.preparation)
-        cached = assembled.select(F.col(LABEL).alias("label"), "weight", "features").persist()
+        label = F.col(LABEL).alias("label", metadata=_TWO_CLASSES)
+        cached = assembled.select(label, "weight", "features").persist()
         try:
             yield Examples(cached, size)
         finally:

@@ -58,28 +58,30 @@ def readable_rules(rows: DataFrame, tree: ChurnTree) -> DataFrame:
     )
 
 
+def _credits(path: Sequence[Node]) -> list[dict]:
+    """Per input tested on a path: how often, and by how much those steps changed the score."""
+    n_tests, change = Counter(), defaultdict(float)
+    for parent, child in pairwise(path):
+        n_tests[parent.feature] += 1
+        change[parent.feature] += child.score - parent.score
+    # Adding 0.0 turns a change that cancels to -0.0 into 0.0.
+    return [
+        {"feature": name, "n_tests": count, "contribution": round(change[name], 9) + 0.0}
+        for name, count in n_tests.items()
+    ]
+
+
 def contributions(rows: DataFrame, tree: ChurnTree, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per row and input tested on its path, how much those tests raised or lowered its score.
 
     The root's score plus a row's contributions is its ``churn_score``. They depend only on the
     leaf, so they are worked out once per leaf and looked up per row.
     """
-    leaf_ids, credits_by_leaf = [], []
-    for path in (path for path in tree.paths() if path[-1].is_leaf):
-        n_tests, credit = Counter(), defaultdict(float)
-        for parent, child in pairwise(path):
-            n_tests[parent.feature] += 1
-            credit[parent.feature] += child.score - parent.score
-        leaf_ids.append(path[-1].node_id)
-        credits_by_leaf.append(
-            [
-                {"feature": name, "n_tests": count, "contribution": round(credit[name], 9) + 0.0, SCORE: path[-1].score}
-                for name, count in n_tests.items()
-            ]
-        )
-    credit_type = f"struct<feature string, n_tests int, contribution double, {SCORE} double>"
-    table = F.map_from_arrays(constant(leaf_ids, "array<int>"), constant(credits_by_leaf, f"array<array<{credit_type}>>"))
-    return rows.select(*keys, F.inline(table[tree.leaf()["node_id"]]))
+    by_leaf = {path[-1].node_id: _credits(path) for path in tree.paths() if path[-1].is_leaf}
+    credits = constant(by_leaf, "map<string, array<struct<feature string, n_tests int, contribution double>>>")
+    reached = rows.select(*keys, tree.leaf().alias("leaf"))
+    own_credits = credits[F.col("leaf.node_id").cast("string")]
+    return reached.select(*keys, F.inline(own_credits), F.col("leaf.score").alias(SCORE))
 
 
 def missing_input_effects(rows: DataFrame, tree: ChurnTree, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:

@@ -80,8 +80,9 @@ def _visits_by_cell(n_numeric: int, batches: Batches) -> Iterator[tuple[CellInde
 def _search(n_numeric: int, k: int, reach: float, batches: Batches) -> Batches:
     for index, visitors in _visits_by_cell(n_numeric, batches):
         query, ids, squared = index.nearest(_matrix(visitors), visitors["limit"].to_numpy(), k, reach)
-        found = pa.StructArray.from_arrays([squared.round(PLACES), ids, squared], ["rounded", "neighbour_id", "squared"])
-        closest = pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(visitors) + 1)), found)
+        found = pa.record_batch({"rounded": squared.round(PLACES), "neighbour_id": ids, "squared": squared})
+        starts = np.searchsorted(query, np.arange(len(visitors) + 1))
+        closest = pa.ListArray.from_arrays(starts, found.to_struct_array())
         yield visitors.select(["id", "point", "cell"]).append_column("closest", closest)
 
 
@@ -126,7 +127,8 @@ def _closest_by_point(sites: DataFrame, k: int, reach: float, cell_size: int) ->
     residents = materialize(sites.mapInArrow(partial(_assign_cells, cells), _RESIDENT))
     at_home = materialize(search_own_cell(residents))
     limit = F.coalesce(F.get("closest", k - 1)["squared"], F.lit(math.inf)).alias("limit")
-    visitors = at_home.select("id", "point", limit, "cell").mapInArrow(partial(_send_to_other_cells, cells, reach), _VISIT)
+    send = partial(_send_to_other_cells, cells, reach)
+    visitors = at_home.select("id", "point", limit, "cell").mapInArrow(send, _VISIT)
     found = at_home.union(search(residents, visitors)).select("id", F.inline("closest"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("rounded", "neighbour_id"))
     return (

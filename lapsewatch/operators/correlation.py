@@ -12,7 +12,7 @@ from lapsewatch.functions.numbers import zero_if_tiny
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.panel import numeric_values
 from lapsewatch.operators.profiling import count_filled
-from lapsewatch.runtime import materialize
+from lapsewatch.runtime import estimated_bytes, materialize_parts
 
 REDUNDANT_FEATURES = ("n_reviews_90d", "n_reviews_180d", "n_reviews_365d", "n_hotels", "n_cities", "avg_stars")
 ESSENTIAL_FEATURES = ("avg_overall", "sentiment", LABEL)
@@ -31,7 +31,8 @@ def _centred_ranks(values: DataFrame, features: Sequence[str], gappy: Sequence[s
     counts = grouped.agg(*[F.sum(weight).alias(weight) for weight in weights])
     centred = ", ".join(f"{weight}_through - ({weight} + {weight}_total) / 2" for weight in weights)
     ranked = running_totals(counts, ["feature"], ["value"], weights)
-    return ranked.selectExpr("value", f"array({centred}) AS ranks", "feature")
+    feature_no = F.array_position(constant(features, "array<string>"), F.col("feature")) - 1
+    return ranked.select("value", F.expr(f"array({centred}) AS ranks"), feature_no.alias("feature_no"))
 
 
 def rank_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -49,10 +50,10 @@ def rank_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     gappy = [name for name in features if filled[name] < n_rows]
     scopes = [gappy.index(name) + 1 if name in gappy else 0 for name in features]
 
-    ranks = materialize(_centred_ranks(values, features, gappy), "feature")
-    for index, name in enumerate(features):
-        lookup = ranks.where(F.col("feature") == name).selectExpr(f"value `{name}`", f"ranks _ranks{index}")
-        values = values.join(lookup, name, "left")
+    lookups = materialize_parts(_centred_ranks(values, features, gappy), "feature_no")
+    # Largest first: if any lookup needs a shuffle, it moves the rows while they are still narrow.
+    for index in sorted(lookups, key=lambda index: -estimated_bytes(lookups[index])):
+        values = values.join(lookups[index].toDF(features[index], f"_ranks{index}"), features[index], "left")
     ranked = values.select(F.array(*[f"_ranks{index}" for index in range(len(features))]).alias("ranks"))
 
     cells = [

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lapsewatch.runtime import materialize
+from lapsewatch.runtime import fits_broadcast, materialize
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, without sending a hot key to one task.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    which a lookup that was just grouped by the key does not. Storing it first allows that split,
-    and lets Spark broadcast it instead if its measured size is under the broadcast threshold.
+    A lookup that is plainly small is left for Spark to broadcast. Any other is stored first. It
+    may then prove small after all; if not, adaptive execution can split the hot key over many
+    tasks, which it cannot do next to a side that was just grouped by that key.
     """
-    return rows.join(materialize(lookup), list(keys), how)
+    return rows.join(lookup if fits_broadcast(lookup) else materialize(lookup), list(keys), how)

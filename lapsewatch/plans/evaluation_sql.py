@@ -39,7 +39,8 @@ WITH cut_offs AS {_CUT_OFFS}
 SELECT run_name, split_name, row_number() OVER (PARTITION BY run_name, split_name ORDER BY score DESC) AS point_no,
     score AS threshold, false_alarms / nullif(stayers, 0) AS fpr, caught / nullif(churners, 0) AS tpr
 FROM cut_offs
-UNION ALL SELECT DISTINCT run_name, split_name, 0, NULL, 0 / nullif(stayers, 0), 0 / nullif(churners, 0) FROM cut_offs"""
+UNION ALL
+SELECT DISTINCT run_name, split_name, 0, NULL, 0 / nullif(stayers, 0), 0 / nullif(churners, 0) FROM cut_offs"""
 
 LIFT_BY_DECILE = f"""
 WITH ranked AS (

@@ -21,7 +21,8 @@ def _with_follow_up(snapshot_order: str) -> str:
 def _churn(first_day: str) -> str:
     return f"""(NOT EXISTS (
         SELECT 1 FROM {DATED_REVIEWS} later
-        WHERE later.user_id = book.user_id AND later.review_date BETWEEN {first_day} AND ref_date + 365))::INT AS churn"""
+        WHERE later.user_id = book.user_id
+            AND later.review_date BETWEEN {first_day} AND ref_date + 365))::INT AS churn"""
 
 
 LABELLED_TABLE_REBUILD = _with_follow_up("ASC")

@@ -116,7 +116,8 @@ def numeric_values(rows: str, features: Sequence[str] = NUMERIC_FEATURES) -> str
 
 def category_values(rows: str, features: Sequence[str]) -> str:
     """A subquery with one row per ``feature`` and non-null ``category`` of the panel's ``rows``."""
-    long_form = f"SELECT row_id, churn, unnest({list(features)}) AS feature, unnest([{', '.join(features)}]) AS category"
+    values = ", ".join(features)
+    long_form = f"SELECT row_id, churn, unnest({list(features)}) AS feature, unnest([{values}]) AS category"
     return f"(SELECT * FROM ({long_form} FROM {rows}) WHERE category IS NOT NULL)"
 
 

@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"lapsewatch-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 
     The table outlives any executor and cuts the lineage. Spark also learns its true size, so it
@@ -42,10 +42,31 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, part_no: str) -> dict[int, DataFrame]:
+    """Like ``materialize``, but one table, with a size of its own, per value of an integer column."""
+    spark = rows.sparkSession
+    path, prefix = f"{scratch_folder(spark)}/rows", f"{part_no}="
+    rows.write.parquet(path, partitionBy=part_no)
+    reader = spark.read.schema(rows.drop(part_no).schema)
+    names = (name for name in files.list_names(spark, path) if name.startswith(prefix))
+    return {int(name.removeprefix(prefix)): reader.parquet(f"{path}/{name}") for name in names}
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins: exact for stored files, and generous for anything derived."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's size limit for broadcasting."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input of a few megabytes over all cores ahead of heavy per-row work.
 

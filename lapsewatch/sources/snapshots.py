@@ -41,6 +41,9 @@ class SnapshotTable:
         ref_dates = as_dates(ref_dates)
         old_files = {day: self._files(day) for day in self.loaded_dates() if day in ref_dates}
         rows = conform(rows, self.schema, "snapshot").where(F.col("ref_date").isin(ref_dates))
+        if len(ref_dates) > 1:
+            # Otherwise every task would write a sliver of every date.
+            rows = rows.hint("rebalance", "ref_date")
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="ref_date")
         for day, names in old_files.items():

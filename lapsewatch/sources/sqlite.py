@@ -29,7 +29,9 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _read_ranges(uri: str, query: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(
+    uri: str, query: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     with closing(sqlite3.connect(uri, uri=True)) as connection:
         for bounds in (bounds for batch in batches for bounds in batch.to_pylist()):
             cursor = connection.execute(query, bounds)

@@ -168,8 +168,8 @@ def _predictions(random: Random) -> list[dict]:
         score = scores_by_run[run]()
         label = int(run != "no churners" and random.random() < 0.1 + 0.5 * score)
         split = random.choice(["test", "oot"] if run == "crowded" else ["train", "test", "oot"])
-        logged = {"score": random.choice([None, math.nan, *[score] * 20]), "churn": random.choice([None, *[label] * 20])}
-        rows.append({"run_name": run, "split_name": split, **logged})
+        score, label = random.choice([None, math.nan, *[score] * 20]), random.choice([None, *[label] * 20])
+        rows.append({"run_name": run, "split_name": split, "score": score, "churn": label})
     return rows + rows[:50]
 
 

@@ -60,7 +60,8 @@ def test_importing_a_file_again_adds_no_rows(spark, awkward_dir, tmp_path):
 def test_validation_puts_every_review_in_one_of_two_tables_also_on_a_rerun(spark, sources, tmp_path):
     for _ in range(2):
         ingest.validate(sources, str(tmp_path))
-    accepted, quarantine = (read_published(spark, str(tmp_path), name) for name in ("accepted", "quarantine"))
+    accepted = ingest.accepted_reviews(spark, str(tmp_path))
+    quarantine = read_published(spark, str(tmp_path), "quarantine")
     assert dict(accepted.dtypes)["review_date"] == "date"
     as_text = accepted.withColumn("review_date", accepted.review_date.cast("string"))
     assert_same_rows(as_text.unionByName(quarantine.drop("status")), sources.reviews)

@@ -263,6 +263,7 @@ def test_few_distinct_points_get_a_cluster_each(spark, n_points):
 
 
 def test_a_long_registry_is_compared_page_by_page(spark, awkward_dir, awkward):
-    rows, registry = with_sentiment(newest_rows(awkward[0]), awkward[1]), read_table(spark, awkward_dir, "model_registry")
+    rows = with_sentiment(newest_rows(awkward[0]), awkward[1])
+    registry = read_table(spark, awkward_dir, "model_registry")
     expected = duckdb_result(awkward_dir, scoring_sql.MODEL_VERSION_COMPARISON)
     assert_same_rows(compare_versions(rows, registry, page_size=2), expected)

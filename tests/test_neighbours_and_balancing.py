@@ -95,7 +95,7 @@ def test_synthetic_points_do_not_depend_on_the_plan(spark, at_scale, awkward_dir
 
 
 @pytest.mark.parametrize(("n_stayed", "expected"), [(6, {0: 234, 1: 234}), (5, {0: 5, 1: 235}), (0, {1: 240})])
-def test_the_stored_set_is_balanced_unless_the_rare_class_is_too_small(spark, awkward_dir, tmp_path, n_stayed, expected):
+def test_the_stored_set_is_balanced_unless_a_class_is_too_small(spark, awkward_dir, tmp_path, n_stayed, expected):
     panel, lexicon = read_panel_and_lexicon(spark, awkward_dir)
     stayers = [row.row_id for row in panel.orderBy("ref_date", "row_id").take(n_stayed)]
     relabelled = panel.withColumn("churn", (~panel.row_id.isin(stayers)).cast("int"))

@@ -32,7 +32,8 @@ def test_all_snapshots_come_from_one_filtered_scan_that_skips_the_texts(session,
 
 
 def test_one_stored_snapshot_is_read_from_its_own_partition(session, tiny_dir):
-    assert re.search(r"PartitionFilters: \[[^\]]*2025-12-31", final_plan(features.feature_book_snapshot(session, tiny_dir)))
+    plan = final_plan(features.feature_book_snapshot(session, tiny_dir))
+    assert re.search(r"PartitionFilters: \[[^\]]*2025-12-31", plan)
 
 
 def test_scoring_is_a_single_stage_over_the_newest_snapshot(session, tiny_dir):

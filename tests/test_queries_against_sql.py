@@ -1,7 +1,7 @@
 """Every query that has a DuckDB statement returns exactly what that statement does."""
 
-import importlib
-import importlib.util
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -12,8 +12,8 @@ from tests.support import assert_same_rows, duckdb_result
 def queries_with_sql():
     """Each query ``<area>.<name>`` with its statement ``<area>_sql.<NAME>``."""
     for name, query in all_queries().items():
-        statements = f"{query.__module__}_sql"
-        if importlib.util.find_spec(statements) and (sql := vars(importlib.import_module(statements)).get(name.upper())):
+        module = f"{query.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
             yield pytest.param(query, sql, id=name)
 
 

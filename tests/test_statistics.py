@@ -71,7 +71,8 @@ def test_running_totals_across_slices_equal_one_window(at_scale):
 
 def test_calibration_equals_the_max_min_formula(spark, folder):
     fitted = evaluation.score_calibration(spark, folder).toPandas().sort_values("score")
-    assert fitted.n_rows.sum() == usable(read_table(spark, folder, "prediction_log")).where("split_name = 'test'").count()
+    log = usable(read_table(spark, folder, "prediction_log"))
+    assert fitted.n_rows.sum() == log.where("split_name = 'test'").count()
     for _, run in fitted.groupby("run_name"):
         rows, churners = (np.concatenate([[0], run[name].cumsum()]) for name in ("n_rows", "n_churned"))
         expected = [
@@ -84,14 +85,16 @@ def test_calibration_equals_the_max_min_formula(spark, folder):
 def test_pooling_in_chunks_over_several_levels_changes_nothing(at_scale, data_dir):
     log = usable(read_table(at_scale, data_dir, "prediction_log"))
     counts = log.groupBy("run_name", "score").agg(*churn_counts())
-    assert_same_rows(isotonic_steps(counts, ["run_name"], chunk_size=40, fan_in=4), isotonic_steps(counts, ["run_name"]))
+    in_chunks = isotonic_steps(counts, ["run_name"], chunk_size=40, fan_in=4)
+    assert_same_rows(in_chunks, isotonic_steps(counts, ["run_name"]))
 
 
 def test_saved_calibration_maps_later_scores_by_steps(spark, tmp_path):
     outcomes = [(0.2, 0), (0.4, 1), (0.6, 0), (0.8, 1)]
     log = [{"run_name": "a", "split_name": "test", "score": score, "churn": label} for score, label in outcomes]
     fit_calibration(frame(spark, PREDICTION_LOG, log), str(tmp_path))
-    expected = {("a", 0.0): 0.0, ("a", 0.39): 0.0, ("a", 0.4): 0.5, ("a", 1.0): 1.0, ("a", None): None, ("b", 0.5): None}
+    expected = {("a", 0.0): 0.0, ("a", 0.39): 0.0, ("a", 0.4): 0.5, ("a", 1.0): 1.0}
+    expected |= {("a", None): None, ("b", 0.5): None}
     later = frame(spark, PREDICTION_LOG, [{"run_name": run, "score": score} for run, score in expected])
     mapped = apply_calibration(later, str(tmp_path)).collect()
     assert {(row.run_name, row.score): row.calibrated for row in mapped} == expected
@@ -102,7 +105,7 @@ def test_the_bounds_hold_the_exact_area_and_are_narrow(spark, folder):
     rows = evaluation.approx_roc_auc(spark, folder).toPandas().merge(exact)
     assert len(rows) == len(exact) and (rows.auc.isna() == rows.approx_auc.isna()).all()
     for row in rows.dropna(subset="auc").itertuples():
-        assert row.auc_low - 1e-12 <= min(row.auc, row.approx_auc) <= max(row.auc, row.approx_auc) <= row.auc_high + 1e-12
+        assert all(row.auc_low - 1e-12 <= area <= row.auc_high + 1e-12 for area in (row.auc, row.approx_auc))
         assert row.auc_high - row.auc_low <= 0.01
 
 

@@ -23,7 +23,9 @@ JOBS = {
     ),
     "churn_labels": lambda stream, fixed, path: trackers.live_labels(stream, schedule.LABELLED_YEAR_ENDS, path),
     "activity_spells": lambda stream, fixed, path: trackers.live_spells(stream, LAST_DAY, path),
-    "hotel_sentiment": lambda stream, fixed, path: trackers.live_hotel_months(stream, *fixed("sentiment_lexicon"), path),
+    "hotel_sentiment": lambda stream, fixed, path: trackers.live_hotel_months(
+        stream, *fixed("sentiment_lexicon"), path
+    ),
     "scoring": lambda stream, fixed, path: trackers.live_scores(
         stream, *fixed("sentiment_lexicon", "model_registry"), path
     ),
