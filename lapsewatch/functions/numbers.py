@@ -1,9 +1,10 @@
-"""Missing values, safe ratios, seeded draws and tail probabilities."""
+"""Missing values, safe ratios and tail probabilities."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEED = 42
 ROUNDING_NOISE = 1e-9
 SMALLEST_P_VALUE = 1e-300
 
@@ -13,7 +14,7 @@ def number(column: str) -> Column:
     return F.nanvl(F.col(column).cast("double"), F.lit(None))
 
 
-def numbers(columns) -> dict[str, Column]:
+def numbers(columns: Iterable[str]) -> dict[str, Column]:
     """``number`` for several columns, in the form that ``withColumns`` takes."""
     return {column: number(column) for column in columns}
 
@@ -28,24 +29,6 @@ def zero_if_tiny(value: Column, below: float = ROUNDING_NOISE) -> Column:
     return F.when(F.abs(value) < below, 0.0).otherwise(value)
 
 
-def random_bits(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """64 random bits that depend on the keys alone, so retries and repartitioning cannot change them.
-
-    Draws made for different purposes are independent of each other.
-    """
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
-
-
-def random_index(size: int, seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A uniform whole number in ``[0, size)``; see ``random_bits``."""
-    return F.pmod(random_bits(seed, purpose, *keys), F.lit(size))
-
-
-def random_fraction(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A uniform number in ``[0, 1)``; see ``random_bits``."""
-    return F.shiftrightunsigned(random_bits(seed, purpose, *keys), 11) / float(1 << 53)
-
-
 def chi_square_tail(statistic: Column, degrees: Column) -> Column:
     """The upper tail of the chi-square distribution, from the maths library that Spark ships with."""
     gamma = F.lit("org.apache.commons.math3.special.Gamma")

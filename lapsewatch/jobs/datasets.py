@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, STORED_NUMERIC_INPUTS
-from lapsewatch.functions.numbers import SEED
+from lapsewatch.functions.hashing import SEED
 from lapsewatch.ml import balancing, preparation
 from lapsewatch.ml.fitting import TrainingSet
 from lapsewatch.ml.inputs import training_inputs
 from lapsewatch.ml.preparation import Preparation, Vocabulary
 from lapsewatch.ml.splits import TEST_SHARE, row_keys, with_split
 from lapsewatch.operators.panel import development_rows
+from lapsewatch.runtime import scratch_scope
 from lapsewatch.sources.versions import VersionedStore, publish_tables
 
 
@@ -55,22 +56,17 @@ def development_set(labelled: DataFrame, lexicon: DataFrame) -> TrainingSet:
     return TrainingSet.of(training_inputs(development_rows(labelled), lexicon))
 
 
+@scratch_scope()
 def write_balanced_set(labelled: DataFrame, lexicon: DataFrame, path: str, seed: int = SEED) -> DataFrame:
     """Store the development points together with synthetic ones that even out the classes.
 
-    A point lists its non-zero features by name. Only a synthetic one has a ``synthetic_id``, a
-    ``neighbour`` and a ``gap``; the ``base`` of a real one is its own key.
+    A point lists its non-zero features by name. A real one has no ``synthetic_id``, and is its own
+    ``base`` and ``neighbour``.
     """
     training = development_set(labelled, lexicon)
-    real = training.points.select(
-        LABEL,
-        F.struct(*row_keys(labelled)).alias("base"),
-        preparation.coordinates(F.col("numbers"), F.col("slots")).alias("coordinates"),
-    )
-    synthetic = (
-        balancing.synthetic_points(training.points, training.sizes, seed=seed)
-        .withColumn("coordinates", balancing.synthetic_coordinates())
-        .withColumns({"base": F.col("base.key"), "neighbour": F.col("neighbour.key")})
-    )
-    balanced = training.preparation.with_feature_names(synthetic.unionByName(real, allowMissingColumns=True))
+    itself = F.struct(F.struct(*row_keys(labelled)).alias("key"), "numbers", "slots")
+    real = training.points.select(LABEL, itself.alias("base"), itself.alias("neighbour"), F.lit(0.0).alias("gap"))
+    synthetic = balancing.synthetic_points(training.points, training.sizes, seed=seed)
+    listed = balancing.with_listed_features(synthetic.unionByName(real, allowMissingColumns=True), training.preparation)
+    balanced = listed.withColumns({"base": F.col("base.key"), "neighbour": F.col("neighbour.key")})
     return publish_tables(path, {"rows": balanced, **training.preparation.tables()})["rows"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import LABEL, SCORE
 from lapsewatch.functions.constants import constant, small_frame
 from lapsewatch.functions.dates import shift
-from lapsewatch.functions.numbers import SEED
+from lapsewatch.functions.hashing import SEED
 from lapsewatch.jobs.training import parameter_table
 from lapsewatch.ml import balancing, clustering, fitting
 from lapsewatch.ml.fitting import TrainingSet, fit_tree
@@ -20,7 +20,7 @@ from lapsewatch.ml.tree import ChurnTree, leaf_of
 from lapsewatch.operators.evaluation import ScoreRanking, confusion
 from lapsewatch.operators.panel import class_counts, development_rows, newest_rows, split_out_of_time
 from lapsewatch.operators.timeline import HORIZON_DAYS
-from lapsewatch.runtime import concurrently, materialize
+from lapsewatch.runtime import concurrently, materialize, scratch_scope
 from lapsewatch.sources.versions import Version, VersionedStore, publish_tables
 
 CANDIDATE_DEPTHS = (3, 5, 7)
@@ -44,6 +44,7 @@ def _balanced_tree(rows: DataFrame, max_depth: int, seed: int) -> ChurnTree:
     return fit_tree(TrainingSet.of(rows), max_depth=max_depth, seed=seed).tree
 
 
+@scratch_scope()
 def select_depth(
     labelled: DataFrame,
     lexicon: DataFrame,
@@ -69,6 +70,7 @@ def select_depth(
     return publish_tables(path, {"scores": chosen, "metrics": _areas(scores, "max_depth", "fold")})["scores"]
 
 
+@scratch_scope()
 def backtest(
     labelled: DataFrame, lexicon: DataFrame, path: str, horizon: int = HORIZON_DAYS, seed: int = SEED
 ) -> DataFrame:
@@ -94,6 +96,7 @@ def backtest(
         return _write_scores(version, scores, "ref_date")
 
 
+@scratch_scope()
 def compare_balancing(labelled: DataFrame, lexicon: DataFrame, path: str, seed: int = SEED) -> DataFrame:
     """Fit one tree per balancing strategy on the development snapshots, and score the newest with each."""
     spark = labelled.sparkSession
@@ -112,6 +115,7 @@ def compare_balancing(labelled: DataFrame, lexicon: DataFrame, path: str, seed:
         return _write_scores(version, scores, "strategy")
 
 
+@scratch_scope()
 def challenge_with_ensembles(labelled: DataFrame, lexicon: DataFrame, path: str, seed: int = SEED) -> DataFrame:
     """Fit a class-weighted forest and boosted trees, save both, and score the newest snapshot with each."""
     spark = labelled.sparkSession
@@ -158,6 +162,7 @@ def fit_logistic_baseline(
     return publish_tables(path, {**tables, **training.preparation.tables()})["scores"]
 
 
+@scratch_scope()
 def segment_guests(labelled: DataFrame, path: str, k: int = clustering.N_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Cluster the newest snapshot's guests by behaviour; store the members and each cluster's summary."""
     members, clusters = clustering.segment(newest_rows(labelled), k=k, seed=seed)

@@ -11,7 +11,7 @@ from lapsewatch.operators import correlation, profiling, segments
 from lapsewatch.operators.panel import development_rows, overall_churn
 from lapsewatch.operators.sentiment import with_sentiment
 from lapsewatch.operators.significance import significance_report
-from lapsewatch.runtime import concurrently, materialize
+from lapsewatch.runtime import concurrently, materialize, scratch_scope
 from lapsewatch.sources.schemas import LABELLED_TABLE, check
 from lapsewatch.sources.versions import VersionedStore
 
@@ -19,6 +19,7 @@ IDENTIFIERS = ("row_id", "ref_date", "review_id", "user_id")
 STUDIED_NUMBERS = (*NUMERIC_FEATURES, "sentiment")
 
 
+@scratch_scope()
 def explore(labelled: DataFrame, lexicon: DataFrame, report_path: str) -> dict[str, DataFrame]:
     """Publish the study's tables together under ``report_path``, and return them by name."""
     check(labelled, LABELLED_TABLE, "labelled table")

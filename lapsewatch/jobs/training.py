@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, SCORE
 from lapsewatch.functions.constants import small_frame
-from lapsewatch.functions.numbers import SEED
+from lapsewatch.functions.hashing import SEED
 from lapsewatch.ml.fitting import MAX_BINS, MAX_DEPTH, TrainingSet, TreeFit, fit_tree
 from lapsewatch.ml.inputs import training_inputs
 from lapsewatch.ml.neighbours import N_NEIGHBOURS
 from lapsewatch.ml.registry import MODEL_TABLE
 from lapsewatch.ml.splits import TEST_SHARE, row_keys, with_split
 from lapsewatch.operators.evaluation import ScoreRanking, classification_metrics, predicts_churn
+from lapsewatch.runtime import scratch_scope
 from lapsewatch.sources.versions import Version, VersionedStore
 
 
@@ -32,6 +33,7 @@ def publish_tree(spark: SparkSession, fit: TreeFit, store_path: str) -> dict[str
         return version.write_all(_model_tables(fit, version))
 
 
+@scratch_scope()
 def train_and_publish(
     labelled: DataFrame,
     lexicon: DataFrame,

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL
-from lapsewatch.functions.constants import empty_frame
-from lapsewatch.functions.numbers import SEED, random_bits, random_fraction, random_index
+from lapsewatch.functions.constants import constant, empty_frame
+from lapsewatch.functions.hashing import SEED, random_bits, random_fraction, random_index
 from lapsewatch.ml.neighbours import EXACT, N_NEIGHBOURS, nearest_neighbours
-from lapsewatch.ml.preparation import coordinates
+from lapsewatch.ml.preparation import NO_SLOT, Preparation
 from lapsewatch.ml.splits import exact_sample, row_keys
 from lapsewatch.operators.ordering import with_position
 from lapsewatch.runtime import materialize
@@ -91,14 +91,29 @@ def _along_the_gap(near: Column, far: Column) -> Column:
     return near + F.col("gap") * (far - near)
 
 
-def synthetic_coordinates() -> Column:
-    """The ``coordinates`` of a synthetic point, in which indicators can be fractions."""
+def with_listed_features(segments: DataFrame, preparation: Preparation) -> DataFrame:
+    """Spell out the point at ``gap`` between ``base`` and ``neighbour``, whose indicators can be fractions.
 
-    def between(_feature_no: Column, near: Column, far: Column) -> Column:
-        return _along_the_gap(F.coalesce(near, F.lit(0.0)), F.coalesce(far, F.lit(0.0)))
-
-    ends = [coordinates(F.col(f"{end}.numbers"), F.col(f"{end}.slots")) for end in ("base", "neighbour")]
-    return F.map_zip_with(*ends, between)
+    ``feature_names`` lists its features that are not 0 by code point, and ``feature_values`` their values.
+    """
+    features = sorted(preparation.feature_table().take(preparation.model_width()))
+    slot_names = constant([row.feature for row in features[len(preparation.numeric) :]], "array<string>")
+    cells = {}
+    for index, fitted in enumerate(preparation.numeric):
+        value = _along_the_gap(F.col("base.numbers")[index], F.col("neighbour.numbers")[index])
+        cells[fitted.feature] = [(F.lit(fitted.feature), value)]
+    for index, column in enumerate(preparation.vocabulary.features):
+        ends = F.col("base.slots")[index], F.col("neighbour.slots")[index]
+        low, high = F.least(*ends), F.greatest(*ends)
+        cells[f"{column}="] = [
+            (F.get(slot_names, slot), _along_the_gap(*[(counts & (slot == end)).cast("double") for end in ends]))
+            for slot, counts in ((low, low != NO_SLOT), (high, high != low))
+        ]
+    ordered = [cell for prefix in sorted(cells) for cell in cells[prefix]]
+    names = F.array(*[F.when(value != 0, name).otherwise("") for name, value in ordered])
+    values = F.array(*[value for _, value in ordered])
+    listed = {"feature_names": F.array_remove(names, ""), "feature_values": F.array_remove(values, 0.0)}
+    return segments.withColumns(listed)
 
 
 def as_they_are(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examples:

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import SEED, number, random_bits
+from lapsewatch.functions.hashing import SEED, random_bits
+from lapsewatch.functions.numbers import number
 from lapsewatch.ml.fitting import in_fixed_layout
 from lapsewatch.operators.panel import churn_counts, with_churn_pct
 from lapsewatch.runtime import materialize

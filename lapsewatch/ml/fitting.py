@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, SCORE
 from lapsewatch.functions.constants import constant
-from lapsewatch.functions.numbers import SEED
+from lapsewatch.functions.hashing import SEED
 from lapsewatch.ml.balancing import ClassSizes, Examples, Strategy, oversampled
 from lapsewatch.ml.preparation import Preparation
 from lapsewatch.ml.tree import ChurnTree, Node

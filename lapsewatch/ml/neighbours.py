@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import SEED, random_fraction
+from lapsewatch.functions.hashing import DIGEST, SEED, digest, random_fraction
 from lapsewatch.ml import regions
 from lapsewatch.ml.regions import PLACES, CellIndex, Regions
 from lapsewatch.operators.joins import lookup_join
@@ -25,7 +25,7 @@ from lapsewatch.runtime import materialize, ship_with_tasks
 
 N_NEIGHBOURS = 5
 EXACT = 1.0
-APPROXIMATE = 0.6
+APPROXIMATE = 0.5
 CELL_SIZE = 8192
 MAX_CELLS = 16_384
 _SAMPLED_PER_CELL = 64
@@ -104,7 +104,7 @@ def _cut_into_cells(residents: DataFrame, n_residents: int, n_cells: int, n_nume
 
 
 def _closest_by_point(sites: DataFrame, k: int, reach: float, cell_size: int) -> DataFrame:
-    """Each distinct ``point`` with the ``closest`` ``k`` sites, in order."""
+    """The digest of each distinct point with the ``closest`` ``k`` sites, in order."""
     n_sites, n_numeric = sites.agg(F.count("*"), F.max("n_numeric")).first()
     n_cells = min(MAX_CELLS, math.ceil(n_sites / cell_size))
     n_cores = sites.sparkSession.sparkContext.defaultParallelism
@@ -121,7 +121,7 @@ def _closest_by_point(sites: DataFrame, k: int, reach: float, cell_size: int) ->
 
     sites = sites.select("id", "point", "copy_no")
     if n_cells <= 1:
-        return search_own_cell(sites.withColumn("cell", F.lit(0))).select("point", "closest")
+        return search_own_cell(sites.withColumn("cell", F.lit(0))).select(*digest("point"), "closest")
 
     cells = _cut_into_cells(sites, n_sites, n_cells, n_numeric, k)
     residents = materialize(sites.mapInArrow(partial(_assign_cells, cells), _RESIDENT))
@@ -129,16 +129,9 @@ def _closest_by_point(sites: DataFrame, k: int, reach: float, cell_size: int) ->
     limit = F.coalesce(F.get("closest", k - 1)["squared"], F.lit(math.inf)).alias("limit")
     send = partial(_send_to_other_cells, cells, reach)
     visitors = at_home.select("id", "point", limit, "cell").mapInArrow(send, _VISIT)
-    found = at_home.union(search(residents, visitors)).select("id", F.inline("closest"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("rounded", "neighbour_id"))
-    return (
-        found.withColumn("place", place)
-        .where(F.col("place") <= k)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("rounded", "neighbour_id", "squared"))).alias("closest"))
-        .join(sites, "id")
-        .select("point", "closest")
-    )
+    # A point has at most one answer of k sites per cell, and the cells are bounded in number.
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("closest"))), 1, k).alias("closest")
+    return at_home.union(search(residents, visitors)).groupBy(*digest("point")).agg(best)
 
 
 def nearest_neighbours(
@@ -151,16 +144,17 @@ def nearest_neighbours(
     only the outer part of a search radius touches, which is faster and misses a few neighbours.
     """
     rows = points.withColumn("point", F.concat("numbers", F.col("slots").cast("array<double>")))
+    rows = rows.select("*", *digest("point"))
     # A point finds itself too, hence k + 1. Spark applies this limit before the shuffle as well.
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    copy_no = F.row_number().over(Window.partitionBy(*DIGEST).orderBy(id_column))
     sites = materialize(
-        rows.select(F.col(id_column).cast("bigint").alias("id"), "point", F.size("numbers").alias("n_numeric"))
-        .withColumn("copy_no", copy_no)
+        rows.withColumn("copy_no", copy_no)
         .where(F.col("copy_no") <= k + 1)
+        .selectExpr(f"bigint(`{id_column}`) AS id", "point", "copy_no", "size(numbers) AS n_numeric")
     )
     answers = _closest_by_point(sites, k + 1, reach, cell_size)
     others = F.slice(F.filter("closest", lambda found: found["neighbour_id"] != F.col(id_column)), 1, k)
-    pairs = lookup_join(rows, answers, ["point"]).select(*points.columns, F.posexplode(others))
+    pairs = lookup_join(rows, answers, DIGEST).select(*points.columns, F.posexplode(others))
     return pairs.select(
         *points.columns, F.expr("pos + 1 AS ranking"), "col.neighbour_id", F.sqrt("col.squared").alias("distance")
     )

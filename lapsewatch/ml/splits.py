@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import SNAPSHOT_KEY
-from lapsewatch.functions.numbers import SEED, random_bits, random_index
+from lapsewatch.functions.hashing import SEED, random_bits, random_index
 from lapsewatch.operators.panel import is_newest
 
 TEST_SHARE = 0.2

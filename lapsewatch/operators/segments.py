@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import PROFILE
-from lapsewatch.functions.numbers import SEED, number, percent, random_bits, random_fraction
+from lapsewatch.functions.hashing import SEED, random_bits, random_fraction
+from lapsewatch.functions.numbers import number, percent
 from lapsewatch.operators.panel import base_pct, category_values, churn_counts, with_churn_pct, with_lift
 from lapsewatch.operators.significance import crosstab
 

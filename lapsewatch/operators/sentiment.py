@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.constants import constant, small_frame
+from lapsewatch.functions.hashing import DIGEST, digest
 from lapsewatch.functions.text import tokens
 from lapsewatch.functions.valence import CORE_RULES, KINDS, RuleSet, compound_score
 from lapsewatch.operators.joins import lookup_join
@@ -50,14 +51,13 @@ class SentimentScorer:
     def _score_distinct_texts(self, rows: DataFrame) -> DataFrame:
         text = F.col("review_text")
         words = F.array_distinct(F.transform(tokens(text, self._rules.token_pattern), F.lower))
-        texts = rows.select(text).where(text.isNotNull()).distinct()
-        texts = texts.withColumn("digest", F.unhex(F.sha2(text, 256)))
-        hits = lookup_join(texts.select("digest", F.explode(words).alias("token")), self._lexicon, ["token"])
+        texts = rows.select(text).where(text.isNotNull()).distinct().select(text, *digest("review_text"))
+        hits = lookup_join(texts.select(*DIGEST, F.explode(words).alias("token")), self._lexicon, ["token"])
         entry = F.struct(*[F.when(F.col("kind") == kind, F.col("valence")).alias(kind) for kind in KINDS])
         entries = F.collect_list(F.struct("token", entry))
-        glossaries = hits.groupBy("digest").agg(F.map_from_entries(entries).alias("glossary"))
+        glossaries = hits.groupBy(*DIGEST).agg(F.map_from_entries(entries).alias("glossary"))
         score = compound_score(text, lambda token: F.col("glossary")[token], self._rules)
-        return texts.join(glossaries, "digest", "left").select(text, score.alias("sentiment"))
+        return texts.join(glossaries, list(DIGEST), "left").select(text, score.alias("sentiment"))
 
 
 def with_sentiment(rows: DataFrame, lexicon: DataFrame, rules: RuleSet = CORE_RULES) -> DataFrame:

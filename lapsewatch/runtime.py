@@ -1,9 +1,10 @@
 """Scratch space on shared storage, intermediate tables, and running Spark actions side by side."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from types import ModuleType
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -16,6 +17,8 @@ MAX_CONCURRENT_ACTIONS = 8
 _BYTES_WORTH_A_TASK = 256 << 10
 _SMALLEST_FILE_SPLIT = 4 << 20
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -30,8 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"lapsewatch-{uuid.uuid4().hex}")
+    """A new, empty folder on shared storage. It lasts until its ``scratch_scope``, or the application, ends."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in a block or function as soon as it ends. Its results must be stored."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,9 +82,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input of a few megabytes over all cores ahead of heavy per-row work.
+    """Deal rows over all cores ahead of heavy per-row work, if their files would leave most cores idle.
 
-    Spark would read it in one or two tasks. Anything larger is left alone, as is anything tiny.
+    An input that fills the cluster by itself is left alone, as is a tiny one.
     """
     if rows.isStreaming:
         return rows
@@ -78,13 +92,14 @@ def spread(rows: DataFrame) -> DataFrame:
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
     n_tasks = min(n_cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(n_tasks) if n_tasks > 2 and size < n_cores * _SMALLEST_FILE_SPLIT else rows
+    n_splits = size // _SMALLEST_FILE_SPLIT + 1
+    return rows.repartition(n_tasks) if n_tasks >= 4 * n_splits else rows
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side, in the caller's job group, and list their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

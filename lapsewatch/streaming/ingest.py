@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import RATINGS
 from lapsewatch.functions.constants import empty_frame
 from lapsewatch.functions.dates import parse_date
+from lapsewatch.functions.hashing import DIGEST, digest
 from lapsewatch.functions.numbers import numbers
 from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.timeline import dated
@@ -17,7 +18,7 @@ from lapsewatch.sources.schemas import TYPED_REVIEWS, ddl
 from lapsewatch.sources.versions import append_batch
 from lapsewatch.streaming.runner import StreamJob
 
-_STORED_COLUMNS = ddl({**TYPED_REVIEWS, "fingerprint": "binary", "review_year": "int"})
+_STORED_COLUMNS = ddl({**TYPED_REVIEWS, **dict.fromkeys(DIGEST, "bigint"), "review_year": "int"})
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
@@ -30,16 +31,15 @@ def append_new_reviews(batch: DataFrame, path: str) -> None:
     """Append the batch's dated reviews that the table lacks. Repeating a batch, or part of one, adds nothing.
 
     A review can be resent years later, so the table itself is the memory, not a state store that
-    would grow for ever. Only the fingerprints of the batch's years are read, and they are filtered
+    would grow for ever. Only the digests of the batch's years are read, and they are filtered
     by the batch first, so a small batch is broadcast and the table is never shuffled.
     """
     distinct = dated(batch).withColumns(numbers(RATINGS)).select(*TYPED_REVIEWS).distinct()
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*TYPED_REVIEWS)), 224))
-    arrived = materialize(distinct.withColumns({"fingerprint": fingerprint, "review_year": F.year("review_date")}))
+    arrived = materialize(distinct.select("*", *digest(*TYPED_REVIEWS), F.year("review_date").alias("review_year")))
     years = [year for (year,) in arrived.select("review_year").distinct().collect()]
-    candidates = _stored(batch.sparkSession, path).where(F.col("review_year").isin(years)).select("fingerprint")
-    resent = candidates.join(arrived.select("fingerprint"), "fingerprint", "left_semi")
-    new = lookup_join(arrived, resent, ["fingerprint"], "left_anti").select(*arrived.columns)
+    candidates = _stored(batch.sparkSession, path).where(F.col("review_year").isin(years)).select(*DIGEST)
+    resent = candidates.join(arrived.select(*DIGEST), list(DIGEST), "left_semi")
+    new = lookup_join(arrived, resent, DIGEST, "left_anti").select(*arrived.columns)
     new.write.parquet(path, mode="append", partitionBy="review_year")
 
 

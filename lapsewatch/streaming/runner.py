@@ -1,17 +1,17 @@
 """What all stream jobs share: a checkpoint, a per-batch step, and the table that it maintains."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.runtime import materialize
+from lapsewatch.runtime import materialize, scratch_scope
 from lapsewatch.sources.keyed import KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Keep aggregation state on disk instead of on the heap, unless the session chooses otherwise.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +20,24 @@ STATE_STORE_DEFAULTS = {
 }
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a starting query to copy, where the session has not chosen its own.
+
+    Aggregation state is kept on disk, not on the heap. A local session, which cannot grow, gets
+    one state store per core, as each costs time in every batch.
+    """
+    defaults, context = dict(STATE_STORE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with ExitStack() as restore:
+        for key, value in defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                restore.callback(spark.conf.unset, key)
+        yield
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream whose batches ``store`` applies to the table under ``path``, and ``read`` reads back.
@@ -37,16 +55,9 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. ``trigger`` is as for Spark, such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.foreachBatch(self.store).outputMode(self.output_mode)
-        conf = self.stream.sparkSession.conf
-        unset = [key for key in STATE_STORE_DEFAULTS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, STATE_STORE_DEFAULTS[key])
-        try:
+        writer = self.stream.writeStream.foreachBatch(scratch_scope()(self.store)).outputMode(self.output_mode)
+        with _state_defaults(self.stream.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_checkpoint")
-        finally:
-            for key in unset:
-                conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table as stored."""
