@@ -107,7 +107,8 @@ def explore(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and evaluate the churn tree, and publish it as the next model version."""
-    labelled, lexicon = _labelled(spark, args), _lexicon(spark, args)
+    labelled = _labelled(spark, args)
+    lexicon = _lexicon(spark, args)
     version = training.train_and_publish(labelled, lexicon, args.models, args.run_id, args.max_depth)
     return version.read("metrics").select("split_name", "n_rows", "accuracy", "auc")
 
@@ -121,7 +122,8 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all stages from raw reviews to published scores."""
-    sources, lexicon = read_sources(spark, args.data), _lexicon(spark, args)
+    sources = read_sources(spark, args.data)
+    lexicon = _lexicon(spark, args)
     scores = end_to_end.run_all_stages(sources, lexicon, args.output, args.dates, args.last_day, args.run_id)
     return scoring.preview(scores)
 
@@ -137,7 +139,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, required: str, optional: str = "") -> argparse.ArgumentParser:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        name = command.__name__.replace("_", "-")
+        summary = command.__doc__
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
         for option in (*required.split(), *optional.split()):
@@ -162,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show its summary, if it has one."""
     args = build_parser().parse_args(argv)
     summary = args.command(SparkSession.getActiveSession() or build_session(), args)
     if summary is not None:

@@ -18,4 +18,4 @@ def small_frame(spark: SparkSession, records: Iterable[Mapping], columns: str) -
 
 
 def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
-    return small_frame(spark, [], columns).limit(0)
+    return small_frame(spark, [], columns).where(F.lit(False))

@@ -60,7 +60,8 @@ def period_ends(first: date | str, last: date | str, months: int) -> list[date]:
     """The ends of months (1), quarters (3), half years (6) or years (12) in ``[first, last]``."""
     if months <= 0 or 12 % months:
         raise ValueError(f"a year does not divide into periods of {months} months")
-    first, last = as_date(first), as_date(last)
+    first = as_date(first)
+    last = as_date(last)
     ends = (
         date(year, month, calendar.monthrange(year, month)[1])
         for year in range(first.year, last.year + 1)

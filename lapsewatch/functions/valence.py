@@ -72,7 +72,8 @@ class RuleSet:
 
 def _core_token_score(at: Cursor) -> Column:
     valence = at.entry()["word"]
-    magnitude, direction = F.abs(valence) + at.emphasis(), F.signum(valence)
+    magnitude = F.abs(valence) + at.emphasis()
+    direction = F.signum(valence)
     for distance, damping in DAMPING_BY_DISTANCE.items():
         earlier = at.entry(-distance)
         magnitude += F.coalesce(earlier["booster"] * damping, F.lit(0.0))

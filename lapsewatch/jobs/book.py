@@ -34,8 +34,10 @@ def load_snapshots(
     One scan of the reviews serves ``dates_per_scan`` dates. Run again under the same ``run_id``, a
     stopped backfill skips the dates that it had finished.
     """
-    spark, ref_dates = sources.reviews.sparkSession, as_dates(ref_dates)
-    book, progress = SnapshotTable(spark, book_path), Progress(spark, book_path, run_id)
+    spark = sources.reviews.sparkSession
+    ref_dates = as_dates(ref_dates)
+    book = SnapshotTable(spark, book_path)
+    progress = Progress(spark, book_path, run_id)
     finished = progress.finished()
     pending = [day for day in ref_dates if day.isoformat() not in finished]
     for start in range(0, len(pending), dates_per_scan):

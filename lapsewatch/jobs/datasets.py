@@ -53,6 +53,7 @@ def prepare_features(labelled: DataFrame, lexicon: DataFrame, path: str) -> Data
 
 
 def development_set(labelled: DataFrame, lexicon: DataFrame) -> TrainingSet:
+    """The development snapshots as prepared points, ready to balance and fit."""
     return TrainingSet.of(training_inputs(development_rows(labelled), lexicon))
 
 

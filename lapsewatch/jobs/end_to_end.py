@@ -28,7 +28,8 @@ def run_all_stages(
     Returns the newest labelled snapshot with its scores. After a stop, run it again with the same
     ``run_id``: it goes on from the first unfinished stage, and publishes no second model.
     """
-    spark, ref_dates = sources.reviews.sparkSession, observed_dates(ref_dates, last_day)
+    spark = sources.reviews.sparkSession
+    ref_dates = observed_dates(ref_dates, last_day)
     book, table, models, score_table = (f"{root}/{name}" for name in ("book", "labelled", "models", "scores"))
 
     load_snapshots(sources, book, ref_dates, run_id)

@@ -78,13 +78,16 @@ def backtest(
 
     A snapshot is left out while those labels lack either class.
     """
-    spark, rows = labelled.sparkSession, training_inputs(labelled, lexicon)
+    spark = labelled.sparkSession
+    rows = training_inputs(labelled, lexicon)
     snapshots = sorted(rows.groupBy("ref_date").agg(*class_counts()).collect())
-    tests, fits = [], []
+    tests = []
+    fits = []
     for snapshot in snapshots:
         known_until = shift(snapshot.ref_date, -horizon)
         known = [earlier for earlier in snapshots if earlier.ref_date <= known_until]
-        n_stayed, n_churned = sum(row.n_stayed for row in known), sum(row.n_churned for row in known)
+        n_stayed = sum(row.n_stayed for row in known)
+        n_churned = sum(row.n_churned for row in known)
         if n_stayed and n_churned:
             tests.append({"ref_date": snapshot.ref_date, "n_train": n_stayed + n_churned, "tree_no": len(fits)})
             fits.append(partial(_balanced_tree, rows.where(F.col("ref_date") <= known_until), fitting.MAX_DEPTH, seed))
@@ -120,7 +123,8 @@ def challenge_with_ensembles(labelled: DataFrame, lexicon: DataFrame, path: str,
     """Fit a class-weighted forest and boosted trees, save both, and score the newest snapshot with each."""
     spark = labelled.sparkSession
     development, newest = split_out_of_time(training_inputs(labelled, lexicon))
-    training, learners = TrainingSet.of(development), fitting.ensemble_learners(seed=seed)
+    training = TrainingSet.of(development)
+    learners = fitting.ensemble_learners(seed=seed)
 
     with VersionedStore(spark, path).publishing() as version, training.vectors(balancing.weighted, seed) as examples:
 
@@ -149,7 +153,7 @@ def fit_logistic_baseline(
     development, newest = split_out_of_time(training_inputs(labelled, lexicon))
     training = TrainingSet.of(development)
     if not min(training.sizes):
-        return newest.selectExpr(*row_keys(newest), f"double(NULL) AS {SCORE}").limit(0)
+        return newest.selectExpr(*row_keys(newest), f"double(NULL) AS {SCORE}").where(F.lit(False))
     model = fit_logistic(training, penalty)
     outcome = {"intercept": model.intercept, "iterations": model.iterations, "converged": model.converged}
     weight = constant(model.weights, "array<double>")[F.col("feature_no")]

@@ -39,9 +39,9 @@ def import_exports(exports: DataFrame, path: str) -> DataFrame:
     with both tables, so importing a file again adds nothing.
     """
     check(exports, REVIEW_EXPORTS, "review_exports")
-    parsed = materialize(deliveries.parse_exports(exports))
-    ledger = read_appended(exports.sparkSession, path, IMPORTED_RECORDS, "ledger")
-    new = parsed.join(ledger, list(IMPORTED_RECORDS), "left_anti")
+    ledger = read_appended(exports.sparkSession, path, IMPORTED_RECORDS, "ledger").withColumn("imported", F.lit(True))
+    parsed = materialize(deliveries.parse_exports(exports.join(ledger, list(IMPORTED_RECORDS), "left")))
+    new = parsed.where("imported IS NULL")
     tables = {
         "reviews": new.where("status = 'ok'").select(*TYPED_REVIEWS),
         "quarantine": new.where("status <> 'ok'").selectExpr(*REVIEW_EXPORTS, "status AS reason"),
@@ -52,6 +52,7 @@ def import_exports(exports: DataFrame, path: str) -> DataFrame:
 
 
 def imported_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Every review that ``import_exports`` has accepted under ``path``."""
     return read_appended(spark, path, TYPED_REVIEWS, "reviews")
 
 
@@ -84,7 +85,8 @@ def current_reviews(spark: SparkSession, path: str) -> KeyedTable:
 def merge_batch(batch: DataFrame, path: str, batch_name: str) -> None:
     """Merge one delivery batch, once. Rows without a whole key go to ``<path>/quarantine``."""
     spark = batch.sparkSession
-    table, keyless = current_reviews(spark, path), batch.where(~deliveries.has_delivery_key())
+    table = current_reviews(spark, path)
+    keyless = batch.where(~deliveries.has_delivery_key())
     merge = partial(table.merge, batch_name, deliveries.as_deliveries(batch), deliveries.latest_deliveries)
     concurrently(spark, [merge, partial(append_batch, keyless, f"{path}/quarantine", batch_name)])
 

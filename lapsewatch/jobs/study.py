@@ -23,7 +23,8 @@ STUDIED_NUMBERS = (*NUMERIC_FEATURES, "sentiment")
 def explore(labelled: DataFrame, lexicon: DataFrame, report_path: str) -> dict[str, DataFrame]:
     """Publish the study's tables together under ``report_path``, and return them by name."""
     check(labelled, LABELLED_TABLE, "labelled table")
-    spark, development = labelled.sparkSession, development_rows(labelled).drop(*IDENTIFIERS)
+    spark = labelled.sparkSession
+    development = development_rows(labelled).drop(*IDENTIFIERS)
     rows = materialize(with_sentiment(development, lexicon).drop("review_text"))
     numbers = (*STUDIED_NUMBERS, LABEL)
     parts = {

@@ -19,6 +19,7 @@ from lapsewatch.sources.versions import Version, VersionedStore
 
 
 def parameter_table(spark: SparkSession, parameters: Mapping[str, object]) -> DataFrame:
+    """A run's settings as a table of names and texts."""
     records = [{"parameter": name, "value": str(value)} for name, value in parameters.items()]
     return small_frame(spark, records, "parameter string, value string")
 

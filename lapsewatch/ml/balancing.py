@@ -42,6 +42,8 @@ class ClassSizes(NamedTuple):
 
 
 class Examples(NamedTuple):
+    """Training examples and their number, which is known without counting them."""
+
     rows: DataFrame
     size: int
 
@@ -64,7 +66,8 @@ def synthetic_points(points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS
     ``base`` and ``neighbour`` hold the ``key``, ``numbers`` and ``slots`` of those two rows, and
     ``gap`` says how far along the way the point lies.
     """
-    spark, keys = points.sparkSession, row_keys(points)
+    spark = points.sparkSession
+    keys = row_keys(points)
     minority = points.where(F.col(LABEL) == sizes.minority).select(F.struct(*keys).alias("key"), "numbers", "slots")
     n_synthetic = synthetic_count(sizes, k)
     if not n_synthetic:
@@ -104,7 +107,8 @@ def with_listed_features(segments: DataFrame, preparation: Preparation) -> DataF
         cells[fitted.feature] = [(F.lit(fitted.feature), value)]
     for index, column in enumerate(preparation.vocabulary.features):
         ends = F.col("base.slots")[index], F.col("neighbour.slots")[index]
-        low, high = F.least(*ends), F.greatest(*ends)
+        low = F.least(*ends)
+        high = F.greatest(*ends)
         cells[f"{column}="] = [
             (F.get(slot_names, slot), _along_the_gap(*[(counts & (slot == end)).cast("double") for end in ends]))
             for slot, counts in ((low, low != NO_SLOT), (high, high != low))

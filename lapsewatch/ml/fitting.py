@@ -27,6 +27,8 @@ MAX_BINS = 32
 N_TREES = 20
 BOOSTED_DEPTH = 3
 ROWS_PER_PARTITION = 500_000
+_FEW_PARTITIONS = 8
+_FEW_ROWS = 5_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -35,7 +37,7 @@ def in_fixed_layout(rows: DataFrame, row_hash: Column, n_rows: int) -> DataFrame
 
     MLlib samples within partitions, so this makes a fit the same on any cluster and on any rerun.
     """
-    n_partitions = max(min(8, math.ceil(n_rows / 5_000)), math.ceil(n_rows / ROWS_PER_PARTITION))
+    n_partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), min(_FEW_PARTITIONS, math.ceil(n_rows / _FEW_ROWS)))
     return rows.repartition(n_partitions, row_hash).sortWithinPartitions(row_hash)
 
 
@@ -49,8 +51,11 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
+        """Learn the preparation from rows of model inputs, and count their classes."""
         steps = [partial(Preparation.fit, rows), partial(ClassSizes.of, rows)]
         preparation, sizes = concurrently(rows.sparkSession, steps)
+        if unbounded := [fitted.feature for fitted in preparation.numeric if math.isinf(fitted.span)]:
+            raise ValueError(f"inputs with infinite values cannot be scaled: {', '.join(unbounded)}")
         return cls(preparation, sizes, preparation.with_points(rows))
 
     @contextmanager
@@ -74,9 +79,11 @@ class TrainingSet:
         Thresholds then fall midway between counts. Otherwise a tree spends its splits on fencing off
         the synthetic rows between two counts, in leaves that no real guest can reach.
         """
-        types, numbers = dict(self.points.dtypes), []
+        types = dict(self.points.dtypes)
+        numbers = []
         for index, fitted in enumerate(self.preparation.numeric):
-            value, is_count = F.col("numbers")[index], types[fitted.feature].endswith("int")
+            value = F.col("numbers")[index]
+            is_count = types[fitted.feature].endswith("int")
             numbers.append(F.rint(value * fitted.span) / fitted.span if is_count else value)
         return F.array(*numbers)
 
@@ -84,7 +91,8 @@ class TrainingSet:
 def _with_features(points: DataFrame, preparation: Preparation) -> DataFrame:
     """Add ``features``, each point as a sparse MLlib vector in the order of the preparation's feature table."""
     numbers = {f"_number{index}": F.col("numbers")[index] for index in range(len(preparation.numeric))}
-    parts, points = list(numbers), points.withColumns(numbers)
+    parts = list(numbers)
+    points = points.withColumns(numbers)
     slot_names = [str(slot) for slot in range(preparation.model_width() - len(numbers))]
     if slot_names:
         indicators = CountVectorizerModel.from_vocabulary(slot_names, "_slot_names", "_indicators")
@@ -95,6 +103,8 @@ def _with_features(points: DataFrame, preparation: Preparation) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeFit:
+    """A fitted tree, the importance of each feature by its number, and how many rows it was fitted on."""
+
     tree: ChurnTree
     preparation: Preparation
     importances: tuple[float, ...]
@@ -125,12 +135,15 @@ def fit_tree(
 
 
 def _as_churn_tree(model: DecisionTreeRegressionModel, preparation: Preparation) -> ChurnTree:
-    nodes, feature_numbers = [], {}
+    """Read MLlib's nodes breadth first, and name the input and category behind each feature number."""
+    nodes = []
+    feature_numbers = {}
     fitted_nodes = [model._call_java("rootNode")]
     for node_id, fitted in enumerate(fitted_nodes):
         node = Node(node_id, min(1.0, max(0.0, fitted.prediction())))
         if fitted.numDescendants():
-            split, left_id = fitted.split(), len(fitted_nodes)
+            split = fitted.split()
+            left_id = len(fitted_nodes)
             feature_numbers[node_id] = split.featureIndex()
             node = replace(node, threshold=split.threshold(), left_node=left_id, right_node=left_id + 1)
             fitted_nodes += [fitted.leftChild(), fitted.rightChild()]

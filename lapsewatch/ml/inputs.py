@@ -14,6 +14,7 @@ SCORING_COLUMNS = (*SNAPSHOT_KEY, "review_text", *STORED_NUMERIC_INPUTS, *CATEGO
 
 
 def check_inputs(labelled: DataFrame, columns: Sequence[str] = SCORING_COLUMNS) -> None:
+    """Raise a ``SchemaError`` unless the table has these columns with their declared types."""
     check(labelled, {name: LABELLED_TABLE[name] for name in columns}, "labelled table")
 
 

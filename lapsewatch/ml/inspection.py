@@ -48,7 +48,8 @@ def readable_rules(rows: DataFrame, tree: ChurnTree) -> DataFrame:
     ]
     columns = f"leaf_id int, node_id int, feature string, category string, threshold double, {SCORE} double"
     leaves = materialize(rows.groupBy(tree.leaf()["node_id"].alias("leaf_id")).agg(*churn_counts()))
-    described, counted = ("node_id", "feature", "category", "threshold"), ("n_rows", "n_churned")
+    described = ("node_id", "feature", "category", "threshold")
+    counted = ("n_rows", "n_churned")
     return (
         small_frame(rows.sparkSession, rules, columns)
         .join(leaves, "leaf_id", "left")
@@ -60,7 +61,8 @@ def readable_rules(rows: DataFrame, tree: ChurnTree) -> DataFrame:
 
 def _credits(path: Sequence[Node]) -> list[dict]:
     """Per input tested on a path: how often, and by how much those steps changed the score."""
-    n_tests, change = Counter(), defaultdict(float)
+    n_tests = Counter()
+    change = defaultdict(float)
     for parent, child in pairwise(path):
         n_tests[parent.feature] += 1
         change[parent.feature] += child.score - parent.score
@@ -111,7 +113,8 @@ def compare_versions(rows: DataFrame, registry: DataFrame, page_size: int = MODE
 
     One pass over the rows serves a whole page of versions.
     """
-    latest, parts = None, []
+    latest = None
+    parts = []
     for page in model_pages(registry, page_size):
         latest = latest or page[0]
         versions = constant([model.version for model in page], "array<bigint>")
@@ -125,7 +128,9 @@ def compare_versions(rows: DataFrame, registry: DataFrame, page_size: int = MODE
     measures = "n_rows bigint, mean_score double, accuracy double, auc double, n_disagree bigint"
     if latest is None:
         return empty_frame(rows.sparkSession, f"model_version bigint, is_latest boolean, {measures}")
-    flagged, n, n_latest_flags = predicts_churn(F.col("score")), F.expr("n_stayed + n_churned"), F.col("n_latest_flags")
+    flagged = predicts_churn(F.col("score"))
+    n = F.expr("n_stayed + n_churned")
+    n_latest_flags = F.col("n_latest_flags")
     measured = ScoreRanking(reduce(DataFrame.unionByName, parts), ["model_version"]).area(
         F.sum(n).alias("n_rows"),
         (F.sum(n * F.col("score")) / F.sum(n)).alias("mean_score"),

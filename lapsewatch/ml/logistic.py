@@ -34,6 +34,8 @@ ship_with_tasks(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """An intercept and a weight per feature number, with how the fit went."""
+
     intercept: float
     weights: tuple[float, ...]
     iterations: int
@@ -52,10 +54,13 @@ class LogisticModel:
 def _partial_sums(coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's log loss, gradient and Hessian, laid end to end. The intercept is coefficient 0."""
     width = len(coefficients)
-    loss, gradient, hessian = 0.0, np.zeros(width), np.zeros(width * width)
+    loss = 0.0
+    gradient = np.zeros(width)
+    hessian = np.zeros(width * width)
     for batch in batches:
         numbers, slots = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "slots"))
-        n_dense, churned = 1 + numbers.shape[1], batch[LABEL].to_numpy()
+        n_dense = 1 + numbers.shape[1]
+        churned = batch[LABEL].to_numpy()
         index = np.hstack([np.tile(np.arange(n_dense), (len(batch), 1)), slots + n_dense])
         value = np.hstack([np.ones((len(batch), 1)), numbers, slots != NO_SLOT])
         margin = (coefficients[index] * value).sum(axis=1)
@@ -79,19 +84,25 @@ def _mean_derivatives(points: DataFrame, n_rows: int, coefficients: np.ndarray)
 
 
 def _fit_by_newton(training: TrainingSet, penalty: float) -> LogisticModel:
-    points, sizes = materialize(training.points.select(LABEL, "numbers", "slots")), training.sizes
+    points = materialize(training.points.select(LABEL, "numbers", "slots"))
+    sizes = training.sizes
     ridge = np.array([0.0] + [penalty] * training.preparation.model_width())
-    best, step, best_objective = np.zeros_like(ridge), np.zeros_like(ridge), math.inf
+    best = np.zeros_like(ridge)
+    step = np.zeros_like(ridge)
+    best_objective = math.inf
     best[0] = math.log(sizes.churned / sizes.stayed)
-    n_passes, converged = 0, False
+    n_passes = 0
+    converged = False
     while not converged and n_passes < _MAX_NEWTON_PASSES:
-        trial, n_passes = best + step, n_passes + 1
+        trial = best + step
+        n_passes = n_passes + 1
         loss, gradient, hessian = _mean_derivatives(points, sum(sizes), trial)
         objective = loss + ridge @ trial**2
         if objective > best_objective and not math.isclose(objective, best_objective):
             step /= 2
             continue
-        best, best_objective = trial, objective
+        best = trial
+        best_objective = objective
         step = -np.linalg.solve(hessian + np.diag(2 * ridge), gradient + 2 * ridge * best)
         converged = bool(np.abs(step).max() < _SMALLEST_STEP)
     intercept, *weights = (best + step).tolist()
@@ -102,7 +113,8 @@ def _fit_by_lbfgs(training: TrainingSet, penalty: float) -> LogisticModel:
     learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=_MAX_LBFGS_PASSES)
     with training.vectors(as_they_are) as examples:
         model = learner.fit(examples.rows)
-    weights, n_passes = tuple(model.coefficients.toArray().tolist()), model.summary.totalIterations
+    weights = tuple(model.coefficients.toArray().tolist())
+    n_passes = model.summary.totalIterations
     return LogisticModel(model.intercept, weights, n_passes, n_passes < _MAX_LBFGS_PASSES)
 
 

@@ -1,6 +1,6 @@
 """A distributed k-nearest-neighbour self-join that never forms all pairs.
 
-1. Copies of one point collapse to the few that can be anybody's neighbour.
+1. Copies of one point collapse to the few that can be anybody's neighbour, its sites.
 2. A bounded sample cuts space into cells of similar size, as a range partitioner would.
 3. Each point searches its own cell, which bounds how far away its neighbours can be.
 4. It is then shuffled to just the other cells within that bound, and the best of their answers win.
@@ -65,7 +65,8 @@ def _visits_by_cell(n_numeric: int, batches: Batches) -> Iterator[tuple[CellInde
             yield from (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]))
 
     for _, cell in groupby(pieces(), key=lambda piece: piece["cell"][0].as_py()):
-        residents, index = [], None
+        residents = []
+        index = None
         for piece in cell:
             n_residents = piece["limit"].null_count
             if n_residents:
@@ -78,6 +79,7 @@ def _visits_by_cell(n_numeric: int, batches: Batches) -> Iterator[tuple[CellInde
 
 
 def _search(n_numeric: int, k: int, reach: float, batches: Batches) -> Batches:
+    """Answer each visitor with the closest residents of the cell that it visits."""
     for index, visitors in _visits_by_cell(n_numeric, batches):
         query, ids, squared = index.nearest(_matrix(visitors), visitors["limit"].to_numpy(), k, reach)
         found = pa.record_batch({"rounded": squared.round(PLACES), "neighbour_id": ids, "squared": squared})
@@ -87,6 +89,7 @@ def _search(n_numeric: int, k: int, reach: float, batches: Batches) -> Batches:
 
 
 def _send_to_other_cells(cells: Regions, reach: float, batches: Batches) -> Batches:
+    """Repeat each point for every other cell that lies within its limit."""
     for batch in batches:
         home = batch["cell"].to_numpy()
         for number, near in cells.within(_matrix(batch), batch["limit"].to_numpy(), reach):

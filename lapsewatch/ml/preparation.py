@@ -41,6 +41,7 @@ class NumericInput:
         return (value - F.lit(self.low)) / self.span
 
     def prepared(self) -> Column:
+        """Filled and scaled; 0 for an input that had no training value."""
         return F.coalesce(self.scaled(self.filled()), F.lit(0.0))
 
 
@@ -58,11 +59,13 @@ def fit_bounds(rows: DataFrame, features: Sequence[str]) -> tuple[NumericInput,
 
 
 def numeric_table(spark: SparkSession, inputs: Sequence[NumericInput]) -> DataFrame:
+    """Fitted numeric inputs as a table to save."""
     records = [{"input_no": index, **asdict(fitted)} for index, fitted in enumerate(inputs)]
     return small_frame(spark, records, "input_no int, feature string, median double, low double, high double")
 
 
 def numeric_from_table(table: DataFrame) -> tuple[NumericInput, ...]:
+    """The inverse of ``numeric_table``."""
     return tuple(NumericInput(*row[1:]) for row in sorted(table.collect()))
 
 
@@ -126,6 +129,7 @@ class Preparation:
     def fit(
         cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str] = CATEGORICAL_INPUTS
     ) -> "Preparation":
+        """Learn medians, bounds and categories from ``rows``."""
         fits = [partial(fit_numeric, rows, numeric), partial(Vocabulary.fit, rows, categorical)]
         return cls(*concurrently(rows.sparkSession, fits))
 
@@ -137,6 +141,7 @@ class Preparation:
         return cls(numeric_from_table(numeric_inputs), Vocabulary.of(vocabulary, categorical))
 
     def tables(self) -> dict[str, DataFrame]:
+        """Everything that was learned, as tables to save."""
         vocabulary = self.vocabulary.table
         return {"numeric_inputs": numeric_table(vocabulary.sparkSession, self.numeric), "vocabulary": vocabulary}
 

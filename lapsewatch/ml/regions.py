@@ -40,14 +40,17 @@ class Regions:
         while pending:
             region, inside = pending.pop()
             if not from_sample:
-                region.low, region.high = inside.min(axis=0), inside.max(axis=0)
+                region.low = inside.min(axis=0)
+                region.high = inside.max(axis=0)
             split = self._choose_split(inside, min_size) if len(inside) > leaf_size else None
             if split is None:
-                region.number, self.n_leaves = self.n_leaves, self.n_leaves + 1
+                region.number = self.n_leaves
+                self.n_leaves = self.n_leaves + 1
                 continue
             region.axis, region.cut = axis, cut = split
             left, right = region.children = tuple(Region(region.low.copy(), region.high.copy()) for _ in "lr")
-            left.high[axis], right.low[axis] = cut, cut if axis < n_numeric else cut + 1
+            left.high[axis] = cut
+            right.low[axis] = cut if axis < n_numeric else cut + 1
             pending += [(left, inside[inside[:, axis] <= cut]), (right, inside[inside[:, axis] > cut])]
 
     def _choose_split(self, points: np.ndarray, min_size: int) -> tuple[int, float] | None:
@@ -101,7 +104,8 @@ def squared_distances(queries: np.ndarray, points: np.ndarray, n_numeric: int) -
         total += np.square(queries[:, axis, None] - points[:, axis])
     indicators = np.zeros(total.shape, dtype=np.int16)
     for axis in range(n_numeric, points.shape[1]):
-        ours, theirs = queries[:, axis, None], points[:, axis]
+        ours = queries[:, axis, None]
+        theirs = points[:, axis]
         indicators += (ours != theirs) * ((ours >= 0).astype(np.int8) + (theirs >= 0))
     return total + indicators
 
@@ -112,13 +116,18 @@ class CellIndex:
     LEAF_SIZE = 128
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, n_numeric: int):
-        self.ids, self.points, self.n_numeric = ids, points, n_numeric
+        self.ids = ids
+        self.points = points
+        self.n_numeric = n_numeric
         self.regions = Regions(points, n_numeric, self.LEAF_SIZE, self.LEAF_SIZE // 8, from_sample=False)
         self.members = dict(self.regions.homes(points))
 
     def nearest(self, queries: np.ndarray, limits: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, ...]:
         """Up to ``k`` points within each query's limit: query indices, point ids and squared distances."""
-        limits, best, home, found = limits.copy(), np.full((len(queries), k), np.inf), np.zeros(len(queries)), []
+        limits = limits.copy()
+        best = np.full((len(queries), k), np.inf)
+        home = np.zeros(len(queries))
+        found = []
 
         def compare(leaf: int, asking: np.ndarray) -> None:
             members = self.members[leaf]

@@ -38,6 +38,7 @@ def model_pages(registry: DataFrame, page_size: int = MODELS_PER_PAGE) -> Iterat
 
 
 def latest_model(registry: DataFrame) -> PublishedModel:
+    """The model whose version is highest as a number."""
     for page in model_pages(registry, page_size=1):
         return page[0]
     raise LookupError("the model registry is empty: train and publish a model first")

@@ -59,7 +59,8 @@ def with_split(panel: DataFrame, test_share: float = TEST_SHARE, seed: int = SEE
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    newest, share = is_newest(panel), Fraction(str(test_share))
+    newest = is_newest(panel)
+    share = Fraction(str(test_share))
     is_test = exact_sample(panel.where(~newest), lambda n_rows: math.ceil(n_rows * share), seed, "split")
     return panel.withColumn("split_name", F.when(newest, "oot").when(is_test, "test").otherwise("train"))
 

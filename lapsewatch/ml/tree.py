@@ -42,6 +42,8 @@ class Node:
 
 @dataclass(frozen=True)
 class ChurnTree:
+    """How to fill and scale each numeric input, and the nodes, of which ``ROOT_ID`` is the first to visit."""
+
     inputs: tuple[NumericInput, ...]
     nodes: tuple[Node, ...]
 

@@ -23,11 +23,15 @@ ship_with_tasks(sys.modules[__name__])
 def _pool_adjacent_violators(chunk: pa.Table) -> pa.Table:
     """Merge neighbouring scores until their churn rates rise. A pool keeps its lowest score."""
     chunk = chunk.sort_by("score")
-    starts, sizes, churners = [], [], []
+    starts = []
+    sizes = []
+    churners = []
     counts = zip(chunk["n_rows"].to_pylist(), chunk["n_churned"].to_pylist())
     for start, (size, churned) in enumerate(counts):
         while starts and churners[-1] * size >= churned * sizes[-1]:
-            start, size, churned = starts.pop(), size + sizes.pop(), churned + churners.pop()
+            start = starts.pop()
+            size = size + sizes.pop()
+            churned = churned + churners.pop()
         starts.append(start)
         sizes.append(size)
         churners.append(churned)

@@ -91,7 +91,8 @@ def redundancy_verdicts(
 ) -> DataFrame:
     """Mark each feature, in order, as ``kept``, ``empty``, or ``redundant`` given an earlier kept one."""
     matrix = {(a, b): rho for a, b, _, rho in rank_correlations(rows, features).collect()}
-    kept, verdicts = [], []
+    kept = []
+    verdicts = []
     for name in features:
         cover = next((other for other in kept if abs(matrix.get((name, other)) or 0) >= threshold), None)
         if name not in protected and (name, name) not in matrix:

@@ -21,6 +21,7 @@ SMALLEST_LIKELIHOOD = 1e-15
 
 
 def usable(scored: DataFrame) -> DataFrame:
+    """The rows that have both a score and a label."""
     return scored.where(f"{LABEL} IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)")
 
 
@@ -30,7 +31,8 @@ def predicts_churn(score: Column) -> Column:
 
 def confusion(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Confusion counts, accuracy and log loss, with churn as the positive class."""
-    score, churned = F.col("score"), F.col(LABEL) == 1
+    score = F.col("score")
+    churned = F.col(LABEL) == 1
     flagged = predicts_churn(score)
     likelihood = F.greatest(F.when(churned, score).otherwise(1 - score), F.lit(SMALLEST_LIKELIHOOD))
     return (
@@ -149,7 +151,8 @@ def areas_against_training(log: DataFrame) -> DataFrame:
 def threshold_outcomes(log: DataFrame, tuning_split: str = "test") -> DataFrame:
     """Choose each run's cut-off on one split, and measure what it flags in every split."""
     tuning = ScoreRanking.of(log.where(F.col("split_name") == tuning_split), ["run_name"])
-    flagged, churned = F.expr("score >= threshold"), F.col(LABEL) == 1
+    flagged = F.expr("score >= threshold")
+    churned = F.col(LABEL) == 1
     return (
         lookup_join(usable(log), tuning.best_thresholds(), ["run_name"])
         .groupBy(*RUN_AND_SPLIT, "threshold")

@@ -34,7 +34,8 @@ def hotel_listings(hotels: DataFrame) -> DataFrame:
     A review counts once per listing of its hotel. Carrying that count as a weight gives the same
     features as pairing every review with every listing, without multiplying the reviews.
     """
-    stars, value = number("star_rating"), number("value_for_money_base")
+    stars = number("star_rating")
+    value = number("value_for_money_base")
     return hotels.groupBy("hotel_id").agg(
         F.count("*").alias("listings"),
         F.min(F.struct(*PLACE)).alias("least_place"),
@@ -122,7 +123,8 @@ def user_activity(
 ) -> DataFrame:
     """The feature book without the profiles. ``reviews`` may be a table or a stream."""
     in_window = by_snapshot(identified(reviews), ref_dates, past(lookback, end_of_day))
-    stays, ref_date = lookup_join(in_window, listings, ["hotel_id"]), F.col("ref_date")
+    stays = lookup_join(in_window, listings, ["hotel_id"])
+    ref_date = F.col("ref_date")
     grouped = stays.groupBy(*SNAPSHOT_KEY).agg(
         F.max(F.struct("review_date", "review_id", "greatest_place")).alias("latest"),
         _recency(ref_date),

@@ -125,7 +125,8 @@ def return_dates(reviews: DataFrame, ref_dates: Iterable[date], horizon: int = H
 
     ``reviews`` may be a table or a stream.
     """
-    day, is_return = F.col("review_date"), F.col("is_return")
+    day = F.col("review_date")
+    is_return = F.col("is_return")
     dates = (
         around_snapshots(reviews, ref_dates, horizon=horizon)
         .groupBy(*SNAPSHOT_KEY)

@@ -26,6 +26,7 @@ def split_out_of_time(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def development_rows(panel: DataFrame) -> DataFrame:
+    """The rows before the newest snapshot."""
     return panel.where(~is_newest(panel))
 
 

@@ -25,7 +25,8 @@ def _daily_ledger(reviews: DataFrame) -> DataFrame:
         .groupBy("user_id", "hotel_id", F.unix_date("review_date").alias("day"))
         .agg(F.count("*").alias("n"), F.sum(rating).alias("rating_sum"), F.count(rating).alias("n_rated"))
     )
-    day, has_hotel = F.col("day"), F.isnotnull("hotel_id")
+    day = F.col("day")
+    has_hotel = F.isnotnull("hotel_id")
     same_hotel = Window.partitionBy("user_id", "hotel_id").orderBy("day")
     enters, leaves = (
         has_hotel & F.coalesce(F.abs(other.over(same_hotel) - day) > LOOKBACK_DAYS, F.lit(True))
@@ -50,7 +51,8 @@ def features_at_each_review(reviews: DataFrame, last_day: date, horizon: int = H
     """
     in_order = Window.partitionBy("user_id").orderBy("day")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    day, zero = F.col("day"), F.lit(0)
+    day = F.col("day")
+    zero = F.lit(0)
 
     def trailing(days: int) -> WindowSpec:
         return in_order.rangeBetween(-days, -1)

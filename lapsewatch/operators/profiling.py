@@ -60,7 +60,9 @@ def summarize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     counts = numeric_values(rows, features).groupBy("feature", "value").agg(F.count("*").alias("n"))
     ranked = running_totals(counts.selectExpr("*", "n * value AS mass"), ["feature"], ["value"], ["n", "mass"])
-    n_values, low, high = F.max("n_total"), F.min("value"), F.max("value")
+    n_values = F.max("n_total")
+    low = F.min("value")
+    high = F.max("value")
     squares = F.expr("sum(n * pow(value - mass_total / n_total, 2))")
     deviation = F.when(low == high, 0.0).otherwise(F.sqrt(F.try_divide(squares, n_values - 1)))
     summary = ranked.groupBy("feature").agg(

@@ -100,7 +100,9 @@ def lifecycle_flows(reviews: DataFrame, ref_dates: Iterable[date]) -> DataFrame:
         .agg(F.array(*last_before).alias("last_reviews"))
     )
     steps = histories.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(len(ref_dates) - 1))))
-    dates, last_reviews, step = constant(ref_dates, "array<date>"), F.col("last_reviews"), F.col("step")
+    dates = constant(ref_dates, "array<date>")
+    last_reviews = F.col("last_reviews")
+    step = F.col("step")
     return (
         steps.where(last_reviews[step].isNotNull())
         .groupBy(

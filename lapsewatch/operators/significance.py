@@ -40,7 +40,8 @@ def mann_whitney(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             F.count("*").alias("n_distinct"),
         )
     )
-    n, n_pairs = F.expr("double(n0 + n1)"), F.expr("double(n0) * n1")
+    n = F.expr("double(n0 + n1)")
+    n_pairs = F.expr("double(n0) * n1")
     variance = n_pairs / 12 * (n + 1 - F.col("tie_term") / (n * (n - 1)))
     z = F.try_divide(F.abs(F.col("u") - n_pairs / 2) - 0.5, F.sqrt(variance))
     return (
@@ -65,7 +66,8 @@ def chi_square(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         F.expr("sum(n_stayed + n_churned) AS n_rows"),
         F.expr("int(IF(sum(n_stayed) > 0 AND sum(n_churned) > 0, count(*) - 1, 0)) AS dof"),
     )
-    dof, category_share = F.col("dof"), F.expr("(n_stayed + n_churned) / n_rows")
+    dof = F.col("dof")
+    category_share = F.expr("(n_stayed + n_churned) / n_rows")
     terms = []
     for outcome in ("stayed", "churned"):
         expected = category_share * F.col(f"all_{outcome}")

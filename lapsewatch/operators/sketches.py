@@ -80,7 +80,8 @@ def area_bounds(scored: DataFrame, keys: Sequence[str] = RUN_AND_SPLIT, n_cuts:
     pairs between the same two cuts stay undecided. No such bin holds much more than ``1 / n_cuts``
     of the churners, which bounds the interval's width however the scores are tied or crowded.
     """
-    scored, score = usable(scored), F.col("score")
+    scored = usable(scored)
+    score = F.col("score")
     shares = ", ".join(f"{index / (n_cuts - 1)}D" for index in range(n_cuts))
     quantiles = F.expr(f"percentile_approx(score, array({shares}), {QUANTILE_ACCURACY})")
     cuts = scored.where(f"{LABEL} = 1").groupBy(*keys).agg(F.array_distinct(quantiles).alias("cuts"))

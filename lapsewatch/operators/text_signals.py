@@ -32,7 +32,8 @@ def leakage_by_text_source(reviews: DataFrame, lexicon: DataFrame, ref_dates: It
     Churners have no future text, so under ``future`` they all fall in the neutral class. That is
     the leak a model would learn.
     """
-    review, is_return = F.struct("review_date", "review_id", "review_text"), F.col("is_return")
+    review = F.struct("review_date", "review_id", "review_text")
+    is_return = F.col("is_return")
     cases = (
         around_snapshots(reviews, ref_dates)
         .groupBy(*SNAPSHOT_KEY)
@@ -54,8 +55,10 @@ def churn_by_sentiment_trend(
     relevant = dated(identified(reviews), shift(ref_dates[0], -LOOKBACK_DAYS), shift(ref_dates[-1], HORIZON_DAYS))
     past_text = F.when(F.col("review_date") < ref_dates[-1], F.col("review_text"))
     scored = with_sentiment(relevant.withColumn("review_text", past_text), lexicon)
-    age, sentiment = F.datediff("ref_date", "review_date"), F.col("sentiment")
-    early, late = F.avg(F.when(age > late_days, sentiment)), F.avg(F.when(age.between(1, late_days), sentiment))
+    age = F.datediff("ref_date", "review_date")
+    sentiment = F.col("sentiment")
+    early = F.avg(F.when(age > late_days, sentiment))
+    late = F.avg(F.when(age.between(1, late_days), sentiment))
     cases = (
         around_snapshots(scored, ref_dates)
         .groupBy(*SNAPSHOT_KEY)
@@ -94,7 +97,8 @@ def hotel_reviews(reviews: DataFrame) -> DataFrame:
 
 def hotel_months(scored_reviews: DataFrame) -> DataFrame:
     """Sentiment, cleanliness and critical reviews per hotel and month, with the sums behind the means."""
-    negative, cleanliness = F.col("sentiment") < 0, number("score_cleanliness")
+    negative = F.col("sentiment") < 0
+    cleanliness = number("score_cleanliness")
     single_reviews = scored_reviews.select(
         "hotel_id",
         F.trunc("review_date", "month").alias("month_start"),

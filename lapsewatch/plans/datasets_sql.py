@@ -9,7 +9,8 @@ def _learned(aggregate: str, column: str) -> str:
 
 
 def _scaled(column: str) -> str:
-    low, high = _learned("min", column), _learned("max", column)
+    low = _learned("min", column)
+    high = _learned("max", column)
     return f"({number(column)} - {low}) / coalesce(nullif({high} - {low}, 0), 1) AS {column}"
 
 

@@ -21,7 +21,8 @@ def labelled_table_rebuild(
     spark: SparkSession, data_dir: str, cut_off: date = schedule.LAST_OBSERVED_DAY
 ) -> DataFrame:
     """The stored half-yearly book, labelled, with the text of each user's next review."""
-    sources, folder = read_sources(spark, data_dir), scratch_folder(spark)
+    sources = read_sources(spark, data_dir)
+    folder = scratch_folder(spark)
     load_snapshots(sources, f"{folder}/book", schedule.HALF_YEAR_ENDS)
     return rebuild_follow_up_table(sources.reviews, f"{folder}/book", f"{folder}/labelled", cut_off)
 
@@ -33,7 +34,8 @@ def labelled_table_leak_free(
     last_day: date = schedule.LAST_OBSERVED_DAY,
 ) -> DataFrame:
     """A table to train on: past texts only, and only labels whose window has passed."""
-    sources, ref_dates = read_sources(spark, data_dir), labels.observed_dates(ref_dates, last_day)
+    sources = read_sources(spark, data_dir)
+    ref_dates = labels.observed_dates(ref_dates, last_day)
     labelled = labels.leak_free_table(feature_book(sources, ref_dates), sources.reviews, ref_dates)
     return replace_table(labelled, scratch_folder(spark))
 

@@ -63,7 +63,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_parts(rows: DataFrame, part_no: str) -> dict[int, DataFrame]:
     """Like ``materialize``, but one table, with a size of its own, per value of an integer column."""
     spark = rows.sparkSession
-    path, prefix = f"{scratch_folder(spark)}/rows", f"{part_no}="
+    path = f"{scratch_folder(spark)}/rows"
+    prefix = f"{part_no}="
     rows.write.parquet(path, partitionBy=part_no)
     reader = spark.read.schema(rows.drop(part_no).schema)
     names = (name for name in files.list_names(spark, path) if name.startswith(prefix))

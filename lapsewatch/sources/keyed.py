@@ -36,6 +36,7 @@ class KeyedTable:
         self._store = VersionedStore(spark, path)
 
     def read(self) -> DataFrame:
+        """The current rows of every key."""
         return self._current()
 
     def has_batch(self, batch_name: str) -> bool:

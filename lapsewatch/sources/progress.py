@@ -16,6 +16,7 @@ class Progress:
         self._folder = f"{path}/_progress/{checked_tag(run_id)}" if run_id else None
 
     def finished(self) -> set[str]:
+        """The names of the steps that this run has marked."""
         return set(files.list_names(self._spark, self._folder)) if self._folder else set()
 
     def mark(self, step: str) -> None:

@@ -21,7 +21,8 @@ def replay(rows: DataFrame, schema: Schema, folder: str, n_batches: int = N_REPL
 
     The rows are dealt unchanged into files under ``folder``, without a shuffle and in no order of time.
     """
-    spark, rows = rows.sparkSession, conform(rows, schema, "replayed table")
+    spark = rows.sparkSession
+    rows = conform(rows, schema, "replayed table")
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*schema), F.lit(n_batches)))
     dealt.write.parquet(folder, partitionBy="delivery")
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())

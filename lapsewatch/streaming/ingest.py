@@ -45,7 +45,8 @@ def append_new_reviews(batch: DataFrame, path: str) -> None:
 
 def review_ingest(reviews: DataFrame, path: str) -> StreamJob:
     """Fill ``<path>/reviews``. Rows without a real date go unchanged to ``<path>/quarantine``."""
-    spark, table = reviews.sparkSession, f"{path}/reviews"
+    spark = reviews.sparkSession
+    table = f"{path}/reviews"
 
     def store(batch: DataFrame, batch_no: int) -> None:
         undated = batch.where(parse_date(F.col("review_date")).isNull())

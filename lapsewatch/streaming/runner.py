@@ -27,7 +27,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     Aggregation state is kept on disk, not on the heap. A local session, which cannot grow, gets
     one state store per core, as each costs time in every batch.
     """
-    defaults, context = dict(STATE_STORE_DEFAULTS), spark.sparkContext
+    defaults = dict(STATE_STORE_DEFAULTS)
+    context = spark.sparkContext
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with ExitStack() as restore:

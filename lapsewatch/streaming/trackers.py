@@ -83,7 +83,8 @@ def _newest_scores(scores: DataFrame) -> DataFrame:
 def live_scores(snapshots: DataFrame, lexicon: DataFrame, registry: DataFrame, path: str) -> StreamJob:
     """Each guest's score in their newest snapshot, by the model that is the latest when the job starts."""
     check_inputs(snapshots)
-    model, add_sentiment = latest_model(registry), SentimentScorer(lexicon)
+    model = latest_model(registry)
+    add_sentiment = SentimentScorer(lexicon)
     scored = {"model_version": F.lit(model.version).cast("bigint"), SCORE: model.tree.score()}
     table = KeyedTable(snapshots.sparkSession, path, CURRENT_SCORES, ["user_id"])
 

@@ -119,7 +119,8 @@ def _panel_features(random: Random) -> dict:
 
 
 def odd_panel(random: Random) -> list[dict]:
-    copied, rows = _panel_features(random), []
+    copied = _panel_features(random)
+    rows = []
     for year in range(2021, 2026):
         for user_id in random.sample(USER_IDS[1:], 60):
             features = dict(copied if random.random() < 1 / 3 else _panel_features(random))
@@ -132,7 +133,8 @@ def odd_panel(random: Random) -> list[dict]:
 
 
 def _model(random: Random, version: int, depth: int) -> dict:
-    nodes, free_ids = [], random.sample(range(1, 500), 70)
+    nodes = []
+    free_ids = random.sample(range(1, 500), 70)
 
     def grow(node_id: int, levels_left: int) -> int:
         node = {"node_id": node_id, "score": random.choice([0.0, 0.5, 1.0, *[round(random.random(), 5)] * 5])}
@@ -168,7 +170,8 @@ def _predictions(random: Random) -> list[dict]:
         score = scores_by_run[run]()
         label = int(run != "no churners" and random.random() < 0.1 + 0.5 * score)
         split = random.choice(["test", "oot"] if run == "crowded" else ["train", "test", "oot"])
-        score, label = random.choice([None, math.nan, *[score] * 20]), random.choice([None, *[label] * 20])
+        score = random.choice([None, math.nan, *[score] * 20])
+        label = random.choice([None, *[label] * 20])
         rows.append({"run_name": run, "split_name": split, "score": score, "churn": label})
     return rows + rows[:50]
 

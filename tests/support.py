@@ -71,7 +71,8 @@ def _same_value(ours, theirs, floor: float) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order, doubles to nine significant digits."""
-    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    actual = _as_arrow(actual)
+    expected = _as_arrow(expected)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     floors = [0.0 if name == "p_value" else 1e-12 for name in actual.column_names]
@@ -97,7 +98,8 @@ class Stopped(Exception):
 
 def stop_at_call(owner, name: str, call_no: int, after: bool = False):
     """A context in which the given call of a function raises ``Stopped``, before or after doing its work."""
-    original, calls = getattr(owner, name), itertools.count(1)
+    original = getattr(owner, name)
+    calls = itertools.count(1)
 
     def interrupted(*args, **kwargs):
         if next(calls) != call_no:

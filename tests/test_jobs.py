@@ -38,7 +38,8 @@ def test_a_stopped_backfill_resumes_without_redoing_finished_dates(spark, source
 
 
 def test_rebuilding_labels_respects_the_cut_off_and_repeats_exactly(sources, tmp_path):
-    book_path, table = str(tmp_path / "book"), str(tmp_path / "labelled")
+    book_path = str(tmp_path / "book")
+    table = str(tmp_path / "labelled")
     book.load_snapshots(sources, book_path, DATES)
     first, second = (labelling.rebuild_follow_up_table(sources.reviews, book_path, table, DATES[2]) for _ in range(2))
     assert {row.ref_date for row in second.collect()} == set(DATES[:2])
@@ -46,7 +47,8 @@ def test_rebuilding_labels_respects_the_cut_off_and_repeats_exactly(sources, tmp
 
 
 def test_importing_a_file_again_adds_no_rows(spark, awkward_dir, tmp_path):
-    exports, path = read_table(spark, awkward_dir, "review_exports"), str(tmp_path)
+    exports = read_table(spark, awkward_dir, "review_exports")
+    path = str(tmp_path)
     ingest.import_exports(exports.where("file_name = 'a.csv'"), path)
     ingest.import_exports(exports, path)
     records = ingest.import_exports(exports, path)
@@ -129,7 +131,8 @@ def test_recording_a_run_again_replaces_its_rows_and_keeps_the_others(spark, awk
 
 
 def test_scoring_fails_clearly_without_a_model_or_an_input(spark, awkward_dir, tmp_path):
-    (panel, lexicon), path = read_panel_and_lexicon(spark, awkward_dir), str(tmp_path)
+    (panel, lexicon) = read_panel_and_lexicon(spark, awkward_dir)
+    path = str(tmp_path)
     registry = read_table(spark, awkward_dir, "model_registry")
     with pytest.raises(LookupError, match="registry is empty"):
         scoring.publish_scores(panel, lexicon, stored_registry(spark, path), path)
@@ -154,12 +157,14 @@ def test_a_run_stopped_before_and_after_training_ends_like_an_unbroken_one(spark
 
 
 def test_the_command_line_runs_each_stage_alone_starting_from_an_sqlite_file(spark, tiny_dir, tmp_path, capsys):
-    file, data = tmp_path / "booking.sqlite", tmp_path / "data"
+    file = tmp_path / "booking.sqlite"
+    data = tmp_path / "data"
     with closing(sqlite3.connect(file)) as connection:
         for name, rows in read_sources(spark, tiny_dir)._asdict().items():
             rows.drop("loaded_at").toPandas().to_sql(name, connection, index=False)
     read_table(spark, tiny_dir, "sentiment_lexicon").write.parquet(f"{data}/sentiment_lexicon.parquet")
-    dates, stored = "--dates 2021-01-01..2026-12-31/12", f"--labelled {tmp_path}/labelled --models {tmp_path}/models"
+    dates = "--dates 2021-01-01..2026-12-31/12"
+    stored = f"--labelled {tmp_path}/labelled --models {tmp_path}/models"
     for command in (
         f"import-sqlite --file {file}",
         f"load-snapshots --book {tmp_path}/book {dates}",

@@ -56,7 +56,8 @@ def test_the_split_is_exact_in_size_and_fair_to_snapshots_and_classes(spark, dat
 
 
 def test_the_stored_sets_keep_all_columns_and_follow_share_and_seed(awkward, tmp_path):
-    panel, path = awkward[0], str(tmp_path)
+    panel = awkward[0]
+    path = str(tmp_path)
     first, reseeded = (write_splits(panel, path, test_share=0.55, seed=seed) for seed in (1, 2))
     assert_same_rows(first.drop("split_name"), panel)
     assert_same_rows(write_splits(panel.repartition(7), path, test_share=0.55, seed=1), first)
@@ -81,12 +82,14 @@ def test_folds_keep_guests_whole_and_are_about_equal(spark, data_dir):
 def test_the_published_tree_ranks_held_out_rows_well_and_reloads_to_the_same_scores(spark, large_dir, tmp_path):
     panel, lexicon = read_panel_and_lexicon(spark, large_dir)
     version = train_and_publish(panel, lexicon, str(tmp_path))
-    scores, metrics = version.read("scores").toPandas(), version.read("metrics").toPandas().set_index("split_name")
+    scores = version.read("scores").toPandas()
+    metrics = version.read("metrics").toPandas().set_index("split_name")
     curves = version.read("roc_curves").toPandas().sort_values("point_no").groupby("split_name")
 
     assert scores.churn_score.between(0, 1).all() and scores.churn_score.nunique() <= 32
     for split_name, rows in scores.groupby("split_name"):
-        area, curve = pairwise_auc(rows), curves.get_group(split_name)
+        area = pairwise_auc(rows)
+        curve = curves.get_group(split_name)
         assert area > 0.75
         assert [metrics.auc[split_name], np.trapezoid(curve.tpr, curve.fpr)] == pytest.approx([area, area])
         assert metrics.accuracy[split_name] == pytest.approx((rows.predicted == rows.churn).mean())
@@ -114,11 +117,14 @@ def test_the_training_queries_agree_on_each_split(spark, awkward_dir):
 
 
 def test_training_refuses_unusable_tables_and_publishes_nothing(spark, awkward, tmp_path):
-    panel, train = awkward[0], partial(train_and_publish, lexicon=awkward[1], store_path=str(tmp_path))
+    panel = awkward[0]
+    train = partial(train_and_publish, lexicon=awkward[1], store_path=str(tmp_path))
     with pytest.raises(SchemaError, match="churn is string"):
         train(panel.withColumn("churn", panel.churn.cast("string")))
     with pytest.raises(ValueError, match="must be 0 or 1"):
         train(panel.withColumn("churn", panel.churn * 2))
+    with pytest.raises(ValueError, match="infinite values cannot be scaled: avg_comfort"):
+        train(panel.fillna({"avg_comfort": math.inf}))
     with pytest.raises(ValueError, match="no rows to train on"):
         train(panel.where("year(ref_date) = 2025"))
     assert not VersionedStore(spark, str(tmp_path)).versions()
@@ -135,7 +141,8 @@ def test_following_the_readable_rules_gives_their_counts(spark, request, folder)
     folder = request.getfixturevalue(folder)
     rules = {rule.node_id: rule for rule in models.decision_tree_rules(spark, folder).collect()}
     rows = with_sentiment(*read_panel_and_lexicon(spark, folder)).where("year(ref_date) < 2025").toPandas()
-    reached, leaves = {1: rows.fillna(rows[list(NUMERIC_INPUTS)].median())}, []
+    reached = {1: rows.fillna(rows[list(NUMERIC_INPUTS)].median())}
+    leaves = []
     for node_id, rule in sorted(rules.items()):
         here = reached.pop(node_id)
         assert (rule.n_rows, rule.n_churned) == (len(here), here.churn.sum())
@@ -160,7 +167,8 @@ def test_importances_cover_every_feature_and_favour_the_best_single_cut(spark, l
 def test_the_depth_with_the_best_area_is_chosen_and_no_fold_sees_its_own_labels(spark, awkward, tmp_path):
     panel, lexicon = awkward
     stored = experiments.select_depth(panel, lexicon, str(tmp_path))
-    scores, metrics = stored.toPandas(), read_published(spark, str(tmp_path), "metrics").collect()
+    scores = stored.toPandas()
+    metrics = read_published(spark, str(tmp_path), "metrics").collect()
     areas = {depth: pairwise_auc(rows) for depth, rows in scores.groupby("max_depth")}
     assert (scores.chosen == (scores.max_depth == max(areas, key=areas.get))).all() and len(metrics) == 9
     for row in metrics:
@@ -182,7 +190,8 @@ def test_the_backtest_holds_up_out_of_time(spark, large_dir):
 
 
 def test_the_backtest_skips_snapshots_without_both_classes_and_never_looks_ahead(awkward, tmp_path):
-    panel, run = awkward[0], partial(experiments.backtest, lexicon=awkward[1], path=str(tmp_path))
+    panel = awkward[0]
+    run = partial(experiments.backtest, lexicon=awkward[1], path=str(tmp_path))
     panel = panel.where("year(ref_date) > 2022 OR churn = 0")
     scores = run(panel)
     assert {row.ref_date.year for row in scores.collect()} == {2024, 2025}

@@ -19,13 +19,15 @@ def random_points(n_points, levels, decimals):
     slots = np.minimum(random.geometric(0.4, (n_points, len(levels))), levels) - 1 + np.cumsum([0, *levels[:-1]])
     slots[random.random(slots.shape) < 0.05] = -1
     copies = random.random(n_points) < 1 / 3
-    numbers[copies], slots[copies] = numbers[0], slots[0]
+    numbers[copies] = numbers[0]
+    slots[copies] = slots[0]
     return random.permutation(n_points * 3)[:n_points] - 10, numbers, slots
 
 
 def brute_force(ids, numbers, slots):
     indicators = (slots[:, :, None] == np.arange(slots.max() + 1)).any(axis=1)
-    dense, nearest = np.hstack([numbers, indicators]), {}
+    dense = np.hstack([numbers, indicators])
+    nearest = {}
     for own_id, point in zip(ids, dense):
         squared = np.square(dense - point).sum(axis=1)
         order = [index for index in np.lexsort((ids, squared.round(9)))[:6] if ids[index] != own_id][:5]
@@ -47,9 +49,11 @@ def search(spark, ids, numbers, slots, reach, cell_size):
     ids=["many cells", "ties", "one cell", "fewer than six", "alone"],
 )
 def test_exact_search_equals_brute_force(spark, n_points, levels, decimals, cell_size):
-    session, points = spark.newSession(), random_points(n_points, levels, decimals)
+    session = spark.newSession()
+    points = random_points(n_points, levels, decimals)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
-    found, expected = search(session, *points, EXACT, cell_size), brute_force(*points)
+    found = search(session, *points, EXACT, cell_size)
+    expected = brute_force(*points)
     assert {key: pair[0] for key, pair in found.items()} == {key: pair[0] for key, pair in expected.items()}
     assert [found[key][1] for key in expected] == pytest.approx([pair[1] for pair in expected.values()], abs=1e-12)
 
@@ -57,7 +61,8 @@ def test_exact_search_equals_brute_force(spark, n_points, levels, decimals, cell
 @pytest.mark.parametrize("levels", [(12, 3, 2), (1,)])
 def test_approximate_search_finds_nearly_all_true_neighbours(spark, levels):
     points = random_points(4000, levels, 6)
-    found, expected = search(spark, *points, APPROXIMATE, 300), brute_force(*points)
+    found = search(spark, *points, APPROXIMATE, 300)
+    expected = brute_force(*points)
     assert found.keys() == expected.keys()
     assert np.mean([distance <= expected[own_id, 5][1] + 1e-9 for (own_id, _), (_, distance) in found.items()]) > 0.95
 
@@ -84,7 +89,8 @@ def test_synthetic_points_balance_the_classes_and_lie_between_true_neighbours(sp
     assert synthetic.base_row_id.nunique() > 0.8 * labels.sum()
     assert set(zip(synthetic.base_row_id, synthetic.neighbour_row_id)) <= set(zip(pairs.row_id, pairs.neighbour_row_id))
     for row in synthetic.itertuples():
-        base, neighbour = points.loc[row.base_row_id], points.loc[row.neighbour_row_id]
+        base = points.loc[row.base_row_id]
+        neighbour = points.loc[row.neighbour_row_id]
         expected = (base + row.gap * (neighbour - base)).loc[lambda values: values != 0]
         assert list(row.feature_names) == sorted(expected.index)
         np.testing.assert_allclose(row.feature_values, expected.sort_index(), atol=1e-12)

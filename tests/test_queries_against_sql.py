@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,25 +9,43 @@ import pytest
 from lapsewatch.plans.catalog import all_queries
 from tests.support import assert_same_rows, duckdb_result
 
+QUERIES = all_queries()
 
-def queries_with_sql():
-    """Each query ``<area>.<name>`` with its statement ``<area>_sql.<NAME>``."""
-    for name, query in all_queries().items():
-        module = f"{query.__module__}_sql"
-        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
 
+def statement_of(name):
+    """The statement of the query ``<area>.<name>`` is ``<area>_sql.<NAME>``."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
-QUERIES = list(queries_with_sql())
 
+WITH_SQL = [name for name in QUERIES if statement_of(name)]
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_the_sample_tables(spark, data_dir, query, sql):
-    expected = duckdb_result(data_dir, sql)
+
+def run_selected(request, session, folder):
+    """Run the queries of all tests that use a fixture, a few at a time, as each leaves most cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(session, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, at_scale, awkward_dir):
+    return run_selected(request, at_scale, awkward_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_the_sample_tables(sample_results, data_dir, name):
+    expected = duckdb_result(data_dir, statement_of(name))
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(sample_results[name].result(), expected)
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_awkward_tables_with_the_plans_of_large_data(at_scale, awkward_dir, query, sql):
-    assert_same_rows(query(at_scale, awkward_dir), duckdb_result(awkward_dir, sql))
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_tables_with_the_plans_of_large_data(awkward_results, awkward_dir, name):
+    assert_same_rows(awkward_results[name].result(), duckdb_result(awkward_dir, statement_of(name)))

@@ -32,7 +32,8 @@ def one_text_at_a_time(text):
     spelled = [word for word in stripped if len(word) > 1]
     words = [word.lower() for word in spelled]
     entries = {entry["token"]: (entry["kind"], entry["valence"]) for entry in LEXICON}
-    tagged, total = [entries.get(word, (None, 0)) for word in words], 0.0
+    tagged = [entries.get(word, (None, 0)) for word in words]
+    total = 0.0
     for place, (kind, valence) in enumerate(tagged):
         if kind != "word":
             continue

@@ -115,7 +115,8 @@ def test_estimated_quantiles_are_within_a_thousandth_of_the_ranks(spark, folder)
     assert len(estimates) == 5 * (panel.groupby("ref_date")[list(NUMERIC_FEATURES)].count() > 0).to_numpy().sum()
     for row in estimates:
         values = panel.loc[panel.ref_date == row.ref_date, row.feature].dropna()
-        rank, error = len(values) * row.pct / 100, len(values) / 1000 + 1
+        rank = len(values) * row.pct / 100
+        error = len(values) / 1000 + 1
         assert row.n_values == len(values) and row.estimate in set(values)
         assert (values < row.estimate).sum() <= rank + error and (values <= row.estimate).sum() >= rank - error
 

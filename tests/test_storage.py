@@ -19,7 +19,8 @@ from tests.support import frame
 
 SNAPSHOT = {"ref_date": "date", "value": "int"}
 PAIRS = {"key": "string", "value": "int"}
-FIRST, SECOND = date(2024, 12, 31), date(2025, 12, 31)
+FIRST = date(2024, 12, 31)
+SECOND = date(2025, 12, 31)
 
 
 def table_of(spark, schema, *rows):
@@ -70,7 +71,9 @@ def test_clearing_takes_the_rows_out_of_the_files_and_tolerates_what_is_missing(
 
 
 def test_tables_are_published_together_or_not_at_all(spark, tmp_path):
-    path, old, new = str(tmp_path), table_of(spark, PAIRS, ("a", 1)), table_of(spark, PAIRS, ("a", 2))
+    path = str(tmp_path)
+    old = table_of(spark, PAIRS, ("a", 1))
+    new = table_of(spark, PAIRS, ("a", 2))
     publish_tables(path, {"left": old, "right": old})
     with pytest.raises(PySparkException, match="task failed"):
         publish_tables(path, {"left": new, "right": failing_on(new, 2)})
