@@ -18,6 +18,7 @@ from lapsewatch.ml.logistic import L2_PENALTY, fit_logistic
 from lapsewatch.ml.splits import row_keys, with_fold
 from lapsewatch.ml.tree import ChurnTree, leaf_of
 from lapsewatch.operators.evaluation import ScoreRanking, confusion
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.panel import class_counts, development_rows, newest_rows, split_out_of_time
 from lapsewatch.operators.timeline import HORIZON_DAYS
 from lapsewatch.runtime import concurrently, materialize, scratch_scope
@@ -93,7 +94,8 @@ def backtest(
             fits.append(partial(_balanced_tree, rows.where(F.col("ref_date") <= known_until), fitting.MAX_DEPTH, seed))
 
     score = leaf_of(concurrently(spark, fits), F.col("tree_no"))["score"].alias(SCORE)
-    tested = rows.join(small_frame(spark, tests, "ref_date date, n_train bigint, tree_no int"), "ref_date")
+    schedule = small_frame(spark, tests, "ref_date date, n_train bigint, tree_no int")
+    tested = dimension_join(rows, schedule, ["ref_date"])
     scores = tested.select(*dict.fromkeys([*row_keys(rows), "ref_date"]), LABEL, "n_train", score)
     with VersionedStore(spark, path).publishing() as version:
         return _write_scores(version, scores, "ref_date")

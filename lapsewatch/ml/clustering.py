@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.hashing import SEED, random_bits
 from lapsewatch.functions.numbers import number
 from lapsewatch.ml.fitting import in_fixed_layout
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.panel import churn_counts, with_churn_pct
 from lapsewatch.runtime import materialize
 
@@ -58,5 +59,5 @@ def segment(
     means = [F.avg(number(name)).alias(name) for name in features]
     clusters = materialize(with_churn_pct(assigned.groupBy("cluster_no").agg(centre, *means, *churn_counts())))
     squares = [F.pow(F.col("point")[axis] - F.col("centre")[axis], 2) for axis in range(len(features))]
-    members = assigned.join(clusters.select("cluster_no", "centre"), "cluster_no")
+    members = dimension_join(assigned, clusters.select("cluster_no", "centre"), ["cluster_no"])
     return members.select(*rows.columns, "cluster_no", F.sqrt(sum(squares)).alias("distance")), clusters

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from lapsewatch.functions.constants import small_frame
 from lapsewatch.functions.numbers import number
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.ordering import with_position
 from lapsewatch.operators.panel import category_values
 from lapsewatch.operators.profiling import summarize
@@ -106,7 +107,7 @@ class Vocabulary:
         joined = rows
         for index, name in enumerate(self.features):
             own = self.table.where(F.col("feature") == name)
-            joined = joined.join(own.selectExpr(f"category `{name}`", f"slot _slot{index}"), name, "left")
+            joined = dimension_join(joined, own.selectExpr(f"category `{name}`", f"slot _slot{index}"), [name], "left")
         slots = ", ".join(f"nvl(_slot{index}, {NO_SLOT})" for index in range(len(self.features)))
         return joined.select(*rows.columns, F.expr(f"array({slots}) AS slots"))
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import count_at_most
 from lapsewatch.functions.numbers import number
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.runtime import ship_with_tasks
 
-SCORES_PER_CHUNK = 100_000
+SCORES_PER_CHUNK = 10_000
 CHUNKS_PER_MERGE = 64
 _SCORE_CELLS = 256
 
@@ -83,6 +83,6 @@ def calibrate(scored: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataF
         .selectExpr(*keys, "_cell", "steps.start AS _starts", "steps.calibrated AS _values")
     )
     score = number("score")
-    joined = lookup_join(scored.withColumn("_cell", F.floor(score * _SCORE_CELLS)), filed, [*keys, "_cell"], "left")
+    joined = dimension_join(scored.withColumn("_cell", F.floor(score * _SCORE_CELLS)), filed, [*keys, "_cell"], "left")
     calibrated = F.get("_values", count_at_most(F.col("_starts"), score) - 1)
     return joined.select(*scored.columns, calibrated.alias("calibrated"))

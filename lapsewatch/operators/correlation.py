@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import LABEL
 from lapsewatch.functions.constants import constant, empty_frame, small_frame
 from lapsewatch.functions.numbers import zero_if_tiny
+from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.panel import numeric_values
 from lapsewatch.operators.profiling import count_filled
@@ -53,7 +54,8 @@ def rank_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     lookups = materialize_parts(_centred_ranks(values, features, gappy), "feature_no")
     # Largest first: if any lookup needs a shuffle, it moves the rows while they are still narrow.
     for index in sorted(lookups, key=lambda index: -estimated_bytes(lookups[index])):
-        values = values.join(lookups[index].toDF(features[index], f"_ranks{index}"), features[index], "left")
+        lookup = lookups[index].toDF(features[index], f"_ranks{index}")
+        values = values.join(broadcast_if_small(lookup), features[index], "left")
     ranked = values.select(F.array(*[f"_ranks{index}" for index in range(len(features))]).alias("ranks"))
 
     cells = [

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL
 from lapsewatch.functions.numbers import zero_if_tiny
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.panel import class_counts
 
@@ -154,7 +154,7 @@ def threshold_outcomes(log: DataFrame, tuning_split: str = "test") -> DataFrame:
     flagged = F.expr("score >= threshold")
     churned = F.col(LABEL) == 1
     return (
-        lookup_join(usable(log), tuning.best_thresholds(), ["run_name"])
+        dimension_join(usable(log), tuning.best_thresholds(), ["run_name"])
         .groupBy(*RUN_AND_SPLIT, "threshold")
         .agg(
             F.count_if(flagged).alias("n_flagged"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import MEAN_RATINGS, PLACE, PROFILE, RATINGS, SNAPSHOT_KEY
 from lapsewatch.functions.dates import as_date, days_between
 from lapsewatch.functions.numbers import number
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.timeline import LOOKBACK_DAYS, by_snapshot, dated, identified, past
 from lapsewatch.sources.schemas import FEATURE_BOOK
 from lapsewatch.sources.tables import Sources
@@ -105,7 +105,7 @@ def frequency(reviews: DataFrame, users: DataFrame, ref_date: date) -> DataFrame
 
 def satisfaction(reviews: DataFrame, hotels: DataFrame, ref_date: date) -> DataFrame:
     """Each user's first hotel, lifetime mean ratings, diversity and tenure, over known hotels."""
-    stays = lookup_join(dated(reviews, last=ref_date), hotel_listings(hotels), ["hotel_id"])
+    stays = dimension_join(dated(reviews, last=ref_date), hotel_listings(hotels), ["hotel_id"])
     grouped = stays.groupBy("user_id").agg(
         F.min(F.struct("review_date", "review_id", "least_place")).alias("earliest"),
         *_satisfaction_and_diversity(),
@@ -123,7 +123,7 @@ def user_activity(
 ) -> DataFrame:
     """The feature book without the profiles. ``reviews`` may be a table or a stream."""
     in_window = by_snapshot(identified(reviews), ref_dates, past(lookback, end_of_day))
-    stays = lookup_join(in_window, listings, ["hotel_id"])
+    stays = dimension_join(in_window, listings, ["hotel_id"])
     ref_date = F.col("ref_date")
     grouped = stays.groupBy(*SNAPSHOT_KEY).agg(
         F.max(F.struct("review_date", "review_id", "greatest_place")).alias("latest"),

@@ -1,17 +1,34 @@
-"""Joining many rows to a lookup table when one key may hold a large share of them."""
+"""Joining many rows to a table with one row per key, when one key may hold a large share of them.
+
+A table that is not plainly small is stored first. It may then prove small enough to broadcast. If
+not, adaptive execution can split the hot key over many tasks, which it cannot do next to a side
+that was just grouped by that key.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewatch.runtime import broadcast_threshold, estimated_bytes, materialize
+
+MAX_DIMENSION_BYTES = 32 << 20
+
 
-from lapsewatch.runtime import fits_broadcast, materialize
+def _measured(table: DataFrame, limit: int) -> DataFrame:
+    return table if estimated_bytes(table) <= limit else materialize(table)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, without sending a hot key to one task.
+    """Join a table that grows with the data, such as the users. The session's broadcast threshold decides."""
+    return rows.join(_measured(lookup, broadcast_threshold(rows.sparkSession)), list(keys), how)
+
+
+def dimension_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table that should stay small, such as the hotels, and broadcast it if it has."""
+    return rows.join(broadcast_if_small(_measured(dimension, MAX_DIMENSION_BYTES)), list(keys), how)
+
 
-    A lookup that is plainly small is left for Spark to broadcast. Any other is stored first. It
-    may then prove small after all; if not, adaptive execution can split the hot key over many
-    tasks, which it cannot do next to a side that was just grouped by that key.
-    """
-    return rows.join(lookup if fits_broadcast(lookup) else materialize(lookup), list(keys), how)
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if it is at most ``MAX_DIMENSION_BYTES`` large."""
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_DIMENSION_BYTES else table

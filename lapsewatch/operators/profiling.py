@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.constants import constant, small_frame
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.panel import category_values, is_newest, numeric_values
 from lapsewatch.runtime import materialize
@@ -102,7 +103,7 @@ def drift(panel: DataFrame, numeric: Sequence[str], categorical: Sequence[str])
         F.greatest(F.try_divide(f"n_{age}", f"all_{age}"), F.lit(SMALLEST_BIN_SHARE)) for age in ("old", "new")
     )
     return (
-        bins.join(totals.where("all_old > 0"), "feature")
+        dimension_join(bins, totals.where("all_old > 0"), ["feature"])
         .groupBy("feature")
         .agg(
             F.count("*").cast("int").alias("n_bins"),

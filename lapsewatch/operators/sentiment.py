@@ -7,7 +7,7 @@ from lapsewatch.functions.constants import constant, small_frame
 from lapsewatch.functions.hashing import DIGEST, digest
 from lapsewatch.functions.text import tokens
 from lapsewatch.functions.valence import CORE_RULES, KINDS, RuleSet, compound_score
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import dimension_join, lookup_join
 from lapsewatch.runtime import spread
 from lapsewatch.sources.schemas import SENTIMENT_LEXICON, conform, ddl
 
@@ -52,7 +52,7 @@ class SentimentScorer:
         text = F.col("review_text")
         words = F.array_distinct(F.transform(tokens(text, self._rules.token_pattern), F.lower))
         texts = rows.select(text).where(text.isNotNull()).distinct().select(text, *digest("review_text"))
-        hits = lookup_join(texts.select(*DIGEST, F.explode(words).alias("token")), self._lexicon, ["token"])
+        hits = dimension_join(texts.select(*DIGEST, F.explode(words).alias("token")), self._lexicon, ["token"])
         entry = F.struct(*[F.when(F.col("kind") == kind, F.col("valence")).alias(kind) for kind in KINDS])
         entries = F.collect_list(F.struct("token", entry))
         glossaries = hits.groupBy(*DIGEST).agg(F.map_from_entries(entries).alias("glossary"))

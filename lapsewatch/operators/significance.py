@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL
 from lapsewatch.functions.numbers import chi_square_tail, two_sided_normal_tail, zero_if_tiny
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.panel import category_values, class_counts, numeric_values
 from lapsewatch.runtime import materialize
@@ -75,7 +75,7 @@ def chi_square(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         gap = F.when(dof == 1, F.greatest(gap - 0.5, F.lit(0.0))).otherwise(gap)
         terms.append(F.try_divide(gap * gap, expected))
     return (
-        cells.join(margins, "feature")
+        dimension_join(cells, margins, ["feature"])
         .groupBy("feature", "n_rows", "dof")
         .agg(F.sum(F.when(dof == 0, 0.0).otherwise(terms[0] + terms[1])).alias("chi2"))
         .withColumn("p_value", F.when(dof == 0, 1.0).otherwise(chi_square_tail(F.col("chi2"), dof)))
@@ -122,13 +122,13 @@ def best_cutoffs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     peaks = candidates.groupBy("feature").agg(F.max("gain").alias("peak"))
     counts = ("n_left", "n_right", "churned_left", "churned_right")
     winners = (
-        lookup_join(candidates, peaks, ["feature"])
+        dimension_join(candidates, peaks, ["feature"])
         .where(F.col("gain") >= F.col("peak") - GAIN_TOLERANCE)
         .groupBy("feature")
         .agg(F.min(F.struct("value", "gain", *counts)).alias("best"))
     )
     return (
-        lookup_join(candidates.select("feature", "value"), winners, ["feature"])
+        dimension_join(candidates.select("feature", "value"), winners, ["feature"])
         .where("value > best.value")
         .groupBy("feature", "best")
         .agg(F.min("value").alias("next_value"))

@@ -12,7 +12,7 @@ from lapsewatch.functions.arrays import count_at_most
 from lapsewatch.functions.constants import constant
 from lapsewatch.functions.dates import as_dates, shift
 from lapsewatch.operators.evaluation import RUN_AND_SPLIT, usable
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.panel import class_counts, numeric_values
 from lapsewatch.operators.timeline import LOOKBACK_DAYS, by_snapshot, dated, identified, past
 
@@ -86,7 +86,7 @@ def area_bounds(scored: DataFrame, keys: Sequence[str] = RUN_AND_SPLIT, n_cuts:
     quantiles = F.expr(f"percentile_approx(score, array({shares}), {QUANTILE_ACCURACY})")
     cuts = scored.where(f"{LABEL} = 1").groupBy(*keys).agg(F.array_distinct(quantiles).alias("cuts"))
     bins = (
-        lookup_join(scored, cuts, keys, "left")
+        dimension_join(scored, cuts, keys, "left")
         .withColumn("cut_no", count_at_most(F.col("cuts"), score))
         .groupBy(*keys, "cut_no", F.expr("NOT get(cuts, cut_no - 1) <=> score AS between_cuts"))
         .agg(*class_counts())

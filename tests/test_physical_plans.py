@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.jobs.scoring import newest_scores
+from lapsewatch.operators import joins
 from lapsewatch.operators.features import feature_book
-from lapsewatch.operators.joins import lookup_join
 from lapsewatch.plans import features, labels, retention, schedule, scoring, sentiment, study
 from lapsewatch.sources.tables import read_sources, read_tables
 from tests.support import final_plan
@@ -73,13 +73,15 @@ def test_top_guests_are_cut_before_the_shuffle(session, tiny_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(scoring.top_risk_guests(session, tiny_dir)))
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(session):
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.dimension_join])
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(session, monkeypatch, join):
+    monkeypatch.setattr(joins, "MAX_DIMENSION_BYTES", 1000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     rows = session.range(0, 300_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
-    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "left")
+    joined = join(rows, rows.groupBy("key").count(), ["key"], "left")
     tasks = joined.select("*", F.spark_partition_id().alias("task")).toPandas()
     hot_rows_per_task = tasks.task[tasks.key == 0].value_counts()
     assert len(tasks) == 300_000 and hot_rows_per_task.sum() == 100_000 and hot_rows_per_task.max() < 30_000
