@@ -4,6 +4,7 @@ import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,12 @@ from lapsewatch.ml.fitting import MAX_DEPTH
 from lapsewatch.ml.registry import stored_registry
 from lapsewatch.plans.catalog import all_queries
 from lapsewatch.session import build_session
-from lapsewatch.sources.tables import read_sources, read_table
+from lapsewatch.sources.schemas import GUEST_PANEL, REVIEWS
+from lapsewatch.sources.tables import Sources, read_sources, read_table
 from lapsewatch.sources.versions import VersionedStore, read_published
+from lapsewatch.streaming import trackers
+from lapsewatch.streaming.feeds import arriving_files
+from lapsewatch.streaming.ingest import review_ingest
 
 
 def _snapshot_dates(text: str) -> list[date]:
@@ -38,6 +43,17 @@ _OPTIONS = {
     "cut-off": {"type": as_date, "help": "label only the snapshots before this date"},
     "run-id": {"help": "name of this run; give the same one again to resume after a stop"},
     "max-depth": {"type": int, "default": MAX_DEPTH, "help": "greatest depth of the tree"},
+    "incoming": {"help": "folder in which the stream's Parquet files arrive"},
+}
+
+# Each stream job, with the date option that it needs.
+_STREAM_JOBS = {
+    "ingest": None,
+    "snapshot": "date",
+    "labels": "dates",
+    "spells": "last-day",
+    "hotels": None,
+    "scores": None,
 }
 
 
@@ -50,6 +66,10 @@ def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.data, "sentiment_lexicon")
 
 
+def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stored_registry(spark, args.models) if args.models else read_table(spark, args.data, "model_registry")
+
+
 def import_sqlite(spark: SparkSession, args: Namespace) -> None:
     """Copy reviews, hotels and users from an SQLite file into a data folder."""
     ingest.import_sqlite(spark, args.file, args.data)
@@ -115,8 +135,7 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the newest snapshot by the latest model of a store, or else of the data folder's registry."""
-    registry = stored_registry(spark, args.models) if args.models else read_table(spark, args.data, "model_registry")
-    scores = scoring.publish_scores(_labelled(spark, args), _lexicon(spark, args), registry, args.output)
+    scores = scoring.publish_scores(_labelled(spark, args), _lexicon(spark, args), _registry(spark, args), args.output)
     return scoring.preview(scores)
 
 
@@ -128,6 +147,28 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.preview(scores)
 
 
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a stream job's table up to date with the Parquet files that have arrived in a folder."""
+    fixed = partial(read_table, spark, args.data)
+    rows = arriving_files(spark, args.incoming, GUEST_PANEL if args.job == "scores" else REVIEWS)
+    if (option := _STREAM_JOBS[args.job]) and getattr(args, option.replace("-", "_")) is None:
+        raise SystemExit(f"lapsewatch stream {args.job} needs --{option}")
+    match args.job:
+        case "ingest":
+            job = review_ingest(rows, args.output)
+        case "snapshot":
+            job = trackers.live_snapshot(Sources(rows, fixed("hotels"), fixed("users")), args.date, args.output)
+        case "labels":
+            job = trackers.live_labels(rows, args.dates, args.output)
+        case "spells":
+            job = trackers.live_spells(rows, args.last_day, args.output)
+        case "hotels":
+            job = trackers.live_hotel_months(rows, fixed("sentiment_lexicon"), args.output)
+        case "scores":
+            job = trackers.live_scores(rows, fixed("sentiment_lexicon"), _registry(spark, args), args.output)
+    return job.catch_up()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query. Show its first rows, or write all of them to a new Parquet folder."""
     rows = all_queries()[args.name](spark, args.data)
@@ -160,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(train, "data labelled models", "run-id max-depth")
     add(score, "data labelled output", "models")
     add(run_all, "data output dates last-day run-id")
+    add(stream, "data incoming output", "date dates last-day models").add_argument("job", choices=list(_STREAM_JOBS))
     add(query, "data", "output").add_argument("name", choices=list(all_queries()), metavar="name", help="%(choices)s")
     return parser
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from lapsewatch.functions.constants import small_frame
 from lapsewatch.functions.numbers import number
-from lapsewatch.operators.joins import dimension_join
+from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.ordering import with_position
 from lapsewatch.operators.panel import category_values
 from lapsewatch.operators.profiling import summarize
@@ -82,6 +82,11 @@ def scale(rows: DataFrame, inputs: Sequence[NumericInput]) -> DataFrame:
     return rows.withColumns({fitted.feature: fitted.scaled(number(fitted.feature)) for fitted in inputs})
 
 
+def _indicator_name(feature: Column, category: Column) -> Column:
+    """``column=value``, or null for a null value."""
+    return F.concat(feature, F.lit("="), category)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """One slot per category seen in training, as a stored table of ``feature``, ``category``, ``slot``."""
@@ -104,10 +109,12 @@ class Vocabulary:
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add ``slots``: per feature the slot of its value, or ``NO_SLOT`` for a null or unseen one."""
+        # Keyed by indicator name, the same table serves every feature, so Spark ships it only once.
+        by_name = broadcast_if_small(self.table.select(_indicator_name(F.col("feature"), F.col("category")), "slot"))
         joined = rows
         for index, name in enumerate(self.features):
-            own = self.table.where(F.col("feature") == name)
-            joined = dimension_join(joined, own.selectExpr(f"category `{name}`", f"slot _slot{index}"), [name], "left")
+            keyed = joined.withColumn("_indicator", _indicator_name(F.lit(name), F.col(name)))
+            joined = keyed.join(by_name.toDF("_indicator", f"_slot{index}"), "_indicator", "left")
         slots = ", ".join(f"nvl(_slot{index}, {NO_SLOT})" for index in range(len(self.features)))
         return joined.select(*rows.columns, F.expr(f"array({slots}) AS slots"))
 
@@ -157,7 +164,8 @@ class Preparation:
         """Each feature's ``feature_no``, name and ``source_column``. Indicators are ``column=value``."""
         offset = len(self.numeric)
         numeric, vocabulary = self.tables().values()
-        indicators = vocabulary.selectExpr(f"slot + {offset}", "concat(feature, '=', category)", "feature")
+        name = _indicator_name(F.col("feature"), F.col("category"))
+        indicators = vocabulary.select(F.col("slot") + offset, name, "feature")
         features = numeric.select("input_no", "feature", "feature").union(indicators)
         return features.toDF("feature_no", "feature", "source_column")
 
@@ -180,7 +188,7 @@ class Preparation:
         """One row per numeric feature and per indicator that is 1, with its ``feature_value``."""
         cells = [(F.lit(fitted.feature), F.col("numbers")[i]) for i, fitted in enumerate(self.numeric)]
         for index, name in enumerate(self.vocabulary.features):
-            cells.append((F.concat(F.lit(f"{name}="), name), F.when(F.col("slots")[index] != NO_SLOT, 1.0)))
+            cells.append((_indicator_name(F.lit(name), F.col(name)), F.when(F.col("slots")[index] != NO_SLOT, 1.0)))
         stacked = F.stack(F.lit(len(cells)), *[part for cell in cells for part in cell])
         long_form = self.with_points(rows).select(*keys, stacked.alias("feature", "feature_value"))
         return long_form.where("feature_value IS NOT NULL")

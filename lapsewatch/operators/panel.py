@@ -11,7 +11,9 @@ from lapsewatch.functions.numbers import percent
 
 
 def newest_date(panel: DataFrame) -> date | None:
-    return panel.agg(F.max("ref_date")).first()[0]
+    """The greatest ``ref_date``, if there is a row. Taking the top row needs one stage; ``max`` needs two."""
+    newest = panel.select("ref_date").orderBy(F.desc("ref_date")).first()
+    return newest.ref_date if newest else None
 
 
 def is_newest(panel: DataFrame) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.schemas import Schema, conform
-from lapsewatch.sources.versions import MAIN_TABLE, Version, VersionedStore, read_together
+from lapsewatch.sources.versions import Version, VersionedStore, read_together
 
+CHANGES_TABLE = "changes"
 COMPACTED = "compacted"
 COMPACT_AFTER = 16
 
@@ -57,7 +58,7 @@ class KeyedTable:
 
     def _current(self, only: DataFrame | None = None) -> DataFrame:
         versions = self._live_versions()
-        rows = read_together(self.spark, versions, MAIN_TABLE, {**self.schema, "_version": "int"})
+        rows = read_together(self.spark, versions, CHANGES_TABLE, {**self.schema, "_version": "int"})
         if only is not None:
             rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "left_semi")
         if len(versions) > 1:
@@ -71,5 +72,6 @@ class KeyedTable:
         return versions[start:]
 
     def _publish(self, rows: DataFrame, tag: str) -> None:
+        rows = conform(rows, self.schema, self.path)
         with self._store.publishing(tag) as version:
-            version.write(conform(rows, self.schema, self.path).withColumn("_version", F.lit(version.number)))
+            version.write(rows.withColumn("_version", F.lit(version.number)), CHANGES_TABLE)

@@ -22,10 +22,12 @@ class SnapshotTable:
 
     def read(self, ref_dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, or all of them. A table that does not exist yet has no rows."""
-        if not files.exists(self.spark, self.path):
+        loaded = set(self.loaded_dates())
+        wanted = loaded if ref_dates is None else loaded.intersection(as_dates(ref_dates))
+        if not wanted:
             return empty_frame(self.spark, ddl(self.schema))
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
-        return rows if ref_dates is None else rows.where(F.col("ref_date").isin(as_dates(ref_dates)))
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*map(self._partition, sorted(wanted))).select(*self.schema)
 
     def loaded_dates(self) -> list[date]:
         """Every date that has a partition, from the folder names alone. A partition can be empty."""

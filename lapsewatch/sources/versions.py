@@ -20,6 +20,7 @@ from lapsewatch.sources import files
 from lapsewatch.sources.schemas import Schema, ddl
 
 MAIN_TABLE = "rows"
+ADDED_TABLE = "added"
 
 
 def checked_tag(tag: str) -> str:
@@ -121,9 +122,9 @@ def append_batch(rows: DataFrame, path: str, batch_name: str) -> None:
     store = VersionedStore(rows.sparkSession, path)
     if store.find(batch_name) is None:
         with store.publishing(batch_name) as version:
-            version.write(rows)
+            version.write(rows, ADDED_TABLE)
 
 
-def read_appended(spark: SparkSession, path: str, schema: Schema, table: str = MAIN_TABLE) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema: Schema, table: str = ADDED_TABLE) -> DataFrame:
     """A table whose versions add to each other instead of replacing each other."""
     return read_together(spark, VersionedStore(spark, path).versions(), table, schema)

@@ -7,13 +7,15 @@ from datetime import date
 import pytest
 
 from lapsewatch import cli
+from lapsewatch.columns import SNAPSHOT_KEY
 from lapsewatch.jobs import book, end_to_end, ingest, labelling, run_records, scoring, study
 from lapsewatch.jobs.dated_sql import dated_query, run_query_file
 from lapsewatch.ml.registry import stored_registry
 from lapsewatch.operators.features import feature_book
 from lapsewatch.plans import labels_sql, quality_sql, schedule, study_sql
 from lapsewatch.plans.models import churn_end_to_end
-from lapsewatch.sources.schemas import REVIEW_EXPORTS, REVIEWS, SchemaError
+from lapsewatch.sources.keyed import KeyedTable
+from lapsewatch.sources.schemas import FEATURE_BOOK, REVIEW_EXPORTS, REVIEWS, SchemaError
 from lapsewatch.sources.snapshots import SnapshotTable
 from lapsewatch.sources.tables import read_panel_and_lexicon, read_sources, read_table
 from lapsewatch.sources.versions import VersionedStore, read_appended, read_published
@@ -171,6 +173,7 @@ def test_the_command_line_runs_each_stage_alone_starting_from_an_sqlite_file(spa
         f"label --book {tmp_path}/book --output {tmp_path}/labelled {dates} --last-day 2026-12-31",
         f"train {stored}",
         f"score {stored} --output {tmp_path}/scores",
+        f"stream snapshot --incoming {data}/reviews.parquet --output {tmp_path}/live --date 2025-12-31",
         f"query recency_features --output {tmp_path}/recency",
     ):
         cli.main([*command.split(), "--data", str(data)])
@@ -178,5 +181,7 @@ def test_the_command_line_runs_each_stage_alone_starting_from_an_sqlite_file(spa
     labelled = read_published(spark, f"{tmp_path}/labelled")
     assert_same_rows(labelled, duckdb_result(tiny_dir, labels_sql.LABELLED_TABLE_LEAK_FREE))
     assert read_published(spark, f"{tmp_path}/scores").count() == labelled.where("year(ref_date) = 2025").count()
+    loaded = SnapshotTable(spark, f"{tmp_path}/book").read(["2025-12-31"])
+    assert_same_rows(KeyedTable(spark, f"{tmp_path}/live", FEATURE_BOOK, SNAPSHOT_KEY).read(), loaded)
     assert spark.read.parquet(f"{tmp_path}/recency").columns == ["user_id", "recency_days"]
     assert "churn_score" in capsys.readouterr().out

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.jobs.book import load_snapshots
 from lapsewatch.jobs.scoring import newest_scores
 from lapsewatch.operators import joins
 from lapsewatch.operators.features import feature_book
 from lapsewatch.plans import features, labels, retention, schedule, scoring, sentiment, study
+from lapsewatch.sources.snapshots import SnapshotTable
 from lapsewatch.sources.tables import read_sources, read_tables
 from tests.support import final_plan
 
@@ -31,9 +33,10 @@ def test_all_snapshots_come_from_one_filtered_scan_that_skips_the_texts(session,
     assert "review_text" not in scan and "Expand" not in plan
 
 
-def test_one_stored_snapshot_is_read_from_its_own_partition(session, tiny_dir):
-    plan = final_plan(features.feature_book_snapshot(session, tiny_dir))
-    assert re.search(r"PartitionFilters: \[[^\]]*2025-12-31", plan)
+def test_one_stored_snapshot_is_read_from_its_own_partition(session, tiny_dir, tmp_path):
+    book = SnapshotTable(session, str(tmp_path / "book"))
+    load_snapshots(read_sources(session, tiny_dir), book.path, schedule.YEAR_ENDS)
+    assert {file.split("/")[-2] for file in book.read(["2025-12-31"]).inputFiles()} == {"ref_date=2025-12-31"}
 
 
 def test_scoring_is_a_single_stage_over_the_newest_snapshot(session, tiny_dir):
