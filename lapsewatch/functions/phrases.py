@@ -50,11 +50,11 @@ def _token_pattern() -> str:
 
 
 def _phrase(at: Cursor, start: int, length: int) -> Column:
-    """The tokens from an offset on, joined by spaces; null if they run past the text."""
+    """The tokens from an offset on, joined by spaces; null if they run past the text or it has no cue."""
     parts = [at.token(start)]
     for offset in range(start + 1, start + length):
         parts += [F.lit(" "), at.token(offset)]
-    return F.concat(*parts)
+    return F.when(at.has_cue, F.concat(*parts))
 
 
 def _boost(at: Cursor, offset: int) -> Column:
@@ -66,7 +66,8 @@ def _boost(at: Cursor, offset: int) -> Column:
 
 def _negation(at: Cursor, offset: int) -> Column:
     """The factor that the token at an offset puts on a word after it."""
-    negates = at.entry(offset)["negator"].isNotNull() | at.token(offset).rlike("n['’]t$")
+    token = at.token(offset)
+    negates = at.entry(offset)["negator"].isNotNull() | token.endswith("n't") | token.endswith("n’t")
     if offset == -1:
         superlative = F.coalesce(at.token(-2).isin("at", "very"), F.lit(False))
         negates |= (at.token(-1) == "no") | ((at.token(-1) == "least") & ~superlative)
@@ -77,7 +78,7 @@ def _negation(at: Cursor, offset: int) -> Column:
 def _token_score(at: Cursor) -> Column:
     idioms = constant(IDIOMS, "map<string, double>")
     lengths = sorted({len(idiom.split()) for idiom in IDIOMS}, reverse=True)
-    opens_idiom = at.token().isin(*sorted({idiom.split()[0] for idiom in IDIOMS}))
+    opens_idiom = at.has_cue & at.token().isin(*sorted({idiom.split()[0] for idiom in IDIOMS}))
     idiom_here = F.when(opens_idiom, F.coalesce(*[idioms[_phrase(at, 0, length)] for length in lengths]))
     earlier_idioms = [idioms[_phrase(at, -back, length)] for length in lengths for back in range(1, length)]
 
@@ -97,4 +98,6 @@ def _token_score(at: Cursor) -> Column:
     return F.coalesce(idiom_here, F.when(valence.isNotNull(), word_score))
 
 
-FULL_RULES = RuleSet(_token_pattern(), _token_score, {**EMOTICONS, **EMOJI})
+_CUES = tuple(sorted({max(phrase.split(), key=len) for phrase in (*IDIOMS, *HEDGES, *STRESSING_PHRASES)}))
+
+FULL_RULES = RuleSet(_token_pattern(), _token_score, {**EMOTICONS, **EMOJI}, _CUES)

@@ -40,6 +40,7 @@ class Cursor:
     lowered: Column
     entries: Column
     mixed_case: Column
+    has_cue: Column
     index: Column
 
     def token(self, offset: int = 0) -> Column:
@@ -63,11 +64,13 @@ class RuleSet:
     """How to cut a text into tokens, and what a token scores where it stands (null for nothing).
 
     ``extra_words`` gives valences to tokens that the lexicon may lack; the lexicon overrides them.
+    ``cues`` are words without which no phrase can match, so that most texts skip the search for one.
     """
 
     token_pattern: str
     token_score: Callable[[Cursor], Column]
     extra_words: Mapping[str, float] = field(default_factory=dict)
+    cues: tuple[str, ...] = ()
 
 
 def _core_token_score(at: Cursor) -> Column:
@@ -91,16 +94,17 @@ def compound_score(text: Column, lookup: Lookup, rules: RuleSet = CORE_RULES) ->
         return bind(F.transform(spelled, F.lower), then=lambda lowered: from_words(spelled, lowered))
 
     def from_words(spelled: Column, lowered: Column) -> Column:
-        def add_up(entries: Column, mixed_case: Column, but_index: Column) -> Column:
+        def add_up(entries: Column, mixed_case: Column, has_cue: Column, but_index: Column) -> Column:
             def weighted(_entry: Column, index: Column) -> Column:
-                score = rules.token_score(Cursor(spelled, lowered, entries, mixed_case, index))
+                score = rules.token_score(Cursor(spelled, lowered, entries, mixed_case, has_cue, index))
                 return score * _contrast_weight(index, but_index)
 
             scores = F.transform(entries, weighted)
             return F.aggregate(scores, F.lit(0.0), lambda total, score: F.coalesce(score + total, total), normalise)
 
         but_index = F.array_position(lowered, "but").cast("int") - 1
-        return bind(F.transform(lowered, lookup), has_lower_case(text), but_index, then=add_up)
+        has_cue = F.arrays_overlap(lowered, F.lit(list(rules.cues))) if rules.cues else F.lit(False)
+        return bind(F.transform(lowered, lookup), has_lower_case(text), has_cue, but_index, then=add_up)
 
     def normalise(total: Column) -> Column:
         stressed = F.abs(total) + _punctuation_gain(text)

@@ -114,6 +114,7 @@ class TreeFit:
         """Every feature's share of the tree's total fall in impurity, most important first."""
         importance = constant(self.importances, "array<double>")[F.col("feature_no")]
         features = self.preparation.feature_table().withColumn("importance", importance)
+        # One row per feature of a fitted model, whose number was checked.
         ranking = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
         return features.withColumn("ranking", ranking).drop("feature_no")
 

@@ -15,7 +15,9 @@ from lapsewatch.operators.panel import numeric_values
 from lapsewatch.operators.profiling import count_filled
 from lapsewatch.runtime import estimated_bytes, materialize_parts
 
+# Left off the short list: counts that nearly repeat n_reviews or recency, and the often empty star rating.
 REDUNDANT_FEATURES = ("n_reviews_90d", "n_reviews_180d", "n_reviews_365d", "n_hotels", "n_cities", "avg_stars")
+# Always on it: satisfaction, sentiment and the label.
 ESSENTIAL_FEATURES = ("avg_overall", "sentiment", LABEL)
 REDUNDANCY_THRESHOLD = 0.85
 

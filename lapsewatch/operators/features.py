@@ -18,6 +18,7 @@ from lapsewatch.operators.timeline import LOOKBACK_DAYS, by_snapshot, dated, ide
 from lapsewatch.sources.schemas import FEATURE_BOOK
 from lapsewatch.sources.tables import Sources
 
+# The lengths of the windows in which recent reviews are counted.
 TRAILING_DAYS = (90, 180, 365)
 
 

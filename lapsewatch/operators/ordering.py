@@ -34,6 +34,7 @@ def running_totals(
         totals = [F.sum(weight).over(_whole(in_part)).alias(f"{weight}_total") for weight in weights]
         return sliced.coalesce(1).select(*rows.columns, *running, *totals)
 
+    # A group has at most one subtotal per slice, so this window stays tiny.
     subtotals = sliced.groupBy("_part").agg(*[total.alias(name) for name, total in sums.items()])
     in_group = Window.partitionBy(*[f"_part.{key}" for key in keys]).orderBy("_part.slice")
     earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from lapsewatch.functions.numbers import number, percent
 from lapsewatch.operators.panel import base_pct, category_values, churn_counts, with_churn_pct, with_lift
 from lapsewatch.operators.significance import crosstab
 
+# An overall rating below this, on the scale of 1 to 10, counts as dissatisfied.
 LOW_RATING = 3.0
 N_RESAMPLES = 200
 

@@ -12,6 +12,7 @@ from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.panel import category_values, class_counts, numeric_values
 from lapsewatch.runtime import materialize
 
+# A feature is significant when its p-value is below this level.
 ALPHA = 0.05
 GAIN_TOLERANCE = 1e-12
 
@@ -92,6 +93,7 @@ def significance_report(
     tables = chi_square(rows, categorical).selectExpr(
         "feature", "'categorical' AS kind", "'chi_square' AS test_name", "p_value"
     )
+    # One row per feature, so a single partition is enough.
     by_p_value = Window.orderBy(F.asc_nulls_last("p_value"), "feature")
     return (
         ranks.unionByName(tables)

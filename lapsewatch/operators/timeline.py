@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.constants import small_frame
 from lapsewatch.functions.dates import as_date, as_dates, looks_like_date, shift
 
+# Features look this many days back from a snapshot, and its label this many days ahead.
 LOOKBACK_DAYS = 365
 HORIZON_DAYS = 365
 MAX_BROADCAST_CALENDAR_ROWS = 2_000_000

@@ -1,8 +1,8 @@
 """The evaluation queries in DuckDB's SQL."""
 
-from lapsewatch.plans.shared_sql import denoised, roc_areas
+from lapsewatch.plans.shared_sql import denoised, number, roc_areas
 
-_USED = "(SELECT * FROM prediction_log WHERE churn IS NOT NULL AND NOT isnan(score))"
+_USED = f"(SELECT * FROM prediction_log WHERE churn IS NOT NULL AND {number('score')} IS NOT NULL)"
 _CUT_OFFS = f"""(
     SELECT DISTINCT run_name, split_name, score,
         count(*) FILTER (churn = 1) OVER flagged AS caught, count(*) FILTER (churn = 0) OVER flagged AS false_alarms,

@@ -14,7 +14,8 @@ WHITE_SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{20
 
 
 def number(column: str) -> str:
-    return f"if(isnan({column}), NULL, {column}::DOUBLE)"
+    """NaN as null. It is found by its text, as DuckDB can optimise ``isnan`` away by Parquet statistics."""
+    return f"if({column}::TEXT LIKE '%nan', NULL, {column}::DOUBLE)"
 
 
 def denoised(value: str, below: str = "1e-9") -> str:

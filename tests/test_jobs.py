@@ -90,6 +90,7 @@ def test_an_analysts_query_may_use_ctes_braces_and_a_closing_semicolon(spark, so
 
 
 def test_a_query_parameter_that_is_not_a_date_is_refused_before_anything_is_written(sources, tmp_path):
+    # The injection attempt is made up for the test.
     with pytest.raises(ValueError, match="expected a date"):
         run_query_file("unread.sql", sources._asdict(), ["2024-12-31", "' OR 1=1 --"], str(tmp_path))
     assert not list(tmp_path.iterdir())
