@@ -144,9 +144,12 @@ def oversampled(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examp
 
 
 def weighted(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examples:
-    """Every row, weighted so that both classes weigh the same in total."""
+    """Every row, weighted by the size of the other class, so that both weigh the same in total.
+
+    Whole-number weights add up exactly in any order, which keeps equally good splits tied.
+    """
     real = as_they_are(points, sizes, seed)
-    weights = F.lit([real.size / (2 * max(size, 1)) for size in sizes])
+    weights = F.lit([float(max(size, 1)) for size in (sizes.churned, sizes.stayed)])
     return Examples(real.rows.withColumn("weight", weights[F.col(LABEL)]), real.size)
 
 
