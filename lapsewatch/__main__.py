@@ -1,3 +1,6 @@
+"""``python -m lapsewatch``."""
+
 from lapsewatch.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -10,23 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.runtime import broadcast_threshold, estimated_bytes, materialize
+from lapsewatch.runtime import estimated_bytes, measured
 
 MAX_DIMENSION_BYTES = 32 << 20
 
 
-def _measured(table: DataFrame, limit: int) -> DataFrame:
-    return table if estimated_bytes(table) <= limit else materialize(table)
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that grows with the data, such as the users. The session's broadcast threshold decides."""
-    return rows.join(_measured(lookup, broadcast_threshold(rows.sparkSession)), list(keys), how)
+    return rows.join(measured(lookup), list(keys), how)
 
 
 def dimension_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that should stay small, such as the hotels, and broadcast it if it has."""
-    return rows.join(broadcast_if_small(_measured(dimension, MAX_DIMENSION_BYTES)), list(keys), how)
+    return rows.join(broadcast_if_small(measured(dimension, MAX_DIMENSION_BYTES)), list(keys), how)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.runtime import measured
 from lapsewatch.sources.schemas import Schema, conform
 from lapsewatch.sources.versions import Version, VersionedStore, read_together
 
@@ -52,8 +53,11 @@ class KeyedTable:
             self._publish(self.read(), COMPACTED)
 
     def merge(self, batch_name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        stored = self._current(only=rows.select(*self.keys).distinct())
+        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
+
+        The keys of a small batch are broadcast, so the stored rows are filtered without a shuffle.
+        """
+        stored = self._current(only=measured(rows.select(*self.keys).distinct()))
         self.upsert(batch_name, combine(stored.select(*rows.columns).union(rows)))
 
     def _current(self, only: DataFrame | None = None) -> DataFrame:

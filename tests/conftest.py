@@ -1,3 +1,5 @@
+"""The Spark sessions and data folders that all tests share."""
+
 import os
 from pathlib import Path
 

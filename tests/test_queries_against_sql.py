@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns exactly what that statement does."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -7,7 +8,8 @@ from importlib.util import find_spec
 import pytest
 
 from lapsewatch.plans.catalog import all_queries
-from tests.support import assert_same_rows, duckdb_result
+from lapsewatch.sources.schemas import INPUT_TABLES
+from tests.support import assert_same_rows, duckdb_result, write_inputs
 
 QUERIES = all_queries()
 
@@ -39,6 +41,18 @@ def awkward_results(request, at_scale, awkward_dir):
     return run_selected(request, at_scale, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def empty_dir(awkward_dir, tmp_path_factory):
+    """A lexicon and published models, and no other rows at all."""
+    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("empty") / "tables")
+    return write_inputs(folder, **dict.fromkeys(INPUT_TABLES.keys() - {"sentiment_lexicon", "model_registry"}, ()))
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_sample_tables(sample_results, data_dir, name):
     expected = duckdb_result(data_dir, statement_of(name))
@@ -49,3 +63,8 @@ def test_on_the_sample_tables(sample_results, data_dir, name):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_tables_with_the_plans_of_large_data(awkward_results, awkward_dir, name):
     assert_same_rows(awkward_results[name].result(), duckdb_result(awkward_dir, statement_of(name)))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_empty_tables(empty_results, empty_dir, name):
+    assert_same_rows(empty_results[name].result(), duckdb_result(empty_dir, statement_of(name)))

@@ -1,3 +1,5 @@
+"""The sentiment rules against plain Python and worked examples."""
+
 import math
 import string
 from random import Random

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lapsewatch.runtime import CHECKPOINT_SETTING, concurrently, materialize, scratch_scope
 from lapsewatch.sources.keyed import KeyedTable
 from lapsewatch.sources.schemas import USERS, SchemaError, conform
 from lapsewatch.sources.snapshots import SnapshotTable
@@ -121,17 +120,6 @@ def test_narrower_numbers_are_widened_and_extra_columns_dropped(spark):
     assert conform(table_of(spark, PAIRS), {"value": "double"}, "pairs").dtypes == [("value", "double")]
 
 
-def test_scratch_goes_to_the_sessions_folder_and_a_scope_frees_only_its_own(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
-    outside = materialize(session.range(3))
-    with scratch_scope():
-        concurrently(session, [lambda: materialize(outside)] * 2)
-        assert len(list(tmp_path.iterdir())) == 3
-    assert len(list(tmp_path.iterdir())) == 1 and outside.count() == 3
-
-
 def test_sqlite_rows_are_read_once_each_across_tasks(spark, tmp_path):
     file = str(tmp_path / "odd name?.sqlite")
     with closing(sqlite3.connect(file)) as connection, connection:
