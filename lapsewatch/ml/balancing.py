@@ -16,6 +16,7 @@ from lapsewatch.functions.hashing import SEED, random_bits, random_fraction, ran
 from lapsewatch.ml.neighbours import EXACT, N_NEIGHBOURS, nearest_neighbours
 from lapsewatch.ml.preparation import NO_SLOT, Preparation
 from lapsewatch.ml.splits import exact_sample, row_keys
+from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.ordering import with_position
 from lapsewatch.runtime import materialize
 
@@ -76,7 +77,7 @@ def synthetic_points(points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS
 
     numbered = materialize(with_position(minority, ["key"]))
     far_ends = numbered.selectExpr("position AS neighbour_id", "struct(key, numbers, slots) AS neighbour")
-    segments = nearest_neighbours(numbered, "position", k).join(far_ends, "neighbour_id")
+    segments = lookup_join(nearest_neighbours(numbered, "position", k), far_ends, ["neighbour_id"])
     n_tasks = max(spark.sparkContext.defaultParallelism, n_synthetic // _DRAWS_PER_TASK)
     draws = spark.range(1, n_synthetic + 1, numPartitions=n_tasks).select(
         F.col("id").alias("synthetic_id"),
@@ -110,9 +111,10 @@ def with_listed_features(segments: DataFrame, preparation: Preparation) -> DataF
         low = F.least(*ends)
         high = F.greatest(*ends)
         cells[f"{column}="] = [
-            (F.get(slot_names, slot), _along_the_gap(*[(counts & (slot == end)).cast("double") for end in ends]))
-            for slot, counts in ((low, low != NO_SLOT), (high, high != low))
+            (F.get(slot_names, slot), _along_the_gap(*[(is_listed & (slot == end)).cast("double") for end in ends]))
+            for slot, is_listed in ((low, low != NO_SLOT), (high, high != low))
         ]
+    # Slots are numbered by code point within a column, so ordering the columns orders all the names.
     ordered = [cell for prefix in sorted(cells) for cell in cells[prefix]]
     names = F.array(*[F.when(value != 0, name).otherwise("") for name, value in ordered])
     values = F.array(*[value for _, value in ordered])

@@ -5,6 +5,7 @@ import pytest
 
 from lapsewatch.jobs.datasets import write_balanced_set
 from lapsewatch.ml.neighbours import APPROXIMATE, EXACT, nearest_neighbours
+from lapsewatch.ml.regions import Regions, squared_distances
 from lapsewatch.plans import datasets, datasets_sql
 from lapsewatch.sources.tables import read_panel_and_lexicon
 from tests.support import assert_same_rows, duckdb_result, frame
@@ -58,6 +59,20 @@ def test_exact_search_equals_brute_force(spark, n_points, levels, decimals, cell
     assert [found[key][1] for key in expected] == pytest.approx([pair[1] for pair in expected.values()], abs=1e-12)
 
 
+@pytest.mark.parametrize("from_sample", [True, False])
+def test_no_region_that_holds_a_point_within_the_limit_is_skipped(from_sample):
+    random = np.random.default_rng(9)
+    for _ in range(100):
+        numbers = random.normal(size=(300, 3)).round(random.integers(0, 3))
+        points = np.hstack([numbers, random.integers(-1, random.integers(1, 6, size=2), (300, 2))])
+        regions = Regions(points[:100] if from_sample else points, 3, 10, 2, from_sample)
+        limits = random.choice([0.0, 0.05, 1.0, 2.0, 3.5], len(points))
+        is_near = squared_distances(points, points, 3) <= limits[:, None]
+        visitors = dict(regions.within(points, limits, EXACT))
+        for leaf, members in regions.homes(points):
+            assert set(np.flatnonzero(is_near[:, members].any(axis=1))) <= set(visitors[leaf])
+
+
 @pytest.mark.parametrize("levels", [(12, 3, 2), (1,)])
 def test_approximate_search_finds_nearly_all_true_neighbours(spark, levels):
     points = random_points(4000, levels, 6)
