@@ -57,6 +57,8 @@ class KeyedTable:
 
         The keys of a small batch are broadcast, so the stored rows are filtered without a shuffle.
         """
+        if self.has_batch(batch_name):
+            return
         stored = self._current(only=measured(rows.select(*self.keys).distinct()))
         self.upsert(batch_name, combine(stored.select(*rows.columns).union(rows)))
 
