@@ -1,0 +1,85 @@
+"""The tokens of the quality language model: frequent words as themselves, and all other words by their shape.
+
+Words are the runs between white space, with their case and punctuation. Predicting shapes makes the model judge how
+a text is written rather than what it is about, and lets an n-gram fit in one integer.
+"""
+
+import string
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsewatch.llm.arrays import offsets_of, owners_of, ranges
+from lapsewatch.llm.batches import flat_bytes, sizes_of, slices
+from lapsewatch.llm.words import WHITE_SPACE, split_words
+
+TOKEN_BITS = 12
+TOKEN_MASK = (1 << TOKEN_BITS) - 1
+BEGIN, END, UNKNOWN, FIRST_SHAPE = 1, 2, 3, 4
+
+# A shape is the kind of a word's first byte, the kind of its last, and its band of lengths.
+_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", ",;:", "!?", "\"'()[]-")
+_N_KINDS = len(_BYTE_KINDS) + 2
+_LENGTH_BANDS = (3, 9, 25)
+FIRST_WORD = FIRST_SHAPE + _N_KINDS**2 * (len(_LENGTH_BANDS) + 1)
+MAX_WORDS = TOKEN_MASK + 1 - FIRST_WORD
+_MAX_WORD_BYTES = 64
+
+
+def frequent_words(texts: DataFrame, min_count: int) -> list[bytes]:
+    """The up to ``MAX_WORDS`` commonest words. Leaving out rare ones is what gives the shapes their counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 8 << 20):
+            words = split_words(batch["text"], WHITE_SPACE, lower=False)
+            counts = pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
+            yield counts.filter(sizes_of(words.distinct) <= _MAX_WORD_BYTES)
+
+    totals = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    commonest = totals.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(MAX_WORDS)
+    return [bytes(row.word) for row in commonest.collect()]
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    kinds = np.repeat([_N_KINDS - 2, _N_KINDS - 1], 128)
+    for kind, characters in enumerate(_BYTE_KINDS):
+        kinds[list(characters.encode())] = kind
+    data, bounds = flat_bytes(words)
+    bands = np.searchsorted(_LENGTH_BANDS, np.diff(bounds), "right")
+    return FIRST_SHAPE + (bands * _N_KINDS + kinds[data[bounds[:-1]]]) * _N_KINDS + kinds[data[bounds[1:] - 1]]
+
+
+def tokenize(texts: pa.Array, vocabulary: list[bytes], mark_loops: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the texts and their offsets.
+
+    An n-gram model finds a common word said over and over quite likely. With ``mark_loops``, a word that equals
+    both words before it therefore becomes ``UNKNOWN``, a token that training never sees.
+    """
+    words = split_words(texts, WHITE_SPACE, lower=False)
+    known = pc.index_in(words.distinct, pa.array(vocabulary, pa.binary())).fill_null(-1).to_numpy()
+    tokens = np.where(known >= 0, FIRST_WORD + known, _shapes(words.distinct))[words.codes]
+    if mark_loops:
+        again = np.append(words.codes == np.roll(words.codes, 1), False)
+        again[words.offsets] = False
+        tokens[1:][again[1:-1] & again[:-2]] = UNKNOWN
+    return tokens, words.offsets
+
+
+def ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each token and at each text's ``END``, and the number of its text.
+
+    An n-gram is an integer with its last token in the lowest bits. ``BEGIN`` fills the places before a text.
+    """
+    lengths = np.diff(offsets)
+    starts = offsets_of(lengths + order)
+    padded = np.full(starts[-1], BEGIN)
+    padded[ranges(starts[:-1] + order - 1, lengths)] = tokens
+    padded[starts[1:] - 1] = END
+    grams = padded
+    for distance in range(1, order):
+        grams = grams[:-1] << TOKEN_BITS | padded[distance:]
+    return grams[ranges(starts[:-1], lengths + 1)], owners_of(lengths + 1)
