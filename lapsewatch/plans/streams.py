@@ -2,50 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.columns import CATEGORICAL_INPUTS, RATINGS, SNAPSHOT_KEY, STORED_NUMERIC_INPUTS
 from lapsewatch.plans import schedule
 from lapsewatch.runtime import scratch_folder
-from lapsewatch.sources.schemas import INPUT_TABLES
+from lapsewatch.sources.schemas import INPUT_TABLES, REVIEWS
 from lapsewatch.sources.tables import Sources, read_table, read_tables
 from lapsewatch.streaming import trackers
 from lapsewatch.streaming.feeds import replay
 from lapsewatch.streaming.ingest import review_ingest
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str = "reviews") -> DataFrame:
-    return replay(read_table(spark, data_dir, table), INPUT_TABLES[table], f"{scratch_folder(spark)}/{table}")
+def _stream(spark: SparkSession, data_dir: str, *columns: str, table: str = "reviews") -> DataFrame:
+    """Replay only the columns that the job reads."""
+    schema = {name: INPUT_TABLES[table][name] for name in columns}
+    return replay(read_table(spark, data_dir, table), schema, f"{scratch_folder(spark)}/{table}")
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reviews in a typed table, without repeated deliveries or unreadable dates."""
-    return review_ingest(_stream(spark, data_dir), scratch_folder(spark)).catch_up()
+    return review_ingest(_stream(spark, data_dir, *REVIEWS), scratch_folder(spark)).catch_up()
 
 
 def stream_feature_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming snapshot of the feature book, updated as reviews arrive."""
-    sources = Sources(_stream(spark, data_dir), *read_tables(spark, data_dir, "hotels", "users"))
+    reviews = _stream(spark, data_dir, "review_id", "review_date", "user_id", "hotel_id", *RATINGS)
+    sources = Sources(reviews, *read_tables(spark, data_dir, "hotels", "users"))
     return trackers.live_snapshot(sources, schedule.LAST_OBSERVED_DAY, scratch_folder(spark)).catch_up()
 
 
 def stream_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly churn labels, corrected as late reviews arrive."""
-    job = trackers.live_labels(_stream(spark, data_dir), schedule.LABELLED_YEAR_ENDS, scratch_folder(spark))
-    return job.catch_up()
+    reviews = _stream(spark, data_dir, "review_date", "user_id")
+    return trackers.live_labels(reviews, schedule.LABELLED_YEAR_ENDS, scratch_folder(spark)).catch_up()
 
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's spells of activity, ended by a year of silence."""
-    return trackers.live_spells(_stream(spark, data_dir), schedule.LAST_OBSERVED_DAY, scratch_folder(spark)).catch_up()
+    reviews = _stream(spark, data_dir, "review_id", "review_date", "user_id")
+    return trackers.live_spells(reviews, schedule.LAST_OBSERVED_DAY, scratch_folder(spark)).catch_up()
 
 
 def stream_hotel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's monthly sentiment, cleanliness and critical reviews, updated as reviews arrive."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    months = trackers.live_hotel_months(_stream(spark, data_dir), lexicon, scratch_folder(spark)).catch_up()
+    reviews = _stream(spark, data_dir, "review_date", "hotel_id", "score_overall", "score_cleanliness", "review_text")
+    months = trackers.live_hotel_months(reviews, lexicon, scratch_folder(spark)).catch_up()
     return months.drop("sentiment_sum", "cleanliness_sum", "n_cleanliness")
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each guest's current churn score, updated as snapshot rows arrive."""
     lexicon, registry = read_tables(spark, data_dir, "sentiment_lexicon", "model_registry")
-    snapshots = _stream(spark, data_dir, "guest_panel")
+    columns = (*SNAPSHOT_KEY, "review_text", *STORED_NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
+    snapshots = _stream(spark, data_dir, *columns, table="guest_panel")
     return trackers.live_scores(snapshots, lexicon, registry, scratch_folder(spark)).catch_up()

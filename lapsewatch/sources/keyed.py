@@ -1,25 +1,29 @@
 """A table that takes inserts and updates by key, one named batch at a time."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.runtime import measured
-from lapsewatch.sources.schemas import Schema, conform
-from lapsewatch.sources.versions import Version, VersionedStore, read_together
+from lapsewatch.functions.constants import empty_frame
+from lapsewatch.runtime import materialize
+from lapsewatch.sources import files
+from lapsewatch.sources.schemas import Schema, conform, ddl
+from lapsewatch.sources.versions import MAIN_TABLE, Version, VersionedStore
 
-CHANGES_TABLE = "changes"
 COMPACTED = "compacted"
 COMPACT_AFTER = 16
 
 
 class KeyedTable:
-    """Each batch stores only the keys it changes, and a read takes every key's newest rows.
+    """Rows lie in buckets by the hash of their key. A batch stores only the keys that it changes.
 
-    Writing a batch therefore costs as much as the batch, not the table. Every ``compact_after``
-    batches the current rows are written out whole, which bounds the work of a read. A batch is
-    applied entirely or not at all, and a batch name that was already applied is skipped.
+    A read takes every key's newest rows. A batch reads only the buckets of its own keys, and a bucket that has been
+    changed ``compact_after`` times is written out whole, which bounds the work of a read. A batch is applied
+    entirely or not at all, and a batch name that was already applied is skipped.
+
+    The first rows fix the number of buckets: ``n_buckets``, or else one per core of the cluster.
     """
 
     def __init__(
@@ -29,55 +33,87 @@ class KeyedTable:
         schema: Schema,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        n_buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
         self._store = VersionedStore(spark, path)
+        self._versions: list[Version] = []
+        self._folders: dict[str, list[str]] = defaultdict(list)
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
-        return self._current()
-
-    def has_batch(self, batch_name: str) -> bool:
-        return self._store.find(f"batch-{batch_name}") is not None
+        self._refresh()
+        return self._current(self._folders)
 
-    def upsert(self, batch_name: str, rows: DataFrame) -> None:
-        """Replace all stored rows of the keys in ``rows``, and insert the keys that are new."""
-        if self.has_batch(batch_name):
-            return
-        self._publish(rows, f"batch-{batch_name}")
-        if len(self._live_versions()) > self.compact_after:
-            self._publish(self.read(), COMPACTED)
+    def upsert(self, batch_name: str, rows: DataFrame) -> bool:
+        """Replace all stored rows of the keys in ``rows``, and insert the new keys. False if the batch was skipped."""
+        return self._apply(batch_name, lambda: rows)
 
-    def merge(self, batch_name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, batch_name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
-        The keys of a small batch are broadcast, so the stored rows are filtered without a shuffle.
+        The keys of a small batch are broadcast, so its buckets are filtered without a shuffle.
         """
-        if self.has_batch(batch_name):
-            return
-        stored = self._current(only=measured(rows.select(*self.keys).distinct()))
-        self.upsert(batch_name, combine(stored.select(*rows.columns).union(rows)))
-
-    def _current(self, only: DataFrame | None = None) -> DataFrame:
-        versions = self._live_versions()
-        rows = read_together(self.spark, versions, CHANGES_TABLE, {**self.schema, "_version": "int"})
+
+        def combined() -> DataFrame:
+            batch = materialize(rows)
+            touched = [bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()]
+            return combine(self._current(touched, only=batch.select(*self.keys)).select(*rows.columns).union(batch))
+
+        return self._apply(batch_name, combined)
+
+    def _apply(self, batch_name: str, changes: Callable[[], DataFrame]) -> bool:
+        self._refresh()
+        tag = f"batch-{batch_name}"
+        if any(version.tag == tag for version in self._versions):
+            return False
+        self._publish(changes(), tag)
+        if due := [bucket for bucket, folders in self._folders.items() if len(folders) > self.compact_after]:
+            self._publish(self._current(due), COMPACTED)
+        return True
+
+    def _bucket(self) -> Column:
+        """A bucket is named as in ``3-of-8``, so that the folders themselves record how many there are."""
+        key = [F.col(name).cast(self.schema[name]) for name in self.keys]
+        return F.concat(F.pmod(F.xxhash64(*key), F.lit(self._n_buckets)), F.lit(f"-of-{self._n_buckets}"))
+
+    def _current(self, buckets: Iterable[str], only: DataFrame | None = None) -> DataFrame:
+        chains = [self._folders[bucket] for bucket in buckets if bucket in self._folders]
+        if not chains:
+            return empty_frame(self.spark, ddl(self.schema))
+        reader = self.spark.read.schema(ddl({**self.schema, "_version": "int"}))
+        rows = reader.parquet(*[folder for chain in chains for folder in chain])
         if only is not None:
+            only = only.distinct()
             rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "left_semi")
-        if len(versions) > 1:
+        if max(map(len, chains)) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.select(*self.schema)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self._store.versions()
-        start = max((index for index, version in enumerate(versions) if version.tag == COMPACTED), default=0)
-        return versions[start:]
+    def _refresh(self) -> None:
+        """List the markers once. Versions never change, so only the new ones are looked into."""
+        for version in self._store.versions()[len(self._versions) :]:
+            self._note(version)
+
+    def _note(self, version: Version) -> None:
+        self._versions.append(version)
+        table = f"{version.path}/{MAIN_TABLE}"
+        for name in files.list_names(self.spark, table):
+            if bucket := name.partition("bucket=")[2]:
+                self._n_buckets = int(bucket.rpartition("-")[2])
+                if version.tag == COMPACTED:
+                    self._folders[bucket].clear()
+                self._folders[bucket].append(f"{table}/{name}")
 
     def _publish(self, rows: DataFrame, tag: str) -> None:
-        rows = conform(rows, self.schema, self.path)
-        with self._store.publishing(tag) as version:
-            version.write(rows.withColumn("_version", F.lit(version.number)), CHANGES_TABLE)
+        rows = conform(rows, self.schema, self.path).withColumn("key_bucket", self._bucket())
+        with self._store.publishing(tag, number=len(self._versions) + 1) as version:
+            numbered = rows.hint("rebalance", "key_bucket").withColumn("_version", F.lit(version.number))
+            numbered.write.parquet(f"{version.path}/{MAIN_TABLE}", partitionBy="key_bucket")
+        self._note(version)

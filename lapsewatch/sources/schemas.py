@@ -25,6 +25,7 @@ HOTELS = {
     "value_for_money_base": "double",
 }
 REVIEW_EXPORTS = {"record_id": "bigint", "file_name": "string", "record_text": "string"}
+APP_REVIEWS = {"post_id": "bigint", **dict.fromkeys(("review_id", "user_id", "hotel_id", "review_text"), "string")}
 SENTIMENT_LEXICON = {"token": "string", "kind": "string", "valence": "double"}
 
 FEATURE_BOOK = {
@@ -50,6 +51,8 @@ MODEL_REGISTRY = {
         "left_node:int,right_node:int,score:double>>"
     ),
 }
+# Training also saves the list of categorical inputs. A registry without it holds models of the usual ones.
+MODEL_STORE = {**MODEL_REGISTRY, "categorical": "array<string>"}
 PREDICTION_LOG = {
     **dict.fromkeys(("run_name", "split_name", "user_id"), "string"),
     "score": "double",
@@ -62,6 +65,8 @@ INPUT_TABLES = {
     "hotels": HOTELS,
     "review_exports": REVIEW_EXPORTS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
+    "sentiment_phrases": SENTIMENT_LEXICON,
+    "app_reviews": APP_REVIEWS,
     "guest_panel": GUEST_PANEL,
     "model_registry": MODEL_REGISTRY,
     "prediction_log": PREDICTION_LOG,

@@ -1,5 +1,6 @@
-"""A Parquet table with one partition per snapshot date."""
+"""A Parquet table with one partition per snapshot date, each replaced in a single step."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -11,9 +12,16 @@ from lapsewatch.functions.dates import as_date, as_dates
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import FEATURE_BOOK, Schema, conform, ddl
 
+_NO_ROWS = "empty"
+
 
 class SnapshotTable:
-    """Snapshots stored as ``ref_date=yyyy-MM-dd`` partitions, each read or replaced alone."""
+    """Each load writes a new folder with a ``day=yyyy-MM-dd`` partition per date, beside the earlier loads.
+
+    A date switches to the new load when an empty marker, ``_published/<date>_<number>_<load>``, appears. Nothing is
+    renamed or overwritten on the way, so wherever a load stops, a reader finds all the old rows of a date or all the
+    new ones. Any number of jobs may read; one writes at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema = FEATURE_BOOK):
         self.spark = spark
@@ -22,45 +30,56 @@ class SnapshotTable:
 
     def read(self, ref_dates: Iterable[date] | None = None) -> DataFrame:
         """The given snapshots, or all of them. A table that does not exist yet has no rows."""
-        loaded = set(self.loaded_dates())
-        wanted = loaded if ref_dates is None else loaded.intersection(as_dates(ref_dates))
-        if not wanted:
+        folders = self.folders(ref_dates)
+        if not folders:
             return empty_frame(self.spark, ddl(self.schema))
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*map(self._partition, sorted(wanted))).select(*self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+
+    def folders(self, ref_dates: Iterable[date] | None = None) -> list[str]:
+        """The Parquet folders that now hold the rows of the given snapshots, or of all."""
+        current = self._current()
+        wanted = sorted(current) if ref_dates is None else [day for day in as_dates(ref_dates) if day in current]
+        return [self._partition(load, day) for day in wanted if (load := current[day][1]) != _NO_ROWS]
 
     def loaded_dates(self) -> list[date]:
-        """Every date that has a partition, from the folder names alone. A partition can be empty."""
-        names = files.list_names(self.spark, self.path)
-        return [as_date(name.removeprefix("ref_date=")) for name in names if name.startswith("ref_date=")]
+        """Every date that was ever loaded, from the markers alone. Its snapshot can be empty."""
+        return sorted(self._current())
 
     def replace(self, rows: DataFrame, ref_dates: Iterable[date]) -> None:
-        """Make ``rows`` the content of the given snapshots, creating the table if need be.
-
-        Spark stages the new files and swaps partitions only after every task has succeeded. It
-        leaves a partition alone when no row goes there, so those are emptied afterwards.
-        """
+        """Make ``rows`` the content of the given snapshots, creating the table if need be."""
         ref_dates = as_dates(ref_dates)
-        old_files = {day: self._files(day) for day in self.loaded_dates() if day in ref_dates}
         rows = conform(rows, self.schema, "snapshot").where(F.col("ref_date").isin(ref_dates))
         if len(ref_dates) > 1:
             # Otherwise every task would write a sliver of every date.
             rows = rows.hint("rebalance", "ref_date")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="ref_date")
-        for day, names in old_files.items():
-            if self._files(day) == names:
-                self.clear(day)
+        load = f"load-{uuid.uuid4().hex[:12]}"
+        rows.withColumn("day", F.col("ref_date")).write.parquet(f"{self.path}/{load}", partitionBy="day")
+        written = files.list_names(self.spark, f"{self.path}/{load}")
+        self._publish({day: load if f"day={day}" in written else _NO_ROWS for day in ref_dates})
 
     def clear(self, ref_date: date) -> None:
-        """Overwrite one snapshot with no rows. A missing table or date is left as it is."""
-        partition = self._partition(as_date(ref_date))
-        if files.exists(self.spark, partition):
-            nothing = empty_frame(self.spark, ddl(self.schema)).drop("ref_date")
-            nothing.write.parquet(partition, mode="overwrite")
+        """Take one date's rows out of storage. A missing table or date is no error.
+
+        Readers first switch to an empty snapshot. The date's partition is then overwritten with no rows in every
+        load that has one, whether current, superseded or never published.
+        """
+        day = as_date(ref_date)
+        if day in self._current():
+            self._publish({day: _NO_ROWS})
+        for load in files.list_names(self.spark, self.path):
+            if load.startswith("load-") and files.exists(self.spark, partition := self._partition(load, day)):
+                empty_frame(self.spark, ddl(self.schema)).write.parquet(partition, mode="overwrite")
+
+    def _partition(self, load: str, ref_date: date) -> str:
+        return f"{self.path}/{load}/day={ref_date}"
 
-    def _partition(self, ref_date: date) -> str:
-        return f"{self.path}/ref_date={ref_date.isoformat()}"
+    def _current(self) -> dict[date, tuple[int, str]]:
+        """The number and the load of each date's newest marker."""
+        markers = (name.split("_") for name in files.list_names(self.spark, f"{self.path}/_published"))
+        return dict(sorted((as_date(day), (int(number), load)) for day, number, load in markers))
 
-    def _files(self, ref_date: date) -> list[str]:
-        return files.list_names(self.spark, self._partition(ref_date))
+    def _publish(self, loads: dict[date, str]) -> None:
+        current = self._current()
+        for day, load in loads.items():
+            number = current[day][0] + 1 if day in current else 1
+            files.touch(self.spark, f"{self.path}/_published/{day}_{number:06d}_{load}")

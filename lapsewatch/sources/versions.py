@@ -76,9 +76,12 @@ class VersionedStore:
         return next((version for version in reversed(self.versions()) if version.tag == tag), None)
 
     @contextmanager
-    def publishing(self, tag: str = "run") -> Iterator[Version]:
-        """Yield the next version to write into, and publish it if the block ends without error."""
-        number = self._next_number()
+    def publishing(self, tag: str = "run", number: int | None = None) -> Iterator[Version]:
+        """Yield the next version to write into, and publish it if the block ends without error.
+
+        A caller that builds on the versions it has read gives the ``number`` that follows them.
+        """
+        number = number or self._next_number()
         name = f"{number:06d}-{uuid.uuid4().hex[:12]}-{checked_tag(tag)}"
         yield self._version(name)
         if self._next_number() != number:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.runtime import materialize, scratch_scope
+from lapsewatch.runtime import scratch_scope
 from lapsewatch.sources.keyed import KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -70,11 +70,9 @@ def upserting(aggregated: DataFrame, table: KeyedTable, complete: Transform = la
     """Store the groups of a streaming aggregation that each batch changes."""
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        if table.has_batch(str(batch_no)):
+        if not table.upsert(str(batch_no), complete(changed)):
             # Spark commits the aggregation's state only as the batch is consumed.
             changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(str(batch_no), complete(changed))
 
     return StreamJob(aggregated, table.path, store, table.read, "update")
 
@@ -83,7 +81,6 @@ def merging(stream: DataFrame, table: KeyedTable, reduce_batch: Transform, combi
     """Reduce each batch on its own, then ``combine`` it with the stored rows of the keys it touches."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        if not table.has_batch(str(batch_no)):
-            table.merge(str(batch_no), materialize(reduce_batch(batch)), combine)
+        table.merge(str(batch_no), reduce_batch(batch), combine)
 
     return StreamJob(stream, table.path, store, table.read)

@@ -6,15 +6,18 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lapsewatch.sources import files
 from lapsewatch.sources.keyed import KeyedTable
+from lapsewatch.sources.names import name_folders, name_published
 from lapsewatch.sources.schemas import USERS, SchemaError, conform
 from lapsewatch.sources.snapshots import SnapshotTable
 from lapsewatch.sources.sqlite import read_sqlite
 from lapsewatch.sources.tables import read_table
 from lapsewatch.sources.versions import VersionedStore, publish_tables, read_published, replace_table
-from tests.support import frame
+from tests.support import Stopped, frame, stop_at_call
 
 SNAPSHOT = {"ref_date": "date", "value": "int"}
 PAIRS = {"key": "string", "value": "int"}
@@ -60,10 +63,24 @@ def test_a_failed_load_leaves_the_old_snapshot(spark, book):
     assert content(book.read()) == [(FIRST, 1), (SECOND, 2)]
 
 
+@pytest.mark.parametrize("new", [[(SECOND, 3), (SECOND, 4)], []])
+def test_a_stop_at_any_step_of_a_load_leaves_the_old_or_the_new_snapshot(spark, book, new):
+    rows = table_of(spark, SNAPSHOT, *new).repartition(2)
+    reader = book.read()
+    for step in [(DataFrameWriter, "parquet"), (files, "list_names"), (files, "touch")]:
+        for after in (False, True):
+            with stop_at_call(*step, 1, after), pytest.raises(Stopped):
+                book.replace(rows, [SECOND])
+            is_published = after and step[1] == "touch"
+            assert content(book.read()) == [(FIRST, 1), *(new if is_published else [(SECOND, 2)])]
+    assert content(reader) == [(FIRST, 1), (SECOND, 2)]
+
+
 def test_clearing_takes_the_rows_out_of_the_files_and_tolerates_what_is_missing(spark, book, tmp_path):
+    book.replace(table_of(spark, SNAPSHOT, (FIRST, 7)), [FIRST])
     for day in (FIRST, FIRST, date(2019, 12, 31)):
         book.clear(day)
-    assert content(spark.read.option("recursiveFileLookup", True).parquet(book.path)) == [(2,)]
+    assert content(spark.read.option("recursiveFileLookup", True).parquet(book.path)) == [(SECOND, 2)]
     missing = SnapshotTable(spark, str(tmp_path / "missing"), SNAPSHOT)
     missing.clear(FIRST)
     assert missing.read().count() == 0
@@ -99,7 +116,7 @@ def test_a_run_name_cannot_lead_out_of_the_store(spark, tmp_path):
 
 
 def test_upserts_replace_whole_keys_once_each_and_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, n_buckets=1)
     assert table.read().count() == 0
     table.upsert("one", table_of(spark, PAIRS, ("a", 1), ("a", 2), ("b", 1), (None, 1)))
     table.upsert("two", table_of(spark, PAIRS, ("a", 3)))
@@ -110,6 +127,31 @@ def test_upserts_replace_whole_keys_once_each_and_survive_compaction(spark, tmp_
     assert not any("batch-one" in file for file in table.read().inputFiles())
 
 
+def test_a_batch_reads_and_compacts_only_the_buckets_of_its_keys(spark, tmp_path):
+    many = [(f"k{no}", 1) for no in range(100)]
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"], n_buckets=5).upsert("all", table_of(spark, PAIRS, *many))
+    table, buckets_read = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, n_buckets=9), set()
+
+    def add_up(rows):
+        buckets_read.update(file.split("/")[-2] for file in rows.inputFiles() if str(tmp_path) in file)
+        return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    for batch_no in range(2):
+        table.merge(str(batch_no), table_of(spark, PAIRS, ("k7", 10)), add_up)
+    assert len(buckets_read) == 1
+    assert dict(table.read().collect()) == dict(many) | {"k7": 21}
+    assert sorted("compacted" in file for file in table.read().inputFiles()) == [False] * 4 + [True]
+
+
+def test_a_name_leads_every_session_to_the_latest_version(spark, tmp_path):
+    name_folders(spark, "latest_pairs", [], PAIRS)
+    assert spark.table("latest_pairs").dtypes == list(PAIRS.items())
+    for rows in ([("a", 1)], [], [("a", 2)]):
+        replace_table(table_of(spark, PAIRS, *rows), str(tmp_path))
+        name_published(spark, "latest_pairs", str(tmp_path))
+        assert content(spark.newSession().sql("SELECT * FROM latest_pairs")) == rows
+
+
 def test_a_schema_error_names_every_problem(spark, tmp_path):
     table_of(spark, {"user_id": "int", "age_group": "string"}).write.parquet(str(tmp_path / "users.parquet"))
     with pytest.raises(SchemaError, match="users: column user_id is int, not string; column user_gender is missing"):

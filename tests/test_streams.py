@@ -37,7 +37,7 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, awkward
     source = "guest_panel" if name == "scoring" else "reviews"
     stream = replay(read_table(spark, awkward_dir, source), INPUT_TABLES[source], str(tmp_path / "in"), n_batches=4)
     job = JOBS[name](stream, lambda *tables: read_tables(spark, awkward_dir, *tables), str(tmp_path / "out"))
-    storing_step = (ingest, "append_new_reviews") if name == "review_ingest" else (KeyedTable, "upsert")
+    storing_step = (ingest, "append_new_reviews") if name == "review_ingest" else (KeyedTable, "_publish")
     with stop_at_call(*storing_step, 2, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
         job.catch_up()
     expected = duckdb_result(awkward_dir, getattr(streams_sql, f"STREAM_{name.upper()}"))
