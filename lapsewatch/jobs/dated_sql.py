@@ -1,5 +1,6 @@
 """Running an analyst's own SQL once per date."""
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -8,6 +9,11 @@ from pyspark.sql import DataFrame
 from lapsewatch.functions.dates import as_date, as_dates
 from lapsewatch.sources.versions import MAIN_TABLE, VersionedStore
 
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r"""'(?:\\.|[^'\\])*+'|"(?:\\.|[^"\\])*+"|`[^`]*+`"""
+# A semicolon with nothing but comments after it. Quoted texts and comments match first, so that they are kept.
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
 
 def dated_query(text: str, tables: Mapping[str, DataFrame], ref_date: date) -> DataFrame:
     """Run one query over ``tables``, with the date bound to the parameter ``:ref_date``.
@@ -16,7 +22,7 @@ def dated_query(text: str, tables: Mapping[str, DataFrame], ref_date: date) -> D
     """
     spark = next(iter(tables.values())).sparkSession
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = text.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    body = _CLOSING_SEMICOLON.sub(r"\1", text).replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", args={"ref_date": as_date(ref_date)}, **tables)
 
 

@@ -8,17 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_date, utc_midnight, utc_year
+from lapsewatch.functions.hashing import digest
 from lapsewatch.functions.text import is_blank
 from lapsewatch.operators import deliveries
+from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.quality import with_review_status
 from lapsewatch.runtime import concurrently, materialize
 from lapsewatch.sources.keyed import KeyedTable
-from lapsewatch.sources.schemas import HOTELS, REVIEW_EXPORTS, REVIEW_FIELDS, TYPED_REVIEWS, USERS, check
+from lapsewatch.sources.schemas import HOTELS, REVIEW_EXPORTS, REVIEW_FIELDS, REVIEWS, TYPED_REVIEWS, USERS, conform
 from lapsewatch.sources.sqlite import read_sqlite
 from lapsewatch.sources.tables import Sources
-from lapsewatch.sources.versions import VersionedStore, append_batch, publish_tables, read_appended, read_published
+from lapsewatch.sources.versions import (
+    ADDED_TABLE,
+    VersionedStore,
+    append_batch,
+    checked_tag,
+    publish_tables,
+    read_appended,
+    read_published,
+)
 
-IMPORTED_RECORDS = {"file_name": "string", "record_id": "bigint"}
+IMPORTED_FILES = {"file_name": "string"}
 
 
 def import_sqlite(spark: SparkSession, file: str, data_dir: str) -> None:
@@ -33,19 +43,19 @@ def import_sqlite(spark: SparkSession, file: str, data_dir: str) -> None:
 
 
 def import_exports(exports: DataFrame, path: str) -> DataFrame:
-    """Append the records that are new to the ``reviews`` and ``quarantine`` tables under ``path``.
+    """Append the records of new files to the ``reviews`` and ``quarantine`` tables under ``path``.
 
-    Returns every given record with its status. A ledger of imported records is published together
-    with both tables, so importing a file again adds nothing.
+    Returns every given record with its status. A ledger of imported files is published together
+    with both tables, so importing a file again adds nothing, whatever ids its records then have.
     """
-    check(exports, REVIEW_EXPORTS, "review_exports")
-    ledger = read_appended(exports.sparkSession, path, IMPORTED_RECORDS, "ledger").withColumn("imported", F.lit(True))
-    parsed = materialize(deliveries.parse_exports(exports.join(ledger, list(IMPORTED_RECORDS), "left")))
+    exports = conform(exports, REVIEW_EXPORTS, "review_exports")
+    ledger = read_appended(exports.sparkSession, path, IMPORTED_FILES, "ledger").withColumn("imported", F.lit(True))
+    parsed = materialize(deliveries.parse_exports(dimension_join(exports, ledger, IMPORTED_FILES, "left")))
     new = parsed.where("imported IS NULL")
     tables = {
         "reviews": new.where("status = 'ok'").select(*TYPED_REVIEWS),
         "quarantine": new.where("status <> 'ok'").selectExpr(*REVIEW_EXPORTS, "status AS reason"),
-        "ledger": new.select(*IMPORTED_RECORDS),
+        "ledger": new.select(*IMPORTED_FILES).distinct(),
     }
     publish_tables(path, tables)
     return parsed.select("record_id", "status", *TYPED_REVIEWS)
@@ -83,12 +93,24 @@ def current_reviews(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_batch(batch: DataFrame, path: str, batch_name: str) -> None:
-    """Merge one delivery batch, once. Rows without a whole key go to ``<path>/quarantine``."""
+    """Merge each delivery of a named batch once. Rows without a whole key go to ``<path>/quarantine``.
+
+    A batch may come again, unchanged or grown. A journal per name holds the rows that were taken from it so far,
+    in parts; whatever it lacks becomes the next part. The parts are then merged, each once, so a stop loses nothing.
+    """
     spark = batch.sparkSession
+    batch = conform(batch, REVIEWS, batch_name)
+    journal = VersionedStore(spark, f"{path}/journal/{checked_tag(batch_name)}")
+    n_rows, checksum = batch.agg(F.count("*"), F.sum(digest(*REVIEWS)[0].cast("decimal(38)"))).first()
+    unseen = batch.exceptAll(read_appended(spark, journal.path, REVIEWS)) if journal.versions() else batch
+    append_batch(unseen, journal.path, f"{n_rows}.{checksum or 0}")
+
     table = current_reviews(spark, path)
-    keyless = batch.where(~deliveries.has_delivery_key())
-    merge = partial(table.merge, batch_name, deliveries.as_deliveries(batch), deliveries.latest_deliveries)
-    concurrently(spark, [merge, partial(append_batch, keyless, f"{path}/quarantine", batch_name)])
+    for part in journal.versions():
+        rows, part_name = part.read(ADDED_TABLE), f"{batch_name}.{part.number}"
+        keyless = rows.where(~deliveries.has_delivery_key())
+        merge = partial(table.merge, part_name, deliveries.as_deliveries(rows), deliveries.latest_deliveries)
+        concurrently(spark, [merge, partial(append_batch, keyless, f"{path}/quarantine", part_name)])
 
 
 def yearly_batches(reviews: DataFrame) -> Iterator[tuple[str, DataFrame]]:
