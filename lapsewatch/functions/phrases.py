@@ -1,11 +1,17 @@
-"""The complete sentiment rules: the core ones plus emoticons, idioms and modifying phrases."""
+"""The complete sentiment rules: the core ones plus emoticons, emoji, idioms and modifying phrases.
 
-from pyspark.sql import Column
+The lexicon decides what a token is. A run without white space is first looked up whole, so any emoticon or emoji that
+it lists counts. Its entries of several words match from left to right, the longest first, and then act as one token.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.constants import constant
-from lapsewatch.functions.text import NOT_SPACE
-from lapsewatch.functions.valence import DAMPING_BY_DISTANCE, NEGATION_FACTOR, Cursor, RuleSet
+from lapsewatch.functions.arrays import bind
+from lapsewatch.functions.constants import small_frame
+from lapsewatch.functions.text import NOT_SPACE, TOKEN, tokens
+from lapsewatch.functions.valence import DAMPING_BY_DISTANCE, NEGATION_FACTOR, Cursor, Lookup, RuleSet
+from lapsewatch.sources.schemas import SENTIMENT_LEXICON, ddl
 
 # Published idioms and their valences, which replace those of the words in them.
 IDIOMS = {
@@ -25,7 +31,7 @@ HEDGE_GAIN = -0.293
 STRESSING_PHRASES = ("never so", "never this", "without doubt")
 STRESS_FACTOR = 1.25
 
-# Default valences of common emoticons, in lower case, and of emoji.
+# Published valences of common emoticons, in lower case, for lexicons that list none.
 EMOTICONS = {
     ":)": 2.0,
     ":-)": 1.3,
@@ -37,31 +43,124 @@ EMOTICONS = {
     ":'(": -2.2,
     ":/": -1.4,
 }
-EMOJI = {"🙂": 1.5, "😀": 2.0, "😊": 2.2, "😍": 2.8, "👍": 1.8, "🙁": -1.5, "😞": -2.1, "😡": -2.7, "👎": -1.8}
 
+# An emoji with its modifiers, or a run of other characters without white space.
+_PIECE = rf"(?=\p{{So}})\X|[{NOT_SPACE}&&\P{{So}}]+"
+_PLAIN_WORD = r"^\p{Alnum}{2,}+$"
+_SENTENCE_END = r"(?<![.,!?])[.,!?]++$"
+# A word with what may be an emoticon glued to its end.
+_GLUED = r"^(\p{Punct}*+\p{L}[\p{L}'’]*+)[.,!?]*+(\p{Punct}.{1,7})$"
+
+
+def overriding(lexicon: DataFrame, defaults: DataFrame) -> DataFrame:
+    """The entries of ``lexicon``, and those of ``defaults`` for the tokens that it lacks."""
+    return lexicon.unionByName(defaults.join(lexicon, "token", "left_anti"))
+
+
+def _opener(word: Column) -> Column:
+    """The key under which a word is listed if phrases start with it. No token of a text can end in a space."""
+    return F.concat(word, F.lit(" "))
+
+
+def _extend(lexicon: DataFrame) -> DataFrame:
+    """Add the published entries, and for each word that opens phrases the length of the longest."""
+    records = [{"token": token, "kind": "word", "valence": value} for token, value in (IDIOMS | EMOTICONS).items()]
+    records += [{"token": token, "kind": "booster", "valence": HEDGE_GAIN} for token in HEDGES]
+    entries = overriding(lexicon, small_frame(lexicon.sparkSession, records, ddl(SENTIMENT_LEXICON)))
+    words = F.split("token", " ")
+    phrases = entries.where(F.size(words) > 1).groupBy(_opener(words[0]))
+    return entries.union(phrases.agg(F.lit("word"), F.max(F.size(words))))
+
+
+def _readings(piece: Column) -> tuple[Column, ...]:
+    """A piece without the punctuation that ends a sentence; a glued emoticon; and an emoji without modifiers."""
+    trimmed = F.regexp_replace(piece, _SENTENCE_END, "")
+    return trimmed, F.regexp_extract(trimmed, _GLUED, 2), F.regexp_extract(piece, r"^\p{So}", 0)
+
+
+def _glued_word(trimmed: Column) -> Column:
+    return tokens(F.regexp_extract(trimmed, _GLUED, 1))
+
+
+def _single_tokens(text: Column, lookup: Lookup) -> Column:
+    def is_listed(token: Column) -> Column:
+        return bind(F.lower(token), then=lookup).isNotNull()
+
+    def read(piece: Column) -> Column:
+        trimmed, face, emoji = _readings(piece)
+        return (
+            F.when(piece.rlike(_PLAIN_WORD) | is_listed(piece), F.array(piece))
+            .when(is_listed(trimmed), F.array(trimmed))
+            .when(is_listed(face), F.array_append(_glued_word(trimmed), face))
+            .when(is_listed(emoji), F.array(emoji))
+            .otherwise(tokens(piece, TOKEN))
+        )
+
+    return F.flatten(F.transform(tokens(text, _PIECE), read))
+
+
+def _join_phrases(words: Column, lookup: Lookup) -> Column:
+    """The words, with each phrase of the lexicon as one token."""
+
+    def phrase(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, end - start), " ")
 
-def _token_pattern() -> str:
-    """A word as in the core rules, an emoji anywhere, or an emoticon that ends a run of characters."""
-    faces = "|".join(rf"\Q{face}\E" for face in EMOTICONS)
-    emoji = "".join(EMOJI)
-    emoticon = rf"(?i:{faces})(?=[.,!?]*+(?!{NOT_SPACE}))"
-    word = rf"(?!\p{{Punct}})[{NOT_SPACE}&&[^{emoji}]]{{2,}}(?<!\p{{Punct}})"
-    return f"{word}|[{emoji}]|{emoticon}"
+    def longest_at(word: Column, start: Column) -> Column:
+        reach = F.least(start + F.nvl(lookup(_opener(F.lower(word)))["word"].cast("int"), F.lit(0)), F.size(words))
 
+        def listed_ends(last: Column) -> Column:
+            ends = F.when(last > start + 1, F.sequence(start + 2, last))
+            return F.filter(ends, lambda end: bind(F.lower(phrase(start, end)), then=lookup).isNotNull())
 
-def _phrase(at: Cursor, start: int, length: int) -> Column:
-    """The tokens from an offset on, joined by spaces; null if they run past the text or it has no cue."""
-    parts = [at.token(start)]
-    for offset in range(start + 1, start + length):
-        parts += [F.lit(" "), at.token(offset)]
-    return F.when(at.has_cue, F.concat(*parts))
+        return F.struct(start.alias("start"), F.array_max(bind(reach, then=listed_ends)).alias("end"))
+
+    def take(done: Column, match: Column) -> Column:
+        before = F.slice(words, done.end + 1, match.start - done.end)
+        joined = F.concat(done.tokens, before, F.array(phrase(match.start, match.end)))
+        return F.when(match.start >= done.end, F.struct(joined.alias("tokens"), match.end.alias("end"))).otherwise(done)
+
+    matches = F.filter(F.transform(words, longest_at), lambda match: match.end.isNotNull())
+    nothing = F.struct(F.array().cast("array<string>").alias("tokens"), F.lit(0).alias("end"))
+    return F.aggregate(
+        matches, nothing, take, lambda done: F.concat(done.tokens, F.slice(words, done.end + 1, F.size(words)))
+    )
+
+
+def _tokenize(text: Column, lookup: Lookup) -> Column:
+    return bind(_single_tokens(text, lookup), then=lambda words: _join_phrases(words, lookup))
+
+
+def _lookups(text: Column, longest: int) -> Column:
+    """Every reading of every piece, and every run of words, whether glued emoticons turn out to be listed or not."""
+
+    def runs(words: Column) -> Column:
+        def starting_at(word: Column, start: Column) -> Column:
+            lengths = range(1, longest + 1)
+            return F.array(_opener(word), *[F.array_join(F.slice(words, start + 1, n), " ") for n in lengths])
+
+        return F.flatten(F.transform(words, starting_at))
+
+    def unglued(piece: Column) -> Column:
+        trimmed, face, _ = _readings(piece)
+        return F.when(face != "", _glued_word(trimmed)).otherwise(tokens(piece))
+
+    def of_pieces(pieces: Column) -> Column:
+        readings = F.flatten(F.transform(pieces, lambda piece: F.array(piece, *_readings(piece))))
+        splits = (F.flatten(F.transform(pieces, split)) for split in (lambda piece: tokens(piece), unglued))
+        return F.transform(F.concat(readings, *[bind(words, then=runs) for words in splits]), F.lower)
+
+    return bind(tokens(text, _PIECE), then=of_pieces)
+
+
+def _pair(at: Cursor, start: int) -> Column:
+    """The token at an offset and the next one; null if they run past the text."""
+    return F.concat(at.token(start), F.lit(" "), at.token(start + 1))
 
 
 def _boost(at: Cursor, offset: int) -> Column:
-    """What the booster, or the hedge that ends, at an offset adds to a word's magnitude."""
+    """What the booster or hedge at an offset adds to a word's magnitude."""
     booster = at.entry(offset)["booster"]
-    hedge = F.when(_phrase(at, offset - 1, 2).isin(*HEDGES), HEDGE_GAIN).otherwise(0.0)
-    return F.coalesce(booster + F.signum(booster) * at.emphasis(offset), hedge)
+    return F.coalesce(booster + F.signum(booster) * at.emphasis(offset), F.lit(0.0))
 
 
 def _negation(at: Cursor, offset: int) -> Column:
@@ -71,33 +170,20 @@ def _negation(at: Cursor, offset: int) -> Column:
     if offset == -1:
         superlative = F.coalesce(at.token(-2).isin("at", "very"), F.lit(False))
         negates |= (at.token(-1) == "no") | ((at.token(-1) == "least") & ~superlative)
-    stresses = _phrase(at, offset, 2).isin(*STRESSING_PHRASES)
+    stresses = _pair(at, offset).isin(*STRESSING_PHRASES)
     return F.when(stresses, STRESS_FACTOR).when(negates, NEGATION_FACTOR).otherwise(1.0)
 
 
 def _token_score(at: Cursor) -> Column:
-    idioms = constant(IDIOMS, "map<string, double>")
-    lengths = sorted({len(idiom.split()) for idiom in IDIOMS}, reverse=True)
-    opens_idiom = at.has_cue & at.token().isin(*sorted({idiom.split()[0] for idiom in IDIOMS}))
-    idiom_here = F.when(opens_idiom, F.coalesce(*[idioms[_phrase(at, 0, length)] for length in lengths]))
-    earlier_idioms = [idioms[_phrase(at, -back, length)] for length in lengths for back in range(1, length)]
-
     valence = at.entry()["word"]
-    only_modifies = (
-        F.coalesce(*earlier_idioms).isNotNull()
-        | _phrase(at, 0, 2).isin(*HEDGES)
-        | _phrase(at, -1, 2).isin(*HEDGES, *STRESSING_PHRASES)
-        | ((at.token() == "no") & at.entry(1)["word"].isNotNull())
-    )
-    magnitude = F.abs(valence) + F.when(at.token().isin(*EMOTICONS), 0.0).otherwise(at.emphasis())
+    only_modifies = _pair(at, -1).isin(*STRESSING_PHRASES) | ((at.token() == "no") & at.entry(1)["word"].isNotNull())
+    # The capital in a face such as :D is not shouting.
+    magnitude = F.abs(valence) + F.when(at.token().rlike(r"\p{L}{2}"), at.emphasis()).otherwise(0.0)
     direction = F.signum(valence)
     for distance, damping in DAMPING_BY_DISTANCE.items():
         magnitude += _boost(at, -distance) * damping
         direction *= _negation(at, -distance)
-    word_score = F.when(only_modifies, 0.0).otherwise(magnitude * direction)
-    return F.coalesce(idiom_here, F.when(valence.isNotNull(), word_score))
-
+    return F.when(valence.isNotNull(), F.when(only_modifies, 0.0).otherwise(magnitude * direction))
 
-_CUES = tuple(sorted({max(phrase.split(), key=len) for phrase in (*IDIOMS, *HEDGES, *STRESSING_PHRASES)}))
 
-FULL_RULES = RuleSet(_token_pattern(), _token_score, {**EMOTICONS, **EMOJI}, _CUES)
+FULL_RULES = RuleSet(_extend, _tokenize, _lookups, _token_score)

@@ -4,15 +4,15 @@ The rules and their constants are those of Hutto and Gilbert (2014), "VADER: A P
 Rule-based Model for Sentiment Analysis of Social Media Text".
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import bind
 from lapsewatch.functions.numbers import ROUNDING_NOISE
-from lapsewatch.functions.text import TOKEN, count_up_to, has_lower_case, tokens
+from lapsewatch.functions.text import count_up_to, has_lower_case, tokens
 
 # The published weights of the rules.
 CAPITALS_GAIN = 0.733
@@ -40,7 +40,6 @@ class Cursor:
     lowered: Column
     entries: Column
     mixed_case: Column
-    has_cue: Column
     index: Column
 
     def token(self, offset: int = 0) -> Column:
@@ -63,14 +62,14 @@ class Cursor:
 class RuleSet:
     """How to cut a text into tokens, and what a token scores where it stands (null for nothing).
 
-    ``extra_words`` gives valences to tokens that the lexicon may lack; the lexicon overrides them.
-    ``cues`` are words without which no phrase can match, so that most texts skip the search for one.
+    ``extend`` adds to a lexicon the entries that the rules bring along. ``lookups`` lists all that
+    scoring a text may look up, given how many words the lexicon's longest entry has.
     """
 
-    token_pattern: str
+    extend: Callable[[DataFrame], DataFrame]
+    tokenize: Callable[[Column, Lookup], Column]
+    lookups: Callable[[Column, int], Column]
     token_score: Callable[[Cursor], Column]
-    extra_words: Mapping[str, float] = field(default_factory=dict)
-    cues: tuple[str, ...] = ()
 
 
 def _core_token_score(at: Cursor) -> Column:
@@ -84,7 +83,12 @@ def _core_token_score(at: Cursor) -> Column:
     return F.when(valence.isNotNull(), magnitude * direction)
 
 
-CORE_RULES = RuleSet(TOKEN, _core_token_score)
+CORE_RULES = RuleSet(
+    extend=lambda lexicon: lexicon,
+    tokenize=lambda text, _lookup: tokens(text),
+    lookups=lambda text, _longest: F.transform(tokens(text), F.lower),
+    token_score=_core_token_score,
+)
 
 
 def compound_score(text: Column, lookup: Lookup, rules: RuleSet = CORE_RULES) -> Column:
@@ -94,24 +98,23 @@ def compound_score(text: Column, lookup: Lookup, rules: RuleSet = CORE_RULES) ->
         return bind(F.transform(spelled, F.lower), then=lambda lowered: from_words(spelled, lowered))
 
     def from_words(spelled: Column, lowered: Column) -> Column:
-        def add_up(entries: Column, mixed_case: Column, has_cue: Column, but_index: Column) -> Column:
+        def add_up(entries: Column, mixed_case: Column, but_index: Column) -> Column:
             def weighted(_entry: Column, index: Column) -> Column:
-                score = rules.token_score(Cursor(spelled, lowered, entries, mixed_case, has_cue, index))
+                score = rules.token_score(Cursor(spelled, lowered, entries, mixed_case, index))
                 return score * _contrast_weight(index, but_index)
 
             scores = F.transform(entries, weighted)
             return F.aggregate(scores, F.lit(0.0), lambda total, score: F.coalesce(score + total, total), normalise)
 
         but_index = F.array_position(lowered, "but").cast("int") - 1
-        has_cue = F.arrays_overlap(lowered, F.lit(list(rules.cues))) if rules.cues else F.lit(False)
-        return bind(F.transform(lowered, lookup), has_lower_case(text), has_cue, but_index, then=add_up)
+        return bind(F.transform(lowered, lookup), has_lower_case(text), but_index, then=add_up)
 
     def normalise(total: Column) -> Column:
         stressed = F.abs(total) + _punctuation_gain(text)
         size = F.rint(10_000 / F.sqrt(1 + NORMALISER / stressed**2)) / 10_000
         return F.when(total > ROUNDING_NOISE, size).when(total < -ROUNDING_NOISE, 0.0 - size).otherwise(0.0)
 
-    return bind(tokens(text, rules.token_pattern), then=from_tokens)
+    return bind(rules.tokenize(text, lookup), then=from_tokens)
 
 
 def _contrast_weight(index: Column, but_index: Column) -> Column:

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.constants import constant, small_frame
+from lapsewatch.functions.constants import constant
 from lapsewatch.functions.hashing import DIGEST, digest
-from lapsewatch.functions.text import tokens
 from lapsewatch.functions.valence import CORE_RULES, KINDS, RuleSet, compound_score
 from lapsewatch.operators.joins import dimension_join, lookup_join
 from lapsewatch.runtime import spread
@@ -25,7 +24,7 @@ class SentimentScorer:
         self, lexicon: DataFrame, rules: RuleSet = CORE_RULES, max_inline_entries: int = MAX_INLINE_ENTRIES
     ):
         self._rules = rules
-        self._lexicon = _with_extra_words(conform(lexicon, SENTIMENT_LEXICON, "lexicon"), rules)
+        self._lexicon = rules.extend(conform(lexicon, SENTIMENT_LEXICON, "lexicon"))
         entries = self._lexicon.withColumn("hash", F.hash("token")).take(max_inline_entries + 1)
         self._inline_score = self._score_inline(entries) if len(entries) <= max_inline_entries else None
 
@@ -50,7 +49,8 @@ class SentimentScorer:
 
     def _score_distinct_texts(self, rows: DataFrame) -> DataFrame:
         text = F.col("review_text")
-        words = F.array_distinct(F.transform(tokens(text, self._rules.token_pattern), F.lower))
+        longest = self._lexicon.agg(F.max(F.size(F.split("token", " ")))).first()[0]
+        words = F.array_distinct(self._rules.lookups(text, longest))
         texts = rows.select(text).where(text.isNotNull()).distinct().select(text, *digest("review_text"))
         hits = dimension_join(texts.select(*DIGEST, F.explode(words).alias("token")), self._lexicon, ["token"])
         entry = F.struct(*[F.when(F.col("kind") == kind, F.col("valence")).alias(kind) for kind in KINDS])
@@ -63,13 +63,3 @@ class SentimentScorer:
 def with_sentiment(rows: DataFrame, lexicon: DataFrame, rules: RuleSet = CORE_RULES) -> DataFrame:
     """Add the ``sentiment`` of ``review_text``, between -1 and 1, and 0 for missing or blank text."""
     return SentimentScorer(lexicon, rules)(rows)
-
-
-def _with_extra_words(lexicon: DataFrame, rules: RuleSet) -> DataFrame:
-    if not rules.extra_words:
-        return lexicon
-    records = [
-        {"token": token, "kind": "word", "valence": valence} for token, valence in rules.extra_words.items()
-    ]
-    extra = small_frame(lexicon.sparkSession, records, ddl(SENTIMENT_LEXICON))
-    return lexicon.unionByName(extra.join(lexicon, "token", "left_anti"))

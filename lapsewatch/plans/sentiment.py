@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.functions.phrases import FULL_RULES
+from lapsewatch.functions.phrases import FULL_RULES, overriding
 from lapsewatch.functions.valence import CORE_RULES, RuleSet
 from lapsewatch.operators import text_signals
 from lapsewatch.operators.panel import development_rows
@@ -26,6 +26,13 @@ def review_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame
     return review_sentiment(spark, data_dir, FULL_RULES)
 
 
+def app_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every informal app review, with the lexicon's further emoticons, emoji and phrases."""
+    posts, phrases, lexicon = read_tables(spark, data_dir, "app_reviews", "sentiment_phrases", "sentiment_lexicon")
+    scored = with_sentiment(posts, overriding(phrases, lexicon), FULL_RULES)
+    return scored.select("post_id", "review_id", "user_id", "hotel_id", "sentiment")
+
+
 def text_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sentiment of the next review gives the label away, and that of the last one does not."""
     return text_signals.leakage_by_text_source(*_reviews_and_lexicon(spark, data_dir), schedule.LABELLED_YEAR_ENDS)

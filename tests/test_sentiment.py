@@ -7,10 +7,10 @@ from random import Random
 import pytest
 import regex
 
-from lapsewatch.functions.phrases import FULL_RULES
+from lapsewatch.functions.phrases import FULL_RULES, overriding
 from lapsewatch.functions.valence import CORE_RULES
 from lapsewatch.operators.sentiment import SentimentScorer
-from lapsewatch.plans.sentiment import review_sentiment_full_rules
+from lapsewatch.plans.sentiment import app_review_sentiment, review_sentiment_full_rules
 from lapsewatch.sources.schemas import SENTIMENT_LEXICON
 from lapsewatch.sources.tables import read_tables
 from tests.awkward import LEXICON, odd_text
@@ -99,7 +99,7 @@ def test_each_of_the_further_rules(spark):
         "good\U0001f642": 1.9 + 1.5,
         "see http://example.org": 0.0,
     }
-    valences = {"kind": 2.4, "no": -1.2, "doubt": -1.5, "die": -2.9}
+    valences = {"kind": 2.4, "no": -1.2, "doubt": -1.5, "die": -2.9, "\U0001f642": 1.5}
     lexicon = LEXICON + [{"token": token, "kind": "word", "valence": value} for token, value in valences.items()]
     found = dict(zip(totals, scores(spark, totals, FULL_RULES, lexicon)))
     assert found == {text: compound(total) for text, total in totals.items()}
@@ -110,6 +110,40 @@ def test_the_lexicon_overrides_a_default_emoticon(spark):
     assert scores(spark, ["ok :)"], FULL_RULES, lexicon) == [compound(-1.0)]
 
 
+def entries(kind, valences):
+    return [{"token": token, "kind": kind, "valence": valence} for token, valence in valences.items()]
+
+
+@pytest.mark.parametrize("max_inline_entries", [1000, 0])
+def test_any_emoticon_emoji_or_phrase_of_the_lexicon_counts(spark, max_inline_entries):
+    faces = {":-d": 3.2, ":p": 1.8, "=)": 1.2, ";-)": 1.9, "</3": -2.6, ">:(": -2.7, "❤️": 3.0, "👍": 2.1}
+    idioms = {"top notch": 3.0, "top notch prices": -2.0, "notch prices fell": 9.0, "not half bad": 1.6}
+    lexicon = LEXICON + entries("word", faces | idioms)
+    lexicon += entries("booster", {"ever so": 0.293}) + entries("negator", {"anything but": -0.74})
+    totals = {f"room {face.upper()}": valence for face, valence in faces.items()} | {
+        "room :P.": 1.8,
+        "good;-)": 1.9 + 1.9,
+        "👍🏽👍 🤷": 2 * 2.1,
+        "unlisted :-O": 0.0,
+        "Top notch": 3.0,
+        "top notch prices fell, top notch": -2.0 + 3.0,
+        "top": 0.0,
+        "not half bad": 1.6,
+        "ever so good": 1.9 + 0.293,
+        "great and anything but good": 3.1 + 1.9 * -0.74,
+    }
+    found = dict(zip(totals, scores(spark, totals, FULL_RULES, lexicon, max_inline_entries=max_inline_entries)))
+    assert found == {text: compound(total) for text, total in totals.items()}
+
+
+def test_app_reviews_score_alike_with_the_lexicon_inlined_or_joined(spark, data_dir):
+    posts, *lexicons = read_tables(spark, data_dir, "app_reviews", "sentiment_phrases", "sentiment_lexicon")
+    scored = app_review_sentiment(spark, data_dir)
+    joined = SentimentScorer(overriding(*lexicons), FULL_RULES, max_inline_entries=0)(posts)
+    assert_same_rows(scored, joined.select(scored.columns))
+    assert scored.where("sentiment <> 0").count() > posts.count() / 2
+
+
 def test_full_rules_equal_the_core_rules_where_no_further_rule_applies(spark, data_dir):
     reviews, lexicon = read_tables(spark, data_dir, "reviews", "sentiment_lexicon")
     plain = reviews.where(~reviews.review_text.rlike(r"(?i:never)|\p{Lu}{2}|’|\x{1F642}")).select("review_text")
