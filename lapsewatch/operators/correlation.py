@@ -1,7 +1,9 @@
 """Spearman rank correlations, and choosing features by them."""
 
+import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +11,19 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import LABEL
 from lapsewatch.functions.constants import constant, empty_frame, small_frame
 from lapsewatch.functions.numbers import zero_if_tiny
-from lapsewatch.operators.joins import broadcast_if_small
+from lapsewatch.operators.joins import is_small
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.panel import numeric_values
 from lapsewatch.operators.profiling import count_filled
-from lapsewatch.runtime import estimated_bytes, materialize_parts
+from lapsewatch.runtime import materialize, materialize_parts
 
 # Left off the short list: counts that nearly repeat n_reviews or recency, and the often empty star rating.
 REDUNDANT_FEATURES = ("n_reviews_90d", "n_reviews_180d", "n_reviews_365d", "n_hotels", "n_cities", "avg_stars")
 # Always on it: satisfaction, sentiment and the label.
 ESSENTIAL_FEATURES = ("avg_overall", "sentiment", LABEL)
 REDUNDANCY_THRESHOLD = 0.85
+# A value is common if it holds more than one in this many rows, so a feature has fewer such values than that.
+MAX_COMMON_VALUES = 5_000
 
 
 def _centred_ranks(values: DataFrame, features: Sequence[str], gappy: Sequence[str]) -> DataFrame:
@@ -35,15 +39,48 @@ def _centred_ranks(values: DataFrame, features: Sequence[str], gappy: Sequence[s
     centred = ", ".join(f"{weight}_through - ({weight} + {weight}_total) / 2" for weight in weights)
     ranked = running_totals(counts, ["feature"], ["value"], weights)
     feature_no = F.array_position(constant(features, "array<string>"), F.col("feature")) - 1
-    return ranked.select("value", F.expr(f"array({centred}) AS ranks"), feature_no.alias("feature_no"))
+    arrays = F.expr(f"array({centred}) AS ranks"), F.array(*weights).alias("counts")
+    return ranked.select(feature_no.cast("int").alias("feature_no"), "value", *arrays)
+
+
+def _join_at_once(values: DataFrame, lookups: dict[int, DataFrame], n_rows: int) -> DataFrame:
+    """Look up the ranks of many features in one join and one regrouping, however many they are.
+
+    Each row is unpivoted into its values of these features. The few values that are common enough to overload a
+    task are looked up by broadcast instead, and nulls are not looked up at all.
+    """
+    keyed = materialize(values.withColumn("_row", F.monotonically_increasing_id()))
+    cells = [F.struct(F.lit(no).alias("feature_no"), F.col(f"_value{no}").alias("value")) for no in lookups]
+    cells = keyed.select("_row", F.inline(F.array(*cells))).where("value IS NOT NULL")
+    table = reduce(DataFrame.union, (lookup.withColumn("feature_no", F.lit(no)) for no, lookup in lookups.items()))
+    keys = ["feature_no", "value"]
+    common = table.where(F.col("counts")[0] * MAX_COMMON_VALUES > n_rows).select(*keys, "ranks")
+    rare = cells.join(F.broadcast(common), keys, "left_anti").join(table.select(*keys, "ranks"), keys)
+    ranked = cells.join(F.broadcast(common), keys).union(rare).drop("value")
+
+    others = keyed.drop(*[f"_value{no}" for no in lookups])
+    found = [F.expr(f"any_value(ranks) FILTER (WHERE feature_no = {no}) AS _ranks{no}") for no in lookups]
+    carried = [F.max(name).alias(name) for name in others.columns if name != "_row"]
+    return ranked.unionByName(others, allowMissingColumns=True).groupBy("_row").agg(*found, *carried)
+
+
+def _with_ranks(values: DataFrame, lookups: dict[int, DataFrame], n_rows: int) -> DataFrame:
+    """Add ``_ranks<no>`` for the feature in each column. Small lookups are broadcast and move no row."""
+    values = values.toDF(*[f"_value{no}" for no in range(len(lookups))])
+    if large := {no: lookup for no, lookup in lookups.items() if not is_small(lookup)}:
+        values = _join_at_once(values, large, n_rows)
+    for no in lookups.keys() - large.keys():
+        lookup = lookups[no].selectExpr(f"value AS _value{no}", f"ranks AS _ranks{no}")
+        values = values.join(F.broadcast(lookup), f"_value{no}", "left")
+    return values
 
 
 def rank_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Spearman's rho for every ordered pair of features, over the rows in which both have a value.
 
     Features without any value are left out, and rho is null where either side is constant.
-    Ranks are computed once per distinct value and looked up per row; the lookups are broadcast
-    while they are small, in which case the rows themselves are never shuffled.
+    Ranks are computed once per distinct value, which also gives their sums of squares. One
+    aggregate over the rows then sums the products of all pairs.
     """
     values = rows.selectExpr(*[f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in features])
     n_rows, filled = count_filled(values)
@@ -53,29 +90,24 @@ def rank_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     gappy = [name for name in features if filled[name] < n_rows]
     scopes = [gappy.index(name) + 1 if name in gappy else 0 for name in features]
 
-    lookups = materialize_parts(_centred_ranks(values, features, gappy), "feature_no")
-    # Largest first: if any lookup needs a shuffle, it moves the rows while they are still narrow.
-    for index in sorted(lookups, key=lambda index: -estimated_bytes(lookups[index])):
-        lookup = lookups[index].toDF(features[index], f"_ranks{index}")
-        values = values.join(broadcast_if_small(lookup), features[index], "left")
-    ranked = values.select(F.array(*[f"_ranks{index}" for index in range(len(features))]).alias("ranks"))
-
-    cells = [
-        {"a": a, "b": b, "scope_a": scopes[a], "scope_b": scopes[b]}
-        for a, b in combinations_with_replacement(range(len(features)), 2)
-    ]
-    rho = F.expr("try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))")
-    upper_triangle = (
-        ranked.select("ranks", F.inline(constant(cells, "array<struct<a int, b int, scope_a int, scope_b int>>")))
-        .selectExpr("a", "b", "ranks[a][scope_b] AS x", "ranks[b][scope_a] AS y")
-        .selectExpr("a", "b", "nvl2(y, x, NULL) AS x", "nvl2(x, y, NULL) AS y")
-        .groupBy("a", "b")
-        .agg(F.count("x").alias("n_rows"), zero_if_tiny(rho).alias("rho"))
-    )
-    names = constant(features, "array<string>")
-    mirrored = upper_triangle.selectExpr("*", "explode(array_distinct(array(array(a, b), array(b, a)))) AS cell")
-    first, second = (names[F.col("cell")[side]] for side in (0, 1))
-    return mirrored.select(first.alias("feature_a"), second.alias("feature_b"), "n_rows", "rho")
+    table, lookups = materialize_parts(_centred_ranks(values, features, gappy), "feature_no")
+    by_scope = table.select("feature_no", "ranks", F.posexplode("counts").alias("scope", "n"))
+    sums = by_scope.groupBy("feature_no", "scope").agg(F.sum("n"), F.expr("sum(n * pow(ranks[scope], 2))"))
+    spreads = {(no, scope): (n, squares) for no, scope, n, squares in sums.collect()}
+
+    pairs = list(combinations(range(len(features)), 2))
+    places = {pair: place for place, pair in enumerate(pairs)}
+    cells = []
+    for a, b in product(range(len(features)), repeat=2):
+        (n, own), (_, other) = spreads[a, scopes[b]], spreads[b, scopes[a]]
+        about = {"n_rows": n, "scale": math.sqrt(own * other), "place": places.get((min(a, b), max(a, b)))}
+        cells.append({"feature_a": features[a], "feature_b": features[b], **about})
+    cell = "struct<feature_a string, feature_b string, n_rows bigint, scale double, place int>"
+    products = ", ".join([*(f"sum(_ranks{a}[{scopes[b]}] * _ranks{b}[{scopes[a]}])" for a, b in pairs), "count(*)"])
+    totals = _with_ranks(values.select(*features), lookups, n_rows).selectExpr(f"array({products}) AS products")
+    rho = zero_if_tiny(F.expr("try_divide(nvl2(place, get(products, place), scale), scale)"))
+    matrix = totals.select("products", F.inline(constant(cells, f"array<{cell}>")))
+    return matrix.select("feature_a", "feature_b", "n_rows", rho.alias("rho"))
 
 
 def short_list(

@@ -25,6 +25,11 @@ def dimension_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], h
     return rows.join(broadcast_if_small(measured(dimension, MAX_DIMENSION_BYTES)), list(keys), how)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is at most ``MAX_DIMENSION_BYTES`` large."""
+    return estimated_bytes(table) <= MAX_DIMENSION_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting if it is at most ``MAX_DIMENSION_BYTES`` large."""
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_DIMENSION_BYTES else table
+    """Mark a table for broadcasting if it is small."""
+    return F.broadcast(table) if is_small(table) else table

@@ -23,6 +23,7 @@ from lapsewatch.operators.timeline import (
     future,
     identified,
 )
+from lapsewatch.runtime import materialize
 from lapsewatch.sources.tables import Sources
 
 SECONDS_PER_DAY = 86_400
@@ -45,21 +46,24 @@ def with_follow_up(
 ) -> DataFrame:
     """Add ``churn`` and the ``review_text`` of the first review that follows each snapshot.
 
-    A review that was delivered more than once counts as its earliest version.
+    A review that was delivered more than once counts as its earliest version. The follow-ups are chosen on the
+    narrow columns; the texts move at most once, in the join that fetches those of the chosen reviews.
     """
     ref_dates = as_dates(ref_dates)
-    last_day = shift(ref_dates[-1], horizon) if ref_dates else None
+    first_day, last_day = (ref_dates[0], shift(ref_dates[-1], horizon)) if ref_dates else (None, None)
     versions = dated(identified(reviews), last=last_day).groupBy("review_id", "user_id")
-    earliest = versions.agg(F.min(F.struct("review_date", "review_text")).alias("earliest"))
-    kept = earliest.select("review_id", "user_id", "earliest.*")
-    follow_ups = (
-        by_snapshot(kept, ref_dates, future(horizon))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(F.min(F.struct("review_date", "review_id", "review_text")).alias("follow_up"))
-    )
-    marked = book.join(follow_ups, list(SNAPSHOT_KEY), "left")
-    churn = F.isnull("follow_up").cast("int").alias(LABEL)
-    return marked.select(*book.columns, "follow_up.review_text", churn)
+    earliest = versions.agg(F.min("review_date").alias("review_date"))
+    review_key = F.struct("review_date", "review_id", "user_id")
+    in_window = by_snapshot(earliest, ref_dates, future(horizon)).groupBy(*SNAPSHOT_KEY)
+    marked = materialize(book.join(in_window.agg(F.min(review_key).alias("follow_up")), list(SNAPSHOT_KEY), "left"))
+    returned = marked.where("follow_up IS NOT NULL")
+
+    texts = dated(identified(reviews), first_day, last_day).select(review_key.alias("follow_up"), "review_text")
+    chosen = texts.join(returned, "follow_up", "left_semi")
+    # Inside a struct, a null text is the least.
+    least = chosen.groupBy("follow_up").agg(F.min(F.struct("review_text")).review_text.alias("review_text"))
+    rows = returned.join(least, "follow_up").unionByName(marked.where("follow_up IS NULL"), allowMissingColumns=True)
+    return rows.select(*book.columns, "review_text", F.isnull("follow_up").cast("int").alias(LABEL))
 
 
 def with_past_text(

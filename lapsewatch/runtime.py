@@ -60,15 +60,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_parts(rows: DataFrame, part_no: str) -> dict[int, DataFrame]:
-    """Like ``materialize``, but one table, with a size of its own, per value of an integer column."""
+def materialize_parts(rows: DataFrame, part_no: str) -> tuple[DataFrame, dict[int, DataFrame]]:
+    """Like ``materialize``, and also one table, with a size of its own, per value of an integer column."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     prefix = f"{part_no}="
     rows.write.parquet(path, partitionBy=part_no)
     reader = spark.read.schema(rows.drop(part_no).schema)
     names = (name for name in files.list_names(spark, path) if name.startswith(prefix))
-    return {int(name.removeprefix(prefix)): reader.parquet(f"{path}/{name}") for name in names}
+    parts = {int(name.removeprefix(prefix)): reader.parquet(f"{path}/{name}") for name in names}
+    return spark.read.schema(rows.schema).parquet(path), parts
 
 
 def estimated_bytes(rows: DataFrame) -> int:

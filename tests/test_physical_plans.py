@@ -1,6 +1,7 @@
 """Properties of the executed plans on which running at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from lapsewatch.jobs.book import load_snapshots
 from lapsewatch.jobs.scoring import newest_scores
 from lapsewatch.operators import joins
+from lapsewatch.operators.correlation import rank_correlations
 from lapsewatch.operators.features import feature_book
+from lapsewatch.operators.labels import with_follow_up
 from lapsewatch.plans import features, labels, retention, schedule, scoring, sentiment, study
+from lapsewatch.runtime import materialize
 from lapsewatch.sources.snapshots import SnapshotTable
 from lapsewatch.sources.tables import read_sources, read_tables
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 
 @pytest.fixture
@@ -36,7 +40,7 @@ def test_all_snapshots_come_from_one_filtered_scan_that_skips_the_texts(session,
 def test_one_stored_snapshot_is_read_from_its_own_partition(session, tiny_dir, tmp_path):
     book = SnapshotTable(session, str(tmp_path / "book"))
     load_snapshots(read_sources(session, tiny_dir), book.path, schedule.YEAR_ENDS)
-    assert {file.split("/")[-2] for file in book.read(["2025-12-31"]).inputFiles()} == {"ref_date=2025-12-31"}
+    assert {file.split("/")[-2] for file in book.read(["2025-12-31"]).inputFiles()} == {"day=2025-12-31"}
 
 
 def test_scoring_is_a_single_stage_over_the_newest_snapshot(session, tiny_dir):
@@ -72,6 +76,31 @@ def test_no_query_pairs_all_rows_or_calls_python(at_scale, tiny_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", final_plan(query(at_scale, tiny_dir)))
 
 
+def test_follow_ups_are_chosen_without_the_texts_which_are_then_shuffled_once(session, tiny_dir):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = read_sources(session, tiny_dir)
+    with mock.patch("lapsewatch.operators.labels.materialize", side_effect=materialize) as storing:
+        labelled = with_follow_up(feature_book(sources, schedule.YEAR_ENDS), sources.reviews, schedule.YEAR_ENDS)
+    assert "review_text" not in final_plan(*storing.call_args.args)
+    plan = final_plan(labelled)
+    assert len(scans_of(plan, "reviews")) == 1
+    # One shuffle for the texts, and one each for the chosen keys and the labelled rows.
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(follow_up") == 3
+
+
+def test_rank_lookups_take_the_same_shuffles_for_any_number_of_features_and_none_moves_a_hot_value(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = [f"if(id % 3 = 0, 0, if(id % 7 = {no}, NULL, hash(id div {no + 1}))) AS x{no}" for no in range(6)]
+    rows = session.range(60_000).selectExpr(*columns)
+    expected = rank_correlations(rows, rows.columns).toArrow()
+    with mock.patch.object(joins, "MAX_DIMENSION_BYTES", 0):
+        few, many = (rank_correlations(rows, rows.columns[:n_features]) for n_features in (2, 6))
+    assert_same_rows(many, expected)
+    plan = final_plan(many)
+    assert plan.count("Exchange hashpartitioning") == final_plan(few).count("Exchange hashpartitioning") == 3
+    assert plan.count("SortMergeJoin") == 1 and re.search(r"SortMergeJoin[\s\S]*BroadcastHashJoin.*LeftAnti", plan)
+
+
 def test_top_guests_are_cut_before_the_shuffle(session, tiny_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(scoring.top_risk_guests(session, tiny_dir)))
 
