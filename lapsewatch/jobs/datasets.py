@@ -6,7 +6,7 @@ Everything is learned from the development snapshots, those before the newest on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.columns import LABEL, STORED_NUMERIC_INPUTS
+from lapsewatch.columns import STORED_NUMERIC_INPUTS
 from lapsewatch.functions.hashing import SEED
 from lapsewatch.ml import balancing, preparation
 from lapsewatch.ml.fitting import TrainingSet
@@ -65,9 +65,9 @@ def write_balanced_set(labelled: DataFrame, lexicon: DataFrame, path: str, seed:
     ``base`` and ``neighbour``.
     """
     training = development_set(labelled, lexicon)
-    itself = F.struct(F.struct(*row_keys(labelled)).alias("key"), "numbers", "slots")
-    real = training.points.select(LABEL, itself.alias("base"), itself.alias("neighbour"), F.lit(0.0).alias("gap"))
-    synthetic = balancing.synthetic_points(training.points, training.sizes, seed=seed)
+    categories = training.preparation.vocabulary.features
+    real = balancing.real_points(training.points, categories)
+    synthetic = balancing.synthetic_points(training.points, training.sizes, seed=seed, carried=categories)
     listed = balancing.with_listed_features(synthetic.unionByName(real, allowMissingColumns=True), training.preparation)
     balanced = listed.withColumns({"base": F.col("base.key"), "neighbour": F.col("neighbour.key")})
     return publish_tables(path, {"rows": balanced, **training.preparation.tables()})["rows"]

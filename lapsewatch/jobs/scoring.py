@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import SCORE
-from lapsewatch.ml.inputs import check_inputs
+from lapsewatch.ml.inputs import USUAL_INPUTS, ModelInputs
 from lapsewatch.ml.registry import latest_model
 from lapsewatch.operators.panel import newest_rows
-from lapsewatch.operators.sentiment import with_sentiment
 from lapsewatch.sources.versions import replace_table
 
 PREVIEW_ROWS = 20
 
 
-def newest_inputs(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The newest snapshot with its sentiment, checked to hold every input of the model."""
-    check_inputs(labelled)
-    return with_sentiment(newest_rows(labelled), lexicon)
+def newest_inputs(labelled: DataFrame, lexicon: DataFrame, inputs: ModelInputs = USUAL_INPUTS) -> DataFrame:
+    """The newest snapshot, checked to hold a model's inputs, and with its sentiment if that is one."""
+    inputs.check(labelled)
+    return inputs.computed(newest_rows(labelled), lexicon)
 
 
 def newest_scores(labelled: DataFrame, lexicon: DataFrame, registry: DataFrame) -> DataFrame:
     """The newest snapshot with the latest model's ``churn_score``: one pruned scan, and no shuffle."""
-    return newest_inputs(labelled, lexicon).withColumn(SCORE, latest_model(registry).tree.score())
+    tree = latest_model(registry).tree
+    return newest_inputs(labelled, lexicon, tree.columns).withColumn(SCORE, tree.score())
 
 
 def publish_scores(labelled: DataFrame, lexicon: DataFrame, registry: DataFrame, table_path: str) -> DataFrame:

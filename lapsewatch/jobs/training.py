@@ -9,7 +9,7 @@ from lapsewatch.columns import LABEL, SCORE
 from lapsewatch.functions.constants import small_frame
 from lapsewatch.functions.hashing import SEED
 from lapsewatch.ml.fitting import MAX_BINS, MAX_DEPTH, TrainingSet, TreeFit, fit_tree
-from lapsewatch.ml.inputs import training_inputs
+from lapsewatch.ml.inputs import USUAL_INPUTS, ModelInputs, training_inputs
 from lapsewatch.ml.neighbours import N_NEIGHBOURS
 from lapsewatch.ml.registry import MODEL_TABLE
 from lapsewatch.ml.splits import TEST_SHARE, row_keys, with_split
@@ -43,10 +43,14 @@ def train_and_publish(
     max_depth: int = MAX_DEPTH,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    inputs: ModelInputs = USUAL_INPUTS,
+    max_bins: int = MAX_BINS,
 ) -> Version:
     """Fit the class-balanced tree on the training split and publish it with its evaluation.
 
-    The version holds the tables ``model`` (preparation and tree, in one registry row),
+    ``inputs`` lists the numeric and categorical columns to learn from.
+
+    The version holds the tables ``model`` (inputs, preparation and tree, in one registry row),
     ``importances``, ``parameters``, ``scores``, and per split ``metrics`` and ``roc_curves``. If a
     run with this ``run_id`` has published already, that version is returned and nothing is trained.
     """
@@ -55,13 +59,16 @@ def train_and_publish(
     if run_id and (published := store.find(f"run-{run_id}")):
         return published
 
-    rows = with_split(training_inputs(labelled, lexicon), test_share, seed)
-    fit = fit_tree(TrainingSet.of(rows.where("split_name = 'train'")), max_depth=max_depth, seed=seed)
+    rows = with_split(training_inputs(labelled, lexicon, inputs), test_share, seed)
+    training = TrainingSet.of(rows.where("split_name = 'train'"), inputs)
+    fit = fit_tree(training, max_depth=max_depth, seed=seed, max_bins=max_bins)
     scores = rows.select(*row_keys(rows), "split_name", LABEL, fit.tree.score().alias(SCORE))
     parameters = {
+        "numeric_inputs": ",".join(inputs.numeric),
+        "categorical_inputs": ",".join(inputs.categorical),
         "impurity": "gini",
         "max_depth": max_depth,
-        "max_bins": MAX_BINS,
+        "max_bins": max_bins,
         "balancing": "synthetic",
         "n_neighbours": N_NEIGHBOURS,
         "test_share": test_share,

@@ -1,19 +1,22 @@
 """Ways to give the rare class its due in training: synthetic rows, weights, or undersampling.
 
 Each takes prepared points and returns training examples: a point with its label, a ``weight``, and an
-``example_no`` that fixes their order, so that a fit does not depend on the input's layout.
+``example_no`` that fixes their order, so that a fit does not depend on the input's layout. Real or
+synthetic, an example lies at ``gap`` between a ``base`` and a ``neighbour``; a real one is its own two ends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewatch.columns import LABEL
-from lapsewatch.functions.constants import constant, empty_frame
+from lapsewatch.functions.constants import empty_frame
 from lapsewatch.functions.hashing import SEED, random_bits, random_fraction, random_index
-from lapsewatch.ml.neighbours import EXACT, N_NEIGHBOURS, nearest_neighbours
+from lapsewatch.ml.neighbours import N_NEIGHBOURS, Search, nearest_neighbours
 from lapsewatch.ml.preparation import NO_SLOT, Preparation
 from lapsewatch.ml.splits import exact_sample, row_keys
 from lapsewatch.operators.joins import lookup_join
@@ -49,10 +52,12 @@ class Examples(NamedTuple):
     size: int
 
 
-def minority_pairs(points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS, reach: float = EXACT) -> DataFrame:
+def minority_pairs(
+    points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS, search: Search = nearest_neighbours
+) -> DataFrame:
     """The ``k`` nearest fellow rows of each row of the rarer class, by ``row_id``."""
     minority = points.where(F.col(LABEL) == sizes.minority).select("row_id", "numbers", "slots")
-    pairs = nearest_neighbours(materialize(minority), "row_id", k, reach)
+    pairs = search(materialize(minority), "row_id", k)
     return pairs.selectExpr("row_id", "ranking", "neighbour_id AS neighbour_row_id", "distance")
 
 
@@ -61,22 +66,33 @@ def synthetic_count(sizes: ClassSizes, k: int = N_NEIGHBOURS) -> int:
     return max(sizes) - min(sizes) if min(sizes) > k else 0
 
 
-def synthetic_points(points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS, seed: int = SEED) -> DataFrame:
+def _end(points: DataFrame, carried: Sequence[str]) -> Column:
+    return F.struct(F.struct(*row_keys(points)).alias("key"), "numbers", "slots", *carried)
+
+
+def real_points(points: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every row in the form of ``synthetic_points``, as both ends of its own segment."""
+    itself = _end(points, carried)
+    return points.select(LABEL, itself.alias("base"), itself.alias("neighbour"), F.lit(0.0).alias("gap"))
+
+
+def synthetic_points(
+    points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS, seed: int = SEED, carried: Sequence[str] = ()
+) -> DataFrame:
     """SMOTE (Chawla et al. 2002): new minority points between a random one and a random near neighbour.
 
-    ``base`` and ``neighbour`` hold the ``key``, ``numbers`` and ``slots`` of those two rows, and
-    ``gap`` says how far along the way the point lies.
+    ``base`` and ``neighbour`` hold the ``key``, ``numbers``, ``slots`` and ``carried`` columns of those
+    two rows, and ``gap`` says how far along the way the point lies.
     """
     spark = points.sparkSession
-    keys = row_keys(points)
-    minority = points.where(F.col(LABEL) == sizes.minority).select(F.struct(*keys).alias("key"), "numbers", "slots")
+    minority = points.where(F.col(LABEL) == sizes.minority).select(_end(points, carried).alias("end")).select("end.*")
     n_synthetic = synthetic_count(sizes, k)
     if not n_synthetic:
         end = minority.schema.simpleString()
         return empty_frame(spark, f"synthetic_id bigint, {LABEL} int, base {end}, neighbour {end}, gap double")
 
-    numbered = materialize(with_position(minority, ["key"]))
-    far_ends = numbered.selectExpr("position AS neighbour_id", "struct(key, numbers, slots) AS neighbour")
+    numbered = with_position(minority, ["key"])
+    far_ends = numbered.select(F.col("position").alias("neighbour_id"), F.struct(*minority.columns).alias("neighbour"))
     segments = lookup_join(nearest_neighbours(numbered, "position", k), far_ends, ["neighbour_id"])
     n_tasks = max(spark.sparkContext.defaultParallelism, n_synthetic // _DRAWS_PER_TASK)
     draws = spark.range(1, n_synthetic + 1, numPartitions=n_tasks).select(
@@ -87,61 +103,83 @@ def synthetic_points(points: DataFrame, sizes: ClassSizes, k: int = N_NEIGHBOURS
     )
     # The draws are the larger side, though their known size would tempt Spark to broadcast them.
     drawn = draws.join(segments.hint("merge"), ["position", "ranking"])
-    label = f"{sizes.minority} AS {LABEL}"
-    return drawn.selectExpr("synthetic_id", label, "struct(key, numbers, slots) AS base", "neighbour", "gap")
+    label = F.lit(sizes.minority).alias(LABEL)
+    return drawn.select("synthetic_id", label, F.struct(*minority.columns).alias("base"), "neighbour", "gap")
 
 
-def _along_the_gap(near: Column, far: Column) -> Column:
-    return near + F.col("gap") * (far - near)
+class _Feature(NamedTuple):
+    """A feature that may be set in a point: its input, its number, its value, and the end that lends its category."""
 
+    source: str
+    number: Column
+    value: Column
+    end: Column | None = None
 
-def with_listed_features(segments: DataFrame, preparation: Preparation) -> DataFrame:
-    """Spell out the point at ``gap`` between ``base`` and ``neighbour``, whose indicators can be fractions.
 
-    ``feature_names`` lists its features that are not 0 by code point, and ``feature_values`` their values.
+def _features(preparation: Preparation) -> Iterator[_Feature]:
+    """The point ``base + gap * (neighbour - base)``, by ascending feature number.
+
+    An input in which the ends differ sets two fractional indicators. Features not listed are 0.
     """
-    features = sorted(preparation.feature_table().take(preparation.model_width()))
-    slot_names = constant([row.feature for row in features[len(preparation.numeric) :]], "array<string>")
-    cells = {}
+    base, neighbour = F.col("base"), F.col("neighbour")
+
+    def along_the_gap(near: Column, far: Column) -> Column:
+        return near + F.col("gap") * (far - near)
+
     for index, fitted in enumerate(preparation.numeric):
-        value = _along_the_gap(F.col("base.numbers")[index], F.col("neighbour.numbers")[index])
-        cells[fitted.feature] = [(F.lit(fitted.feature), value)]
-    for index, column in enumerate(preparation.vocabulary.features):
-        ends = F.col("base.slots")[index], F.col("neighbour.slots")[index]
-        low = F.least(*ends)
-        high = F.greatest(*ends)
-        cells[f"{column}="] = [
-            (F.get(slot_names, slot), _along_the_gap(*[(is_listed & (slot == end)).cast("double") for end in ends]))
-            for slot, is_listed in ((low, low != NO_SLOT), (high, high != low))
-        ]
+        yield _Feature(fitted.feature, F.lit(index), along_the_gap(base.numbers[index], neighbour.numbers[index]))
+    for index, name in enumerate(preparation.vocabulary.features):
+        ends = base.slots[index], neighbour.slots[index]
+        low, high = F.least(*ends), F.greatest(*ends)
+        for slot, is_listed in ((low, low != NO_SLOT), (high, high != low)):
+            value = along_the_gap(*[(is_listed & (slot == end)).cast("double") for end in ends])
+            end = F.when(slot == ends[0], base).otherwise(neighbour)
+            yield _Feature(name, slot + len(preparation.numeric), value, end)
+
+
+def _unless_zero(features: Sequence[_Feature], label: Callable[[_Feature], Column], unused) -> tuple[Column, Column]:
+    """The labels and the values of the features that are not 0. No label may equal ``unused``."""
+    labels = F.array(*[F.when(feature.value != 0, label(feature)).otherwise(unused) for feature in features])
+    return F.array_remove(labels, unused), F.array_remove(F.array(*[feature.value for feature in features]), 0.0)
+
+
+def with_listed_features(segments: DataFrame, preparation: Preparation) -> DataFrame:
+    """Add the ``feature_names`` that are not 0, by code point, and their ``feature_values``.
+
+    The ends must carry the categorical inputs, from which the names of the indicators are made.
+    """
+
+    def prefix(feature: _Feature) -> str:
+        return feature.source if feature.end is None else f"{feature.source}="
+
+    def name(feature: _Feature) -> Column:
+        return F.concat(F.lit(prefix(feature)), F.lit("") if feature.end is None else feature.end[feature.source])
+
     # Slots are numbered by code point within a column, so ordering the columns orders all the names.
-    ordered = [cell for prefix in sorted(cells) for cell in cells[prefix]]
-    names = F.array(*[F.when(value != 0, name).otherwise("") for name, value in ordered])
-    values = F.array(*[value for _, value in ordered])
-    listed = {"feature_names": F.array_remove(names, ""), "feature_values": F.array_remove(values, 0.0)}
-    return segments.withColumns(listed)
+    names, values = _unless_zero(sorted(_features(preparation), key=prefix), name, "")
+    return segments.withColumns({"feature_names": names, "feature_values": values})
+
+
+def feature_vector(preparation: Preparation) -> Column:
+    """The same point as a sparse MLlib vector, in the order of the preparation's feature table."""
+    numbers, values = _unless_zero(list(_features(preparation)), lambda feature: feature.number, -1)
+    parts = {"type": F.lit(0), "size": F.lit(preparation.model_width()), "indices": numbers, "values": values}
+    sparse = F.struct(*[part.alias(name) for name, part in parts.items()])
+    # Reading JSON is the one built-in way to make a sparse vector from indices and values. Doubles survive it exactly.
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT())).vector
 
 
 def as_they_are(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examples:
     """Every row once, with weight 1."""
-    example_no = random_bits(seed, "order", *row_keys(points)).alias("example_no")
-    return Examples(points.select(example_no, LABEL, "numbers", "slots", F.lit(1.0).alias("weight")), sum(sizes))
+    added = {"example_no": random_bits(seed, "order", "base.key"), "weight": F.lit(1.0)}
+    return Examples(real_points(points).withColumns(added), sum(sizes))
 
 
 def oversampled(points: DataFrame, sizes: ClassSizes, seed: int = SEED) -> Examples:
-    """Every row, plus synthetic minority rows until the classes are equally large.
-
-    A tree tests an indicator at one half, where a synthetic point sides with its nearer end, so it
-    takes that end's slots.
-    """
+    """Every row, plus synthetic minority rows until the classes are equally large."""
     real = as_they_are(points, sizes, seed)
-    synthetic = synthetic_points(points, sizes, seed=seed).select(
-        random_bits(seed, "synthetic order", "synthetic_id").alias("example_no"),
-        LABEL,
-        F.zip_with("base.numbers", "neighbour.numbers", _along_the_gap).alias("numbers"),
-        F.expr("IF(gap < 0.5, base.slots, neighbour.slots) AS slots"),
-        F.lit(1.0).alias("weight"),
-    )
+    added = {"example_no": random_bits(seed, "synthetic order", "synthetic_id"), "weight": F.lit(1.0)}
+    synthetic = synthetic_points(points, sizes, seed=seed).withColumns(added).drop("synthetic_id")
     return Examples(real.rows.unionByName(synthetic), real.size + synthetic_count(sizes))
 
 

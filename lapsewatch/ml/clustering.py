@@ -1,10 +1,11 @@
 """Behavioural segments by k-means."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.hashing import SEED, random_bits
@@ -16,7 +17,7 @@ from lapsewatch.runtime import materialize
 
 BEHAVIOUR = ("recency_days", "n_reviews", "avg_overall", "n_cities")
 N_CLUSTERS = 5
-_MAX_STARTS = 10
+_SETTLED = 1e-3
 
 
 def with_standard_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -27,14 +28,36 @@ def with_standard_point(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("point", F.array(*[F.coalesce(value, F.lit(0.0)) for value in standard]))
 
 
-def _fit(points: DataFrame, n_points: int, k: int, seed: int) -> KMeansModel:
-    """Fit weighted distinct points, starting afresh in the rare case that a cluster ends up empty."""
-    for start in range(_MAX_STARTS):
-        learner = KMeans(k=k, seed=seed + start, initSteps=2 + start, maxIter=300, tol=1e-3, weightCol="count")
-        model = learner.setPredictionCol("cluster_no").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(k, n_points):
-            break
-    return model
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The ``squared`` distance from ``point`` to its nearest centre, and that centre's ``cluster_no``."""
+    squares = [sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres]
+    options = [F.struct(squared.alias("squared"), F.lit(no).alias("cluster_no")) for no, squared in enumerate(squares)]
+    return F.array_min(F.array(*options))
+
+
+def settle(points: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
+    """Move centres to the means of their clusters until all ``k`` have members and stay put.
+
+    ``points`` holds at least ``k`` distinct points with their ``count``. A centre that is missing or
+    has no member starts afresh at the point that lies farthest from its own centre.
+    """
+    mean = F.array(*[F.expr(f"sum(count * point[{axis}]) / sum(count)") for axis in range(len(centres[0]))])
+    while True:
+        placed = points.select("*", _nearest(centres).alias("nearest"))
+        means = [centre for _, centre in sorted(placed.groupBy("nearest.cluster_no").agg(mean).collect())]
+        if len(means) < k:
+            means.append(points.orderBy(_nearest(means).squared.desc(), "point").first().point)
+        elif max(map(math.dist, means, centres)) <= _SETTLED:
+            return centres
+        centres = means
+
+
+def _centres(points: DataFrame, n_points: int, k: int, seed: int) -> list[list[float]]:
+    """Fit weighted distinct points with MLlib, which can end with an empty cluster, and settle the result."""
+    laid_out = in_fixed_layout(points, random_bits(seed, "order", "point"), n_points)
+    learner = KMeans(k=k, seed=seed, maxIter=300, tol=_SETTLED, weightCol="count")
+    model = learner.fit(laid_out.select("count", array_to_vector(F.col("point")).alias("features")))
+    return settle(points, [centre.tolist() for centre in model.clusterCenters()], min(k, n_points))
 
 
 def segment(
@@ -46,14 +69,10 @@ def segment(
     feature in its own units.
     """
     points = with_standard_point(rows, features)
-    vector = array_to_vector(F.col("point")).alias("features")
     distinct = materialize(points.groupBy("point").count())
     n_points = distinct.count()
-    if n_points:
-        laid_out = in_fixed_layout(distinct, random_bits(seed, "order", "point"), n_points)
-        assigned = _fit(laid_out.select("count", vector), n_points, k, seed).transform(points.select("*", vector))
-    else:
-        assigned = points.withColumn("cluster_no", F.lit(0))
+    cluster_no = _nearest(_centres(distinct, n_points, k, seed)).cluster_no if n_points else F.lit(0)
+    assigned = points.withColumn("cluster_no", cluster_no)
 
     centre = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(features))]).alias("centre")
     means = [F.avg(number(name)).alias(name) for name in features]

@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +16,14 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import LABEL, SCORE
 from lapsewatch.functions.constants import constant
 from lapsewatch.functions.hashing import SEED
-from lapsewatch.ml.balancing import ClassSizes, Examples, Strategy, oversampled
+from lapsewatch.ml.balancing import ClassSizes, Examples, Strategy, feature_vector, oversampled
+from lapsewatch.ml.inputs import USUAL_INPUTS, ModelInputs
 from lapsewatch.ml.preparation import Preparation
 from lapsewatch.ml.tree import ChurnTree, Node
 from lapsewatch.runtime import concurrently
 
 MAX_DEPTH = 5
-MAX_BINS = 32
+MAX_BINS = 128
 N_TREES = 20
 BOOSTED_DEPTH = 3
 ROWS_PER_PARTITION = 500_000
@@ -50,9 +50,9 @@ class TrainingSet:
     points: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "TrainingSet":
+    def of(cls, rows: DataFrame, inputs: ModelInputs = USUAL_INPUTS) -> "TrainingSet":
         """Learn the preparation from rows of model inputs, and count their classes."""
-        steps = [partial(Preparation.fit, rows), partial(ClassSizes.of, rows)]
+        steps = [partial(Preparation.fit, rows, *inputs), partial(ClassSizes.of, rows)]
         preparation, sizes = concurrently(rows.sparkSession, steps)
         if unbounded := [fitted.feature for fitted in preparation.numeric if math.isinf(fitted.span)]:
             raise ValueError(f"inputs with infinite values cannot be scaled: {', '.join(unbounded)}")
@@ -65,41 +65,13 @@ class TrainingSet:
         if not size:
             raise ValueError("there are no rows to train on")
         laid_out = in_fixed_layout(rows, F.col("example_no"), size)
-        assembled = _with_features(laid_out.withColumn("numbers", self._attainable_numbers()), self.preparation)
         label = F.col(LABEL).alias("label", metadata=_TWO_CLASSES)
-        cached = assembled.select(label, "weight", "features").persist()
+        cached = laid_out.select(label, "weight", feature_vector(self.preparation).alias("features")).persist()
         try:
             yield Examples(cached, size)
         finally:
             cached.unpersist()
 
-    def _attainable_numbers(self) -> Column:
-        """``numbers`` with every count moved to the nearest whole number, which changes no real row.
-
-        Thresholds then fall midway between counts. Otherwise a tree spends its splits on fencing off
-        the synthetic rows between two counts, in leaves that no real guest can reach.
-        """
-        types = dict(self.points.dtypes)
-        numbers = []
-        for index, fitted in enumerate(self.preparation.numeric):
-            value = F.col("numbers")[index]
-            is_count = types[fitted.feature].endswith("int")
-            numbers.append(F.rint(value * fitted.span) / fitted.span if is_count else value)
-        return F.array(*numbers)
-
-
-def _with_features(points: DataFrame, preparation: Preparation) -> DataFrame:
-    """Add ``features``, each point as a sparse MLlib vector in the order of the preparation's feature table."""
-    numbers = {f"_number{index}": F.col("numbers")[index] for index in range(len(preparation.numeric))}
-    parts = list(numbers)
-    points = points.withColumns(numbers)
-    slot_names = [str(slot) for slot in range(preparation.model_width() - len(numbers))]
-    if slot_names:
-        indicators = CountVectorizerModel.from_vocabulary(slot_names, "_slot_names", "_indicators")
-        points = indicators.transform(points.withColumn("_slot_names", F.col("slots").cast("array<string>")))
-        parts.append("_indicators")
-    return VectorAssembler(inputCols=parts, outputCol="features").transform(points)
-
 
 @dataclass(frozen=True)
 class TreeFit:
@@ -114,21 +86,26 @@ class TreeFit:
         """Every feature's share of the tree's total fall in impurity, most important first."""
         importance = constant(self.importances, "array<double>")[F.col("feature_no")]
         features = self.preparation.feature_table().withColumn("importance", importance)
-        # One row per feature of a fitted model, whose number was checked.
+        # One row per feature, which is no more than the fitted model itself holds.
         ranking = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
         return features.withColumn("ranking", ranking).drop("feature_no")
 
 
 def fit_tree(
-    training: TrainingSet, strategy: Strategy = oversampled, max_depth: int = MAX_DEPTH, seed: int = SEED
+    training: TrainingSet,
+    strategy: Strategy = oversampled,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
+    max_bins: int = MAX_BINS,
 ) -> TreeFit:
     """Fit a Gini tree whose nodes hold churn probabilities.
 
     The variance of a 0/1 label is half its Gini impurity, so a regression tree makes the same
     splits. MLlib's classification tree would then merge sibling leaves that favour the same class,
-    and lose the difference between a 5% and a 45% risk.
+    and lose the difference between a 5% and a 45% risk. A feature's thresholds are drawn from
+    ``max_bins`` quantiles; ``exact_tree`` tries them all.
     """
-    learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=MAX_BINS, weightCol="weight", seed=seed)
+    learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, weightCol="weight", seed=seed)
     with training.vectors(strategy, seed) as examples:
         model = learner.fit(examples.rows)
     importances = tuple(model.featureImportances.toArray().tolist())
@@ -153,16 +130,16 @@ def _as_churn_tree(model: DecisionTreeRegressionModel, preparation: Preparation)
     for node_id, feature_no in feature_numbers.items():
         feature, category = origins[feature_no]
         nodes[node_id] = replace(nodes[node_id], feature=feature, category=category)
-    return ChurnTree(preparation.numeric, tuple(nodes))
+    return ChurnTree(preparation.numeric, tuple(nodes), preparation.vocabulary.features)
 
 
-def ensemble_learners(n_trees: int = N_TREES, seed: int = SEED) -> dict[str, Estimator]:
+def ensemble_learners(n_trees: int = N_TREES, seed: int = SEED, max_bins: int = MAX_BINS) -> dict[str, Estimator]:
     """A random forest, and gradient-boosted trees, which are shallower as each only corrects the last.
 
     Most features are rare indicators, so the forest looks at half of them per split, not at the
     usual square root, which would often miss every numeric input.
     """
-    shared = {"maxBins": MAX_BINS, "weightCol": "weight", "seed": seed}
+    shared = {"maxBins": max_bins, "weightCol": "weight", "seed": seed}
     return {
         "forest": RandomForestClassifier(numTrees=n_trees, maxDepth=MAX_DEPTH, featureSubsetStrategy="0.5", **shared),
         "boosted": GBTClassifier(maxIter=n_trees, maxDepth=BOOSTED_DEPTH, **shared),
@@ -171,5 +148,7 @@ def ensemble_learners(n_trees: int = N_TREES, seed: int = SEED) -> dict[str, Est
 
 def with_probability(rows: DataFrame, model: Model, preparation: Preparation) -> DataFrame:
     """Add an MLlib classifier's ``churn_score`` to rows of model inputs."""
-    predicted = model.transform(_with_features(preparation.with_points(rows), preparation))
+    point = F.struct("numbers", "slots")
+    points = preparation.with_points(rows).withColumns({"base": point, "neighbour": point, "gap": F.lit(0.0)})
+    predicted = model.transform(points.withColumn("features", feature_vector(preparation)))
     return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(SCORE))

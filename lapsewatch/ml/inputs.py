@@ -1,25 +1,52 @@
-"""From a labelled table to the ten inputs of the churn model."""
+"""From a labelled table to the inputs of a churn model."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lapsewatch.columns import CATEGORICAL_INPUTS, LABEL, MODEL_INPUTS, SNAPSHOT_KEY, STORED_NUMERIC_INPUTS
+from lapsewatch.columns import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS, SNAPSHOT_KEY
 from lapsewatch.ml.splits import row_keys
 from lapsewatch.operators.sentiment import with_sentiment
 from lapsewatch.runtime import materialize
 from lapsewatch.sources.schemas import LABELLED_TABLE, check
 
-SCORING_COLUMNS = (*SNAPSHOT_KEY, "review_text", *STORED_NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
 
+class ModelInputs(NamedTuple):
+    """The columns that a model reads; by default the usual ten. ``sentiment`` is computed from ``review_text``."""
 
-def check_inputs(labelled: DataFrame, columns: Sequence[str] = SCORING_COLUMNS) -> None:
-    """Raise a ``SchemaError`` unless the table has these columns with their declared types."""
-    check(labelled, {name: LABELLED_TABLE[name] for name in columns}, "labelled table")
+    numeric: Sequence[str] = NUMERIC_INPUTS
+    categorical: Sequence[str] = CATEGORICAL_INPUTS
 
+    @property
+    def names(self) -> list[str]:
+        return [*self.numeric, *self.categorical]
 
-def training_inputs(labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
+    def check(self, labelled: DataFrame, *others: str) -> None:
+        """Raise a ``SchemaError`` unless the table has the snapshot key, these inputs and ``others``, rightly typed."""
+        found = dict(labelled.dtypes)
+        wanted = {name: LABELLED_TABLE[name] for name in (*SNAPSHOT_KEY, *others)}
+        for name in self.numeric:
+            if name == "sentiment":
+                wanted["review_text"] = "string"
+            else:
+                wanted[name] = "bigint" if found.get(name) == "bigint" else "double"
+        check(labelled, wanted | dict.fromkeys(self.categorical, "string"), "labelled table")
+
+    def computed(self, labelled: DataFrame, lexicon: DataFrame) -> DataFrame:
+        """The table with its sentiment, if that is among the inputs."""
+        return with_sentiment(labelled, lexicon) if "sentiment" in self.numeric else labelled
+
+
+USUAL_INPUTS = ModelInputs()
+
+
+def training_inputs(labelled: DataFrame, lexicon: DataFrame, inputs: ModelInputs = USUAL_INPUTS) -> DataFrame:
     """Keys, label and model inputs of every row, stored so that each text is scored only once."""
-    check_inputs(labelled, (*SCORING_COLUMNS, LABEL))
-    keys = dict.fromkeys([*row_keys(labelled), *SNAPSHOT_KEY])
-    return materialize(with_sentiment(labelled, lexicon).select(*keys, LABEL, *MODEL_INPUTS))
+    if LABEL in inputs.names:
+        raise ValueError(f"the label {LABEL} cannot be an input")
+    if not inputs.names or len(set(inputs.names)) < len(inputs.names):
+        raise ValueError("list at least one input, and none twice")
+    inputs.check(labelled, LABEL)
+    columns = dict.fromkeys([*row_keys(labelled), *SNAPSHOT_KEY, LABEL, *inputs.names])
+    return materialize(inputs.computed(labelled, lexicon).select(*columns))

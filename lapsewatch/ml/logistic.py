@@ -1,33 +1,35 @@
-"""A ridge logistic model, fitted by Newton's method with one pass over the rows per step.
+"""A ridge logistic model, fitted by preconditioned L-BFGS with one pass over the rows per step.
 
-Rare indicators make this problem ill-conditioned. MLlib's L-BFGS takes about two hundred passes
-over it and Newton's method about eight, so MLlib serves only models too wide for a Hessian.
+Rare indicators make this problem ill-conditioned, and MLlib's plain L-BFGS takes about two hundred passes over it.
+Here each pass also sums the part of the Hessian that matters: the full rows of a few *common* features, and the
+diagonal of all others. That takes memory in proportion to the number of features, at any width, and cuts the
+passes to a dozen or two.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL
 from lapsewatch.functions.constants import constant
-from lapsewatch.ml.balancing import as_they_are
 from lapsewatch.ml.fitting import TrainingSet
 from lapsewatch.ml.preparation import NO_SLOT, Preparation
 from lapsewatch.runtime import materialize, ship_with_tasks
 
 L2_PENALTY = 0.0005
-MAX_NEWTON_FEATURES = 2_000
-_MAX_NEWTON_PASSES = 50
-_MAX_LBFGS_PASSES = 2_000
-_SMALLEST_STEP = 1e-6
+GRADIENT_TOLERANCE = 1e-12
+MAX_PASSES = 500
+_COMMON_INDICATORS = 24
+_REMEMBERED_STEPS = 20
+_SHORT_STEP = 0.01
 
 ship_with_tasks(sys.modules[__name__])
 
@@ -51,12 +53,15 @@ class LogisticModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def _partial_sums(coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's log loss, gradient and Hessian, laid end to end. The intercept is coefficient 0."""
+def _partial_sums(
+    coefficients: np.ndarray, common: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's log loss, gradient, Hessian diagonal and Hessian rows, end to end. The intercept is coefficient 0."""
     width = len(coefficients)
-    loss = 0.0
-    gradient = np.zeros(width)
-    hessian = np.zeros(width * width)
+    row_of = np.full(width, -1)
+    row_of[common] = np.arange(len(common))
+    sums = np.zeros(1 + (2 + len(common)) * width)
+    loss, gradient, diagonal, rows = np.split(sums, [1, 1 + width, 1 + 2 * width])
     for batch in batches:
         numbers, slots = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("numbers", "slots"))
         n_dense = 1 + numbers.shape[1]
@@ -68,61 +73,82 @@ def _partial_sums(coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -
         curved = value * (probability * (1 - probability))[:, None]
         loss += (np.logaddexp(0, margin) - churned * margin).sum()
         np.add.at(gradient, index.ravel(), (value * (probability - churned)[:, None]).ravel())
-        for term in range(index.shape[1]):
-            np.add.at(hessian, (index[:, [term]] * width + index).ravel(), (curved[:, [term]] * value).ravel())
-    sums = np.concatenate([[loss], gradient, hessian])
+        # The products of a row's rare indicators are moved onto the diagonal, which keeps the matrix positive.
+        is_rare = row_of[index] < 0
+        np.add.at(diagonal, index[is_rare], (curved * is_rare.sum(axis=1, keepdims=True))[is_rare])
+        for term, has_row in enumerate(~is_rare.T):
+            cells = row_of[index[has_row, term], None] * width + index[has_row]
+            np.add.at(rows, cells.ravel(), (curved[has_row, term, None] * value[has_row]).ravel())
     yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0]})
 
 
-def _mean_derivatives(points: DataFrame, n_rows: int, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    width = len(coefficients)
-    parts = points.mapInArrow(partial(_partial_sums, coefficients), "cell bigint, value double")
-    cells, values = parts.groupBy("cell").sum("value").toArrow().columns
-    means = np.zeros(1 + width + width * width)
-    means[cells.to_numpy()] = values.to_numpy() / n_rows
-    return means[0], means[1 : 1 + width], means[1 + width :].reshape(width, width)
-
-
-def _fit_by_newton(training: TrainingSet, penalty: float) -> LogisticModel:
-    points = materialize(training.points.select(LABEL, "numbers", "slots"))
+class _Point:
+    """The penalised objective and its derivatives at one set of coefficients."""
+
+    def __init__(self, points: DataFrame, n_rows: int, ridge: np.ndarray, common: np.ndarray, coefficients: np.ndarray):
+        parts = points.mapInArrow(partial(_partial_sums, coefficients, common), "cell bigint, value double")
+        cells, values = parts.groupBy("cell").sum("value").toArrow().columns
+        means = np.zeros(1 + (2 + len(common)) * len(ridge))
+        means[cells.to_numpy()] = values.to_numpy() / n_rows
+        gradient, diagonal, *rows = means[1:].reshape(-1, len(ridge))
+        self.coefficients = coefficients
+        self.objective = means[0] + ridge @ coefficients**2
+        self.gradient = gradient + 2 * ridge * coefficients
+        self._common, self._rare = common, np.setdiff1d(np.arange(len(ridge)), common)
+        self._corner = np.take(rows, common, axis=1) + np.diag(2 * ridge[common])
+        self._edge, self._diagonal = np.take(rows, self._rare, axis=1), (diagonal + 2 * ridge)[self._rare]
+
+    def _solve(self, vector: np.ndarray) -> np.ndarray:
+        """Divide by the approximate Hessian, eliminating its diagonal part first."""
+        scaled, solution = self._edge / self._diagonal, np.empty_like(vector)
+        reduced = vector[self._common] - scaled @ vector[self._rare]
+        solution[self._common] = np.linalg.solve(self._corner - scaled @ self._edge.T, reduced)
+        solution[self._rare] = (vector[self._rare] - solution[self._common] @ self._edge) / self._diagonal
+        return solution
+
+    def descent(self, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The L-BFGS step, given the recent steps and the changes in the gradient that they brought."""
+        step, shares = -self.gradient, []
+        for moved, change in reversed(history):
+            shares.append(moved @ step / (moved @ change))
+            step = step - shares[-1] * change
+        step = self._solve(step)
+        for moved, change in history:
+            step = step + (shares.pop() - change @ step / (moved @ change)) * moved
+        return step
+
+
+def _common_coefficients(points: DataFrame, n_dense: int) -> np.ndarray:
+    """The intercept, the numeric features and the commonest indicators."""
+    counts = points.select(F.explode("slots").alias("slot")).where(F.col("slot") != NO_SLOT).groupBy("slot").count()
+    commonest = counts.orderBy(F.desc("count"), "slot").take(_COMMON_INDICATORS)
+    return np.array([*range(n_dense), *(n_dense + row.slot for row in commonest)])
+
+
+def fit_logistic(training: TrainingSet, penalty: float = L2_PENALTY, max_passes: int = MAX_PASSES) -> LogisticModel:
+    """Minimise the mean log loss plus ``penalty`` times the sum of the squared weights.
+
+    The fit has converged once no component of the gradient exceeds ``GRADIENT_TOLERANCE``.
+    """
     sizes = training.sizes
+    if not min(sizes):
+        raise ValueError("a logistic model needs training rows of both classes")
+    points = materialize(training.points.select(LABEL, "numbers", "slots"))
     ridge = np.array([0.0] + [penalty] * training.preparation.model_width())
-    best = np.zeros_like(ridge)
-    step = np.zeros_like(ridge)
-    best_objective = math.inf
-    best[0] = math.log(sizes.churned / sizes.stayed)
-    n_passes = 0
-    converged = False
-    while not converged and n_passes < _MAX_NEWTON_PASSES:
-        trial = best + step
-        n_passes = n_passes + 1
-        loss, gradient, hessian = _mean_derivatives(points, sum(sizes), trial)
-        objective = loss + ridge @ trial**2
-        if objective > best_objective and not math.isclose(objective, best_objective):
-            step /= 2
+    common = _common_coefficients(points, 1 + len(training.preparation.numeric))
+    evaluate = partial(_Point, points, sum(sizes), ridge, common)
+
+    best = evaluate(np.append(math.log(sizes.churned / sizes.stayed), np.zeros(len(ridge) - 1)))
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    step, n_passes = best.descent(history), 1
+    while not (converged := bool(np.abs(best.gradient).max() <= GRADIENT_TOLERANCE)) and n_passes < max_passes:
+        trial, n_passes = evaluate(best.coefficients + step), n_passes + 1
+        if trial.objective > best.objective and not math.isclose(trial.objective, best.objective, rel_tol=1e-12):
+            step = step / 2
             continue
-        best = trial
-        best_objective = objective
-        step = -np.linalg.solve(hessian + np.diag(2 * ridge), gradient + 2 * ridge * best)
-        converged = bool(np.abs(step).max() < _SMALLEST_STEP)
-    intercept, *weights = (best + step).tolist()
+        # A long step says little about the curvature at its end.
+        if np.abs(step).max() < _SHORT_STEP and step @ (trial.gradient - best.gradient) > 0:
+            history.append((step, trial.gradient - best.gradient))
+        best, step = trial, trial.descent(history)
+    intercept, *weights = best.coefficients.tolist()
     return LogisticModel(intercept, tuple(weights), n_passes, converged)
-
-
-def _fit_by_lbfgs(training: TrainingSet, penalty: float) -> LogisticModel:
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=_MAX_LBFGS_PASSES)
-    with training.vectors(as_they_are) as examples:
-        model = learner.fit(examples.rows)
-    weights = tuple(model.coefficients.toArray().tolist())
-    n_passes = model.summary.totalIterations
-    return LogisticModel(model.intercept, weights, n_passes, n_passes < _MAX_LBFGS_PASSES)
-
-
-def fit_logistic(
-    training: TrainingSet, penalty: float = L2_PENALTY, max_newton_features: int = MAX_NEWTON_FEATURES
-) -> LogisticModel:
-    """Minimise the mean log loss plus ``penalty`` times the sum of the squared weights."""
-    if not min(training.sizes):
-        raise ValueError("a logistic model needs training rows of both classes")
-    is_narrow = training.preparation.model_width() <= max_newton_features
-    return (_fit_by_newton if is_narrow else _fit_by_lbfgs)(training, penalty)

@@ -1,16 +1,22 @@
-"""A distributed k-nearest-neighbour self-join that never forms all pairs.
+"""Distributed k-nearest-neighbour self-joins that never form all pairs.
+
+The exact search:
 
 1. Copies of one point collapse to the few that can be anybody's neighbour, its sites.
-2. A bounded sample cuts space into cells of similar size, as a range partitioner would.
+2. Space is cut into cells of a bounded size (see ``cells``).
 3. Each point searches its own cell, which bounds how far away its neighbours can be.
 4. It is then shuffled to just the other cells within that bound, and the best of their answers win.
+
+The approximate search takes a single shuffle. Each point is also lent to a fixed number of cells next door, and
+searches only what its own cell then holds.
+
+``points`` has a unique whole-number id and the ``numbers`` and ``slots`` of a preparation. Distances are Euclidean.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,133 +24,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.hashing import DIGEST, SEED, digest, random_fraction
-from lapsewatch.ml import regions
+from lapsewatch.ml.cells import CELL_SIZE, Batches, Cells, matrix, to_home, visits_by_cell
 from lapsewatch.ml.regions import PLACES, CellIndex, Regions
 from lapsewatch.operators.joins import lookup_join
 from lapsewatch.runtime import materialize, ship_with_tasks
 
 N_NEIGHBOURS = 5
-EXACT = 1.0
-APPROXIMATE = 0.5
-CELL_SIZE = 8192
-MAX_CELLS = 16_384
-_SAMPLED_PER_CELL = 64
-_SITES_PER_TASK = 100_000
-
-_RESIDENT = "id bigint, point array<double>, copy_no int, cell int"
-_VISIT = "id bigint, point array<double>, limit double, cell int"
+N_NEXT_DOORS = 2
+_JITTER = 1e-12
 _ANSWER = (
-    "id bigint, point array<double>, cell int,"
+    "id bigint, point array<double>, home bigint,"
     " closest array<struct<rounded double, neighbour_id bigint, squared double>>"
 )
 
-Batches = Iterator[pa.RecordBatch]
+Search = Callable[[DataFrame, str, int], DataFrame]
 
-ship_with_tasks(regions)
 ship_with_tasks(sys.modules[__name__])
 
 
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["point"].flatten().to_numpy().reshape(len(batch), -1)
-
-
-def _assign_cells(cells: Regions, batches: Batches) -> Batches:
-    for batch in batches:
-        numbers = np.zeros(len(batch), dtype=np.int32)
-        for number, members in cells.homes(_matrix(batch)):
-            numbers[members] = number
-        yield batch.append_column("cell", pa.array(numbers))
-
-
-def _visits_by_cell(n_numeric: int, batches: Batches) -> Iterator[tuple[CellIndex, pa.RecordBatch]]:
-    """Index each cell's residents, which come first and have no limit, then stream its visitors."""
-
-    def pieces() -> Batches:
-        for batch in batches:
-            starts = np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1
-            yield from (batch[start:end] for start, end in pairwise([0, *starts, len(batch)]))
-
-    for _, cell in groupby(pieces(), key=lambda piece: piece["cell"][0].as_py()):
-        residents = []
-        index = None
-        for piece in cell:
-            n_residents = piece["limit"].null_count
-            if n_residents:
-                residents.append(piece[:n_residents])
-            if n_residents < len(piece):
-                if index is None:
-                    known = pa.concat_batches(residents)
-                    index = CellIndex(known["id"].to_numpy(), _matrix(known), n_numeric)
-                yield index, piece[n_residents:]
+def _search(n_numeric: int, k: int, batches: Batches) -> Batches:
+    """Answer each visitor with the closest residents of the cell that it visits."""
 
+    def index_of(residents: pa.RecordBatch) -> CellIndex:
+        return CellIndex(residents["id"].to_numpy(), matrix(residents), n_numeric)
 
-def _search(n_numeric: int, k: int, reach: float, batches: Batches) -> Batches:
-    """Answer each visitor with the closest residents of the cell that it visits."""
-    for index, visitors in _visits_by_cell(n_numeric, batches):
-        query, ids, squared = index.nearest(_matrix(visitors), visitors["limit"].to_numpy(), k, reach)
+    for index, visitors in visits_by_cell(index_of, batches):
+        query, ids, squared = index.nearest(matrix(visitors), visitors["limit"].to_numpy(), k)
         found = pa.record_batch({"rounded": squared.round(PLACES), "neighbour_id": ids, "squared": squared})
         starts = np.searchsorted(query, np.arange(len(visitors) + 1))
         closest = pa.ListArray.from_arrays(starts, found.to_struct_array())
-        yield visitors.select(["id", "point", "cell"]).append_column("closest", closest)
+        yield visitors.select(["id", "point", "home"]).append_column("closest", closest)
 
 
-def _send_to_other_cells(cells: Regions, reach: float, batches: Batches) -> Batches:
-    """Repeat each point for every other cell that lies within its limit."""
-    for batch in batches:
-        home = batch["cell"].to_numpy()
-        for number, near in cells.within(_matrix(batch), batch["limit"].to_numpy(), reach):
-            sent = batch.drop_columns("cell").take(near[home[near] != number])
-            yield sent.append_column("cell", pa.array(np.full(len(sent), number, dtype=np.int32)))
+def _within_limit(space: Regions, batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    return ((number, batch.take(near)) for number, near in space.within(matrix(batch), batch["limit"].to_numpy()))
 
 
-def _cut_into_cells(residents: DataFrame, n_residents: int, n_cells: int, n_numeric: int, k: int) -> Regions:
-    """Regions from a sample of about ``_SAMPLED_PER_CELL`` points per cell, whatever the data's size."""
-    share = n_cells * _SAMPLED_PER_CELL / n_residents
-    sample = residents.where(random_fraction(SEED, "cells", "id") < share).toArrow().sort_by("id")
-    points = _matrix(pa.concat_batches(sample.to_batches()))
-    leaf_size = len(points) // n_cells
-    return Regions(points, n_numeric, leaf_size, max(k, leaf_size // 8), from_sample=True)
+def _closest_by_point(sites: DataFrame, k: int, cell_size: int) -> DataFrame:
+    """The digest of each distinct point with the ``closest`` ``k`` sites, in order."""
+    cells = Cells(sites, k, cell_size)
+    residents = cells.route(sites.select("id", "point", "copy_no"), to_home)
 
+    def search(visitors: DataFrame) -> DataFrame:
+        return cells.meet(residents.drop("copy_no"), visitors).mapInArrow(partial(_search, cells.n_numeric, k), _ANSWER)
 
-def _closest_by_point(sites: DataFrame, k: int, reach: float, cell_size: int) -> DataFrame:
-    """The digest of each distinct point with the ``closest`` ``k`` sites, in order."""
-    n_sites, n_numeric = sites.agg(F.count("*"), F.max("n_numeric")).first()
-    n_cells = min(MAX_CELLS, math.ceil(n_sites / cell_size))
-    n_cores = sites.sparkSession.sparkContext.defaultParallelism
-    n_tasks = 1 if n_cells <= 1 else max(n_cores, n_sites // _SITES_PER_TASK)
-
-    def search(residents: DataFrame, visitors: DataFrame) -> DataFrame:
-        everyone = residents.select("id", "point", "cell").unionByName(visitors, allowMissingColumns=True)
-        by_cell = everyone.repartition(n_tasks, "cell").sortWithinPartitions("cell", F.isnotnull("limit"), "id")
-        return by_cell.mapInArrow(partial(_search, n_numeric, k, reach), _ANSWER)
-
-    def search_own_cell(residents: DataFrame) -> DataFrame:
-        first_copies = residents.where("copy_no = 1")
-        return search(residents, first_copies.select("id", "point", "cell", F.lit(math.inf).alias("limit")))
-
-    sites = sites.select("id", "point", "copy_no")
-    if n_cells <= 1:
-        return search_own_cell(sites.withColumn("cell", F.lit(0))).select(*digest("point"), "closest")
-
-    cells = _cut_into_cells(sites, n_sites, n_cells, n_numeric, k)
-    residents = materialize(sites.mapInArrow(partial(_assign_cells, cells), _RESIDENT))
-    at_home = materialize(search_own_cell(residents))
+    first_copies = residents.where("copy_no = 1").drop("copy_no")
+    at_home = materialize(search(first_copies.withColumns({"home": F.col("cell"), "limit": F.lit(math.inf)})))
     limit = F.coalesce(F.get("closest", k - 1)["squared"], F.lit(math.inf)).alias("limit")
-    send = partial(_send_to_other_cells, cells, reach)
-    visitors = at_home.select("id", "point", limit, "cell").mapInArrow(send, _VISIT)
-    # A point has at most one answer of k sites per cell, and the cells are bounded in number.
+    visitors = cells.route(at_home.select("id", "point", "home", limit), _within_limit).where("cell <> home")
+    # A point has one answer of k sites for each cell that reaches into its search radius.
     best = F.slice(F.sort_array(F.flatten(F.collect_list("closest"))), 1, k).alias("closest")
-    return at_home.union(search(residents, visitors)).groupBy(*digest("point")).agg(best)
+    return at_home.union(search(visitors)).groupBy(*digest("point")).agg(best)
 
 
 def nearest_neighbours(
-    points: DataFrame, id_column: str, k: int = N_NEIGHBOURS, reach: float = EXACT, cell_size: int = CELL_SIZE
+    points: DataFrame, id_column: str, k: int = N_NEIGHBOURS, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """Repeat each row for its ``k`` nearest others, adding ``ranking``, ``neighbour_id`` and ``distance``.
 
-    ``points`` has a unique whole-number id and the ``numbers`` and ``slots`` of a preparation.
-    Distances are Euclidean, and equal ones go by id. A ``reach`` below 1 skips the regions that
-    only the outer part of a search radius touches, which is faster and misses a few neighbours.
+    Equal distances go by id. ``cell_size`` bounds what a task holds; it never changes the result.
     """
     rows = points.withColumn("point", F.concat("numbers", F.col("slots").cast("array<double>")))
     rows = rows.select("*", *digest("point"))
@@ -155,9 +93,59 @@ def nearest_neighbours(
         .where(F.col("copy_no") <= k + 1)
         .selectExpr(f"bigint(`{id_column}`) AS id", "point", "copy_no", "size(numbers) AS n_numeric")
     )
-    answers = _closest_by_point(sites, k + 1, reach, cell_size)
+    answers = _closest_by_point(sites, k + 1, cell_size)
     others = F.slice(F.filter("closest", lambda found: found["neighbour_id"] != F.col(id_column)), 1, k)
     pairs = lookup_join(rows, answers, DIGEST).select(*points.columns, F.posexplode(others))
     return pairs.select(
         *points.columns, F.expr("pos + 1 AS ranking"), "col.neighbour_id", F.sqrt("col.squared").alias("distance")
     )
+
+
+def _home_and_next_door(space: Regions, batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    yield from to_home(space, batch)
+    own = batch.filter(batch["at_home"])
+    if len(own):
+        flag = own.schema.get_field_index("at_home")
+        lent = own.set_column(flag, own.field(flag), pa.repeat(False, len(own)))
+        yield from ((number, lent.take(members)) for number, members in space.next_doors(matrix(own), N_NEXT_DOORS))
+
+
+def _search_own_cell(n_numeric: int, k: int, cell: pa.Table) -> pa.Table:
+    """The neighbours of the points that are at home in one cell. Equal points search once."""
+    (rows,) = cell.sort_by("id").combine_chunks().to_batches()
+    ids, points = rows["id"].to_numpy(), np.ascontiguousarray(matrix(rows)[:, 1:])
+    asking = np.flatnonzero(rows["at_home"].to_numpy(zero_copy_only=False))
+    _, firsts, kinds = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+    by_kind = np.argsort(kinds, kind="stable")
+    sites = by_kind[np.arange(len(ids)) - np.searchsorted(kinds[by_kind], kinds[by_kind]) <= k]
+    asked, query_of = np.unique(kinds[asking], return_inverse=True)
+    index = CellIndex(ids[sites], points[sites], n_numeric)
+    _, found, squared = index.nearest(points[firsts[asked]], np.full(len(asked), np.inf), k + 1)
+
+    found, squared = (values.reshape(len(asked), -1)[query_of] for values in (found, squared))
+    is_other = found != ids[asking, None]
+    rankings = np.cumsum(is_other, axis=1, dtype=np.int32)
+    kept = is_other & (rankings <= k)
+    pairs = {"ranking": rankings[kept], "neighbour_id": found[kept], "distance": np.sqrt(squared[kept])}
+    return pa.table({"id": ids[asking[kept.nonzero()[0]]], **pairs})
+
+
+def near_neighbours(points: DataFrame, id_column: str, k: int = N_NEIGHBOURS, cell_size: int = CELL_SIZE) -> DataFrame:
+    """The id, ``ranking``, ``neighbour_id`` and true ``distance`` of ``k`` near others for each row.
+
+    About 96 in 100 are among the ``k`` nearest.
+    """
+    # A first axis of negligible noise lets the copies of one point be spread over as many cells as they need.
+    noise = F.array(random_fraction(SEED, "jitter", id_column) * _JITTER)
+    point = F.concat(noise, "numbers", F.col("slots").cast("array<double>")).alias("point")
+    rows = points.select(F.col(id_column).cast("bigint").alias("id"), point, F.expr("size(numbers) + 1 AS n_numeric"))
+    cells = Cells(rows, k + 1, cell_size)
+    n_numeric = cells.n_numeric - 1
+
+    def search(cell: pa.Table) -> pa.Table:
+        return _search_own_cell(n_numeric, k, cell)
+
+    placed = cells.route(rows.select("id", "point", F.lit(True).alias("at_home")), _home_and_next_door)
+    by_cell = placed.repartition(cells.n_tasks, "cell").groupBy("cell")
+    pairs = by_cell.applyInArrow(search, "id bigint, ranking int, neighbour_id bigint, distance double")
+    return pairs.withColumnRenamed("id", id_column)

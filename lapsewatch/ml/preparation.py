@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
-from lapsewatch.functions.constants import small_frame
+from lapsewatch.functions.constants import empty_frame, small_frame
 from lapsewatch.functions.numbers import number
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.ordering import with_position
 from lapsewatch.operators.panel import category_values
 from lapsewatch.operators.profiling import summarize
-from lapsewatch.runtime import concurrently, materialize
+from lapsewatch.runtime import concurrently
 
 NO_SLOT = -1
-MAX_MODEL_FEATURES = 100_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +47,8 @@ class NumericInput:
 
 def fit_numeric(rows: DataFrame, features: Sequence[str]) -> tuple[NumericInput, ...]:
     """The exact median and the extremes of each feature."""
+    if not features:
+        return ()
     summary = summarize(rows, features).select("feature", "p50", "min_value", "max_value")
     fitted = {row.feature: NumericInput(*row) for row in summary.collect()}
     return tuple(fitted[name] for name in features)
@@ -98,10 +99,12 @@ class Vocabulary:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = CATEGORICAL_INPUTS) -> "Vocabulary":
         """Number the categories from 0, by feature in the given order and then by code point."""
+        if not features:
+            return cls((), empty_frame(rows.sparkSession, "feature string, category string, slot int"), 0)
         seen = category_values(rows, features).where("category IS NOT NULL").distinct()
         feature_no = F.array_position(F.lit(list(features)), F.col("feature"))
         numbered = with_position(seen.withColumn("feature_no", feature_no), ["feature_no", "category"])
-        return cls.of(materialize(numbered.selectExpr("feature", "category", "int(position - 1) slot")), features)
+        return cls.of(numbered.selectExpr("feature", "category", "int(position - 1) slot"), features)
 
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str] = CATEGORICAL_INPUTS) -> "Vocabulary":
@@ -116,7 +119,7 @@ class Vocabulary:
             keyed = joined.withColumn("_indicator", _indicator_name(F.lit(name), F.col(name)))
             joined = keyed.join(by_name.toDF("_indicator", f"_slot{index}"), "_indicator", "left")
         slots = ", ".join(f"nvl(_slot{index}, {NO_SLOT})" for index in range(len(self.features)))
-        return joined.select(*rows.columns, F.expr(f"array({slots}) AS slots"))
+        return joined.select(*rows.columns, F.expr(f"CAST(array({slots}) AS array<int>) AS slots"))
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add the indicators in sparse form, and the number of values that have no slot."""
@@ -154,11 +157,8 @@ class Preparation:
         return {"numeric_inputs": numeric_table(vocabulary.sparkSession, self.numeric), "vocabulary": vocabulary}
 
     def model_width(self) -> int:
-        """The number of features. A model holds something for each, so it is checked."""
-        width = len(self.numeric) + self.vocabulary.size
-        if width > MAX_MODEL_FEATURES:
-            raise ValueError(f"{width} one-hot features are more than a model can take ({MAX_MODEL_FEATURES})")
-        return width
+        """The number of features."""
+        return len(self.numeric) + self.vocabulary.size
 
     def feature_table(self) -> DataFrame:
         """Each feature's ``feature_no``, name and ``source_column``. Indicators are ``column=value``."""
@@ -181,7 +181,7 @@ class Preparation:
 
     def with_points(self, rows: DataFrame) -> DataFrame:
         """Add each row's point in compact form: its prepared ``numbers`` and its ``slots``."""
-        numbers = F.array(*[fitted.prepared() for fitted in self.numeric])
+        numbers = F.array(*[fitted.prepared() for fitted in self.numeric]).cast("array<double>")
         return self.vocabulary.with_slots(rows).withColumn("numbers", numbers)
 
     def named_features(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

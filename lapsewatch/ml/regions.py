@@ -6,6 +6,7 @@ none. Two different slots differ in two indicators, and a slot differs from none
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,6 +27,17 @@ class Region:
     children: tuple = ()
 
 
+def _descend(start: Region, points: np.ndarray, members: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    pending = [(start, members)]
+    while pending:
+        region, members = pending.pop()
+        if len(members) and region.children:
+            goes_left = points[members, region.axis] <= region.cut
+            pending += zip(region.children, (members[goes_left], members[~goes_left]))
+        elif len(members):
+            yield region.number, members
+
+
 class Regions:
     """Space cut into leaves that each hold about ``leaf_size`` of ``points``, and at least ``min_size``.
 
@@ -68,19 +80,37 @@ class Regions:
 
     def homes(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf's number, with the indices of the points that lie in it."""
+        return _descend(self.root, points, np.arange(len(points)))
+
+    def next_doors(self, points: np.ndarray, n_doors: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf's number, with the points that reach it by crossing one of their ``n_doors`` closest cuts."""
+        gaps = np.full((len(points), n_doors), np.inf)
+        crossings = np.full(gaps.shape, -1)
+        far_sides = []
         pending = [(self.root, np.arange(len(points)))]
         while pending:
             region, members = pending.pop()
-            if len(members) and region.children:
-                goes_left = points[members, region.axis] <= region.cut
-                pending += zip(region.children, (members[goes_left], members[~goes_left]))
-            elif len(members):
-                yield region.number, members
-
-    def within(self, points: np.ndarray, limits: np.ndarray, reach: float) -> Iterator[tuple[int, np.ndarray]]:
+            if not (len(members) and region.children):
+                continue
+            offsets = points[members, region.axis] - region.cut
+            for side, chosen in enumerate((offsets <= 0, offsets > 0)):
+                gap = np.abs(offsets[chosen]) if region.axis < self.n_numeric else np.ones(chosen.sum())
+                rows = members[chosen]
+                worst = gaps[rows].argmax(axis=1)
+                closer = gap <= gaps[rows, worst]
+                gaps[rows[closer], worst[closer]] = gap[closer]
+                crossings[rows[closer], worst[closer]] = len(far_sides)
+                far_sides.append(region.children[1 - side])
+                pending.append((region.children[side], rows))
+        order = np.argsort(crossings, axis=None, kind="stable")
+        bounds = np.searchsorted(crossings.ravel()[order], np.arange(len(far_sides) + 1))
+        for far_side, (start, end) in zip(far_sides, pairwise(bounds)):
+            yield from _descend(far_side, points, order[start:end] // n_doors)
+
+    def within(self, points: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf's number, with the points whose squared distance to it is at most their limit.
 
-        ``limits`` may shrink between leaves. A ``reach`` below 1 looks less far along numeric axes.
+        ``limits`` may shrink between leaves.
         """
         split = self.n_numeric
         pending = [(self.root, np.arange(len(points)))]
@@ -89,7 +119,7 @@ class Regions:
             near = points[members]
             gaps = np.maximum(np.maximum(region.low - near, near - region.high), 0.0)
             indicators = (near[:, split:] >= 0).astype(float) + (region.low[split:] >= 0)
-            least = np.square(gaps[:, :split] / reach).sum(axis=1) + (indicators * (gaps[:, split:] > 0)).sum(axis=1)
+            least = np.square(gaps[:, :split]).sum(axis=1) + (indicators * (gaps[:, split:] > 0)).sum(axis=1)
             members = members[least <= limits[members] + SLACK]
             if len(members) and region.children:
                 pending += [(child, members) for child in region.children]
@@ -122,7 +152,7 @@ class CellIndex:
         self.regions = Regions(points, n_numeric, self.LEAF_SIZE, self.LEAF_SIZE // 8, from_sample=False)
         self.members = dict(self.regions.homes(points))
 
-    def nearest(self, queries: np.ndarray, limits: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, ...]:
+    def nearest(self, queries: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Up to ``k`` points within each query's limit: query indices, point ids and squared distances."""
         limits = limits.copy()
         best = np.full((len(queries), k), np.inf)
@@ -140,7 +170,7 @@ class CellIndex:
         for leaf, asking in self.regions.homes(queries):
             home[asking] = leaf
             compare(leaf, asking)
-        for leaf, asking in self.regions.within(queries, limits, reach):
+        for leaf, asking in self.regions.within(queries, limits):
             compare(leaf, asking[home[asking] != leaf])
 
         query, ids, squared = map(np.concatenate, zip(*found))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.ml.tree import ChurnTree
-from lapsewatch.sources.schemas import MODEL_REGISTRY, check
+from lapsewatch.sources.schemas import MODEL_REGISTRY, MODEL_STORE, check
 from lapsewatch.sources.versions import read_appended
 
 MODEL_TABLE = "model"
@@ -21,7 +21,7 @@ class PublishedModel(NamedTuple):
 
 def stored_registry(spark: SparkSession, store_path: str) -> DataFrame:
     """The registry of everything that training has published to a model store."""
-    return read_appended(spark, store_path, MODEL_REGISTRY, MODEL_TABLE)
+    return read_appended(spark, store_path, MODEL_STORE, MODEL_TABLE)
 
 
 def model_pages(registry: DataFrame, page_size: int = MODELS_PER_PAGE) -> Iterator[list[PublishedModel]]:

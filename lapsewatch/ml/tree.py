@@ -6,11 +6,13 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.columns import CATEGORICAL_INPUTS
 from lapsewatch.functions.arrays import bind
 from lapsewatch.functions.constants import constant, small_frame
 from lapsewatch.functions.numbers import number
+from lapsewatch.ml.inputs import ModelInputs
 from lapsewatch.ml.preparation import NumericInput
-from lapsewatch.sources.schemas import MODEL_REGISTRY, ddl
+from lapsewatch.sources.schemas import MODEL_STORE, ddl
 
 ROOT_ID = 0
 _STEP = (
@@ -42,19 +44,27 @@ class Node:
 
 @dataclass(frozen=True)
 class ChurnTree:
-    """How to fill and scale each numeric input, and the nodes, of which ``ROOT_ID`` is the first to visit."""
+    """How to fill and scale each numeric input; the nodes, from ``ROOT_ID`` down; and the categorical inputs."""
 
     inputs: tuple[NumericInput, ...]
     nodes: tuple[Node, ...]
+    categorical: tuple[str, ...] = CATEGORICAL_INPUTS
 
     @classmethod
     def from_registry_row(cls, row: Row) -> "ChurnTree":
         inputs = tuple(NumericInput(**fitted.asDict()) for fitted in row.inputs)
-        return cls(inputs, tuple(Node(**node.asDict()) for node in row.nodes))
+        tree = cls(inputs, tuple(Node(**node.asDict()) for node in row.nodes))
+        categorical = getattr(row, "categorical", None)
+        return tree if categorical is None else replace(tree, categorical=tuple(categorical))
+
+    @property
+    def columns(self) -> ModelInputs:
+        """The inputs that the tree was trained on."""
+        return ModelInputs(tuple(fitted.feature for fitted in self.inputs), self.categorical)
 
     def registry_row(self, spark: SparkSession, version: int) -> DataFrame:
         """The tree as the one row that a model registry holds for it."""
-        row = small_frame(spark, [{"model_version": str(version), **asdict(self)}], ddl(MODEL_REGISTRY))
+        row = small_frame(spark, [{"model_version": str(version), **asdict(self)}], ddl(MODEL_STORE))
         return row.withColumn("registered_at", F.current_timestamp())
 
     def paths(self) -> Iterator[tuple[Node, ...]]:
@@ -90,7 +100,7 @@ class ChurnTree:
             return replace(node, threshold=fitted.low + node.threshold * fitted.span)
 
         plain_inputs = tuple(replace(fitted, low=0.0, high=1.0) for fitted in self.inputs)
-        return ChurnTree(plain_inputs, tuple(map(unscaled, self.nodes)))
+        return replace(self, inputs=plain_inputs, nodes=tuple(map(unscaled, self.nodes)))
 
     def leaf(self) -> Column:
         """The leaf that a row reaches, as a struct with its ``node_id`` and ``score``."""

@@ -5,12 +5,17 @@ range slices first. Each slice is summed on its own, and only the slice subtotal
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.constants import constant
 from lapsewatch.runtime import materialize
 
+# Spark's increasing ids hold the row's number in this many bits, below the number of its partition.
+_ROW_BITS = 33
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str] = ()
@@ -29,11 +34,6 @@ def running_totals(
     sums = {"position": F.count("*"), **{f"{weight}_through": F.sum(weight) for weight in weights}}
     running = [total.over(so_far).alias(name) for name, total in sums.items()]
 
-    if len(sliced.inputFiles()) <= 1:
-        # Adaptive execution found the rows few enough for one slice, so there is nothing to chain.
-        totals = [F.sum(weight).over(_whole(in_part)).alias(f"{weight}_total") for weight in weights]
-        return sliced.coalesce(1).select(*rows.columns, *running, *totals)
-
     # A group has at most one subtotal per slice, so this window stays tiny.
     subtotals = sliced.groupBy("_part").agg(*[total.alias(name) for name, total in sums.items()])
     in_group = Window.partitionBy(*[f"_part.{key}" for key in keys]).orderBy("_part.slice")
@@ -53,5 +53,15 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 along ``order``, as ``position``."""
-    return running_totals(rows, [], order)
+    """Number all rows from 1 along ``order``, as ``position``.
+
+    The rows are shuffled and stored once. Reading the result only adds each slice's offset to the
+    stored numbers, so there is no need to store it again.
+    """
+    in_slices = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(in_slices.withColumn("_row", F.monotonically_increasing_id()))
+    slice_no = F.shiftright("_row", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(slice_no).count().collect())
+    firsts = list(accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1))
+    position = constant(firsts, "array<bigint>")[slice_no] + F.col("_row").bitwiseAND((1 << _ROW_BITS) - 1)
+    return numbered.select(*rows.columns, position.alias("position"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.columns import LABEL, STORED_NUMERIC_INPUTS
 from lapsewatch.jobs import datasets
 from lapsewatch.ml.balancing import minority_pairs
-from lapsewatch.ml.neighbours import APPROXIMATE, EXACT
+from lapsewatch.ml.neighbours import Search, near_neighbours, nearest_neighbours
 from lapsewatch.ml.splits import with_fold
 from lapsewatch.operators.panel import development_rows
 from lapsewatch.runtime import scratch_folder
@@ -47,15 +47,15 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.prepare_features(*read_panel_and_lexicon(spark, data_dir), scratch_folder(spark))
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, reach: float = EXACT) -> DataFrame:
+def minority_neighbours(spark: SparkSession, data_dir: str, search: Search = nearest_neighbours) -> DataFrame:
     """The five exact nearest fellow churners of each churner."""
     training = datasets.development_set(*read_panel_and_lexicon(spark, data_dir))
-    return minority_pairs(training.points, training.sizes, reach=reach)
+    return minority_pairs(training.points, training.sizes, search=search)
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near fellow churners of each churner, from a narrower and faster search."""
-    return minority_neighbours(spark, data_dir, APPROXIMATE)
+    """Five near fellow churners of each churner, from a search that takes a single shuffle."""
+    return minority_neighbours(spark, data_dir, near_neighbours)
 
 
 def smote_oversampling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, SCORE, SNAPSHOT_KEY
-from lapsewatch.ml.inputs import check_inputs
 from lapsewatch.ml.registry import latest_model
 from lapsewatch.operators import features, retention, text_signals
 from lapsewatch.operators.labels import return_dates
@@ -82,9 +81,10 @@ def _newest_scores(scores: DataFrame) -> DataFrame:
 
 def live_scores(snapshots: DataFrame, lexicon: DataFrame, registry: DataFrame, path: str) -> StreamJob:
     """Each guest's score in their newest snapshot, by the model that is the latest when the job starts."""
-    check_inputs(snapshots)
     model = latest_model(registry)
-    add_sentiment = SentimentScorer(lexicon)
+    inputs = model.tree.columns
+    inputs.check(snapshots)
+    add_sentiment = SentimentScorer(lexicon) if "sentiment" in inputs.numeric else lambda rows: rows
     scored = {"model_version": F.lit(model.version).cast("bigint"), SCORE: model.tree.score()}
     table = KeyedTable(snapshots.sparkSession, path, CURRENT_SCORES, ["user_id"])
 

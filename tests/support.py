@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.sources.schemas import INPUT_TABLES, Schema, ddl
+from lapsewatch.sources.schemas import GUEST_PANEL, INPUT_TABLES, Schema, ddl
 
 
 def arrow_table(schema: Schema, records: Iterable[Mapping]) -> pa.Table:
@@ -28,6 +28,14 @@ def frame(spark: SparkSession, schema: Schema, records: Iterable[Mapping]) -> Da
     return spark.createDataFrame(arrow_table(schema, records))
 
 
+def made_up_panel(spark: SparkSession, n_rows: int, **columns: str) -> DataFrame:
+    """``n_rows`` development rows and one newest row. Columns are SQL over ``id``; the others are null."""
+    keys = {"row_id": "id", "user_id": "id", "ref_date": f"if(id < {n_rows}, '2024-12-31', '2025-12-31')"}
+    values = keys | columns
+    typed = [f"CAST({values.get(name, 'NULL')} AS {data_type}) AS {name}" for name, data_type in GUEST_PANEL.items()]
+    return spark.range(n_rows + 1).selectExpr(*typed)
+
+
 def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write input tables as the library expects to find them, and return their folder."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
-from lapsewatch.jobs.datasets import write_balanced_set
-from lapsewatch.ml.neighbours import APPROXIMATE, EXACT, nearest_neighbours
+from lapsewatch.jobs.datasets import development_set, write_balanced_set
+from lapsewatch.ml import cells
+from lapsewatch.ml.balancing import oversampled
+from lapsewatch.ml.neighbours import near_neighbours, nearest_neighbours
 from lapsewatch.ml.regions import Regions, squared_distances
 from lapsewatch.plans import datasets, datasets_sql
 from lapsewatch.sources.tables import read_panel_and_lexicon
-from tests.support import assert_same_rows, duckdb_result, frame
+from tests.support import assert_same_rows, duckdb_result, frame, made_up_panel
 
 POINTS = {"id": "bigint", "numbers": "array<double>", "slots": "array<int>"}
 
@@ -36,9 +38,9 @@ def brute_force(ids, numbers, slots):
     return nearest
 
 
-def search(spark, ids, numbers, slots, reach, cell_size):
+def search(spark, ids, numbers, slots, method, cell_size):
     records = [dict(zip(POINTS, values)) for values in zip(ids.tolist(), numbers.tolist(), slots.tolist())]
-    pairs = nearest_neighbours(frame(spark, POINTS, records), "id", reach=reach, cell_size=cell_size).collect()
+    pairs = method(frame(spark, POINTS, records), "id", cell_size=cell_size).collect()
     found = {(row.id, row.ranking): (row.neighbour_id, row.distance) for row in pairs}
     assert len(found) == len(pairs)
     return found
@@ -53,7 +55,7 @@ def test_exact_search_equals_brute_force(spark, n_points, levels, decimals, cell
     session = spark.newSession()
     points = random_points(n_points, levels, decimals)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
-    found = search(session, *points, EXACT, cell_size)
+    found = search(session, *points, nearest_neighbours, cell_size)
     expected = brute_force(*points)
     assert {key: pair[0] for key, pair in found.items()} == {key: pair[0] for key, pair in expected.items()}
     assert [found[key][1] for key in expected] == pytest.approx([pair[1] for pair in expected.values()], abs=1e-12)
@@ -68,7 +70,7 @@ def test_no_region_that_holds_a_point_within_the_limit_is_skipped(from_sample):
         regions = Regions(points[:100] if from_sample else points, 3, 10, 2, from_sample)
         limits = random.choice([0.0, 0.05, 1.0, 2.0, 3.5], len(points))
         is_near = squared_distances(points, points, 3) <= limits[:, None]
-        visitors = dict(regions.within(points, limits, EXACT))
+        visitors = dict(regions.within(points, limits))
         for leaf, members in regions.homes(points):
             assert set(np.flatnonzero(is_near[:, members].any(axis=1))) <= set(visitors[leaf])
 
@@ -76,12 +78,33 @@ def test_no_region_that_holds_a_point_within_the_limit_is_skipped(from_sample):
 @pytest.mark.parametrize("levels", [(12, 3, 2), (1,)])
 def test_approximate_search_finds_nearly_all_true_neighbours(spark, levels):
     points = random_points(4000, levels, 6)
-    found = search(spark, *points, APPROXIMATE, 300)
+    found = search(spark, *points, near_neighbours, 300)
     expected = brute_force(*points)
     assert found.keys() == expected.keys()
     assert np.mean([distance <= expected[own_id, 5][1] + 1e-9 for (own_id, _), (_, distance) in found.items()]) > 0.95
 
 
+def test_cells_that_are_cut_again_on_the_executors_stay_bounded_and_change_no_answer(spark, monkeypatch):
+    monkeypatch.setattr(cells, "FAN_OUT", 4)
+    monkeypatch.setattr(cells, "_POINTS_PER_TASK", 500)
+    points = random_points(4000, (3, 2), 6)
+    expected = brute_force(*points)
+    exact, near = (search(spark, *points, method, 100) for method in (nearest_neighbours, near_neighbours))
+    assert {key: pair[0] for key, pair in exact.items()} == {key: pair[0] for key, pair in expected.items()}
+    assert near.keys() == expected.keys()
+    assert np.mean([distance <= expected[own_id, 5][1] + 1e-9 for (own_id, _), (_, distance) in near.items()]) > 0.9
+
+    line = spark.range(20_000).selectExpr("id", "array(double(id)) AS point", "1 AS n_numeric")
+    sizes = cells.Cells(line, 6, 400).route(line, cells.to_home).groupBy("cell").count().toPandas()["count"]
+    assert sizes.sum() == 20_000 and sizes.max() < 600
+
+
+@pytest.mark.parametrize("n_points", [1, 4])
+def test_approximate_search_among_few_points_finds_all_others(spark, n_points):
+    points = random_points(n_points, (2,), 2)
+    assert search(spark, *points, near_neighbours, 100).keys() == brute_force(*points).keys()
+
+
 def test_approximate_neighbours_of_the_panel_are_nearly_the_exact_ones(spark, data_dir):
     exact = duckdb_result(data_dir, datasets_sql.MINORITY_NEIGHBOURS).to_pandas()
     found = datasets.approx_minority_neighbours(spark, data_dir).toPandas()
@@ -111,6 +134,29 @@ def test_synthetic_points_balance_the_classes_and_lie_between_true_neighbours(sp
         np.testing.assert_allclose(row.feature_values, expected.sort_index(), atol=1e-12)
 
 
+def test_a_tree_is_fitted_on_exactly_the_model_matrix_and_the_synthetic_points(spark, awkward_dir):
+    training = development_set(*read_panel_and_lexicon(spark, awkward_dir))
+    names = [row.feature for row in sorted(training.preparation.feature_table().collect())]
+    with training.vectors(oversampled) as examples:
+        vectors = [(row.label, row.features.indices, row.features.values) for row in examples.rows.collect()]
+    fitted = [(label, sorted(zip([names[no] for no in indices], values))) for label, indices, values in vectors]
+
+    matrix = datasets.model_matrix(spark, awkward_dir).join(training.points.select("row_id", "churn"), "row_id")
+    real = matrix.where("feature_value <> 0").toPandas().groupby(["row_id", "churn"])
+    expected = [(label, sorted(zip(rows.feature, rows.feature_value))) for (_, label), rows in real]
+    for row in datasets.smote_oversampling(spark, awkward_dir).collect():
+        expected.append((row.churn, list(zip(row.feature_names, row.feature_values))))
+    assert sorted(fitted) == sorted(expected)
+
+
+def test_oversampling_takes_any_number_of_categories(spark, awkward_dir, tmp_path):
+    panel = made_up_panel(spark, 110_000, hotel_name="string(id)", churn="int(id % 1000 = 1)")
+    balanced = write_balanced_set(panel, read_panel_and_lexicon(spark, awkward_dir)[1], str(tmp_path))
+    assert dict(balanced.groupBy("churn").count().collect()) == {0: 109_890, 1: 109_890}
+    for end in ("base", "neighbour"):
+        assert balanced.where(f"NOT array_contains(feature_names, 'hotel_name=' || {end}.row_id)").count() == 0
+
+
 def test_synthetic_points_do_not_depend_on_the_plan(spark, at_scale, awkward_dir):
     assert_same_rows(*(datasets.smote_oversampling(session, awkward_dir) for session in (spark, at_scale)))
 
