@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.functions.dates import as_date, period_ends
 from lapsewatch.jobs import book, dated_sql, end_to_end, ingest, labelling, scoring, study, training
-from lapsewatch.ml.fitting import MAX_DEPTH
+from lapsewatch.jobs.refresh import TableNames, refresh
+from lapsewatch.jobs.screening import screen_inputs
+from lapsewatch.ml.fitting import MAX_BINS, MAX_DEPTH
+from lapsewatch.ml.inputs import USUAL_INPUTS, ModelInputs
 from lapsewatch.ml.registry import stored_registry
 from lapsewatch.plans.catalog import all_queries
 from lapsewatch.session import build_session
+from lapsewatch.sources.names import name_published
 from lapsewatch.sources.schemas import GUEST_PANEL, REVIEWS
 from lapsewatch.sources.tables import Sources, read_sources, read_table
 from lapsewatch.sources.versions import VersionedStore, read_published
@@ -43,6 +47,11 @@ _OPTIONS = {
     "cut-off": {"type": as_date, "help": "label only the snapshots before this date"},
     "run-id": {"help": "name of this run; give the same one again to resume after a stop"},
     "max-depth": {"type": int, "default": MAX_DEPTH, "help": "greatest depth of the tree"},
+    "max-bins": {"type": int, "default": MAX_BINS, "help": "number of thresholds tried per feature"},
+    "numeric": {"nargs": "*", "default": USUAL_INPUTS.numeric, "help": "numeric inputs of the model"},
+    "categorical": {"nargs": "*", "default": USUAL_INPUTS.categorical, "help": "categorical inputs of the model"},
+    "view": {"help": "name in the session's catalog that shall lead to the output"},
+    "views": {"nargs": 3, "default": (), "metavar": ("BOOK", "LABELLED", "SCORES"), "help": "names of the tables"},
     "incoming": {"help": "folder in which the stream's Parquet files arrive"},
 }
 
@@ -70,6 +79,11 @@ def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored_registry(spark, args.models) if args.models else read_table(spark, args.data, "model_registry")
 
 
+def _name_output(spark: SparkSession, args: Namespace) -> None:
+    if args.view:
+        name_published(spark, args.view, args.output)
+
+
 def import_sqlite(spark: SparkSession, args: Namespace) -> None:
     """Copy reviews, hotels and users from an SQLite file into a data folder."""
     ingest.import_sqlite(spark, args.file, args.data)
@@ -107,11 +121,13 @@ def label(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the table to train on: past texts and fully observed labels."""
     reviews = read_table(spark, args.data, "reviews")
     labelling.rebuild_training_table(reviews, args.book, args.output, args.dates, args.last_day)
+    _name_output(spark, args)
 
 
 def label_follow_ups(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the labelled table that holds the text of each user's next review."""
     labelling.rebuild_follow_up_table(read_table(spark, args.data, "reviews"), args.book, args.output, args.cut_off)
+    _name_output(spark, args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,20 +141,35 @@ def explore(spark: SparkSession, args: Namespace) -> DataFrame:
     return report["significance"].orderBy("ranking")
 
 
+def screen(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write which features are significant and not redundant, to give to train as its inputs."""
+    screen_inputs(_labelled(spark, args), _lexicon(spark, args), args.output)
+    return read_published(spark, args.output).where("chosen").orderBy("feature")
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and evaluate the churn tree, and publish it as the next model version."""
     labelled = _labelled(spark, args)
     lexicon = _lexicon(spark, args)
-    version = training.train_and_publish(labelled, lexicon, args.models, args.run_id, args.max_depth)
+    settings = {"inputs": ModelInputs(args.numeric, args.categorical), "max_bins": args.max_bins}
+    version = training.train_and_publish(labelled, lexicon, args.models, args.run_id, args.max_depth, **settings)
     return version.read("metrics").select("split_name", "n_rows", "accuracy", "auc")
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the newest snapshot by the latest model of a store, or else of the data folder's registry."""
     scores = scoring.publish_scores(_labelled(spark, args), _lexicon(spark, args), _registry(spark, args), args.output)
+    _name_output(spark, args)
     return scoring.preview(scores)
 
 
+def refresh_tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one date's snapshot, label the matured ones, score the new one, and name all three tables."""
+    sources, names = read_sources(spark, args.data), TableNames(*args.views)
+    refresh(sources, _lexicon(spark, args), _registry(spark, args), args.output, args.date, names)
+    return scoring.preview(spark.table(names.scores))
+
+
 def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all stages from raw reviews to published scores."""
     sources = read_sources(spark, args.data)
@@ -194,12 +225,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge, "data output run-id")
     add(load_snapshots, "data book dates", "run-id")
     add(remove_snapshot, "book date")
-    add(label, "data book output dates last-day")
-    add(label_follow_ups, "data book output cut-off")
+    add(label, "data book output dates last-day", "view")
+    add(label_follow_ups, "data book output cut-off", "view")
     add(sql, "data file dates output")
     add(explore, "data labelled output")
-    add(train, "data labelled models", "run-id max-depth")
-    add(score, "data labelled output", "models")
+    add(screen, "data labelled output")
+    add(train, "data labelled models", "run-id max-depth max-bins numeric categorical")
+    add(score, "data labelled output", "models view")
+    add(refresh_tables, "data output date", "models views")
     add(run_all, "data output dates last-day run-id")
     add(stream, "data incoming output", "date dates last-day models").add_argument("job", choices=list(_STREAM_JOBS))
     add(query, "data", "output").add_argument("name", choices=list(all_queries()), metavar="name", help="%(choices)s")

@@ -12,6 +12,7 @@ from lapsewatch.functions.numbers import percent
 from lapsewatch.operators.timeline import (
     HORIZON_DAYS,
     LOOKBACK_DAYS,
+    around_snapshots,
     by_snapshot,
     dated,
     identified,
@@ -184,3 +185,35 @@ def join_spells(spells: DataFrame, last_day: date, gap_days: int = HORIZON_DAYS)
         .withColumn("won_back_on", F.lead("spell_start").over(in_order))
         .drop("spell_no")
     )
+
+
+def defections(reviews: DataFrame, ref_dates: Iterable[date]) -> DataFrame:
+    """Per snapshot and hotel: how many of the past year's guests came back, went elsewhere, or stopped reviewing.
+
+    The rival is the hotel that the most of those who went elsewhere reviewed, the least id among equals. Each user is
+    first reduced to two sets of hotels, so even the busiest account is one row per snapshot.
+    """
+    hotel, is_return = F.col("hotel_id"), F.col("is_return")
+    users = around_snapshots(reviews, ref_dates).groupBy("ref_date", "user_id").agg(
+        F.collect_set(F.when(~is_return, hotel)).alias("before"),
+        F.collect_set(F.when(is_return, hotel)).alias("after"),
+        F.bool_or(is_return).alias("returned"),
+    )
+    guests = users.select("ref_date", "after", "returned", F.explode("before").alias("hotel_id"))
+    guests = guests.withColumn("loyal", F.array_contains("after", hotel))
+    # Every guest counts once without a rival, and one who switched also once for each hotel that they went to.
+    rivals = "explode(array_prepend(if(returned AND NOT loyal, after, array()), NULL)) AS rival"
+    counts = guests.selectExpr("*", rivals).groupBy("ref_date", "hotel_id", "rival", "loyal", "returned").count()
+
+    def n_guests(condition: str) -> Column:
+        return F.expr(f"sum(if(rival IS NULL AND {condition}, count, 0))")
+
+    best = F.expr("min(struct(-count AS fewer, rival)) FILTER (WHERE rival IS NOT NULL)")
+    return counts.groupBy("ref_date", "hotel_id").agg(
+        n_guests("true").alias("n_guests"),
+        n_guests("loyal").alias("n_loyal"),
+        n_guests("returned AND NOT loyal").alias("n_switched"),
+        n_guests("NOT returned").alias("n_churned"),
+        best.rival.alias("rival_hotel_id"),
+        F.nvl(-best.fewer, F.lit(0)).alias("n_to_rival"),
+    )

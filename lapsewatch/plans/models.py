@@ -1,13 +1,20 @@
 """Training the churn tree, and the experiments around it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewatch.columns import LABEL, SCORE
+from lapsewatch.functions.constants import empty_frame
 from lapsewatch.jobs import experiments
 from lapsewatch.jobs.datasets import development_set
 from lapsewatch.jobs.end_to_end import run_all_stages
+from lapsewatch.jobs.screening import screen_inputs
 from lapsewatch.jobs.training import publish_tree, train_and_publish
+from lapsewatch.ml.exact_tree import fit_exact_tree
 from lapsewatch.ml.fitting import fit_tree
 from lapsewatch.ml.inspection import readable_rules
+from lapsewatch.ml.registry import latest_model, stored_registry
+from lapsewatch.ml.splits import with_split
 from lapsewatch.plans import schedule
 from lapsewatch.runtime import scratch_folder
 from lapsewatch.sources.tables import Sources, read_panel_and_lexicon, read_table, read_tables
@@ -30,6 +37,28 @@ def trained_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_publish(*read_panel_and_lexicon(spark, data_dir), scratch_folder(spark)).read("metrics")
 
 
+def screened_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the inputs that screening chooses; every row scored by the published and reloaded tree."""
+    panel, lexicon = read_panel_and_lexicon(spark, data_dir)
+    root = scratch_folder(spark)
+    chosen = screen_inputs(panel, lexicon, f"{root}/screening")
+    if not chosen.names:
+        return empty_frame(spark, f"row_id long, split_name string, {LABEL} int, inputs array<string>, {SCORE} double")
+    train_and_publish(panel, lexicon, f"{root}/models", inputs=chosen)
+    tree = latest_model(stored_registry(spark, f"{root}/models")).tree
+    inputs = F.lit(sorted(tree.columns.names)).alias("inputs")
+    rows = tree.columns.computed(with_split(panel), lexicon)
+    return rows.select("row_id", "split_name", LABEL, inputs, tree.score().alias(SCORE))
+
+
+def exact_churn_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of a class-weighted tree that tries every threshold, published as a model version."""
+    fit, nodes = fit_exact_tree(development_set(*read_panel_and_lexicon(spark, data_dir)))
+    if fit:
+        publish_tree(spark, fit, scratch_folder(spark))
+    return nodes
+
+
 def decision_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted tree as readable rules, with the real guests and churners at each node."""
     training = development_set(*read_panel_and_lexicon(spark, data_dir))

@@ -37,6 +37,11 @@ def return_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.return_survival(*read_tables(spark, data_dir, "reviews", "users"), schedule.LAST_OBSERVED_DAY)
 
 
+def hotel_defection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's loyal, switched and churned guests at every year end, and the rival that won the most."""
+    return retention.defections(read_table(spark, data_dir, "reviews"), schedule.LABELLED_YEAR_ENDS)
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's estimated distinct users over the trailing year, at every month end."""
     return active_user_estimates(read_table(spark, data_dir, "reviews"), schedule.MONTH_ENDS)

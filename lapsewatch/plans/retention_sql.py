@@ -73,3 +73,24 @@ EXACT_ACTIVE_USERS = f"""
 SELECT ref_date, hotel_id, count(*) AS n_reviews, count(DISTINCT user_id) AS n_users
 FROM {snapshots(schedule.MONTH_ENDS)} JOIN {USER_REVIEWS} ON review_date >= ref_date - 365 AND review_date < ref_date
 WHERE hotel_id IS NOT NULL GROUP BY ref_date, hotel_id"""
+
+HOTEL_DEFECTION = f"""
+WITH visits AS MATERIALIZED (
+    SELECT DISTINCT ref_date, user_id, hotel_id, review_date >= ref_date AS is_return
+    FROM {snapshots(schedule.LABELLED_YEAR_ENDS)}
+    JOIN {USER_REVIEWS} ON review_date BETWEEN ref_date - 365 AND ref_date + 365),
+follow_ups AS (SELECT ref_date, user_id, hotel_id AS visited, is_return AS returned FROM visits WHERE is_return),
+guests AS (
+    SELECT ref_date, hotel_id, user_id,
+        CASE WHEN bool_or(visited = hotel_id) THEN 'loyal' WHEN bool_or(returned) THEN 'switched' END AS fate
+    FROM visits LEFT JOIN follow_ups USING (ref_date, user_id)
+    WHERE NOT is_return AND hotel_id IS NOT NULL GROUP BY ALL),
+rivals AS (
+    SELECT ref_date, hotel_id, visited AS rival_hotel_id, count(*) AS n_won
+    FROM guests JOIN follow_ups USING (ref_date, user_id) WHERE fate = 'switched' AND visited IS NOT NULL
+    GROUP BY ref_date, hotel_id, visited
+    QUALIFY 1 = row_number() OVER (PARTITION BY ref_date, hotel_id ORDER BY n_won DESC, visited))
+SELECT ref_date, hotel_id, count(*) AS n_guests, count(*) FILTER (fate = 'loyal') AS n_loyal,
+    count(*) FILTER (fate = 'switched') AS n_switched, count(*) FILTER (fate IS NULL) AS n_churned,
+    rival_hotel_id, coalesce(n_won, 0) AS n_to_rival
+FROM guests LEFT JOIN rivals USING (ref_date, hotel_id) GROUP BY ALL"""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.columns import SCORE
 from lapsewatch.jobs import scoring
+from lapsewatch.jobs.refresh import TableNames, guest_status, refresh
 from lapsewatch.ml import inspection
 from lapsewatch.ml.registry import latest_model
+from lapsewatch.plans import schedule
 from lapsewatch.runtime import materialize, scratch_folder
-from lapsewatch.sources.tables import read_tables
+from lapsewatch.sources.tables import Sources, read_tables
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -19,6 +21,15 @@ def score_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.publish_scores(*_inputs(spark, data_dir), scratch_folder(spark))
 
 
+def periodic_churn_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two yearly refreshes in a row; then the book, labels and scores as SQL users find them by name."""
+    lexicon, registry, *raw = read_tables(spark, data_dir, "sentiment_lexicon", "model_registry", *Sources._fields)
+    root, names = scratch_folder(spark), TableNames(temporary=True)
+    for ref_date in (schedule.CURRENT_SNAPSHOT, schedule.LAST_OBSERVED_DAY):
+        refresh(Sources(*raw), lexicon, registry, root, ref_date, names)
+    return guest_status(spark, names)
+
+
 def score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty guests with the highest churn scores."""
     return scoring.preview(scoring.newest_scores(*_inputs(spark, data_dir)).select("user_id", SCORE))

@@ -1,7 +1,9 @@
 """The scoring queries in DuckDB's SQL."""
 
 from lapsewatch.columns import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
-from lapsewatch.plans.shared_sql import NEWEST, number, roc_areas, with_sentiment
+from lapsewatch.plans import schedule
+from lapsewatch.plans.labels_sql import LABELLED_TABLE_LEAK_FREE
+from lapsewatch.plans.shared_sql import DATED_REVIEWS, NEWEST, feature_book, number, roc_areas, with_sentiment
 
 LATEST_MODEL = "(SELECT * FROM model_registry ORDER BY model_version::HUGEINT DESC LIMIT 1)"
 
@@ -34,6 +36,20 @@ def tree_steps(rows: str, models: str = LATEST_MODEL, lost_inputs: tuple[str, ..
 
 SCORE_LATEST_SNAPSHOT = f"SELECT user_id, score AS churn_score FROM {tree_steps(NEWEST)} WHERE is_leaf"
 
+_UNLABELLED = f"""(
+    SELECT book.*, user_id AS row_id, NULL::INT AS churn,
+        (SELECT max(review_text) FROM {DATED_REVIEWS} own
+         WHERE own.user_id = book.user_id AND own.review_date = book.review_date
+            AND own.review_id IS NOT DISTINCT FROM book.review_id) AS review_text
+    FROM {feature_book([schedule.LAST_OBSERVED_DAY])} book)"""
+
+PERIODIC_CHURN_REFRESH = f"""
+WITH unlabelled AS MATERIALIZED {_UNLABELLED}
+SELECT ref_date, user_id, n_reviews, churn, current_score
+FROM {feature_book([schedule.CURRENT_SNAPSHOT, schedule.LAST_OBSERVED_DAY])}
+LEFT JOIN (SELECT ref_date, user_id, churn FROM ({LABELLED_TABLE_LEAK_FREE})) USING (ref_date, user_id)
+LEFT JOIN (SELECT user_id, score AS current_score FROM {tree_steps("unlabelled")} WHERE is_leaf) USING (user_id)"""
+
 SCORE_PREVIEW = f"{SCORE_LATEST_SNAPSHOT} ORDER BY churn_score DESC, user_id LIMIT 20"
 
 TOP_RISK_GUESTS = f"""

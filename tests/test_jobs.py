@@ -3,21 +3,22 @@
 import sqlite3
 from contextlib import closing
 from datetime import date
+from functools import partial
 
 import pytest
 
 from lapsewatch import cli
 from lapsewatch.columns import SNAPSHOT_KEY
-from lapsewatch.jobs import book, end_to_end, ingest, labelling, run_records, scoring, study
+from lapsewatch.jobs import book, end_to_end, ingest, labelling, refresh, run_records, scoring, study
 from lapsewatch.jobs.dated_sql import dated_query, run_query_file
 from lapsewatch.ml.registry import stored_registry
 from lapsewatch.operators.features import feature_book
-from lapsewatch.plans import labels_sql, quality_sql, schedule, study_sql
+from lapsewatch.plans import labels_sql, quality_sql, schedule, scoring_sql, study_sql
 from lapsewatch.plans.models import churn_end_to_end
 from lapsewatch.sources.keyed import KeyedTable
 from lapsewatch.sources.schemas import FEATURE_BOOK, REVIEW_EXPORTS, REVIEWS, SchemaError
 from lapsewatch.sources.snapshots import SnapshotTable
-from lapsewatch.sources.tables import read_panel_and_lexicon, read_sources, read_table
+from lapsewatch.sources.tables import read_panel_and_lexicon, read_sources, read_table, read_tables
 from lapsewatch.sources.versions import VersionedStore, read_appended, read_published
 from tests.support import Stopped, assert_same_rows, duckdb_result, stop_at_call
 
@@ -53,6 +54,7 @@ def test_importing_a_file_again_adds_no_rows(spark, awkward_dir, tmp_path):
     path = str(tmp_path)
     ingest.import_exports(exports.where("file_name = 'a.csv'"), path)
     ingest.import_exports(exports, path)
+    ingest.import_exports(exports.withColumn("record_id", exports.record_id + 1000), path)
     records = ingest.import_exports(exports, path)
     assert_same_rows(ingest.imported_reviews(spark, path), records.where("status = 'ok'").drop("record_id", "status"))
     quarantine = read_appended(spark, path, {**REVIEW_EXPORTS, "reason": "string"}, "quarantine")
@@ -83,6 +85,34 @@ def test_merging_ignores_the_order_of_batches_repeats_and_stops(spark, sources,
     assert_same_rows(read_appended(spark, f"{path}/quarantine", REVIEWS), keyless)
 
 
+def test_a_year_that_has_grown_is_merged_without_counting_its_old_rows_again(sources, awkward_dir, tmp_path):
+    ingest.merge_by_year(sources.reviews.distinct().where("pmod(hash(*), 3) = 0"), str(tmp_path))
+    merged = ingest.merge_by_year(sources.reviews, str(tmp_path))
+    assert_same_rows(merged, duckdb_result(awkward_dir, quality_sql.MERGE_REVIEW_BATCHES))
+
+
+@pytest.mark.parametrize("ending", ["; -- it's done", ";\n/* a; b */ ;\n-- c\n", " -- no semicolon"])
+def test_a_query_may_end_in_comments(sources, ending):
+    assert dated_query(f"SELECT '; --' -- why;\n{ending}", sources._asdict(), DATES[0]).collect() == [("; --",)]
+
+
+def test_a_refresh_moves_its_names_only_when_whole_and_can_be_repeated(spark, sources, awkward_dir, tmp_path):
+    names = refresh.TableNames("our_book", "our_labels", "our_scores")
+    fixed = read_tables(spark, awkward_dir, "sentiment_lexicon", "model_registry")
+    run = partial(refresh.refresh, sources, *fixed, str(tmp_path), names=names)
+    run(date(2001, 12, 31))
+    assert [spark.sql(f"SELECT * FROM {name}").toArrow().shape for name in names[:3]] == [(0, 24), (0, 26), (0, 2)]
+    run(schedule.CURRENT_SNAPSHOT)
+    before = refresh.guest_status(spark, names).toArrow()
+    with stop_at_call(refresh, "publish_scores", 1), pytest.raises(Stopped):
+        run(schedule.LAST_OBSERVED_DAY)
+    assert_same_rows(refresh.guest_status(spark, names), before)
+    expected = duckdb_result(awkward_dir, scoring_sql.PERIODIC_CHURN_REFRESH)
+    for _ in range(2):
+        run(schedule.LAST_OBSERVED_DAY)
+        assert_same_rows(refresh.guest_status(spark, names), expected)
+
+
 def test_an_analysts_query_may_use_ctes_braces_and_a_closing_semicolon(spark, sources):
     text = "WITH named AS (SELECT * FROM users WHERE user_id RLIKE 'g[0-9]{2}') SELECT :ref_date, '{é}' FROM named;\n"
     assert set(dated_query(text, sources._asdict(), "2024-02-29").collect()) == {(date(2024, 2, 29), "{é}")}
@@ -172,8 +202,8 @@ def test_the_command_line_runs_each_stage_alone_starting_from_an_sqlite_file(spa
         f"import-sqlite --file {file}",
         f"load-snapshots --book {tmp_path}/book {dates}",
         f"label --book {tmp_path}/book --output {tmp_path}/labelled {dates} --last-day 2026-12-31",
-        f"train {stored}",
-        f"score {stored} --output {tmp_path}/scores",
+        f"train {stored} --numeric sentiment recency_days --categorical city --max-bins 64",
+        f"score {stored} --output {tmp_path}/scores --view scores_by_command",
         f"stream snapshot --incoming {data}/reviews.parquet --output {tmp_path}/live --date 2025-12-31",
         f"query recency_features --output {tmp_path}/recency",
     ):
@@ -181,6 +211,7 @@ def test_the_command_line_runs_each_stage_alone_starting_from_an_sqlite_file(spa
 
     labelled = read_published(spark, f"{tmp_path}/labelled")
     assert_same_rows(labelled, duckdb_result(tiny_dir, labels_sql.LABELLED_TABLE_LEAK_FREE))
+    assert_same_rows(spark.table("scores_by_command"), read_published(spark, f"{tmp_path}/scores"))
     assert read_published(spark, f"{tmp_path}/scores").count() == labelled.where("year(ref_date) = 2025").count()
     loaded = SnapshotTable(spark, f"{tmp_path}/book").read(["2025-12-31"])
     assert_same_rows(KeyedTable(spark, f"{tmp_path}/live", FEATURE_BOOK, SNAPSHOT_KEY).read(), loaded)

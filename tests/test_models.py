@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import MODEL_INPUTS, NUMERIC_INPUTS
 from lapsewatch.jobs import experiments
 from lapsewatch.jobs.datasets import development_set, write_splits
-from lapsewatch.jobs.training import train_and_publish
+from lapsewatch.jobs.scoring import newest_scores
+from lapsewatch.jobs.training import publish_tree, train_and_publish
 from lapsewatch.ml import clustering, splits
+from lapsewatch.ml.balancing import oversampled
+from lapsewatch.ml.exact_tree import fit_exact_tree
 from lapsewatch.ml.fitting import fit_tree, with_probability
+from lapsewatch.ml.inputs import ModelInputs
 from lapsewatch.ml.inspection import compare_versions
 from lapsewatch.ml.logistic import fit_logistic
 from lapsewatch.ml.preparation import Preparation
@@ -25,7 +29,7 @@ from lapsewatch.plans import datasets, datasets_sql, models, scoring_sql, study_
 from lapsewatch.sources.schemas import SchemaError
 from lapsewatch.sources.tables import read_panel_and_lexicon, read_table
 from lapsewatch.sources.versions import VersionedStore, read_published
-from tests.support import assert_same_rows, duckdb_result, pairwise_auc
+from tests.support import assert_same_rows, duckdb_result, made_up_panel, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -243,10 +247,121 @@ def test_the_logistic_weights_are_where_the_gradient_vanishes(spark, request, tm
     assert scores == pytest.approx(probability.drop(labels.index).to_dict(), rel=1e-9)
 
 
-def test_a_wide_logistic_model_reaches_the_same_minimum_through_mllib(awkward):
-    training = development_set(*awkward)
-    newton, lbfgs = (fit_logistic(training, 0.01, max_newton_features) for max_newton_features in (1000, 0))
-    assert lbfgs.converged and lbfgs.weights == pytest.approx(newton.weights, abs=1e-5)
+def test_a_wide_logistic_model_with_a_fractional_median_is_fitted_just_as_exactly(spark, awkward):
+    categories = {"hotel_name": "pmod(hash(id), 3000)", "age_group": "pmod(hash(id, 1), 60)", "user_gender": "id % 3"}
+    churn = "int(pmod(hash(id, 2), 10) < if(id % 6 > 3, 6, 1))"
+    panel = made_up_panel(spark, 6000, n_reviews="if(id % 6 < 4, id % 6 + 1, NULL)", churn=churn, **categories)
+    training = development_set(panel, awkward[1])
+    model = fit_logistic(training)
+
+    rows = training.points.toPandas()
+    matrix = np.zeros((len(rows), len(model.weights)))
+    matrix[:, :6] = np.stack(rows.numbers)
+    np.put_along_axis(matrix, np.stack(rows.slots)[:, :3] + 6, 1, axis=1)
+    errors = 1 / (1 + np.exp(-(matrix @ model.weights + model.intercept))) - rows.churn
+    gradient = matrix.T @ errors / len(rows) + 0.001 * np.array(model.weights)
+    assert len(model.weights) > 2000 and 0.5 in matrix[:, 5]
+    assert model.converged and np.abs(gradient).max() < 1e-11 and model.iterations < 50
+    assert not fit_logistic(training, max_passes=2).converged
+
+
+def test_rows_filled_with_a_fractional_median_are_scored_as_they_were_trained(spark, awkward):
+    counts = "if(id % 6 < 4, id % 6 + 1, NULL)"
+    panel = made_up_panel(spark, 150, n_reviews=counts, churn=f"int(nvl({counts}, 3) = 3)")
+    training = development_set(panel, awkward[1])
+    assert training.points.where(fit_tree(training).tree.score() != F.col("churn")).count() == 0
+
+
+def test_every_nodes_score_is_its_churn_share_in_the_balanced_data(spark, data_dir):
+    training = development_set(*read_panel_and_lexicon(spark, data_dir))
+    numbers = {row.feature: row.feature_no for row in training.preparation.feature_table().collect()}
+    with training.vectors(oversampled) as examples:
+        labels, matrix = map(np.array, zip(*[(row.label, row.features.toArray()) for row in examples.rows.collect()]))
+    for path in fit_tree(training).tree.paths():
+        here = np.ones(len(labels), bool)
+        for node, child in zip(path, path[1:]):
+            name = node.feature if node.category is None else f"{node.feature}={node.category}"
+            here &= (matrix[:, numbers[name]] <= node.threshold) == (child.node_id == node.left_node)
+        assert path[-1].score == pytest.approx(labels[here].mean())
+
+
+def exact_tree_by_brute_force(matrix, labels):
+    weights = 1 / labels.map(labels.value_counts()).to_numpy()
+    churned, values = labels.to_numpy(), {name: matrix[name].to_numpy() for name in sorted(matrix)}
+
+    def share(rows):
+        return weights[rows] @ churned[rows] / weights[rows].sum()
+
+    def impurity(rows):
+        return weights[rows].sum() * 2 * share(rows) * (1 - share(rows))
+
+    def nodes(node_id, rows):
+        cuts = []
+        for name, column in values.items() if node_id < 32 else ():
+            distinct = np.unique(column[rows])
+            for low, high in zip(distinct, distinct[1:]):
+                sides = rows[column[rows] <= low], rows[column[rows] > low]
+                gain = (impurity(rows) - sum(map(impurity, sides))) / weights[rows].sum()
+                cuts.append((gain, name, (low + high) / 2, sides))
+        top = max((cut[0] for cut in cuts), default=0)
+        leaf = (0, None, None, ())
+        _, name, threshold, sides = next(cut for cut in cuts if cut[0] >= top - 1e-9) if top > 1e-9 else leaf
+        yield node_id, name, threshold, len(rows), churned[rows].sum(), share(rows)
+        for child, side in enumerate(sides):
+            yield from nodes(2 * node_id + child, side)
+
+    return sorted(nodes(1, np.arange(len(labels))))
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
+def test_the_exact_tree_equals_brute_force_and_scores_after_reloading(at_scale, request, folder, tmp_path):
+    folder = request.getfixturevalue(folder)
+    training = development_set(*read_panel_and_lexicon(at_scale, folder))
+    labels = pd.Series(dict(training.points.select("row_id", "churn").collect()))
+    fit, nodes = fit_exact_tree(training)
+    expected = exact_tree_by_brute_force(dense_matrix(folder).loc[labels.index], labels)
+    assert [tuple(row) for row in sorted(nodes.collect())] == [pytest.approx(node) for node in expected]
+
+    publish_tree(at_scale, fit, str(tmp_path))
+    leaf = latest_model(stored_registry(at_scale, str(tmp_path))).tree.leaf()
+    reached = dict(training.points.groupBy(leaf.node_id + 1).count().collect())
+    assert reached == {node[0]: node[3] for node in expected if node[1] is None}
+
+
+def test_there_is_no_exact_tree_without_both_classes(spark, awkward):
+    fit, nodes = fit_exact_tree(development_set(made_up_panel(spark, 9, churn="0"), awkward[1]))
+    assert fit is None and nodes.count() == 0
+
+
+@pytest.mark.parametrize("inputs", [(["tenure_days"], ["city"]), (["n_hotels"], []), ([], ["country", "city"])])
+def test_a_tree_trains_reloads_and_scores_on_the_callers_inputs_alone(spark, awkward, tmp_path, inputs):
+    inputs, (panel, lexicon) = ModelInputs(*inputs), awkward
+    panel = panel.select("row_id", "ref_date", "user_id", "churn", *inputs.names)
+    version = train_and_publish(panel, lexicon, str(tmp_path), inputs=inputs)
+    registry = stored_registry(spark, str(tmp_path))
+    rescored = newest_scores(panel.drop("churn"), lexicon, registry).select("row_id", "churn_score")
+    assert latest_model(registry).tree.columns.names == inputs.names
+    assert_same_rows(rescored, version.read("scores").where("split_name = 'oot'").select(rescored.columns))
+
+
+def test_unfit_input_lists_are_refused(awkward, tmp_path):
+    for inputs, complaint in [
+        ((["churn"], []), "cannot be an input"),
+        (([], []), "at least one"),
+        ((["height"], []), "height is missing"),
+        ((["city"], ["n_hotels"]), "city is string.*n_hotels is bigint"),
+    ]:
+        with pytest.raises(ValueError, match=complaint):
+            train_and_publish(*awkward, str(tmp_path), inputs=ModelInputs(*inputs))
+
+
+def test_screening_feeds_the_significant_and_not_redundant_features_to_training(spark, large_dir):
+    significant = f"SELECT feature FROM ({study_sql.EXPLORATORY_ANALYSIS}) WHERE significant"
+    redundant = f"SELECT feature FROM ({study_sql.REDUNDANT_FEATURE_PRUNING}) WHERE status = 'redundant'"
+    chosen = sorted(duckdb_result(large_dir, f"{significant} EXCEPT {redundant}")["feature"].to_pylist())
+    scores = models.screened_model_training(spark, large_dir).toPandas()
+    assert set(map(tuple, scores.inputs)) == {tuple(chosen)} and scores.churn_score.nunique() <= 32
+    assert all(pairwise_auc(rows) > 0.72 for _, rows in scores.groupby("split_name"))
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
@@ -271,6 +386,11 @@ def test_few_distinct_points_get_a_cluster_each(spark, n_points):
     assert clusters.count() == n_points and members.where("distance > 1e-9").count() == 0
 
 
+def test_a_centre_without_members_starts_again_at_the_farthest_point(spark):
+    points = spark.createDataFrame([([x], 1) for x in (0.0, 1.0, 10.0, 11.0, 50.0)], "point array<double>, count long")
+    assert sorted(clustering.settle(points, [[5.0], [-900.0]], k=3)) == [[0.5], [10.5], [50.0]]
+
+
 def test_a_long_registry_is_compared_page_by_page(spark, awkward_dir, awkward):
     rows = with_sentiment(newest_rows(awkward[0]), awkward[1])
     registry = read_table(spark, awkward_dir, "model_registry")
