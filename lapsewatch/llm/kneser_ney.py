@@ -26,8 +26,12 @@ from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.staging import corpus_bytes, staged, stored
 from lapsewatch.llm.word_classes import BEGIN, END, TOKEN_BITS, TOKEN_MASK, frequent_words, ngrams, tokenize
+from lapsewatch.runtime import estimated_bytes
 
 SHARD_WEIGHTS = 1 << 20
+MIN_SHARDS = 16
+# The model is copied to a further lane only for this many more bytes of corpus per weight.
+_LANE_BYTES_PER_WEIGHT = 32
 _DOCUMENT_BITS = 15
 MAX_ORDER = (63 - _DOCUMENT_BITS) // TOKEN_BITS
 # Weights are whole multiples of a small unit, so their sums do not depend on the order of adding.
@@ -151,6 +155,18 @@ def _count_parcels(texts: DataFrame, order: int, vocabulary: list[bytes], n_shar
     return texts.mapInArrow(deal, _PARCEL_DDL)
 
 
+def _layout(docs: DataFrame, n_weights: int) -> tuple[int, int]:
+    """The number of shards of the model, and of lanes of documents. A task joins one shard with one lane.
+
+    Every shard adds a partial sum to every document, so only the size of the model adds shards. A corpus that is large
+    beside the model gets its further tasks from lanes, each with a copy of the model.
+    """
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(MIN_SHARDS, math.ceil(n_weights / SHARD_WEIGHTS))
+    worth_a_copy = estimated_bytes(docs) // (_LANE_BYTES_PER_WEIGHT * max(n_weights, 1))
+    return n_shards, max(1, min(n_tasks // n_shards, worth_a_copy))
+
+
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``n_words`` and the ``perplexity`` of the whole text, its end included.
 
@@ -159,8 +175,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its shard with at most one entry per document.
     """
     order, vocabulary, weights = model
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(weights.count() / SHARD_WEIGHTS), n_tasks)
+    n_shards, n_lanes = _layout(docs, weights.count())
     openings = [sum(BEGIN << place * TOKEN_BITS for place in range(n)) for n in range(1, order)]
     short = weights.where((F.col("gram") <= TOKEN_MASK) | F.col("gram").isin(openings))
     fixed = dict(short.groupBy("gram").sum("weight").collect())
@@ -172,7 +187,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The shard's weights come first and are kept; the counts then stream past them."""
         known = values = np.zeros(0, np.int64)
-        parcels = (row for batch in batches for row in zip(*map(python_values, batch.columns[1:])))
+        parcels = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
         for are_weights, group in groupby(parcels, lambda parcel: parcel[0] is None):
             if are_weights:
                 parts = (unpack_columns(content) for _, content in group)
@@ -193,9 +208,11 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield pa.record_batch([np.cumsum(*unpack_columns(doc_ids)), *totals], ["doc_id", "weight", "n"])
 
     texts = corpus_bytes(docs).dropna(subset="doc_id")
-    parcels = _count_parcels(texts, order, vocabulary, n_shards)
-    parcels = parcels.union(_weight_parcels(weights.where(F.col("gram") > TOKEN_MASK), n_shards))
-    by_shard = parcels.repartitionById(n_shards, "shard").sortWithinPartitions(F.col("doc_ids").isNotNull())
+    counted = _count_parcels(texts, order, vocabulary, n_shards).withColumn("lane", F.spark_partition_id() % n_lanes)
+    weighed = _weight_parcels(weights.where(F.col("gram") > TOKEN_MASK), n_shards)
+    parcels = counted.union(weighed.selectExpr("*", f"explode(sequence(0, {n_lanes - 1}))"))
+    by_shard = parcels.repartitionById(n_shards * n_lanes, F.col("lane") * n_shards + F.col("shard"))
+    by_shard = by_shard.select("doc_ids", "content").sortWithinPartitions(F.col("doc_ids").isNotNull())
     shares = by_shard.mapInArrow(join_shard, "doc_id long, weight long, n long").withColumn("n_texts", F.lit(0))
     totals = shares.union(texts.selectExpr("doc_id", "0", "0", "1")).groupBy("doc_id")
     perplexity = F.expr(f"if(sum(n) > sum(n_texts), exp(-{_UNIT} * sum(weight) / sum(n)), NULL) AS perplexity")

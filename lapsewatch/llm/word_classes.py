@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import offsets_of, owners_of, ranges
 from lapsewatch.llm.batches import flat_bytes, sizes_of, slices
+from lapsewatch.llm.staging import stored
 from lapsewatch.llm.words import WHITE_SPACE, split_words
 
 TOKEN_BITS = 12
@@ -41,7 +42,7 @@ def frequent_words(texts: DataFrame, min_count: int) -> list[bytes]:
 
     totals = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     commonest = totals.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(MAX_WORDS)
-    return [bytes(row.word) for row in commonest.collect()]
+    return [bytes(word) for word, _ in sorted(stored(commonest).collect(), key=lambda row: (-row.n, row.word))]
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

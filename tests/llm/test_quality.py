@@ -29,6 +29,15 @@ def test_perplexities_follow_the_recursive_definition(at_scale, tiny_dir, order)
     assert dict(tuples(scored, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-6)
 
 
+def test_lanes_do_not_change_a_perplexity(spark, data_dir):
+    session = spark.newSession()
+    model = train_language_model(corpus(session, [(1, "the of and the a of the and to " * 9)]))
+    docs = read_input(session, data_dir, "documents").repartition(5)
+    in_one_lane = tuples(perplexities(docs, model))
+    session.conf.set("spark.sql.shuffle.partitions", "48")
+    assert tuples(perplexities(docs, model)) == in_one_lane
+
+
 def test_loops_are_marked_within_a_text_only():
     marked = token_lists([(1, "a a"), (2, "a a a a b a"), (3, ""), (4, "a")], [b"a"], True)
     assert [[token == UNKNOWN for token in text] for text in marked] == [[0, 0], [0, 0, 1, 1, 0, 0], [], [0]]
