@@ -9,12 +9,13 @@
 5. The repeated stretches go back to all places of their excerpts, and are united per document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arrays import bind
 from lapsewatch.llm.arrays import run_totals
 from lapsewatch.llm.batches import slices, whole_groups
 from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, repeated_windows
@@ -32,6 +33,15 @@ def _text_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc")
 
 
+def _for_each(items: str, cut: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``cut`` to the row's ``bytes`` and each item. Unbound, a long text would be copied once per item."""
+    return bind(F.col("bytes"), then=lambda text: F.transform(items, lambda item: cut(text, item)))
+
+
+def _between(text: Column, start: Column, end: Column) -> Column:
+    return F.substring(text, start + 1, end - start)
+
+
 @staged
 def _shared_places(texts: DataFrame, window: int, reach: int) -> DataFrame:
     """The places of all excerpts whose route occurs more than once."""
@@ -52,9 +62,13 @@ def _distinct_excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc", "start", "size", "lead", "route")).alias("first")
     distinct = places.groupBy("digest").agg(F.sum("copies").alias("copies"), first)
     wanted = distinct.groupBy("first.doc").agg(F.collect_list(F.struct("digest", "copies", "first")).alias("wanted"))
-    excerpts = texts.join(stored(wanted).hint("shuffle_hash"), "doc").select("bytes", F.inline("wanted"))
-    body = F.expr("substring(bytes, first.start + 1, first.size) AS body")
-    return excerpts.select("digest", "first.route", "first.lead", "copies", body)
+
+    def excerpt(text: Column, item: Column) -> Column:
+        place = item["first"]
+        body = _between(text, place.start, place.start + place.size)
+        return F.struct(item.digest, place.route, place.lead, item.copies, body.alias("body"))
+
+    return texts.join(stored(wanted).hint("shuffle_hash"), "doc").select(F.inline_outer(_for_each("wanted", excerpt)))
 
 
 def _finer_excerpts(excerpts: DataFrame, window: int, reach: int) -> DataFrame:
@@ -138,9 +152,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, max_route_excerpts: int
     Equal excerpts are recognised by 128-bit digests. ``max_route_excerpts`` bounds what a task must hold at once;
     it never changes the result.
     """
-    kept = "array_join(transform(gaps, gap -> string(substring(bytes, gap.start + 1, gap.end - gap.start))), '')"
-    rows = _with_spans(docs, [doc_id()], min_bytes, max_route_excerpts)
-    return rows.selectExpr("carried.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", f"binary({kept}) AS kept")
+    parts = _for_each("gaps", lambda text, gap: _between(text, gap.start, gap.end).cast("string"))
+    rows = _with_spans(docs, [doc_id()], min_bytes, max_route_excerpts).withColumn("kept", F.array_join(parts, ""))
+    return rows.selectExpr("carried.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "binary(kept) AS kept")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -150,21 +164,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     one without repeats stays as it is, also if its text is null or empty.
     """
 
-    def character_edge(place: Column, step: int) -> Column:
+    def character_edge(text: Column, place: Column, step: int) -> Column:
         edge = place + 3 * step
         for distance in (2, 1, 0):
             at = place + distance * step
-            continues = F.substring(F.col("bytes"), at + 1, F.lit(1)).between(b"\x80", b"\xbf")
+            continues = _between(text, at, at + 1).between(b"\x80", b"\xbf")
             edge = F.when(continues, edge).otherwise(at)
         return edge
 
-    def characters(gap: Column) -> Column:
-        start, end = character_edge(gap.start, 1), character_edge(gap.end, -1)
-        return F.substring(F.col("bytes"), start + 1, end - start).cast("string")
+    def characters(text: Column, gap: Column) -> Column:
+        return _between(text, character_edge(text, gap.start, 1), character_edge(text, gap.end, -1)).cast("string")
 
     # The other columns travel inside a struct, so that their names cannot clash with the working columns.
     others = [docs[no] for no, name in enumerate(docs.columns) if name != "text"]
     rows = _with_spans(docs, [*others, docs.text.isNotNull().alias("text")], min_bytes, MAX_ROUTE_EXCERPTS)
-    left = F.when(F.col("carried.text"), F.array_join(F.transform("gaps", characters), ""))
+    left = F.when(F.col("carried.text"), F.array_join(_for_each("gaps", characters), ""))
     rows = rows.withColumn("left", left).where((F.size("spans") == 0) | F.col("left").rlike(r"\S"))
     return rows.select([(F.col("left") if name == "text" else rows.carried[name]).alias(name) for name in docs.columns])
