@@ -2,8 +2,15 @@
 
 Every stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so a
 failure costs at most one stage. ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+All stages but the last return the columns that they were given, whatever their names. Texts of any length are
+handled whole, and an empty table gives an empty table. Each stage says what it does with null and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,33 +23,46 @@ from lapsewatch.llm.queries import PIECE_MODEL, read_input
 from lapsewatch.llm.repeats import remove_repeats
 from lapsewatch.llm.staging import stored
 from lapsewatch.llm.vocabularies import tokenizer_path
+from lapsewatch.session import build_session
 
 # Short enough for any passage of fifty words, and longer than a sentence that recurs by chance.
 MIN_REPEAT_BYTES = 200
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a language model of the well-labelled ones finds far too surprising."""
+    """Drop the documents that a language model of the well-labelled ones finds far too surprising.
+
+    Rows without an id or without words go too. A null ``lang`` is a language. Rows that share an id share a verdict.
+    """
     return drop_low_quality(docs, trusted_documents(docs, read_input(spark, sf_dir, "labels")))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies, the one with the least id.
+
+    Rows without an id or without words stay. Of rows that share an id, at most one does.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that still occurs twice."""
+    """Cut out every long passage that still occurs twice, and drop the documents that this leaves blank.
+
+    Null and empty texts stay as they are. Ids play no part, so a repeated row repeats its own passages.
+    """
     return remove_repeats(docs, MIN_REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item."""
+    """Drop the documents that quote ten words in a row of a benchmark item.
+
+    Null and empty texts stay. Rows without an id go, and rows that share an id share a verdict.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"), window=10)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every remaining document into its token ids."""
+    """Turn every remaining row, whatever its id, into its token ids. A null or empty text has none."""
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL)).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -61,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its result to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("data", help="folder with documents, labels and benchmark, each as <table>.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
