@@ -1,22 +1,24 @@
 """Merging one sequence of symbols by an agenda of adjacent pairs, in O(n log n) time."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping
 from heapq import heapify, heappop, heappush
 
 
-def merge_by_agenda(symbols: Iterable[str], priority: Callable[[str, str], float | None]) -> list[str]:
-    """Join the adjacent pair of the lowest ``priority``, the leftmost among equals, until no pair has one.
+def merge_by_agenda(symbols: Iterable[str], priorities: Mapping[str, float], seam: str = "") -> list[str]:
+    """Join the adjacent pair of the lowest priority, the leftmost among equals, until no pair has one.
+
+    A pair is listed in ``priorities`` as its two symbols with ``seam`` between them.
 
     The symbols form a linked list. An entry of the agenda is stale, and skipped, once either of its symbols has
     taken part in another merge; the joint length that it recorded tells.
     """
-    symbols = list(symbols)
+    symbols, priority = list(symbols), priorities.get
     end = len(symbols)
     following, preceding = list(range(1, end + 1)), list(range(-1, end))
     agenda = [
         (rank, left, len(first) + len(second))
         for left, (first, second) in enumerate(zip(symbols, symbols[1:]))
-        if (rank := priority(first, second)) is not None
+        if (rank := priority(f"{first}{seam}{second}")) is not None
     ]
     heapify(agenda)
     while agenda:
@@ -28,8 +30,8 @@ def merge_by_agenda(symbols: Iterable[str], priority: Callable[[str, str], float
         symbols[right] = ""
         before, after = preceding[left], following[right]
         following[left], preceding[after] = after, left
-        if before >= 0 and (rank := priority(symbols[before], merged)) is not None:
+        if before >= 0 and (rank := priority(f"{symbols[before]}{seam}{merged}")) is not None:
             heappush(agenda, (rank, before, len(symbols[before]) + length))
-        if after < end and (rank := priority(merged, symbols[after])) is not None:
+        if after < end and (rank := priority(f"{merged}{seam}{symbols[after]}")) is not None:
             heappush(agenda, (rank, left, length + len(symbols[after])))
     return [symbol for symbol in symbols if symbol]

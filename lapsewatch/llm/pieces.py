@@ -36,8 +36,8 @@ class PieceCodec:
         codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
 
     def _encode_pretoken(self, pretoken: str) -> bytes:
-        model, priority_of, ids = self._model, self._priorities.get, array("i")
-        for symbol in merge_by_agenda(pretoken, lambda left, right: priority_of(left + right)):
+        model, ids = self._model, array("i")
+        for symbol in merge_by_agenda(pretoken, self._priorities):
             if symbol in model.ids:
                 ids.append(model.ids[symbol])
             elif model.byte_ids:
@@ -79,12 +79,11 @@ class PieceCodec:
     def check(self, batch: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, decoded: list[str] | None) -> None:
         """Raise unless the library gives the same ids, and the same ``decoded`` texts, for the whole batch."""
         library = self._model.library
-        expected = library.encode(python_values(batch["text"]), num_threads=1)
-        wrong = [ids[start:end].tolist() != theirs for start, end, theirs in zip(offsets, offsets[1:], expected)]
-        if decoded is not None and not any(wrong):
-            wrong = [ours != library.decode(theirs) for ours, theirs in zip(decoded, expected)]
-        if any(wrong):
-            raise ValueError(f"the sentencepiece library disagrees on document {batch['doc_id'][wrong.index(True)]}")
+        for row, text in enumerate(python_values(batch["text"])):
+            expected = library.encode(text, out_type="numpy")
+            same_ids = np.array_equal(ids[offsets[row] : offsets[row + 1]], expected)
+            if not same_ids or decoded is not None and decoded[row] != library.decode(expected):
+                raise ValueError(f"the sentencepiece library disagrees on document {batch['doc_id'][row]}")
 
 
 def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False, check: bool = True) -> DataFrame:

@@ -26,6 +26,8 @@ from lapsewatch.llm.words import Memo, split_pretokens
 MAX_ROUNDS = 512
 _N_CODE_POINTS = 0x110000
 _NO_RANK = (1 << 31) - 1
+# Half of a surrogate pair, which no text can hold.
+_SEAM = "\ud800"
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -40,7 +42,7 @@ class MergeTable:
     """Ranked merges over symbol numbers: a character is its code point, and longer symbols follow."""
 
     def __init__(self, ranks: Mapping[tuple[str, str], int]):
-        self._rank_of = ranks
+        self._rank_of = {_SEAM.join(pair): rank for pair, rank in ranks.items()}
         longer = {}
 
         def number(symbol: str) -> int:
@@ -65,7 +67,7 @@ class MergeTable:
         counts[usual] = self._merge_in_rounds(symbols[np.repeat(usual, counts)], counts[usual])
         for index in np.flatnonzero(~usual):
             run = text[cuts[index] : cuts[index + 1]]
-            counts[index] = len(merge_by_agenda(run, lambda *pair: self._rank_of.get(pair)))
+            counts[index] = len(merge_by_agenda(run, self._rank_of, _SEAM))
         return sums(counts, np.searchsorted(cuts, bounds))
 
     def _merge_in_rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:

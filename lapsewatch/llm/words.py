@@ -59,7 +59,11 @@ def split_pretokens(texts: pa.Array, may_cut: np.ndarray) -> Words:
 
 
 class Memo:
-    """Remembers what a batch function gave for recent pre-tokens, in about ``MEMO_BYTES`` of memory."""
+    """Remembers what a batch function gave for pre-tokens, in about ``MEMO_BYTES`` of memory.
+
+    Common words turn up early, so a full memo keeps what it has. It starts afresh only when most of a batch is new
+    to it, as happens when the language changes.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable]):
         self._compute = compute
@@ -68,14 +72,19 @@ class Memo:
 
     def __call__(self, distinct: pa.Array) -> list:
         """The function's value for each pre-token."""
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
         pretokens = python_values(distinct)
-        if new := [pretoken for pretoken in pretokens if pretoken not in known]:
-            known.update(zip(new, self._compute([pretoken.decode() for pretoken in new]), strict=True))
+        values = list(map(self._known.get, pretokens))
+        new = [pretoken for pretoken, value in zip(pretokens, values) if value is None]
+        if not new:
+            return values
+        computed = list(self._compute([pretoken.decode() for pretoken in new]))
+        if self._size > MEMO_BYTES and 2 * len(new) > len(pretokens):
+            self._known, self._size = {}, 0
+        if self._size <= MEMO_BYTES:
+            self._known.update(zip(new, computed, strict=True))
             self._size += _MEMO_ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return list(map(known.__getitem__, pretokens))
+        missing = iter(computed)
+        return [next(missing) if value is None else value for value in values]
 
 
 def spell_out(words: Words, packed_ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
