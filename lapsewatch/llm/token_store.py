@@ -5,9 +5,10 @@ Only the narrow catalog is shuffled again, into index parts of a bounded size. `
 """
 
 import math
+import os
 from array import array
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from lapsewatch.runtime import scratch_scope
 from lapsewatch.sources import files
 
 _SHARDS_PER_RANGE = 100_000
+_PRETOKENS_PER_CALL = 200
 _PLACES = "doc_id long, shard long, offset long, n_tokens long"
 
 
@@ -34,14 +36,33 @@ class BatchEncoder:
     """Encodes with the tokenizers library, each distinct pre-token once where the vocabulary allows that."""
 
     def __init__(self, content: bytes):
+        # A task has one core, so the library is kept from starting threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = byte_level_cuts(content) if is_plain_byte_level(content) else np.zeros((256, 256), bool)
-        self._memo = Memo(lambda texts: map(self._encode_text, texts))
-
-    def _encode_text(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if is_plain_byte_level(content):
+            self._may_cut, self._memo = byte_level_cuts(content), Memo(self._encode_pretokens)
+            # A byte-level token is written with one character per byte.
+            sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
+            added = self._tokenizer.get_added_tokens_decoder()
+            sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
+            self._token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
+        else:
+            self._may_cut, self._memo = np.zeros((256, 256), bool), Memo(self._encode_texts)
+
+    def _encode_texts(self, texts: list[str]) -> Iterator[bytes]:
+        return (array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts)
+
+    def _encode_pretokens(self, pretokens: list[str]) -> Iterator[bytes]:
+        """Many pre-tokens go to the library in one call. Their ids are told apart by the bytes that they cover."""
+        ids = array("i")
+        for portion in batched(pretokens, _PRETOKENS_PER_CALL):
+            (encoded,) = self._tokenizer.encode_batch_fast([portion], is_pretokenized=True, add_special_tokens=False)
+            ids.fromlist(encoded.ids)
+        bounds = offsets_of([len(pretoken.encode()) for pretoken in pretokens])
+        cuts, packed = ids.itemsize * np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids.tobytes()
+        return (packed[start:end] for start, end in pairwise(cuts.tolist()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their offsets."""
