@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.arrays import look_up, mix, run_offsets, sums
 from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.packing import pack_columns, unpack_columns
-from lapsewatch.llm.staging import corpus_bytes, staged, stored
+from lapsewatch.llm.staging import corpus_bytes, staged, stored, text_or_empty
 from lapsewatch.llm.word_classes import BEGIN, END, TOKEN_BITS, TOKEN_MASK, frequent_words, ngrams, tokenize
 from lapsewatch.runtime import estimated_bytes
 
@@ -167,12 +167,11 @@ def _layout(docs: DataFrame, n_weights: int) -> tuple[int, int]:
     return n_shards, max(1, min(n_tasks // n_shards, worth_a_copy))
 
 
-def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``n_words`` and the ``perplexity`` of the whole text, its end included.
+def _weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``doc_id``, the ``weight`` and number ``n`` of its predicted tokens, and its ``n_texts``.
 
-    A text that is null or has no words has no perplexity. Rows that share an id are scored as one document, and rows
-    without an id are left out. An n-gram is counted per document before it is sent, so a very frequent one weighs on
-    its shard with at most one entry per document.
+    An n-gram is counted per document before it is sent, so a very frequent one weighs on its shard with at most one
+    entry per document.
     """
     order, vocabulary, weights = model
     n_shards, n_lanes = _layout(docs, weights.count())
@@ -215,5 +214,34 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by_shard = by_shard.select("doc_ids", "content").sortWithinPartitions(F.col("doc_ids").isNotNull())
     shares = by_shard.mapInArrow(join_shard, "doc_id long, weight long, n long").withColumn("n_texts", F.lit(0))
     totals = shares.union(texts.selectExpr("doc_id", "0", "0", "1")).groupBy("doc_id")
+    return totals.agg(*[F.sum(name).alias(name) for name in ("weight", "n", "n_texts")])
+
+
+def _as_perplexities(weight_sums: DataFrame) -> DataFrame:
     perplexity = F.expr(f"if(sum(n) > sum(n_texts), exp(-{_UNIT} * sum(weight) / sum(n)), NULL) AS perplexity")
-    return totals.agg(F.expr("sum(n) - sum(n_texts) AS n_words"), perplexity)
+    return weight_sums.groupBy("doc_id").agg(F.expr("sum(n) - sum(n_texts) AS n_words"), perplexity)
+
+
+def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, ``n_words`` and the ``perplexity`` of the whole text, its end included.
+
+    A text that is null or has no words has no perplexity. Rows that share an id are scored as one document, and rows
+    without an id are left out.
+    """
+    return _as_perplexities(_weight_sums(docs, model))
+
+
+def held_out_perplexities(docs: DataFrame, trusted: DataFrame, order: int = 3) -> DataFrame:
+    """As ``perplexities``, with each text scored by a model of ``trusted`` that has seen neither it nor a copy of it.
+
+    A model finds its own training texts several times less perplexing than equally good others. So texts fall into
+    two folds by their hash, and each fold is scored by a model of the other fold's trusted texts.
+    """
+
+    @staged
+    def score(scored: DataFrame, training: DataFrame) -> DataFrame:
+        return _weight_sums(scored, train_language_model(training, order))
+
+    in_first = F.xxhash64(text_or_empty()) < 0
+    first, second = (score(docs.where(in_fold), trusted.where(~in_fold)) for in_fold in (in_first, ~in_first))
+    return _as_perplexities(first.union(second))

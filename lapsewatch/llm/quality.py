@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.kneser_ney import perplexities, train_language_model
+from lapsewatch.llm.kneser_ney import held_out_perplexities
 from lapsewatch.llm.staging import by_ids, doc_id, staged, stored
 
 _STEPS_PER_NAT = 1000
@@ -26,19 +26,20 @@ def language_limits(scored: DataFrame, quantile: float, tolerance: float) -> Dat
 
 @staged
 def classify_quality(
-    docs: DataFrame, trusted: DataFrame, order: int = 3, quantile: float = 0.75, tolerance: float = 2.5
+    docs: DataFrame, trusted: DataFrame, order: int = 3, quantile: float = 0.5, tolerance: float = 3.0
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``max_perplexity`` and ``kept`` of every document.
 
     A document is kept if its perplexity is at most ``tolerance`` times the ``quantile`` of its language. A tolerance
     of 1 rejects a fixed share. The default rejects only what lies far above ordinary text, so a clean corpus stays
-    whole; it assumes that less than a quarter of a language is junk. Equal perplexities get the same verdict.
+    whole; it assumes that less than half of a language is junk. Equal perplexities get the same verdict. The trusted
+    documents may be among those judged, as no text is scored by a model that was trained on it.
 
     A null ``lang`` is a language of its own. A text that is null or has no words is rejected. Rows that share an id
     are one document, in the least of their languages, and rows without an id are left out.
     """
     languages = docs.groupBy(doc_id()).agg(F.min("lang").alias("lang"))
-    scored = stored(languages.join(perplexities(docs, train_language_model(trusted, order)), "doc_id"))
+    scored = stored(languages.join(held_out_perplexities(docs, trusted, order), "doc_id"))
     limits = stored(language_limits(scored, quantile, tolerance)).withColumnRenamed("lang", "limited")
     judged = scored.join(limits, F.expr("lang <=> limited")).drop("limited")
     return judged.withColumn("kept", F.expr("nvl(perplexity <= max_perplexity, false)"))
