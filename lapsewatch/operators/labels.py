@@ -105,7 +105,8 @@ def newest_labels(
     book: DataFrame, reviews: DataFrame, ref_dates: Iterable[date], horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """For each representing review: its newest snapshot, its date, the following text and the label."""
-    labelled = with_follow_up(one_row_per_review(book, newest=True), reviews, ref_dates, horizon)
+    newest = one_row_per_review(book.select(*SNAPSHOT_KEY, "review_id", "review_date"), newest=True)
+    labelled = with_follow_up(newest, reviews, ref_dates, horizon)
     return labelled.select("ref_date", "review_date", "review_text", LABEL)
 
 
