@@ -25,7 +25,16 @@ from lapsewatch.llm.arrays import look_up, mix, run_offsets, sums
 from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.staging import corpus_bytes, staged, stored, text_or_empty
-from lapsewatch.llm.word_classes import BEGIN, END, TOKEN_BITS, TOKEN_MASK, frequent_words, ngrams, tokenize
+from lapsewatch.llm.word_classes import (
+    BEGIN,
+    COUNTED_AT_ONCE,
+    END,
+    TOKEN_BITS,
+    TOKEN_MASK,
+    frequent_words,
+    ngrams,
+    tokenize,
+)
 from lapsewatch.runtime import estimated_bytes
 
 SHARD_WEIGHTS = 1 << 20
@@ -76,7 +85,7 @@ def _discount(counts: DataFrame) -> Column:
 @staged
 def _weights(texts: DataFrame, vocabulary: list[bytes], order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", COUNTED_AT_ONCE):
             grams, _ = ngrams(*tokenize(batch["text"], vocabulary, mark_loops=False), order)
             yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
 

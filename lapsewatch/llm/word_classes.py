@@ -29,13 +29,15 @@ _LENGTH_BANDS = (3, 9, 25)
 FIRST_WORD = FIRST_SHAPE + _N_KINDS**2 * (len(_LENGTH_BANDS) + 1)
 MAX_WORDS = TOKEN_MASK + 1 - FIRST_WORD
 _MAX_WORD_BYTES = 64
+# Bytes of text whose counts a task adds up before it passes them on.
+COUNTED_AT_ONCE = 4 << 20
 
 
 def frequent_words(texts: DataFrame, min_count: int) -> list[bytes]:
     """The up to ``MAX_WORDS`` commonest words. Leaving out rare ones is what gives the shapes their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", COUNTED_AT_ONCE):
             words = split_words(batch["text"], WHITE_SPACE, lower=False)
             counts = pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
             yield counts.filter(sizes_of(words.distinct) <= _MAX_WORD_BYTES)
