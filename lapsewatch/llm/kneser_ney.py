@@ -11,9 +11,10 @@ text and is never collected or broadcast: it is sharded, and each document's n-g
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +49,8 @@ _UNIT = 2.0**-24
 # Every token but BEGIN can be predicted; the lowest order is interpolated with an even spread over them.
 _EVEN_CHANCE = 1 / (TOKEN_MASK - 1)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_NO_CONTEXT = 0
+_BATCHES_PER_PARCEL = 32
 _PARCEL = pa.schema({"shard": pa.int32(), "doc_ids": pa.binary(), "content": pa.binary()})
 _PARCEL_DDL = "shard int, doc_ids binary, content binary"
 
@@ -132,16 +135,15 @@ def _parcels(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _weight_parcels(weights: DataFrame, n_shards: int) -> DataFrame:
+    """The model's n-grams and their weights, packed by shard. These parcels have no ``doc_ids``."""
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("gram")
-            grams, values = batch["gram"].to_numpy(), batch["weight"].to_numpy()
-            yield _parcels(
-                [
-                    (shard, None, pack_columns([np.diff(grams[at], prepend=0), values[at]]))
-                    for shard, at in _shards_of(grams, n_shards)
-                ]
-            )
+        for several in batched(batches, _BATCHES_PER_PARCEL):
+            grams, values = (column.to_numpy() for column in pa.concat_batches(several).sort_by("gram"))
+            rows = []
+            for shard, at in _shards_of(grams, n_shards):
+                rows.append((shard, None, pack_columns([np.diff(grams[at], prepend=0), values[at]])))
+            yield _parcels(rows)
 
     return weights.mapInArrow(deal, _PARCEL_DDL)
 
@@ -176,6 +178,42 @@ def _layout(docs: DataFrame, n_weights: int) -> tuple[int, int]:
     return n_shards, max(1, min(n_tasks // n_shards, worth_a_copy))
 
 
+def _token_weights(model: LanguageModel) -> np.ndarray:
+    """What each token adds whatever precedes it. ``END`` also carries the backoffs of a text's opening."""
+    openings = [sum(BEGIN << place * TOKEN_BITS for place in range(n)) for n in range(1, model.order)]
+    short = model.weights.where((F.col("gram") <= TOKEN_MASK) | F.col("gram").isin(openings))
+    weights = Counter(dict(short.groupBy("gram").sum("weight").collect()))
+    per_token = np.array([weights[token] for token in range(TOKEN_MASK + 1)])
+    per_token[END] += sum(weights[gram] for gram in openings)
+    return per_token + weights[_NO_CONTEXT] + round(math.log(_EVEN_CHANCE) / _UNIT)
+
+
+def _weight_table(contents: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams of a shard's parcels, and their weights."""
+    grams, weights = np.hstack([(np.cumsum(steps), values) for steps, values in map(unpack_columns, contents)])
+    order = np.argsort(grams)
+    bounds = run_offsets(grams[order])
+    return grams[order[bounds[:-1]]], sums(weights[order], bounds)
+
+
+def _join_shard(order: int, per_token: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One shard's share of each document's weight. Its weights come first and are kept; the counts stream past."""
+    table = np.zeros((2, 0), np.int64)
+    parcels = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
+    for are_weights, group in groupby(parcels, lambda parcel: parcel[0] is None):
+        if are_weights:
+            table = _weight_table(content for _, content in group)
+            continue
+        for doc_ids, content in group:
+            steps, owners, counts = unpack_columns(content)
+            grams, ids = np.cumsum(steps), np.cumsum(*unpack_columns(doc_ids))
+            longer = sum(look_up(*table, grams & _last_tokens(n), 0) for n in range(2, order + 1))
+            weight, n_tokens = np.zeros((2, len(ids)), np.int64)
+            np.add.at(weight, owners, counts * (per_token[grams & TOKEN_MASK] + longer))
+            np.add.at(n_tokens, owners, counts)
+            yield pa.record_batch({"doc_id": ids, "weight": weight, "n": n_tokens})
+
+
 def _weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``doc_id``, the ``weight`` and number ``n`` of its predicted tokens, and its ``n_texts``.
 
@@ -184,37 +222,7 @@ def _weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     order, vocabulary, weights = model
     n_shards, n_lanes = _layout(docs, weights.count())
-    openings = [sum(BEGIN << place * TOKEN_BITS for place in range(n)) for n in range(1, order)]
-    short = weights.where((F.col("gram") <= TOKEN_MASK) | F.col("gram").isin(openings))
-    fixed = dict(short.groupBy("gram").sum("weight").collect())
-    per_text = sum(fixed.get(gram, 0) for gram in openings)
-    per_token = np.array([fixed.get(token, 0) for token in range(TOKEN_MASK + 1)])
-    per_token += fixed.get(0, 0) + round(math.log(_EVEN_CHANCE) / _UNIT)
-    per_token[END] += per_text
-
-    def join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The shard's weights come first and are kept; the counts then stream past them."""
-        known = values = np.zeros(0, np.int64)
-        parcels = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
-        for are_weights, group in groupby(parcels, lambda parcel: parcel[0] is None):
-            if are_weights:
-                parts = (unpack_columns(content) for _, content in group)
-                known, values = np.hstack([(np.cumsum(steps), values) for steps, values in parts])
-                by_gram = np.argsort(known)
-                bounds = run_offsets(known[by_gram])
-                known, values = known[by_gram[bounds[:-1]]], sums(values[by_gram], bounds)
-                continue
-            for doc_ids, content in group:
-                steps, owners, counts = unpack_columns(content)
-                grams = np.cumsum(steps)
-                total = per_token[grams & TOKEN_MASK]
-                for n in range(2, order + 1):
-                    total += look_up(known, values, grams & _last_tokens(n), 0)
-                totals = np.zeros((2, owners.max() + 1), np.int64)
-                np.add.at(totals[0], owners, counts * total)
-                np.add.at(totals[1], owners, counts)
-                yield pa.record_batch([np.cumsum(*unpack_columns(doc_ids)), *totals], ["doc_id", "weight", "n"])
-
+    join_shard = partial(_join_shard, order, _token_weights(model))
     texts = corpus_bytes(docs).dropna(subset="doc_id")
     counted = _count_parcels(texts, order, vocabulary, n_shards).withColumn("lane", F.spark_partition_id() % n_lanes)
     weighed = _weight_parcels(weights.where(F.col("gram") > TOKEN_MASK), n_shards)
