@@ -26,9 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on storage that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
+    context.setCheckpointDir(files.TemporaryFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
