@@ -23,8 +23,10 @@ from lapsewatch.llm.batches import binary_rows, flat_values, matrix_of, slices
 from lapsewatch.llm.multiprobe import StableHashes, candidates, norms_of, rescaled
 from lapsewatch.llm.staging import stored
 
-SHARD_NUMBERS = 1 << 19
+SHARD_NUMBERS = 1 << 21
 BLOCK_QUERIES = 1 << 11
+_MIN_BLOCK_QUERIES = 1 << 7
+_NUMBERS_HASHED_AT_ONCE = 1 << 18
 # Slot widths to try, for unit vectors. The last is so wide that nearly all vectors share their buckets.
 _WIDTHS = tuple(0.1 * 1.05**step for step in range(130))
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -55,7 +57,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _with_keys(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "vector", SHARD_NUMBERS):
+        for batch in slices(batches, "vector", _NUMBERS_HASHED_AT_ONCE):
             yield batch.append_column("keys", binary_rows(keys_of(_matrix(batch["vector"]))))
 
     return rows.mapInArrow(add, "vec_id long, vector array<double>, keys binary")
@@ -87,7 +89,8 @@ def _nearest(entries: DataFrame, queries: DataFrame, k: int, dimension: int, sha
         return rows.selectExpr("*", f"pmod(hash(vec_id, vector), {n_own}) AS {own}", copies).groupBy("shard", "block")
 
     n_shards = max(1, math.ceil(entries.count() * dimension / shard_numbers))
-    n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+    n_queries, n_cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(1, math.ceil(n_queries / BLOCK_QUERIES), min(n_cores // n_shards, n_queries // _MIN_BLOCK_QUERIES))
     shards = tiled(entries, "shard", n_shards, "block", n_blocks)
     blocks = tiled(queries, "block", n_blocks, "shard", n_shards)
     found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
