@@ -21,7 +21,7 @@ from lapsewatch.llm.batches import slices, whole_groups
 from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, repeated_windows
 from lapsewatch.llm.staging import doc_id, merge_spans, staged, stored, text_or_empty
 
-MAX_ROUTE_EXCERPTS = 4096
+MAX_ROUTE_EXCERPTS = 256
 _MAX_REACH = 1024
 _MERGE_BYTES = 512 << 10
 _FINER = 8
@@ -54,7 +54,7 @@ def _shared_places(texts: DataFrame, window: int, reach: int) -> DataFrame:
 
     places = stored(texts.mapInArrow(cut, f"doc struct<doc_id long, text_hash long>, {_PLACES}"))
     shared = places.groupBy("route").agg(F.sum("copies").alias("n")).where("n > 1").select("route")
-    return places.join(stored(shared), "route", "left_semi")
+    return places.join(stored(shared).hint("shuffle_hash"), "route", "left_semi")
 
 
 def _distinct_excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
