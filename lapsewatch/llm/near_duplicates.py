@@ -25,7 +25,6 @@ from lapsewatch.llm.staging import by_ids, corpus_bytes, staged, stored
 # A document weighs its shingles plus a fixed share, so a block is bounded in both bytes and documents.
 BLOCK_WEIGHT = 1 << 20
 DOCUMENT_WEIGHT = 1 << 10
-_ONE_IN_TWO_BLOCKS = 8
 _SEATS = "tile long, half_no int, doc_id long, component long"
 
 
@@ -60,42 +59,44 @@ def _bucket_members(originals: DataFrame, n_halves: int) -> DataFrame:
 
 
 def _seats_around_pivots(members: DataFrame, block_weight: int) -> DataFrame:
-    """Seat each document once, in a block of those that have the same commonest pivot.
+    """Seat each document twice: in a block around its commonest pivot, and in one around a random pivot of its own.
 
-    The pivot sits in all these blocks, and some documents sit in a second one, so that the blocks connect.
+    The second seat ties together the blocks, and the pivots, of one group. A pivot sits in all its blocks.
     """
-    voters = stored(members.groupBy("doc_id", "weight").agg(F.mode("pivot", deterministic=True).alias("pivot")))
-    crowds = stored(voters.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks")))
-    draws = F.expr(f"sequence(0, int(pmod(hash(doc_id), {_ONE_IN_TWO_BLOCKS}) = 0))")
-    blocks = F.array_distinct(F.transform(draws, lambda draw: F.pmod(F.xxhash64("doc_id", draw), "n_blocks")))
-    seated = voters.where("doc_id != pivot").join(crowds, "pivot").select("doc_id", "pivot", F.explode(blocks))
-    pivots = crowds.selectExpr("pivot AS doc_id", "pivot", "explode(sequence(0, n_blocks - 1))")
-    seats = seated.union(pivots).toDF("doc_id", "pivot", "block")
+    choices = F.array(F.mode("pivot", deterministic=True), F.min_by("pivot", F.xxhash64("doc_id", "bucket")))
+    voters = members.groupBy("doc_id", "weight").agg(choices.alias("pivots"))
+    votes = stored(voters.select("doc_id", "weight", F.posexplode("pivots").alias("draw", "pivot")))
+    crowds = stored(votes.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks")))
+    seated = votes.join(crowds, "pivot").selectExpr("doc_id", "pivot", "pmod(xxhash64(doc_id, draw), n_blocks) block")
+    seats = seated.union(crowds.selectExpr("pivot", "pivot", "explode(sequence(0, n_blocks - 1))")).distinct()
     return seats.selectExpr("xxhash64(pivot, block) AS tile", f"{ANY_HALF} AS half_no", "doc_id", "doc_id AS component")
 
 
-def _seats_across_components(members: DataFrame, block_weight: int) -> DataFrame:
-    """Seat documents so that any two of one bucket meet in a tile, unless both are of its largest component.
+def _layouts(members: DataFrame, block_weight: int) -> DataFrame:
+    """The blocks of each bucket that holds more than one component.
 
-    That component gets blocks of its own if it is heavy. A tile is a pair of blocks, at least one of them an outer one.
+    Its ``largest`` component gets ``n_inner`` blocks of its own if it is heavy; all else lies in ``n_outer`` blocks.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("load"))
+    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("part"))
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("n"),
-        F.sum("load").alias("load"),
-        F.max_by("component", "load").alias("largest"),
-        F.expr(f"if(2 * max(load) > {block_weight}, max(load), 0) AS inner_load"),
-    )
-    layouts = buckets.where("n > 1").selectExpr(
-        "bucket",
-        "largest",
-        f"ceil(inner_load / {block_weight}) AS n_inner",
-        f"ceil((load - inner_load) / {block_weight}) AS n_outer",
+        F.sum("part").alias("load"),
+        F.max_by("component", "part").alias("largest"),
+        F.expr(f"if(2 * max(part) > {block_weight}, max(part), 0) AS inner_load"),
     )
+    blocks = f"ceil(inner_load / {block_weight}) AS n_inner", f"ceil((load - inner_load) / {block_weight}) AS n_outer"
+    return stored(buckets.where("n > 1").selectExpr("bucket", "largest", *blocks))
+
+
+def _seats_across_components(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Seat documents so that any two of one bucket meet in a tile, unless both lie in its inner blocks.
+
+    A tile is a pair of blocks, at least one of them an outer one.
+    """
     is_inner = "n_inner > 0 AND component = largest"
     block = f"if({is_inner}, n_outer + pmod(xxhash64(doc_id), n_inner), pmod(xxhash64(doc_id), n_outer)) AS block"
     partner = f"explode(sequence(0, n_outer + if({is_inner}, 0, n_inner) - 1)) AS partner"
-    seats = members.join(stored(layouts), "bucket").selectExpr("*", block, partner)
+    seats = members.join(layouts, "bucket").selectExpr("*", block, partner)
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile"
     return seats.selectExpr(tile, "half_no", "doc_id", "component")
 
@@ -145,13 +146,17 @@ def _all_links(originals: DataFrame, texts: DataFrame, similarity: Similarity, b
         return _links(seats, originals, texts, similarity)
 
     known = connected_components(_links(_seats_around_pivots(crowded, block_weight), originals, texts, similarity))
-    # Past this load, sending a document under each of its whole table keys copies it less often than tiling does.
-    overfull = F.col("load") > n_halves * block_weight
-    by_table_key = members.where(overfull).join(originals.select("doc_id", "signature"), "doc_id")
-    by_table_key = by_table_key.withColumn("bucket", F.explode(_halves(n_halves, n_halves, "bucket")))
-    members = members.where(~overfull).union(by_table_key.select(*members.columns)).join(known, "doc_id", "left")
-    members = members.selectExpr("bucket", "half_no", "doc_id", "weight", "nvl(component_id, doc_id) AS component")
-    seats = _seats_across_components(stored(members), block_weight)
+    columns = "bucket", "half_no", "doc_id", "weight", "nvl(component_id, doc_id) AS component"
+    members = stored(members.join(known, "doc_id", "left").selectExpr(*columns))
+    layouts = _layouts(members, block_weight)
+    # Past this many blocks, sending a document under each of its whole table keys copies it less often than tiling.
+    overfull = F.col("n_outer") > n_halves
+    seats = _seats_across_components(members, layouts.where(~overfull))
+    if not layouts.where(overfull).isEmpty():
+        signed = members.join(layouts.where(overfull), "bucket", "left_semi").join(originals, "doc_id")
+        table_keys = F.explode(_halves(n_halves, n_halves, "bucket"))
+        by_table_key = stored(signed.withColumn("bucket", table_keys).select(*members.columns))
+        seats = seats.union(_seats_across_components(by_table_key, _layouts(by_table_key, block_weight)))
     return known.union(_links(seats, originals, texts, similarity))
 
 

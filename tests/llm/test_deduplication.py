@@ -40,6 +40,15 @@ def test_groups_are_the_same_however_buckets_are_split(at_scale, block_weight):
     assert tuples(groups) == in_order(brute_force.near_duplicate_groups(families(), 2))
 
 
+def test_links_are_found_among_unlinked_texts_that_overfill_their_buckets(spark):
+    draw = random.Random(7)
+    header = prose(draw, 60)
+    texts = [header + prose(draw, 20) for _ in range(200)]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts + [words[:-12] for words in texts[:9]])]
+    groups = group_near_duplicates(corpus(spark, rows), Similarity(shingle_words=2), block_weight=3500)
+    assert tuples(groups) == in_order(brute_force.near_duplicate_groups(rows, 2))
+
+
 def test_odd_rows_are_grouped_as_stated(spark):
     long = prose(random.Random(4), 200_000)
     rows = [
