@@ -60,9 +60,11 @@ def expand_conversations(
     ends in another role gets such an example too, with an empty mask and ``trainable`` false.
 
     Rows are ordered by ``turn``, nulls last, then by role and text; a repeated row is a turn of its own. A null role or
-    text is empty, and rows without a ``conv_id`` form one conversation. As its last example holds all of it, a
-    conversation must fit in one row. Its examples need not fit in one task: they grow with the square of its length,
-    so those of a long conversation are cut out in several.
+    text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table
+    gives no examples.
+
+    As its last example holds all of it, a conversation must fit in one row. Its examples need not fit in one task: they
+    grow with the square of its length, so those of a long conversation are cut out in several.
     """
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("")), text_or_empty()
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))

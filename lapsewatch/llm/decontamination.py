@@ -42,12 +42,12 @@ def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = S
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in blocks of at most ``block_bytes`` plus one item; at least one block."""
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text"))
-    items = items.withColumn("size", F.expr("length(text) + nvl(length(item_id), 0) + 16"))
+    items = items.distinct().withColumn("size", F.expr("length(text) + nvl(length(item_id), 0) + 16"))
     total = items.agg(F.sum("size")).first()[0] or 0
     if total <= block_bytes:
         yield items.toArrow()
         return
-    placed = running_totals(items.distinct(), [], ["item_id", "text"], ["size"])
+    placed = running_totals(items, [], ["item_id", "text"], ["size"])
     placed = stored(placed.selectExpr("item_id", "text", f"size_through div {block_bytes} AS block"))
     for block in range(total // block_bytes + 1):
         yield placed.where(F.col("block") == block).toArrow()
@@ -81,7 +81,8 @@ def find_matches(
     A row has the ``doc_id``, the ``item_id`` as a string, and the words ``[start, end)`` of the document, from 0.
     ``segment`` and ``text_no`` name the indexed row. With ``slop`` 0 the matches are exact phrases. Otherwise they are
     proximity matches: from an occurrence of the first word, each next word is taken at its earliest later place, and
-    ``n_skipped``, the other words in between, is at most ``slop``. An item without words matches nothing.
+    ``n_skipped``, the other words in between, is at most ``slop``. An item without words matches nothing, and a
+    repeated item counts once.
     """
     if window < 1 or slop < 0:
         raise ValueError("a window needs a word, and slop must not be negative")
@@ -93,7 +94,8 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, the hit ``spans``, the sorted ``item_ids`` and ``contaminated`` per row.
 
     Every indexed row gives one row, also when its id is null or repeated. A null text has no words. Items that share
-    an id are listed once; an item without an id hits words but is not listed.
+    an id are listed once; an item without an id hits words but is not listed. Other columns are ignored. An empty
+    corpus gives no rows, and an empty benchmark leaves every document clean.
     """
     row = ["segment", "text_no"]
     rows = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "n_words")).alias("text_no", "text"))

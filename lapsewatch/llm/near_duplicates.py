@@ -169,8 +169,10 @@ def group_near_duplicates(
     Words are the runs between ASCII white space, with A to Z in lower case. ``component_id`` is the least id that
     links lead to, and the document with that id is ``kept``. Every link is confirmed on the full sets of 64-bit shingle
     hashes. A text that is null or has no words is linked with nothing. So is a row without an id: it is kept, and
-    has no component. Rows that share an id are one node, with the links of all their texts. ``block_weight`` bounds
-    what a task must hold at once; it never changes the result.
+    has no component. Rows that share an id are one node, with the links of all their texts. Texts of any length are
+    shingled whole, other columns are ignored, and an empty table gives no rows.
+
+    ``block_weight`` bounds what a task must hold at once; it never changes the result.
     """
     texts = corpus_bytes(docs)
     signed = stored(_sign(texts, similarity))

@@ -91,6 +91,7 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False, ch
 
     With ``check``, every batch is compared with the sentencepiece library, and a difference fails the job.
     Each input row gives one row, also when its id is null or repeated. A null or empty text has no ids.
+    Other columns are ignored, and an empty table gives no rows.
     """
     codec = per_worker(docs.sparkSession, PieceCodec, read_vocabulary(model_path))
 

@@ -36,7 +36,8 @@ def classify_quality(
     documents may be among those judged, as no text is scored by a model that was trained on it.
 
     A null ``lang`` is a language of its own. A text that is null or has no words is rejected. Rows that share an id
-    are one document, in the least of their languages, and rows without an id are left out.
+    are one document, in the least of their languages, and rows without an id are left out. Texts of any length are
+    scored whole, other columns are ignored, and an empty table gives no rows. Without trusted text, all words pass.
     """
     languages = docs.groupBy(doc_id()).agg(F.min("lang").alias("lang"))
     scored = stored(languages.join(held_out_perplexities(docs, trusted, order), "doc_id"))

@@ -149,6 +149,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, max_route_excerpts: int
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same text or
     another, overlapping or not. Spans are maximal, ``[start, end)`` from 0, and in order. Each input row gives one
     row and counts as an occurrence, whatever its id, so a row that comes twice repeats itself. A null text is empty.
+    Texts of any length are handled whole, other columns are ignored, and an empty table gives no rows.
+
     Equal excerpts are recognised by 128-bit digests. ``max_route_excerpts`` bounds what a task must hold at once;
     it never changes the result.
     """

@@ -117,7 +117,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``no_original``: there is no such response, or the revisit has no usable URL or time.
 
     Among responses of the same instant, always the same one wins. Repeated responses count once, and a repeated
-    revisit gives a row each time. ``records`` is read twice, so store it first if it is costly to compute.
+    revisit gives a row each time. Null headers count as none, payloads of any size stay whole, other columns are
+    ignored, and an empty table gives no rows. ``records`` is read twice, so store it first if it is costly to compute.
     """
     revisits = _revisits_with_originals(records)
     is_resolved = F.col("outcome") == RESOLVED

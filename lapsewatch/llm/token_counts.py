@@ -162,7 +162,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, limit: int = 4096) -> Da
 
     The vocabulary is a merge-type SentencePiece ``.model`` or a byte-level BPE ``.json``, and the counts equal
     those of its own library. Each input row gives one row, also when its id is null or repeated. A null text is
-    empty and has no tokens. Nothing is shuffled.
+    empty and has no tokens. Other columns are ignored, an empty table gives no rows, and nothing is shuffled.
     """
     content, byte_level = read_vocabulary(vocabulary_path), vocabulary_path.endswith(".json")
     if byte_level and not is_plain_byte_level(content):

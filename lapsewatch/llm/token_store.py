@@ -90,7 +90,8 @@ def write_token_store(
 
     Ids take two bytes if the vocabulary allows, else four. A shard is closed once it holds ``shard_tokens``.
     A null text is empty and is stored as the end id alone. Every row is stored: rows with the same id in a fixed
-    order, and rows without an id last. The index leads to the first row of each id.
+    order, and rows without an id last. The index leads to the first row of each id. Other columns are ignored,
+    and an empty table gives a store in which no key is found.
     """
     spark = docs.sparkSession
     if files.list_names(spark, path):

@@ -141,7 +141,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, shard_num
     """``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score`` of each query's ``k`` nearest found.
 
     Ties go to the smaller id, and a query never finds its own id. A query whose probes yield fewer than ``k`` rows
-    is compared with all rows instead. Rows that share an id count once, with their best score.
+    is compared with all rows instead. Rows that share an id count once, with their best score. Other columns are
+    ignored, and without queries or indexed rows there are no results.
     """
     hashes, entries = index
     queries = _usable(queries, hashes.dimension)

@@ -4,6 +4,8 @@ import gzip
 import io
 import random
 
+from pyspark.sql import functions as F
+
 from lapsewatch.llm.revisits import resolve_revisits
 from lapsewatch.llm.urls import with_canonical_url
 from lapsewatch.llm.warc import parse_archives, read_archives, read_records
@@ -122,5 +124,18 @@ def test_a_hot_url_finds_its_originals_across_slices(at_scale):
     assert tuples(resolve(at_scale, records), "record_id", "payload") == in_order(expected)
 
 
+def test_a_null_in_any_column_has_a_defined_outcome(spark):
+    """Each pair of a response and its revisit lacks one column, which the pair's URL and ids name."""
+    expected = dict.fromkeys(["archive", "profile", "payload_digest", "truncated", "payload"], "resolved")
+    expected |= {"headers": "unvalidated", **dict.fromkeys(["url", "fetched_at", "status"], "no_original")}
+    archives = [
+        (name, response(name, f"http://{name}/", 1, "ETag: 1") + revisit(name, f"http://{name}/", 2, "ETag: 1"))
+        for name in (*expected, "record_id", "warc_type")
+    ]
+    records = parse_archives(spark.createDataFrame(archives, "path string, content binary"))
+    gappy = records.select([F.when(records.archive != name, records[name]).alias(name) for name in records.columns])
+    assert dict(tuples(resolve_revisits(gappy), "record_id", "outcome")) == expected | {None: "resolved"}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert tuples(resolve(spark, [])) == []
