@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from lapsewatch.sources import files
 from lapsewatch.sources.schemas import Schema
 from lapsewatch.sources.versions import MAIN_TABLE, VersionedStore
 
@@ -21,7 +22,7 @@ def name_folders(
     the session. It is altered in one step and never dropped, so the name always leads to a whole table.
     """
     columns = ", ".join(map(_quoted, schema))
-    parts = [f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in folders]
+    parts = [f"SELECT {columns} FROM parquet.{_quoted(files.qualified(spark, folder))}" for folder in folders]
     nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {_quoted(column)}" for column, data_type in schema.items())
     query = " UNION ALL ".join(parts) or f"SELECT {nulls} WHERE false"
     view = ".".join(map(_quoted, name.split(".")))
