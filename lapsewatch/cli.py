@@ -112,8 +112,9 @@ def load_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def remove_snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Take one snapshot out of the feature book."""
-    book.remove_snapshot(spark, args.book, args.date)
+    """Take one snapshot out of the feature book, and name its folders that may now be expired."""
+    for folder in book.remove_snapshot(spark, args.book, args.date):
+        print(f"no longer read, and may be expired: {folder}")
     return book.inventory(spark, args.book).orderBy("ref_date", ascending=False)
 
 

@@ -60,9 +60,12 @@ def reload_snapshot(sources: Sources, book_path: str, ref_date: date) -> DataFra
     return untouched.withColumn("n_reviews_before", F.col("n_reviews")).unionByName(reloaded)
 
 
-def remove_snapshot(spark: SparkSession, book_path: str, ref_date: date) -> None:
-    """Take one date's rows out of the stored book. A missing book or date is no error."""
-    SnapshotTable(spark, book_path).clear(ref_date)
+def remove_snapshot(spark: SparkSession, book_path: str, ref_date: date) -> list[str]:
+    """Take one date's rows out of the stored book. A missing book or date is no error.
+
+    Returns that date's folders from earlier runs, which are no longer read and may now be expired.
+    """
+    return SnapshotTable(spark, book_path).clear(ref_date)
 
 
 def inventory(spark: SparkSession, book_path: str) -> DataFrame:

@@ -13,6 +13,8 @@ from lapsewatch.sources import files
 from lapsewatch.sources.schemas import FEATURE_BOOK, Schema, conform, ddl
 
 _NO_ROWS = "empty"
+# The full paths of the load folders that this process made. It never removes a file from any other.
+_own_loads: set[str] = set()
 
 
 class SnapshotTable:
@@ -53,22 +55,32 @@ class SnapshotTable:
             # Otherwise every task would write a sliver of every date.
             rows = rows.hint("rebalance", "ref_date")
         load = f"load-{uuid.uuid4().hex[:12]}"
+        _own_loads.add(self._full_path(load))
         rows.withColumn("day", F.col("ref_date")).write.parquet(f"{self.path}/{load}", partitionBy="day")
         written = files.list_names(self.spark, f"{self.path}/{load}")
         self._publish({day: load if f"day={day}" in written else _NO_ROWS for day in ref_dates})
 
-    def clear(self, ref_date: date) -> None:
-        """Take one date's rows out of storage. A missing table or date is no error.
+    def clear(self, ref_date: date) -> list[str]:
+        """Take one date out of the table, and list the folders that are left for its owner to expire.
 
-        Readers first switch to an empty snapshot. The date's partition is then overwritten with no rows in every
-        load that has one, whether current, superseded or never published.
+        Readers first switch to an empty snapshot. The date's partition is then emptied in every load that this
+        process wrote, whether current, superseded or never published. Files of other runs are never destroyed: no
+        marker leads to them any more, and their folders are returned. A missing table or date is no error.
         """
         day = as_date(ref_date)
         if day in self._current():
             self._publish({day: _NO_ROWS})
+        expirable = []
         for load in files.list_names(self.spark, self.path):
             if load.startswith("load-") and files.exists(self.spark, partition := self._partition(load, day)):
-                empty_frame(self.spark, ddl(self.schema)).write.parquet(partition, mode="overwrite")
+                if self._full_path(load) in _own_loads:
+                    empty_frame(self.spark, ddl(self.schema)).write.parquet(partition, mode="overwrite")
+                else:
+                    expirable.append(partition)
+        return expirable
+
+    def _full_path(self, load: str) -> str:
+        return files.qualified(self.spark, f"{self.path}/{load}")
 
     def _partition(self, load: str, ref_date: date) -> str:
         return f"{self.path}/{load}/day={ref_date}"

@@ -1,5 +1,6 @@
 """Stored tables: replacing, upserting, and surviving a write that fails."""
 
+import shutil
 import sqlite3
 from contextlib import closing
 from datetime import date
@@ -86,6 +87,16 @@ def test_clearing_takes_the_rows_out_of_the_files_and_tolerates_what_is_missing(
     assert missing.read().count() == 0
 
 
+def test_clearing_hides_and_lists_the_files_of_another_run_but_leaves_them_untouched(spark, book, tmp_path):
+    folder = shutil.copytree(book.path, tmp_path / "inherited")
+    before = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+    inherited = SnapshotTable(spark, str(folder), SNAPSHOT)
+    partitions = inherited.folders([FIRST])
+    assert inherited.clear(FIRST) == partitions != []
+    assert content(inherited.read()) == [(SECOND, 2)]
+    assert {file: file.read_bytes() for file in folder.rglob("*.parquet")} == before
+
+
 def test_tables_are_published_together_or_not_at_all(spark, tmp_path):
     path = str(tmp_path)
     old = table_of(spark, PAIRS, ("a", 1))
