@@ -1,28 +1,72 @@
-"""Joining many rows to a table with one row per key, when one key may hold a large share of them.
+"""Joining many rows to a table with few rows per key, when one key may hold a large share of them.
 
-A table that is not plainly small is stored first. It may then prove small enough to broadcast. If
-not, adaptive execution can split the hot key over many tasks, which it cannot do next to a side
-that was just grouped by that key.
+A table that proves small is broadcast, and the rows stay where they are. Otherwise the join is
+salted: keys are hashed into *slots*, the rows of each slot are counted, and a slot with more than
+its share is dealt over as many salts as it needs. Only those counts reach the application.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.runtime import estimated_bytes, measured
+from lapsewatch.functions.constants import constant
+from lapsewatch.runtime import broadcast_limit, estimated_bytes, measured
 
 MAX_DIMENSION_BYTES = 32 << 20
+MIN_ROWS_PER_SALT = 1_000
+_SLOTS_PER_PARTITION = 8
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a table that grows with the data, such as the users. The session's broadcast threshold decides."""
-    return rows.join(measured(lookup), list(keys), how)
+    """Join a table that grows with the data, such as the users. It is stored first unless plainly small."""
+    return split_join(rows, measured(lookup), keys, how)
 
 
 def dimension_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that should stay small, such as the hotels, and broadcast it if it has."""
-    return rows.join(broadcast_if_small(measured(dimension, MAX_DIMENSION_BYTES)), list(keys), how)
+    dimension = measured(dimension, MAX_DIMENSION_BYTES)
+    if is_small(dimension):
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(rows, dimension, keys, how)
+
+
+def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored table: by broadcast within the session's threshold, and salted beyond it."""
+    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which no key, null included, sends all its ``rows`` to one task.
+
+    The keys must have the same types on both sides, and those of ``rows`` are read once more to count them.
+    A row's salt is a hash of its values, so a task that is run again deals its rows as before. ``table`` is
+    copied once per salt in the crowded slots only, which adds about half its size at most.
+    """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
+    n_slots = _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
+    salts_per_slot = [1] if rows.isStreaming else _salts_per_slot(rows, slot, n_slots)
+    if max(salts_per_slot) == 1:
+        return rows.join(table, list(keys), how)
+
+    n_salts = constant(salts_per_slot, "array<int>")[slot]
+    salt = max([*rows.columns, *table.columns], key=len) + "_salt"
+    hashable = [rows[no] for no, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind and "variant" not in kind]
+    own_salt = F.when(n_salts > 1, F.pmod(F.hash(*hashable), n_salts)).otherwise(0)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.withColumn(salt, own_salt).join(copies, [*keys, salt], how).drop(salt)
+
+
+def _salts_per_slot(rows: DataFrame, slot: Column, n_slots: int) -> list[int]:
+    """One salt for each share of a slot's rows. A share is twice the mean slot, or a quarter of a partition."""
+    counts = dict(rows.groupBy(slot).count().collect())
+    share = max(MIN_ROWS_PER_SALT, 2 * sum(counts.values()) / n_slots)
+    return [math.ceil(counts.get(no, 1) / share) for no in range(n_slots)]
 
 
 def is_small(table: DataFrame) -> bool:

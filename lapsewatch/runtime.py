@@ -77,13 +77,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's threshold for broadcasting a side of a join, in bytes; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def measured(rows: DataFrame, limit: int | None = None) -> DataFrame:
     """``rows`` as they are if plainly within ``limit`` bytes, else stored so that their true size is known.
 
     The default limit is the session's threshold for broadcasting a side of a join.
     """
     if limit is None:
-        limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        limit = broadcast_limit(rows.sparkSession)
     return rows if estimated_bytes(rows) <= limit else materialize(rows)
 
 
