@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.staging import staged, stored
+from lapsewatch.operators.joins import split_join
 
 
 @staged
@@ -12,7 +13,7 @@ def _contract(links: DataFrame) -> DataFrame:
     and any other link moves to the parents of its ends. Links never multiply, and components never change.
     """
     parents = stored(links.groupBy("high").agg(F.min("low").alias("parent")))
-    both = links.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
+    both = split_join(split_join(links, parents, ["high"]), parents.toDF("low", "above"), ["low"], "left")
     is_moved = "low != parent OR above IS NOT NULL AS moved"
     ends = both.selectExpr("if(low = parent, high, parent) AS one", "nvl(above, low) AS other", is_moved)
     moved = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low", "moved").where("high != low")
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the least id reachable, for every linked id that is not itself that least.
 
     ``links`` has two columns of ids, in any order and with any repeats. Every round is stored, and a hub's links
-    are only ever aggregated or joined, so a component of any size is spread over tasks.
+    are only ever pre-aggregated or salted, so a component of any size is spread over tasks.
     """
     ends = links.toDF("one", "other").where("one != other")
     links = stored(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())

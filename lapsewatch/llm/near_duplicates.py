@@ -21,6 +21,7 @@ from lapsewatch.llm.batches import binary_rows, flat_values, list_array, matrix_
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.minhash import ANY_HALF, HALF_BYTES, Similarity, Tiles, shingle_sets, signatures
 from lapsewatch.llm.staging import by_ids, corpus_bytes, staged, stored
+from lapsewatch.operators.joins import salted_join, split_join
 
 # A document weighs its shingles plus a fixed share, so a block is bounded in both bytes and documents.
 BLOCK_WEIGHT = 1 << 20
@@ -55,7 +56,7 @@ def _bucket_members(originals: DataFrame, n_halves: int) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.sum("weight").alias("load"), F.min("doc_id").alias("pivot"), F.count("*").alias("n")
     )
-    return members.join(stored(buckets.where("n > 1").drop("n")).hint("shuffle_hash"), "bucket")
+    return salted_join(members, stored(buckets.where("n > 1").drop("n")).hint("shuffle_hash"), ["bucket"])
 
 
 def _seats_around_pivots(members: DataFrame, block_weight: int) -> DataFrame:
@@ -67,7 +68,8 @@ def _seats_around_pivots(members: DataFrame, block_weight: int) -> DataFrame:
     voters = members.groupBy("doc_id", "weight").agg(choices.alias("pivots"))
     votes = stored(voters.select("doc_id", "weight", F.posexplode("pivots").alias("draw", "pivot")))
     crowds = stored(votes.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks")))
-    seated = votes.join(crowds, "pivot").selectExpr("doc_id", "pivot", "pmod(xxhash64(doc_id, draw), n_blocks) block")
+    block = "pmod(xxhash64(doc_id, draw), n_blocks) AS block"
+    seated = split_join(votes, crowds, ["pivot"]).selectExpr("doc_id", "pivot", block)
     seats = seated.union(crowds.selectExpr("pivot", "pivot", "explode(sequence(0, n_blocks - 1))")).distinct()
     return seats.selectExpr("xxhash64(pivot, block) AS tile", f"{ANY_HALF} AS half_no", "doc_id", "doc_id AS component")
 
@@ -96,7 +98,7 @@ def _seats_across_components(members: DataFrame, layouts: DataFrame) -> DataFram
     is_inner = "n_inner > 0 AND component = largest"
     block = f"if({is_inner}, n_outer + pmod(xxhash64(doc_id), n_inner), pmod(xxhash64(doc_id), n_outer)) AS block"
     partner = f"explode(sequence(0, n_outer + if({is_inner}, 0, n_inner) - 1)) AS partner"
-    seats = members.join(layouts, "bucket").selectExpr("*", block, partner)
+    seats = split_join(members, layouts, ["bucket"]).selectExpr("*", block, partner)
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile"
     return seats.selectExpr(tile, "half_no", "doc_id", "component")
 
@@ -153,7 +155,7 @@ def _all_links(originals: DataFrame, texts: DataFrame, similarity: Similarity, b
     overfull = F.col("n_outer") > n_halves
     seats = _seats_across_components(members, layouts.where(~overfull))
     if not layouts.where(overfull).isEmpty():
-        signed = members.join(layouts.where(overfull), "bucket", "left_semi").join(originals, "doc_id")
+        signed = split_join(members, layouts.where(overfull), ["bucket"], "left_semi").join(originals, "doc_id")
         table_keys = F.explode(_halves(n_halves, n_halves, "bucket"))
         by_table_key = stored(signed.withColumn("bucket", table_keys).select(*members.columns))
         seats = seats.union(_seats_across_components(by_table_key, _layouts(by_table_key, block_weight)))
@@ -178,7 +180,8 @@ def group_near_duplicates(
     signed = stored(_sign(texts, similarity))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = stored(linkable.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")))
-    copies = linkable.select("digest", "doc_id").join(originals.selectExpr("digest", "doc_id AS original"), "digest")
+    by_digest = originals.selectExpr("digest", "doc_id AS original")
+    copies = split_join(linkable.select("digest", "doc_id"), by_digest, ["digest"])
     similar = _all_links(originals, texts, similarity, block_weight)
     components = connected_components(similar.union(copies.select("doc_id", "original")))
     grouped = signed.join(components, "doc_id", "left")

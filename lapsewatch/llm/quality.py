@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.kneser_ney import held_out_perplexities
 from lapsewatch.llm.staging import by_ids, doc_id, staged, stored
+from lapsewatch.operators.joins import split_join
 
 _STEPS_PER_NAT = 1000
 
@@ -41,8 +42,10 @@ def classify_quality(
     """
     languages = docs.groupBy(doc_id()).agg(F.min("lang").alias("lang"))
     scored = stored(languages.join(held_out_perplexities(docs, trusted, order), "doc_id"))
-    limits = stored(language_limits(scored, quantile, tolerance)).withColumnRenamed("lang", "limited")
-    judged = scored.join(limits, F.expr("lang <=> limited")).drop("limited")
+    # Inside a struct, a null language matches itself.
+    language = F.struct("lang").alias("language")
+    limits = stored(language_limits(scored, quantile, tolerance)).select(language, "max_perplexity")
+    judged = split_join(scored.select("*", language), limits, ["language"]).drop("language")
     return judged.withColumn("kept", F.expr("nvl(perplexity <= max_perplexity, false)"))
 
 

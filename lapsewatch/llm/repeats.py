@@ -20,6 +20,7 @@ from lapsewatch.llm.arrays import run_totals
 from lapsewatch.llm.batches import slices, whole_groups
 from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, repeated_windows
 from lapsewatch.llm.staging import doc_id, merge_spans, staged, stored, text_or_empty
+from lapsewatch.operators.joins import salted_join, split_join
 
 MAX_ROUTE_EXCERPTS = 256
 _MAX_REACH = 1024
@@ -54,7 +55,7 @@ def _shared_places(texts: DataFrame, window: int, reach: int) -> DataFrame:
 
     places = stored(texts.mapInArrow(cut, f"doc struct<doc_id long, text_hash long>, {_PLACES}"))
     shared = places.groupBy("route").agg(F.sum("copies").alias("n")).where("n > 1").select("route")
-    return places.join(stored(shared).hint("shuffle_hash"), "route", "left_semi")
+    return salted_join(places, stored(shared).hint("shuffle_hash"), ["route"], "left_semi")
 
 
 def _distinct_excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -113,11 +114,11 @@ def _repeated_stretches(excerpts: DataFrame, window: int, reach: int, max_route_
         return by_route(excerpts)
 
     reach = max(1, reach // _FINER)
-    pieces = _finer_excerpts(excerpts.join(crowded, "route", "left_semi"), window, reach)
+    pieces = _finer_excerpts(split_join(excerpts, crowded, ["route"], "left_semi"), window, reach)
     distinct = pieces.groupBy("digest", "route", "lead", "body").agg(F.sum("copies").alias("copies"))
     inner = _repeated_stretches(distinct, window, reach, max_route_excerpts)
-    lifted = pieces.join(inner, "digest").selectExpr("parent", "offset + start", "offset + end")
-    return by_route(excerpts.join(crowded, "route", "left_anti")).union(lifted)
+    lifted = split_join(pieces, inner, ["digest"]).selectExpr("parent", "offset + start", "offset + end")
+    return by_route(split_join(excerpts, crowded, ["route"], "left_anti")).union(lifted)
 
 
 @staged
@@ -129,7 +130,7 @@ def _spans_by_text(docs: DataFrame, window: int, max_route_excerpts: int) -> Dat
     texts = docs.select(_text_key(), text_or_empty().cast("binary").alias("bytes"))
     places = _shared_places(texts, window, reach)
     stretches = _repeated_stretches(_distinct_excerpts(places, texts), window, reach, max_route_excerpts)
-    found = places.withColumnRenamed("start", "place").join(stretches, "digest")
+    found = split_join(places.withColumnRenamed("start", "place"), stretches, ["digest"])
     spans = merge_spans(found.selectExpr("doc", "place + start AS start", "place + end + stretch AS end"), ["doc"])
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.staging import MAX_BROADCAST_IDS, staged, stored
 from lapsewatch.llm.urls import with_canonical_url
+from lapsewatch.operators.joins import salted_join
 
 RESOLVED, NO_ORIGINAL, MISMATCH, UNVALIDATED = "resolved", "no_original", "validator_mismatch", "unvalidated"
 # Headers that a 304 must not update (RFC 9111, section 3): those of one connection, and those of the stored bytes.
@@ -122,11 +123,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     revisits = _revisits_with_originals(records)
     is_resolved = F.col("outcome") == RESOLVED
-    wanted = revisits.where(is_resolved).select("original.capture")
+    wanted = revisits.where(is_resolved).select("original.capture").distinct()
     wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
     bodies = records.where(_is_full_response()).select(_capture_key(), F.struct("payload", "headers").alias("body"))
     bodies = stored(bodies.join(wanted, "capture", "left_semi").groupBy("capture").agg(F.max("body").alias("body")))
-    resolved = revisits.where(is_resolved).join(bodies, F.expr("original.capture = capture"))
+    resolved = salted_join(revisits.where(is_resolved).select("*", "original.capture"), bodies, ["capture"])
     rows = resolved.unionByName(revisits.where(~is_resolved), allowMissingColumns=True)
     return rows.select(
         *("record_id", "url", "canonical_url", "fetched_at", "outcome"),

@@ -20,14 +20,12 @@ N_COPIES = 20_000
 
 
 @pytest.fixture
-def skew_aware(spark):
-    """A session in which a few hundred kilobytes make a join partition skewed."""
+def unassisted(spark):
+    """A session that neither broadcasts nor merges partitions. These tables are too small for it to split any."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "100")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "30k")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "30k")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
@@ -35,18 +33,18 @@ def most_rows_of_one_key_in_a_task(table, key):
     return table.groupBy("_metadata.file_name", key).count().agg(F.max("count")).first()[0]
 
 
-def test_the_places_of_a_hot_excerpt_are_spread_over_tasks(skew_aware):
-    docs = skew_aware.range(0, 3 * N_COPIES, 1, 8).selectExpr("id AS doc_id", "md5(string(id * sign(id % 3))) AS text")
+def test_the_places_of_a_hot_excerpt_are_spread_over_tasks(unassisted):
+    docs = unassisted.range(0, 3 * N_COPIES, 1, 8).selectExpr("id AS doc_id", "md5(string(id * sign(id % 3))) AS text")
     texts = docs.select(repeats._text_key(), F.col("text").cast("binary").alias("bytes"))
     places = repeats._shared_places(texts, window=32, reach=16)
     assert places.count() == N_COPIES
-    assert most_rows_of_one_key_in_a_task(places, "route") <= N_COPIES / 2
+    assert most_rows_of_one_key_in_a_task(places, "route") <= N_COPIES / 4
 
 
-def test_the_members_of_a_hot_bucket_are_spread_over_tasks(skew_aware):
-    docs = skew_aware.range(0, N_COPIES, 1, 8).selectExpr("id AS doc_id", "binary('all the same') AS text")
+def test_the_members_of_a_hot_bucket_are_spread_over_tasks(unassisted):
+    docs = unassisted.range(0, N_COPIES, 1, 8).selectExpr("id AS doc_id", "binary('all the same') AS text")
     members = near_duplicates._bucket_members(stored(near_duplicates._sign(docs, Similarity())), n_halves=2)
-    assert most_rows_of_one_key_in_a_task(members, "bucket") <= N_COPIES / 2
+    assert most_rows_of_one_key_in_a_task(members, "bucket") <= N_COPIES / 4
 
 
 def test_documents_of_one_bucket_with_different_commonest_pivots_still_meet(spark):
