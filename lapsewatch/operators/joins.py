@@ -64,7 +64,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def _salts_per_slot(rows: DataFrame, slot: Column, n_slots: int) -> list[int]:
     """One salt for each share of a slot's rows. A share is twice the mean slot, or a quarter of a partition."""
-    counts = dict(rows.groupBy(slot).count().collect())
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    counts = dict(rows.groupBy(slot).count().coalesce(n_cores).collect())
     share = max(MIN_ROWS_PER_SALT, 2 * sum(counts.values()) / n_slots)
     return [math.ceil(counts.get(no, 1) / share) for no in range(n_slots)]
 
