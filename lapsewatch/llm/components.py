@@ -3,33 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.staging import staged, stored
+from lapsewatch.llm.staging import stored
 from lapsewatch.operators.joins import split_join
 
 
-@staged
-def _contract(links: DataFrame) -> DataFrame:
-    """One round. A node's parent is its least neighbour. The link to the parent moves on to the grandparent,
-    and any other link moves to the parents of its ends. Links never multiply, and components never change.
+def _distinct_links(pairs: DataFrame) -> DataFrame:
+    ends = pairs.toDF("one", "other").where("one != other")
+    return stored(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+
+
+def _unsettled_parents(links: DataFrame) -> DataFrame:
+    """Each node that is neither a root nor a leaf, with its least neighbour. Without any, all components are stars."""
+    ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    nodes = ends.groupBy("node").agg(F.min("other").alias("parent"), F.count("*").alias("n_links"))
+    return stored(nodes.where("parent < node AND n_links > 1").drop("n_links"))
+
+
+def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """One round. A node's link to its parent moves on to the grandparent, and any other link moves to the parents
+    of its ends. Links never multiply, and components never change.
     """
-    parents = stored(links.groupBy("high").agg(F.min("low").alias("parent")))
-    both = split_join(split_join(links, parents, ["high"]), parents.toDF("low", "above"), ["low"], "left")
-    is_moved = "low != parent OR above IS NOT NULL AS moved"
-    ends = both.selectExpr("if(low = parent, high, parent) AS one", "nvl(above, low) AS other", is_moved)
-    moved = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low", "moved").where("high != low")
-    return moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    hooked = split_join(links, parents.toDF("high", "parent"), ["high"], "left")
+    both = split_join(hooked, parents.toDF("low", "above"), ["low"], "left")
+    return _distinct_links(both.selectExpr("if(parent < low, parent, high)", "nvl(above, low)"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the least id reachable, for every linked id that is not itself that least.
 
     ``links`` has two columns of ids, in any order and with any repeats. Every round is stored, and a hub's links
-    are only ever pre-aggregated or salted, so a component of any size is spread over tasks.
+    are only ever pre-aggregated or salted, so a component of any size is spread over tasks. Leaves, such as exact
+    copies, never enter the table that a round looks up.
     """
-    ends = links.toDF("one", "other").where("one != other")
-    links = stored(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
-    unsettled = links
-    while not unsettled.isEmpty():
-        links = _contract(links.select("high", "low"))
-        unsettled = links.where("moved")
+    links = _distinct_links(links)
+    while not (parents := _unsettled_parents(links)).isEmpty():
+        links = _contract(links, parents)
     return links.selectExpr("high AS doc_id", "low AS component_id")

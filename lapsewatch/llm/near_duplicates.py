@@ -70,7 +70,7 @@ def _seats_around_pivots(members: DataFrame, block_weight: int) -> DataFrame:
     crowds = stored(votes.groupBy("pivot").agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks")))
     block = "pmod(xxhash64(doc_id, draw), n_blocks) AS block"
     seated = split_join(votes, crowds, ["pivot"]).selectExpr("doc_id", "pivot", block)
-    seats = seated.union(crowds.selectExpr("pivot", "pivot", "explode(sequence(0, n_blocks - 1))")).distinct()
+    seats = seated.union(crowds.selectExpr("pivot", "pivot", "explode(sequence(0, n_blocks - 1))"))
     return seats.selectExpr("xxhash64(pivot, block) AS tile", f"{ANY_HALF} AS half_no", "doc_id", "doc_id AS component")
 
 
@@ -103,19 +103,31 @@ def _seats_across_components(members: DataFrame, layouts: DataFrame) -> DataFram
     return seats.selectExpr(tile, "half_no", "doc_id", "component")
 
 
-@staged
-def _links(seats: DataFrame, originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of components that verified links within the tiles connect."""
+def _by_tile(seats: DataFrame) -> DataFrame:
+    return seats.repartition("tile").sortWithinPartitions("tile")
+
+
+def _tiles(batch: pa.RecordBatch, similarity: Similarity, sizes: np.ndarray, signed: np.ndarray) -> Tiles:
+    columns = (batch[name].to_numpy().copy() for name in ("tile", "half_no", "component"))
+    return Tiles(similarity, *columns, sizes, signed)
 
-    def tiles_of(batch: pa.RecordBatch, sizes: np.ndarray, signed: np.ndarray) -> Tiles:
-        columns = (batch[name].to_numpy().copy() for name in ("tile", "half_no", "component"))
-        return Tiles(similarity, *columns, sizes, signed)
+
+def _screened(seats: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats whose signatures have a candidate in their tile."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile", "signature", BLOCK_WEIGHT):
-            tiles = tiles_of(batch, batch["n_shingles"].to_numpy(), matrix_of(batch["signature"], np.uint8))
+            tiles = _tiles(batch, similarity, batch["n_shingles"].to_numpy(), matrix_of(batch["signature"], np.uint8))
             yield batch.select(["tile", "half_no", "doc_id", "component"]).filter(tiles.rows_with_candidates())
 
+    signed = seats.join(originals.select("doc_id", "n_shingles", "signature"), "doc_id")
+    return _by_tile(signed).mapInArrow(screen, _SEATS)
+
+
+@staged
+def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of components that verified links within the tiles connect."""
+
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list_array(*shingle_sets(batch["text"], similarity.shingle_words))
@@ -124,18 +136,14 @@ def _links(seats: DataFrame, originals: DataFrame, texts: DataFrame, similarity:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(with_sets(batches), "tile", "shingles", BLOCK_WEIGHT):
             shingles, offsets = flat_values(batch["shingles"])
-            tiles = tiles_of(batch, np.diff(offsets), signatures(shingles, offsets, similarity.n_hashes))
+            tiles = _tiles(batch, similarity, np.diff(offsets), signatures(shingles, offsets, similarity.n_hashes))
             tiles.connect(shingles, offsets)
             links = pa.record_batch({"doc_id": batch["component"], "component_id": tiles.components})
             yield links.filter(tiles.components != batch["component"].to_numpy())
 
-    def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition("tile").sortWithinPartitions("tile")
-
-    signed = seats.join(originals.select("doc_id", "n_shingles", "signature"), "doc_id")
-    wanted = stored(by_tile(signed).mapInArrow(screen, _SEATS))
-    with_words = by_ids(texts, wanted).where(F.col("text").cast("string").rlike(r"\S"))
-    return by_tile(wanted.join(with_words, "doc_id")).mapInArrow(verify, "doc_id long, component_id long")
+    seats = stored(seats)
+    with_words = by_ids(texts, seats).where(F.col("text").cast("string").rlike(r"\S"))
+    return _by_tile(seats.join(with_words, "doc_id")).mapInArrow(verify, "doc_id long, component_id long")
 
 
 def _all_links(originals: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
@@ -145,9 +153,10 @@ def _all_links(originals: DataFrame, texts: DataFrame, similarity: Similarity, b
     crowded = members.where(F.col("load") > block_weight)
     if crowded.isEmpty():
         seats = members.selectExpr("bucket AS tile", "half_no", "doc_id", "doc_id AS component")
-        return _links(seats, originals, texts, similarity)
+        return _links(_screened(seats, originals, similarity), texts, similarity)
 
-    known = connected_components(_links(_seats_around_pivots(crowded, block_weight), originals, texts, similarity))
+    # This pass moves a text at most twice, and in a group of near copies screening would spare none.
+    known = connected_components(_links(_seats_around_pivots(crowded, block_weight), texts, similarity))
     columns = "bucket", "half_no", "doc_id", "weight", "nvl(component_id, doc_id) AS component"
     members = stored(members.join(known, "doc_id", "left").selectExpr(*columns))
     layouts = _layouts(members, block_weight)
@@ -159,7 +168,7 @@ def _all_links(originals: DataFrame, texts: DataFrame, similarity: Similarity, b
         table_keys = F.explode(_halves(n_halves, n_halves, "bucket"))
         by_table_key = stored(signed.withColumn("bucket", table_keys).select(*members.columns))
         seats = seats.union(_seats_across_components(by_table_key, _layouts(by_table_key, block_weight)))
-    return known.union(_links(seats, originals, texts, similarity))
+    return known.union(_links(_screened(seats, originals, similarity), texts, similarity))
 
 
 @staged
