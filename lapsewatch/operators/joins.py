@@ -42,14 +42,14 @@ def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which no key, null included, sends all its ``rows`` to one task.
 
-    The keys must have the same types on both sides, and those of ``rows`` are read once more to count them.
-    A row's salt is a hash of its values, so a task that is run again deals its rows as before. ``table`` is
-    copied once per salt in the crowded slots only, which adds about half its size at most.
+    The keys of ``rows`` are read once more to count them. A row's salt is a hash of its values, so a task that is
+    run again deals its rows as before, and wholly equal rows stay together. ``table`` is copied once per salt in the
+    crowded slots only, which adds about half its size at most.
     """
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
+    # Equal keys hash alike only if they have the same type.
+    widened = [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).union(table.select(*keys)).schema]
     n_slots = _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int")
+    slot = F.pmod(F.xxhash64(*widened), F.lit(n_slots)).cast("int")
     salts_per_slot = [1] if rows.isStreaming else _salts_per_slot(rows, slot, n_slots)
     if max(salts_per_slot) == 1:
         return rows.join(table, list(keys), how)

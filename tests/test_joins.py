@@ -57,6 +57,6 @@ def test_empty_sides_and_columns_that_cannot_be_hashed_are_no_obstacle(rows, tab
     assert salted_join(with_map, table.limit(0), ["key"], "left").count() == N_ROWS
 
 
-def test_keys_that_would_hash_differently_are_refused(rows, table):
-    with pytest.raises(ValueError, match="same types"):
-        salted_join(rows, table.selectExpr("int(key) AS key"), ["key"])
+def test_keys_of_different_widths_still_meet(rows, table):
+    narrow = table.selectExpr("int(key) AS key")
+    assert salted_join(rows, narrow, ["key"]).count() == rows.join(narrow, "key").count()
