@@ -47,9 +47,8 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 def duckdb_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
