@@ -188,9 +188,10 @@ def group_near_duplicates(
     texts = corpus_bytes(docs)
     signed = stored(_sign(texts, similarity))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = stored(linkable.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("doc_id")))
-    by_digest = originals.selectExpr("digest", "doc_id AS original")
-    copies = split_join(linkable.select("digest", "doc_id"), by_digest, ["digest"])
+    equal_sets = linkable.groupBy("digest", "n_shingles", "signature")
+    originals = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), (F.count("*") > 1).alias("is_copied")))
+    copied = stored(originals.where("is_copied").selectExpr("digest", "doc_id AS original"))
+    copies = split_join(linkable.select("digest", "doc_id"), copied, ["digest"])
     similar = _all_links(originals, texts, similarity, block_weight)
     components = connected_components(similar.union(copies.select("doc_id", "original")))
     grouped = signed.join(components, "doc_id", "left")

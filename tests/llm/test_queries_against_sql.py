@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +9,7 @@ import pytest
 from lapsewatch.llm import queries, queries_sql
 from lapsewatch.operators import joins
 from tests.llm.corpora import odd_texts, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, duckdb_result
 
 each_query = pytest.mark.parametrize(
     ("query", "sql"),
@@ -22,13 +21,6 @@ each_query = pytest.mark.parametrize(
 )
 
 
-def stated_result(folder, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        return connection.sql(sql).to_arrow_table()
-
-
 @pytest.fixture
 def crowded_dir(tmp_path):
     """Made up for the test: odd texts, many exact and near copies, and a passage that many texts quote."""
@@ -45,10 +37,10 @@ def crowded_dir(tmp_path):
 
 @each_query
 def test_on_the_sample_tables(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), stated_result(data_dir, sql))
+    assert_same_rows(query(spark, data_dir), duckdb_result(data_dir, sql))
 
 
 @each_query
 def test_on_odd_and_crowded_texts_with_salted_joins(at_scale, crowded_dir, monkeypatch, query, sql):
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
-    assert_same_rows(query(at_scale, crowded_dir), stated_result(crowded_dir, sql))
+    assert_same_rows(query(at_scale, crowded_dir), duckdb_result(crowded_dir, sql))
