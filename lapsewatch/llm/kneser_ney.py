@@ -8,12 +8,15 @@ So log P(w | h) = log P(w | h') + log backoff(h) + gain(hw), where the gain of a
 itself the n-gram that ended one token earlier. The model is therefore kept as one table of *weights*, and the
 log-probability of a text is the sum of the weights of all its n-grams of every order. That table grows with the trusted
 text and is never collected or broadcast: it is sharded, and each document's n-gram counts are sent to the shards.
+
+Every trusted word is in the vocabulary. The lowest order is interpolated with an even spread over those words, the end
+of a text and an estimated number of unseen words; that backed-off share is all that an unseen word gets.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -22,20 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import look_up, mix, run_offsets, sums
+from lapsewatch.llm.arrays import look_up, run_offsets, sums
 from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.staging import corpus_bytes, staged, stored, text_or_empty
-from lapsewatch.llm.word_classes import (
-    BEGIN,
-    COUNTED_AT_ONCE,
-    END,
-    TOKEN_BITS,
-    TOKEN_MASK,
-    frequent_words,
-    ngrams,
-    tokenize,
-)
+from lapsewatch.llm.word_grams import BEGIN, EMPTY_GRAM, END, gram_key, ngrams, suffix_keys, tokenize
 from lapsewatch.runtime import estimated_bytes
 
 SHARD_WEIGHTS = 1 << 20
@@ -43,30 +37,24 @@ MIN_SHARDS = 16
 # The model is copied to a further lane only for this many more bytes of corpus per weight.
 _LANE_BYTES_PER_WEIGHT = 32
 _DOCUMENT_BITS = 15
-MAX_ORDER = (63 - _DOCUMENT_BITS) // TOKEN_BITS
+# A model with more n-grams than this is estimated in several passes, so that less of it lies in shuffle files at once.
+ONE_PASS_GRAMS = 1 << 22
+_PASSES = 4
 # Weights are whole multiples of a small unit, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
-# Every token but BEGIN can be predicted; the lowest order is interpolated with an even spread over them.
-_EVEN_CHANCE = 1 / (TOKEN_MASK - 1)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_NO_CONTEXT = 0
 _BATCHES_PER_PARCEL = 32
-_PARCEL = pa.schema({"shard": pa.int32(), "doc_ids": pa.binary(), "content": pa.binary()})
-_PARCEL_DDL = "shard int, doc_ids binary, content binary"
+_PARCEL = pa.schema({"shard": pa.int32(), "doc_ids": pa.binary(), "grams": pa.binary(), "counts": pa.binary()})
+_PARCEL_DDL = "shard int, doc_ids binary, grams binary, counts binary"
 
 
 class LanguageModel(NamedTuple):
     """``weights`` has a ``gram`` of any order and its ``weight``; a gram can have two rows, which add up."""
 
     order: int
-    vocabulary: list[bytes]
     weights: DataFrame
 
 
-def _last_tokens(n: int) -> int:
-    return (1 << n * TOKEN_BITS) - 1
-
-
 def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
     """The discounts for counts of 1, 2 and more, from how many n-grams occur 1 to 4 times.
 
@@ -85,49 +73,80 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(often)
 
 
+def _n_tokens(unigrams: DataFrame) -> int:
+    """The trusted words, ``END``, ``UNKNOWN``, and the unseen words by the bias-corrected Chao1 estimate.
+
+    If all unseen words counted as one, any random string would be nearly as likely as a rare trusted word.
+    """
+    words = unigrams.where(F.col("back0") != END)
+    seen, once, twice = words.selectExpr("count(*)", "count_if(n = 1)", "count_if(n = 2)").first()
+    return seen + 2 + once * (once - 1) // (2 * (twice + 1))
+
+
+def _interpolate(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weights of one order, and its probabilities, which are ``lower`` to the next order."""
+    tokens = counts.drop("n", "discount").columns
+    keys = {"gram": gram_key(tokens), "context": gram_key(tokens[1:]), "suffix": gram_key(tokens[:-1])}
+    grams = counts.withColumns(keys)
+    contexts = stored(grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("spare")))
+    grams = grams.join(contexts, "context").join(lower, "suffix")
+    gains = grams.selectExpr("gram", "log1p((n - discount) / (spare * lower)) AS weight")
+    chances = grams.selectExpr("gram AS suffix", "(n - discount + spare * lower) / total AS lower")
+    return gains.union(contexts.selectExpr("context", "ln(spare / total)")), chances
+
+
+def _in_units(weights: DataFrame) -> DataFrame:
+    return weights.withColumn("weight", F.rint(F.col("weight") / _UNIT).cast("long"))
+
+
 @staged
-def _weights(texts: DataFrame, vocabulary: list[bytes], order: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", COUNTED_AT_ONCE):
-            grams, _ = ngrams(*tokenize(batch["text"], vocabulary, mark_loops=False), order)
-            yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
+def _longer_weights(lower: DataFrame, counts: list[DataFrame]) -> DataFrame:
+    parts = []
+    for grams in counts:
+        weights, lower = _interpolate(grams, lower)
+        parts.append(weights)
+    return _in_units(reduce(DataFrame.union, parts))
+
 
-    def suffix(n: int) -> Column:
-        return F.col("gram").bitwiseAND(_last_tokens(n))
+@staged
+def _weights(texts: DataFrame, order: int) -> DataFrame:
+    tokens = [f"back{distance}" for distance in range(order)]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            columns, _ = ngrams(*tokenize(batch["text"], mark_loops=False), order)
+            yield pa.record_batch(columns, tokens)
 
     # Below the highest order, an n-gram counts the different tokens that it follows.
-    counts = {order: stored(texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))}
-    for n in range(order - 1, 0, -1):
-        counts[n] = stored(counts[n + 1].groupBy(suffix(n).alias("gram")).agg(F.count("*").alias("n")))
+    grams, counts = texts.mapInArrow(cut, ", ".join(f"{name} long" for name in tokens)), []
+    for n in range(order, 0, -1):
+        grams = stored(grams.groupBy(tokens[:n]).agg(F.count("*").alias("n")))
+        counts.insert(0, grams.withColumn("discount", _discount(grams)))
+    unigrams, *longer = counts
 
-    lower = texts.sparkSession.range(1).select(F.col("id").alias("suffix"), F.lit(_EVEN_CHANCE).alias("lower"))
-    parts = []
-    for n in range(1, order + 1):
-        context = F.shiftright("gram", TOKEN_BITS)
-        grams = counts[n].withColumns({"discount": _discount(counts[n]), "context": context, "suffix": suffix(n - 1)})
-        contexts = stored(grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("spare")))
-        grams = grams.join(contexts, "context").join(lower, "suffix")
-        lower = grams.selectExpr("gram AS suffix", "(n - discount + spare * lower) / total AS lower")
-        parts.append(grams.selectExpr("gram", "log1p((n - discount) / (spare * lower)) AS weight"))
-        parts.append(contexts.selectExpr("context", "ln(spare / total)"))
-    return reduce(DataFrame.union, parts).withColumn("weight", F.rint(F.col("weight") / _UNIT).cast("long"))
-
-
-def train_language_model(trusted: DataFrame, order: int = 3, min_word_count: int = 5) -> LanguageModel:
-    """Estimate the model from all of the ``trusted`` documents. Without any, every token is equally likely."""
-    if not 2 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must lie between 2 and {MAX_ORDER}")
-    texts = corpus_bytes(trusted).select("text")
-    vocabulary = frequent_words(texts, min_word_count)
-    return LanguageModel(order, vocabulary, _weights(texts, vocabulary, order))
-
-
-def _shards_of(grams: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the places of its n-grams. The last two tokens decide, so an n-gram lies with its suffixes."""
-    shards = (mix(grams & _last_tokens(2)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    bounds = run_offsets(shards[order])
-    return zip(shards[order[bounds[:-1]]].tolist(), np.split(order, bounds[1:-1]))
+    even_chance = F.lit(1 / _n_tokens(unigrams))
+    even = texts.sparkSession.range(1).select(gram_key([]).alias("suffix"), even_chance.alias("lower"))
+    weights, lower = _interpolate(unigrams, even)
+    parts = [_in_units(weights.union(even.selectExpr("suffix", "ln(lower)")))]
+    # A longer n-gram has its last token but one in common with its context and with all its longer suffixes.
+    n_passes = _PASSES if longer[-1].count() > ONE_PASS_GRAMS else 1
+    for no in range(n_passes):
+        parts.append(_longer_weights(lower, [grams.where(F.pmod("back1", n_passes) == no) for grams in longer]))
+    return reduce(DataFrame.union, parts)
+
+
+def train_language_model(trusted: DataFrame, order: int = 3) -> LanguageModel:
+    """Estimate the model from all words of the ``trusted`` documents. Without any, every token is equally likely."""
+    if order < 2:
+        raise ValueError("the order must be at least 2")
+    return LanguageModel(order, _weights(corpus_bytes(trusted).select("text"), order))
+
+
+def _shards_of(grams: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard with its stretch of the sorted n-grams. A shard is a range of keys."""
+    shards = ((grams >> 32) + (1 << 31)) * n_shards >> 32
+    bounds = run_offsets(shards)
+    return zip(shards[bounds[:-1]].tolist(), map(slice, bounds, bounds[1:]))
 
 
 def _parcels(rows: list[tuple]) -> pa.RecordBatch:
@@ -142,25 +161,27 @@ def _weight_parcels(weights: DataFrame, n_shards: int) -> DataFrame:
             grams, values = (column.to_numpy() for column in pa.concat_batches(several).sort_by("gram"))
             rows = []
             for shard, at in _shards_of(grams, n_shards):
-                rows.append((shard, None, pack_columns([np.diff(grams[at], prepend=0), values[at]])))
+                rows.append((shard, None, pack_columns([np.diff(grams[at], prepend=0), values[at]]), None))
             yield _parcels(rows)
 
     return weights.mapInArrow(deal, _PARCEL_DDL)
 
 
-def _count_parcels(texts: DataFrame, order: int, vocabulary: list[bytes], n_shards: int) -> DataFrame:
-    """Per slice of documents and shard: the n-grams, in which document each occurs, and how often."""
+def _count_parcels(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """Per slice of documents and shard: the n-grams of every order, in which document each occurs, and how often."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            grams, owners = ngrams(*tokenize(batch["text"], vocabulary, mark_loops=True), order)
-            keys, counts = np.unique(grams << _DOCUMENT_BITS | owners, return_counts=True)
-            grams, owners = np.divmod(keys, 1 << _DOCUMENT_BITS)
+            columns, owners = ngrams(*tokenize(batch["text"], mark_loops=True), order)
+            distinct, codes = np.unique(suffix_keys(columns), return_inverse=True)
+            keys, counts = np.unique(codes << _DOCUMENT_BITS | np.tile(owners, order), return_counts=True)
+            grams, owners = distinct[keys >> _DOCUMENT_BITS], keys & (1 << _DOCUMENT_BITS) - 1
             ids, rows = batch["doc_id"].to_numpy(), []
             for shard, at in _shards_of(grams, n_shards):
-                present = np.bincount(owners[at], minlength=len(ids)) > 0
-                content = [np.diff(grams[at], prepend=0), np.cumsum(present)[owners[at]] - 1, counts[at]]
-                rows.append((shard, pack_columns([np.diff(ids[present], prepend=0)]), pack_columns(content)))
+                present, bounds = np.bincount(owners[at], minlength=len(ids)) > 0, run_offsets(grams[at])
+                doc_ids = pack_columns([np.diff(ids[present], prepend=0)])
+                runs = pack_columns([np.diff(grams[at][bounds[:-1]], prepend=0), np.diff(bounds)])
+                rows.append((shard, doc_ids, runs, pack_columns([np.cumsum(present)[owners[at]] - 1, counts[at]])))
             yield _parcels(rows)
 
     return texts.mapInArrow(deal, _PARCEL_DDL)
@@ -178,14 +199,12 @@ def _layout(docs: DataFrame, n_weights: int) -> tuple[int, int]:
     return n_shards, max(1, min(n_tasks // n_shards, worth_a_copy))
 
 
-def _token_weights(model: LanguageModel) -> np.ndarray:
-    """What each token adds whatever precedes it. ``END`` also carries the backoffs of a text's opening."""
-    openings = [sum(BEGIN << place * TOKEN_BITS for place in range(n)) for n in range(1, model.order)]
-    short = model.weights.where((F.col("gram") <= TOKEN_MASK) | F.col("gram").isin(openings))
-    weights = Counter(dict(short.groupBy("gram").sum("weight").collect()))
-    per_token = np.array([weights[token] for token in range(TOKEN_MASK + 1)])
-    per_token[END] += sum(weights[gram] for gram in openings)
-    return per_token + weights[_NO_CONTEXT] + round(math.log(_EVEN_CHANCE) / _UNIT)
+def _fixed_weights(model: LanguageModel) -> tuple[int, int]:
+    """What any token adds, which is the floor of an unseen word, and what the backoffs of a text's opening add."""
+    openings = suffix_keys([np.array([BEGIN])] * (model.order - 1)).tolist()
+    fixed = model.weights.where(F.col("gram").isin(EMPTY_GRAM, *openings))
+    weights = Counter(dict(fixed.groupBy("gram").sum("weight").collect()))
+    return weights[EMPTY_GRAM], sum(weights[gram] for gram in openings)
 
 
 def _weight_table(contents: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -196,22 +215,20 @@ def _weight_table(contents: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[order[bounds[:-1]]], sums(weights[order], bounds)
 
 
-def _join_shard(order: int, per_token: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard's share of each document's weight. Its weights come first and are kept; the counts stream past."""
     table = np.zeros((2, 0), np.int64)
     parcels = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
     for are_weights, group in groupby(parcels, lambda parcel: parcel[0] is None):
         if are_weights:
-            table = _weight_table(content for _, content in group)
+            table = _weight_table(grams for _, grams, _ in group)
             continue
-        for doc_ids, content in group:
-            steps, owners, counts = unpack_columns(content)
-            grams, ids = np.cumsum(steps), np.cumsum(*unpack_columns(doc_ids))
-            longer = sum(look_up(*table, grams & _last_tokens(n), 0) for n in range(2, order + 1))
-            weight, n_tokens = np.zeros((2, len(ids)), np.int64)
-            np.add.at(weight, owners, counts * (per_token[grams & TOKEN_MASK] + longer))
-            np.add.at(n_tokens, owners, counts)
-            yield pa.record_batch({"doc_id": ids, "weight": weight, "n": n_tokens})
+        for parcel in group:
+            (id_steps,), (steps, n_owners), (owners, counts) = map(unpack_columns, parcel)
+            weight, n_grams = np.zeros((2, len(id_steps)), np.int64)
+            np.add.at(weight, owners, counts * np.repeat(look_up(*table, np.cumsum(steps), 0), n_owners))
+            np.add.at(n_grams, owners, counts)
+            yield pa.record_batch({"doc_id": np.cumsum(id_steps), "weight": weight, "n": n_grams})
 
 
 def _weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -220,18 +237,21 @@ def _weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     An n-gram is counted per document before it is sent, so a very frequent one weighs on its shard with at most one
     entry per document.
     """
-    order, vocabulary, weights = model
+    order, weights = model
     n_shards, n_lanes = _layout(docs, weights.count())
-    join_shard = partial(_join_shard, order, _token_weights(model))
+    per_token, per_text = _fixed_weights(model)
     texts = corpus_bytes(docs).dropna(subset="doc_id")
-    counted = _count_parcels(texts, order, vocabulary, n_shards).withColumn("lane", F.spark_partition_id() % n_lanes)
-    weighed = _weight_parcels(weights.where(F.col("gram") > TOKEN_MASK), n_shards)
+    counted = _count_parcels(texts, order, n_shards).withColumn("lane", F.spark_partition_id() % n_lanes)
+    weighed = _weight_parcels(weights, n_shards)
     parcels = counted.union(weighed.selectExpr("*", f"explode(sequence(0, {n_lanes - 1}))"))
     by_shard = parcels.repartitionById(n_shards * n_lanes, F.col("lane") * n_shards + F.col("shard"))
-    by_shard = by_shard.select("doc_ids", "content").sortWithinPartitions(F.col("doc_ids").isNotNull())
-    shares = by_shard.mapInArrow(join_shard, "doc_id long, weight long, n long").withColumn("n_texts", F.lit(0))
+    by_shard = by_shard.select("doc_ids", "grams", "counts").sortWithinPartitions(F.col("doc_ids").isNotNull())
+    shares = by_shard.mapInArrow(_join_shard, "doc_id long, weight long, n long").withColumn("n_texts", F.lit(0))
     totals = shares.union(texts.selectExpr("doc_id", "0", "0", "1")).groupBy("doc_id")
-    return totals.agg(*[F.sum(name).alias(name) for name in ("weight", "n", "n_texts")])
+    # One n-gram of each order ends at a token.
+    n, n_texts = F.expr(f"sum(n) div {order}"), F.sum("n_texts")
+    weight = F.sum("weight") + per_token * n + per_text * n_texts
+    return totals.agg(weight.alias("weight"), n.alias("n"), n_texts.alias("n_texts"))
 
 
 def _as_perplexities(weight_sums: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """The language model against its recursive definition, and the classifier on labels that it has not seen."""
 
+import random
+import string
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,26 +13,67 @@ from lapsewatch.llm.kneser_ney import perplexities, train_language_model
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.quality import classify_quality, drop_low_quality, language_limits, trusted_documents
 from lapsewatch.llm.queries import read_input
-from lapsewatch.llm.word_classes import TOKEN_MASK, UNKNOWN, tokenize
+from lapsewatch.llm.word_grams import UNKNOWN, tokenize
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpora import corpus, table_rows, tuples
 
 
-def token_lists(rows, vocabulary, mark_loops):
-    tokens, offsets = tokenize(pa.array([text for _, text in rows]), vocabulary, mark_loops)
+def token_lists(rows, mark_loops):
+    tokens, offsets = tokenize(pa.array([text for _, text in rows]), mark_loops)
     return [part.tolist() for part in np.split(tokens, offsets[1:-1])]
 
 
+def without_loops(text):
+    words = text.encode().split()
+    return [None if at > 1 and words[at - 2 : at] == [word] * 2 else word for at, word in enumerate(words)]
+
+
+def random_letters(draw, n_words):
+    # Made up for the tests: nonsense in words of ordinary lengths.
+    return " ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randint(4, 8))) for _ in range(n_words))
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_perplexities_follow_the_recursive_definition(at_scale, tiny_dir, order):
     docs = table_rows(tiny_dir, "documents", "doc_id", "text")[:80] + [(-(2**63), "the " * 9), (2**63 - 1, "unheard")]
     model = train_language_model(corpus(at_scale, docs[:50]), order)
-    plain = KneserNey(token_lists(docs[:50], model.vocabulary, False), order, TOKEN_MASK - 1)
-    expected = {i: plain.perplexity(text) for (i, _), text in zip(docs, token_lists(docs, model.vocabulary, True))}
+    trusted = [text.encode().split() for _, text in docs[:50]]
+    pairs = {pair for words in trusted for pair in zip([None, *words], words)}
+    counts = list(Counter(word for _, word in pairs).values())
+    n_unseen = counts.count(1) * (counts.count(1) - 1) // (2 * counts.count(2) + 2)
+    plain = KneserNey(trusted, order, len(counts) + 2 + n_unseen)
+    expected = {i: plain.perplexity(without_loops(text)) for i, text in docs}
     scored = perplexities(corpus(at_scale, docs), model)
     assert dict(tuples(scored, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-6)
 
 
+def test_rare_trusted_words_are_told_from_unseen_ones_in_a_large_vocabulary(spark):
+    passages = [" ".join(f"w{no:05}" for no in range(start, start + 10)) for start in range(0, 6010, 10)]
+    model = train_language_model(corpus(spark, [(1, " ".join(passages[:500] * 5 + passages[500:600]))]))
+    scored = dict(tuples(perplexities(corpus(spark, enumerate(passages)), model), "doc_id", "perplexity"))
+    unseen = scored.pop(600)
+    assert sum(perplexity < unseen / 10 for perplexity in scored.values()) == 600
+
+
+def test_random_letters_are_rejected(spark, data_dir):
+    docs, draw = read_input(spark, data_dir, "documents").select("doc_id", "text", "lang"), random.Random(1)
+    rows = [(-no, random_letters(draw, 200), lang) for no, lang in enumerate(["en", "fr", "de", "es"] * 5, 1)]
+    trusted = trusted_documents(docs, read_input(spark, data_dir, "labels"))
+    verdicts = classify_quality(docs.union(spark.createDataFrame(rows, docs.schema)), trusted)
+    assert verdicts.where("doc_id < 0 AND NOT kept").count() == len(rows)
+
+
+def test_passes_do_not_change_a_perplexity(spark, tiny_dir, monkeypatch):
+    docs = read_input(spark, tiny_dir, "documents")
+
+    def scores():
+        return dict(tuples(perplexities(docs, train_language_model(docs.where("doc_id < 50"))), "doc_id", "perplexity"))
+
+    in_one_pass = scores()
+    monkeypatch.setattr("lapsewatch.llm.kneser_ney.ONE_PASS_GRAMS", 0)
+    assert scores() == pytest.approx(in_one_pass, rel=1e-9)
+
+
 def test_lanes_do_not_change_a_perplexity(spark, data_dir):
     session = spark.newSession()
     model = train_language_model(corpus(session, [(1, "the of and the a of the and to " * 9)]))
@@ -39,7 +84,7 @@ def test_lanes_do_not_change_a_perplexity(spark, data_dir):
 
 
 def test_loops_are_marked_within_a_text_only():
-    marked = token_lists([(1, "a a"), (2, "a a a a b a"), (3, ""), (4, "a")], [b"a"], True)
+    marked = token_lists([(1, "a a"), (2, "a a a a b a"), (3, ""), (4, "a")], True)
     assert [[token == UNKNOWN for token in text] for text in marked] == [[0, 0], [0, 0, 1, 1, 0, 0], [], [0]]
 
 
@@ -69,7 +114,8 @@ def test_odd_rows_get_the_stated_verdicts_even_without_trusted_text(spark):
     verdicts = classify_quality(docs, corpus(spark, []))
     expected = [(1, 0, False), (2, 0, False), (3, 3, True), (4, 300_000, True)]
     assert tuples(verdicts, "doc_id", "n_words", "kept") == expected
-    assert verdicts.agg(F.max("perplexity")).first()[0] == pytest.approx(TOKEN_MASK - 1)
+    # An empty vocabulary leaves two equally likely tokens: an unseen word and the end.
+    assert verdicts.agg(F.max("perplexity")).first()[0] == pytest.approx(2)
 
 
 def test_an_empty_corpus_keeps_its_columns(spark):
