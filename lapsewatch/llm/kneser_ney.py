@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.arrays import look_up, run_offsets, sums
 from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.packing import pack_columns, unpack_columns
-from lapsewatch.llm.staging import corpus_bytes, staged, stored, text_or_empty
+from lapsewatch.llm.staging import corpus_bytes, staged, stored
 from lapsewatch.llm.word_grams import BEGIN, EMPTY_GRAM, END, gram_key, ngrams, suffix_keys, tokenize
 from lapsewatch.runtime import estimated_bytes
 
@@ -231,7 +231,7 @@ def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": np.cumsum(id_steps), "weight": weight, "n": n_grams})
 
 
-def _weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``doc_id``, the ``weight`` and number ``n`` of its predicted tokens, and its ``n_texts``.
 
     An n-gram is counted per document before it is sent, so a very frequent one weighs on its shard with at most one
@@ -254,9 +254,10 @@ def _weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return totals.agg(weight.alias("weight"), n.alias("n"), n_texts.alias("n_texts"))
 
 
-def _as_perplexities(weight_sums: DataFrame) -> DataFrame:
+def as_perplexities(totals: DataFrame) -> DataFrame:
+    """``n_words`` and ``perplexity`` per ``doc_id``, from any number of its rows of ``weight_sums``."""
     perplexity = F.expr(f"if(sum(n) > sum(n_texts), exp(-{_UNIT} * sum(weight) / sum(n)), NULL) AS perplexity")
-    return weight_sums.groupBy("doc_id").agg(F.expr("sum(n) - sum(n_texts) AS n_words"), perplexity)
+    return totals.groupBy("doc_id").agg(F.expr("sum(n) - sum(n_texts) AS n_words"), perplexity)
 
 
 def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -265,20 +266,4 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no words has no perplexity. Rows that share an id are scored as one document, and rows
     without an id are left out.
     """
-    return _as_perplexities(_weight_sums(docs, model))
-
-
-def held_out_perplexities(docs: DataFrame, trusted: DataFrame, order: int = 3) -> DataFrame:
-    """As ``perplexities``, with each text scored by a model of ``trusted`` that has seen neither it nor a copy of it.
-
-    A model finds its own training texts several times less perplexing than equally good others. So texts fall into
-    two folds by their hash, and each fold is scored by a model of the other fold's trusted texts.
-    """
-
-    @staged
-    def score(scored: DataFrame, training: DataFrame) -> DataFrame:
-        return _weight_sums(scored, train_language_model(training, order))
-
-    in_first = F.xxhash64(text_or_empty()) < 0
-    first, second = (score(docs.where(in_fold), trusted.where(~in_fold)) for in_fold in (in_first, ~in_first))
-    return _as_perplexities(first.union(second))
+    return as_perplexities(weight_sums(docs, model))

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.kneser_ney import held_out_perplexities
-from lapsewatch.llm.staging import by_ids, doc_id, staged, stored
+from lapsewatch.llm.kneser_ney import as_perplexities, train_language_model, weight_sums
+from lapsewatch.llm.minhash import Similarity
+from lapsewatch.llm.near_duplicates import group_near_duplicates
+from lapsewatch.llm.staging import by_ids, doc_id, staged, stored, text_or_empty
 from lapsewatch.operators.joins import split_join
 
 _STEPS_PER_NAT = 1000
+_COPIES = Similarity(shingle_words=2, threshold=0.8)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -16,7 +19,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def language_limits(scored: DataFrame, quantile: float, tolerance: float) -> DataFrame:
-    """Each ``lang`` with its ``max_perplexity``: ``tolerance`` times a quantile over all its documents.
+    """Each ``lang`` with its ``max_perplexity``: ``tolerance`` times a quantile over its rows in ``scored``.
 
     Perplexities are counted in steps of 0.1%, rounding up, so a language of any size makes a small histogram.
     """
@@ -25,26 +28,81 @@ def language_limits(scored: DataFrame, quantile: float, tolerance: float) -> Dat
     return steps.groupBy("lang").agg(limit.alias("max_perplexity"))
 
 
+def _keyed(docs: DataFrame, is_trusted: bool) -> DataFrame:
+    """Texts under a hash of id and text, as two tables may use one id for different texts. ``owner`` is the old id."""
+    return docs.select(
+        F.xxhash64(doc_id(), text_or_empty()).alias("doc_id"),
+        doc_id().alias("owner"),
+        (F.col("lang") if "lang" in docs.columns or not is_trusted else F.lit(None)).alias("lang"),
+        text_or_empty().alias("text"),
+        F.lit(is_trusted).alias("is_trusted"),
+    )
+
+
+def _catalogue(judged: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The judged texts with the trusted ones that they lack, and one row on each, with its group of copies."""
+    by_text = judged.union(trusted).groupBy("doc_id", "owner")
+    lang = F.expr("if(every(is_trusted), min(lang), min(lang) FILTER (WHERE NOT is_trusted)) AS lang")
+    entries = stored(by_text.agg(lang, F.expr("any(is_trusted) AS trusted"), F.expr("any(NOT is_trusted) AS judged")))
+    further = entries.where("NOT judged")
+    texts = judged if further.isEmpty() else judged.union(by_ids(trusted, further))
+    groups = group_near_duplicates(texts, _COPIES).selectExpr("doc_id", "n_shingles", "xxhash64(component_id) AS group")
+    return texts, stored(entries.join(groups.dropDuplicates(["doc_id"]), "doc_id"))
+
+
+@staged
+def _score(texts: DataFrame, training: DataFrame, order: int) -> DataFrame:
+    return weight_sums(texts, train_language_model(training, order))
+
+
+def _limits_by_group(scored: DataFrame, from_trusted: bool, quantile: float, tolerance: float) -> DataFrame:
+    """Limits from one text per group: from a language's trusted groups or its others, and lacking those, from all."""
+    one = F.expr("min_by(perplexity, struct(NOT trusted, doc_id)) AS perplexity")
+    groups = stored(scored.groupBy("lang", "group").agg(one, F.max("trusted").alias("trusted")))
+    preferred = groups.where((F.col("trusted") == from_trusted) & F.col("perplexity").isNotNull())
+    first, second = (
+        language_limits(rows, quantile, tolerance).withColumn("choice", F.lit(no))
+        for no, rows in enumerate([preferred, groups])
+    )
+    return first.union(second).groupBy("lang").agg(F.min_by("max_perplexity", "choice").alias("max_perplexity"))
+
+
 @staged
 def classify_quality(
     docs: DataFrame, trusted: DataFrame, order: int = 3, quantile: float = 0.5, tolerance: float = 3.0
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``max_perplexity`` and ``kept`` of every document.
 
-    A document is kept if its perplexity is at most ``tolerance`` times the ``quantile`` of its language. A tolerance
-    of 1 rejects a fixed share. The default rejects only what lies far above ordinary text, so a clean corpus stays
-    whole; it assumes that less than half of a language is junk. Equal perplexities get the same verdict. The trusted
-    documents may be among those judged, as no text is scored by a model that was trained on it.
+    A document is kept if its perplexity is at most ``tolerance`` times the ``quantile`` of the trusted documents of
+    its language, which may or may not be among those judged. Equal perplexities get the same verdict. Texts whose word
+    pairs are 80% alike form a group of copies, and a group counts once, however large.
+
+    A model finds its own training texts far less perplexing than equally good others. So whole groups fall into two
+    folds, and each fold is scored by a model of the other fold's trusted texts. A language without held-out trusted
+    text takes the quantile of its own groups, which assumes that less than half of them are junk.
 
     A null ``lang`` is a language of its own. A text that is null or has no words is rejected. Rows that share an id
     are one document, in the least of their languages, and rows without an id are left out. Texts of any length are
     scored whole, other columns are ignored, and an empty table gives no rows. Without trusted text, all words pass.
     """
-    languages = docs.groupBy(doc_id()).agg(F.min("lang").alias("lang"))
-    scored = stored(languages.join(held_out_perplexities(docs, trusted, order), "doc_id"))
+    trusted = _keyed(trusted, is_trusted=True)
+    texts, entries = _catalogue(_keyed(docs.dropna(subset="doc_id"), is_trusted=False), trusted)
+    # Cutting midway between the trusted groups leaves some in either fold, if there are at least two.
+    low, high = entries.where("trusted AND n_shingles > 0").agg(F.min("group"), F.max("group")).first()
+    in_first = F.lit(False) if low is None else F.col("group").between(low, (low + high) // 2)
+    first, second = (
+        _score(by_ids(texts, entries.where(in_fold)), by_ids(trusted, entries.where("trusted").where(~in_fold)), order)
+        for in_fold in (in_first, ~in_first)
+    )
+    sums = first.union(second)
+    limits = _limits_by_group(as_perplexities(sums).join(entries, "doc_id"), low != high, quantile, tolerance)
+
+    owned = sums.join(entries.where("judged"), "doc_id").withColumn("doc_id", F.col("owner"))
+    languages = owned.groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    scored = stored(languages.join(as_perplexities(owned), "doc_id"))
     # Inside a struct, a null language matches itself.
     language = F.struct("lang").alias("language")
-    limits = stored(language_limits(scored, quantile, tolerance)).select(language, "max_perplexity")
+    limits = stored(limits).select(language, "max_perplexity")
     judged = split_join(scored.select("*", language), limits, ["language"]).drop("language")
     return judged.withColumn("kept", F.expr("nvl(perplexity <= max_perplexity, false)"))
 

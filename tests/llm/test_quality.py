@@ -108,6 +108,31 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, data_dir):
     assert kept[1] >= 0.97 and kept[0] <= 0.15
 
 
+@pytest.mark.parametrize("is_clean", [False, True])
+def test_a_group_with_a_third_of_all_rows_does_not_set_the_limit_of_a_small_language(spark, data_dir, is_clean):
+    rows, draw = table_rows(data_dir, "documents", "doc_id", "text", "lang"), random.Random(1)
+    quality = dict(table_rows(data_dir, "labels", "doc_id", "quality"))
+    good, junk = ({i: text for i, text, lang in rows if lang == "fr" and quality.get(i) == label} for label in (1, 0))
+    # Made up for the test: exact and near copies of prose, a third of them trusted, or of nonsense.
+    words = (max(good.values(), key=len) if is_clean else random_letters(draw, 200)).split()[:200]
+    copies = []
+    for no in range(1, len(rows) // 2 + 1):
+        at = draw.randrange(len(words))
+        copies.append((-no, " ".join(words[:at] + [f"edit{no}"] * (no % 5 > 0) + words[at:]), "fr"))
+    trusted = [row for row in rows if quality.get(row[0])] + (copies[::3] if is_clean else [])
+    tables = (spark.createDataFrame(part, "doc_id long, text string, lang string") for part in (rows + copies, trusted))
+    kept = dict(tuples(classify_quality(*tables), "doc_id", "kept"))
+    assert np.mean([kept[i] for i in good]) >= 0.97 and np.mean([kept[i] for i in junk]) <= 0.15
+    assert {kept[i] for i, _, _ in copies} == {is_clean}
+
+
+def test_trusted_text_from_another_table_sets_the_limit_of_a_corpus_of_junk(spark, data_dir):
+    trusted = trusted_documents(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
+    draw = random.Random(1)
+    docs = corpus(spark, [(no, random_letters(draw, 200)) for no in range(20)]).withColumn("lang", F.lit("en"))
+    assert tuples(classify_quality(docs, trusted), "n_words", "kept") == [(200, False)] * 20
+
+
 def test_odd_rows_get_the_stated_verdicts_even_without_trusted_text(spark):
     rows = [(1, None), (2, " "), (3, "some words"), (3, "more"), (None, "no id"), (4, "a long one " * 100_000)]
     docs = corpus(spark, rows).withColumn("lang", F.when(F.col("doc_id") == 4, "en"))
