@@ -25,8 +25,10 @@ from lapsewatch.llm.staging import stored
 from lapsewatch.llm.vocabularies import tokenizer_path
 from lapsewatch.session import build_session
 
-# Short enough for any passage of fifty words, and longer than a sentence that recurs by chance.
+# A passage is long if it reaches either size. Both exceed a sentence that recurs by chance, and neither implies the
+# other: 51 words can take as few as 101 bytes.
 MIN_REPEAT_BYTES = 200
+MIN_REPEAT_WORDS = 51
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay as they are. Ids play no part, so a repeated row repeats its own passages.
     """
-    return remove_repeats(docs, MIN_REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    cut = remove_repeats(docs, MIN_REPEAT_BYTES, MIN_REPEAT_WORDS)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

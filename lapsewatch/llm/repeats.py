@@ -11,15 +11,18 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from lapsewatch.functions.arrays import bind
-from lapsewatch.llm.arrays import run_totals
-from lapsewatch.llm.batches import slices, whole_groups
+from lapsewatch.llm.arrays import owners_of, run_totals
+from lapsewatch.llm.batches import flat_bytes, slices, whole_groups
 from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, repeated_windows
 from lapsewatch.llm.staging import doc_id, merge_spans, staged, stored, text_or_empty
+from lapsewatch.llm.words import WHITE_SPACE, word_places
 from lapsewatch.operators.joins import salted_join, split_join
 
 MAX_ROUTE_EXCERPTS = 256
@@ -121,23 +124,51 @@ def _repeated_stretches(excerpts: DataFrame, window: int, reach: int, max_route_
     return by_route(split_join(excerpts, crowded, ["route"], "left_anti")).union(lifted)
 
 
+def _short_passages(texts: DataFrame, window: int, min_words: int) -> DataFrame:
+    """``doc``, ``start`` and ``end`` of the repeated runs of ``min_words`` words that are too short for a window."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bytes"):
+            data, bounds = flat_bytes(batch["bytes"])
+            raw = data.tobytes()
+            starts, lengths = word_places(raw, bounds, WHITE_SPACE)
+            owners, ends = owners_of(np.diff(np.searchsorted(starts, bounds))), (starts + lengths)[min_words - 1 :]
+            starts, rows = starts[: len(ends)], owners[: len(ends)]
+            short = (rows == owners[min_words - 1 :]) & (ends - starts < window)
+            starts, ends, rows = starts[short], ends[short], rows[short]
+            digests = pa.array([xxh3_128_digest(raw[start:end]) for start, end in zip(starts, ends)], pa.binary())
+            places = {"start": starts - bounds[rows], "end": ends - bounds[rows], "digest": digests}
+            yield pa.record_batch({"doc": batch["doc"].take(rows), **places})
+
+    runs = stored(texts.mapInArrow(cut, "doc struct<doc_id long, text_hash long>, start long, end long, digest binary"))
+    repeated = stored(runs.groupBy("digest").count().where("count > 1").select("digest"))
+    return split_join(runs, repeated, ["digest"], "left_semi").select("doc", "start", "end")
+
+
 @staged
-def _spans_by_text(docs: DataFrame, window: int, max_route_excerpts: int) -> DataFrame:
+def _spans_by_text(docs: DataFrame, window: int, max_route_excerpts: int, min_words: int | None) -> DataFrame:
     if window < 2 * SYMBOL_BYTES:
         raise ValueError(f"repeats must be at least {2 * SYMBOL_BYTES} bytes long")
+    if min_words is not None and min_words < 1:
+        raise ValueError("a passage needs a word")
     # An anchor takes at least a third of a window, so that few anchors recur by chance.
     reach = min(_MAX_REACH, 1 << (2 * window // 3).bit_length() - 1)
     texts = docs.select(_text_key(), text_or_empty().cast("binary").alias("bytes"))
     places = _shared_places(texts, window, reach)
     stretches = _repeated_stretches(_distinct_excerpts(places, texts), window, reach, max_route_excerpts)
     found = split_join(places.withColumnRenamed("start", "place"), stretches, ["digest"])
-    spans = merge_spans(found.selectExpr("doc", "place + start AS start", "place + end + stretch AS end"), ["doc"])
+    spans = found.selectExpr("doc", "place + start AS start", "place + end + stretch AS end")
+    if min_words is not None:
+        spans = spans.union(_short_passages(texts, window, min_words))
+    spans = merge_spans(spans, ["doc"])
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _with_spans(docs: DataFrame, carried: list[Column], window: int, max_route_excerpts: int) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, carried: list[Column], window: int, max_route_excerpts: int, min_words: int | None = None
+) -> DataFrame:
     """Each row as ``carried``, its ``bytes``, its repeated ``spans`` and the ``gaps`` between them."""
-    spans = _spans_by_text(docs, window, max_route_excerpts)
+    spans = _spans_by_text(docs, window, max_route_excerpts, min_words)
     rows = docs.select(_text_key(), F.struct(*carried).alias("carried"), text_or_empty().cast("binary").alias("bytes"))
     joined = rows.join(spans.hint("shuffle_hash"), "doc", "left").withColumn("spans", F.nvl("spans", F.array()))
     starts, ends = "array_prepend(spans.end, 0)", "array_append(spans.start, length(bytes))"
@@ -160,9 +191,12 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, max_route_excerpts: int
     return rows.selectExpr("carried.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "binary(kept) AS kept")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """The documents, with all their columns, after cutting the spans of ``find_repeats`` out of ``text``.
 
+    With ``min_words``, every run of so many whole words that occurs twice, byte for byte, is cut as well, however
+    few bytes it takes. Words are the runs between ASCII white space.
+
     A character that a span cuts through goes with it. A document that is left blank by the cuts is dropped;
     one without repeats stays as it is, also if its text is null or empty.
     """
@@ -180,7 +214,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     # The other columns travel inside a struct, so that their names cannot clash with the working columns.
     others = [docs[no] for no, name in enumerate(docs.columns) if name != "text"]
-    rows = _with_spans(docs, [*others, docs.text.isNotNull().alias("text")], min_bytes, MAX_ROUTE_EXCERPTS)
+    rows = _with_spans(docs, [*others, docs.text.isNotNull().alias("text")], min_bytes, MAX_ROUTE_EXCERPTS, min_words)
     left = F.when(F.col("carried.text"), F.array_join(_for_each("gaps", characters), ""))
     rows = rows.withColumn("left", left).where((F.size("spans") == 0) | F.col("left").rlike(r"\S"))
     return rows.select([(F.col("left") if name == "text" else rows.carried[name]).alias(name) for name in docs.columns])

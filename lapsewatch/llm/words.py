@@ -29,15 +29,20 @@ class Words(NamedTuple):
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
-def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
-    """The longest runs of bytes other than ``separators``; with ``lower``, A to Z become a to z."""
-    data, bounds = flat_bytes(texts)
-    raw = data.tobytes().lower() if lower else data.tobytes()
+def word_places(raw: bytes, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of every word, in texts that lie end to end between ``bounds``."""
     inside = np.frombuffer(raw.translate(bytes(code not in separators for code in range(256))), bool)
     joined = np.concatenate([[False], inside[1:] & inside[:-1], [False]])[: len(raw) + 1]
     joined[bounds] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
-    lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+    return starts, np.flatnonzero(inside & ~joined[1:]) + 1 - starts
+
+
+def split_words(texts: pa.Array, separators: bytes, lower: bool = True) -> Words:
+    """The longest runs of bytes other than ``separators``; with ``lower``, A to Z become a to z."""
+    data, bounds = flat_bytes(texts)
+    raw = data.tobytes().lower() if lower else data.tobytes()
+    starts, lengths = word_places(raw, bounds, separators)
     letters = np.frombuffer(raw.translate(None, separators), np.uint8)
     return Words.of(binary_array(letters, offsets_of(lengths)), np.searchsorted(starts, bounds))
 

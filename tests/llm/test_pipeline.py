@@ -50,6 +50,15 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tiny_dir):
     assert left["decontamination"][1000] == clean
 
 
+def test_a_shared_passage_of_over_fifty_words_is_cut_however_short_its_words(spark, tiny_dir):
+    draw = random.Random(1)
+    shared, fifty, lone = (" ".join(draw.choices("0123456789", k=n)) for n in (51, 50, 80))
+    cut = {1: f"début {shared} one", 2: f"two\n{shared}", 3: shared}
+    spared = {4: f"a {fifty} b", 5: f"c {fifty} d", 6: lone, 7: shared[:49], 8: shared[50:]}
+    left = STAGES["passage_dedup"](spark, documents(spark, (cut | spared).items()), tiny_dir)
+    assert dict(tuples(left, "doc_id", "text")) == {1: "début  one", 2: "two\n"} | spared
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
