@@ -17,20 +17,21 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import batched, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import look_up, run_offsets, sums
 from lapsewatch.llm.batches import python_values, slices
-from lapsewatch.llm.packing import pack_columns, unpack_columns
-from lapsewatch.llm.staging import corpus_bytes, staged, stored
-from lapsewatch.llm.word_grams import BEGIN, EMPTY_GRAM, END, gram_key, ngrams, suffix_keys, tokenize
-from lapsewatch.runtime import estimated_bytes
+from lapsewatch.llm.gram_counts import N_PARTS, SHARD_GRAMS, GramCounts, count_grams, dealt, gathered, matrices
+from lapsewatch.llm.packing import pack_columns, unpack_columns, unpack_matrix
+from lapsewatch.llm.staging import corpus_bytes, stored
+from lapsewatch.llm.word_grams import BEGIN, EMPTY_GRAM, gram_keys, ngrams, suffix_keys, tokenize
+from lapsewatch.runtime import estimated_bytes, scratch_folder, scratch_scope
 
 SHARD_WEIGHTS = 1 << 20
 MIN_SHARDS = 16
@@ -39,20 +40,32 @@ _LANE_BYTES_PER_WEIGHT = 32
 _DOCUMENT_BITS = 15
 # A model with more n-grams than this is estimated in several passes, so that less of it lies in shuffle files at once.
 ONE_PASS_GRAMS = 1 << 22
-_PASSES = 4
 # Weights are whole multiples of a small unit, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_BATCHES_PER_PARCEL = 32
 _PARCEL = pa.schema({"shard": pa.int32(), "doc_ids": pa.binary(), "grams": pa.binary(), "counts": pa.binary()})
 _PARCEL_DDL = "shard int, doc_ids binary, grams binary, counts binary"
+_DEALT_DDL = "shard int, body binary"
+_ESTIMATE_DDL = f"{_DEALT_DDL}, is_chance boolean"
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has a ``gram`` of any order and its ``weight``; a gram can have two rows, which add up."""
+    """At most ``n_weights`` weights, in stored ``parcels`` with a ``shard`` and a ``body``."""
 
     order: int
-    weights: DataFrame
+    parcels: DataFrame
+    n_weights: int
+
+    @property
+    def weights(self) -> DataFrame:
+        """A ``gram`` of any order and its ``weight``; a gram can have two rows, which add up."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for steps, values in map(unpack_columns, python_values(batch["body"])):
+                    yield pa.record_batch({"gram": np.cumsum(steps), "weight": values})
+
+        return self.parcels.mapInArrow(unpack, "gram long, weight long")
 
 
 def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
@@ -67,114 +80,167 @@ def discounts(counts_of_counts: list[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame) -> Column:
-    rare = dict(counts.where("n <= 4").groupBy("n").count().collect())
-    once, twice, often = discounts([rare.get(n, 0) for n in (1, 2, 3, 4)])
-    return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(often)
-
-
-def _n_tokens(unigrams: DataFrame) -> int:
+def _n_tokens(unigrams: GramCounts) -> int:
     """The trusted words, ``END``, ``UNKNOWN``, and the unseen words by the bias-corrected Chao1 estimate.
 
     If all unseen words counted as one, any random string would be nearly as likely as a rare trusted word.
     """
-    words = unigrams.where(F.col("back0") != END)
-    seen, once, twice = words.selectExpr("count(*)", "count_if(n = 1)", "count_if(n = 2)").first()
-    return seen + 2 + once * (once - 1) // (2 * (twice + 1))
+    once, twice = (unigrams.rare[n - 1] - (unigrams.n_ends == n) for n in (1, 2))
+    return unigrams.size - (unigrams.n_ends > 0) + 2 + once * (once - 1) // (2 * (twice + 1))
+
 
+def _n_shards(n_weights: int) -> int:
+    return max(MIN_SHARDS, math.ceil(n_weights / SHARD_WEIGHTS))
 
-def _interpolate(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The weights of one order, and its probabilities, which are ``lower`` to the next order."""
-    tokens = counts.drop("n", "discount").columns
-    keys = {"gram": gram_key(tokens), "context": gram_key(tokens[1:]), "suffix": gram_key(tokens[:-1])}
-    grams = counts.withColumns(keys)
-    contexts = stored(grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("spare")))
-    grams = grams.join(contexts, "context").join(lower, "suffix")
-    gains = grams.selectExpr("gram", "log1p((n - discount) / (spare * lower)) AS weight")
-    chances = grams.selectExpr("gram AS suffix", "(n - discount + spare * lower) / total AS lower")
-    return gains.union(contexts.selectExpr("context", "ln(spare / total)")), chances
 
+def _shard(grams: np.ndarray, n_shards: int) -> np.ndarray:
+    """A shard is a range of keys."""
+    return ((grams >> 32) + (1 << 31)) * n_shards >> 32
 
-def _in_units(weights: DataFrame) -> DataFrame:
-    return weights.withColumn("weight", F.rint(F.col("weight") / _UNIT).cast("long"))
+
+def _shards_of(grams: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard with its stretch of the sorted n-grams."""
+    shards = _shard(grams, n_shards)
+    bounds = run_offsets(shards)
+    return zip(shards[bounds[:-1]].tolist(), map(slice, bounds, bounds[1:]))
 
 
-@staged
-def _longer_weights(lower: DataFrame, counts: list[DataFrame]) -> DataFrame:
+def _weight_parcels(grams: np.ndarray, weights: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """N-grams and their weights, in whole units, packed by shard."""
+    order = np.argsort(grams)
+    grams, units = grams[order], np.rint(weights[order] / _UNIT).astype(np.int64)
+    shards, stretches = zip(*_shards_of(grams, n_shards))
+    bodies = [pack_columns([np.diff(grams[at], prepend=0), units[at]]) for at in stretches]
+    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "body": bodies})
+
+
+class _Order(NamedTuple):
+    """What tasks do to estimate one order. The model has ``n_shards``; orders meet each other in ``n_joins`` tasks."""
+
+    discounts: tuple[float, ...]
+    n_shards: int
+    n_joins: int
+    is_highest: bool
+
+    def discounted(self, counts: np.ndarray) -> np.ndarray:
+        return counts - np.take(self.discounts, counts - 1, mode="clip")
+
+    def spare(self, size, once, twice):
+        """The sum of the discounts of ``size`` n-grams, of which some occur once or twice."""
+        return self.discounts[0] * once + self.discounts[1] * twice + self.discounts[2] * (size - once - twice)
+
+    def contexts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets of the contexts in a parcel of counts, the sum of the discounts after each, and its backoff."""
+        bounds, counts = run_offsets(*grams[1:-1]), grams[-1]
+        spare = self.spare(np.diff(bounds), sums(counts == 1, bounds), sums(counts == 2, bounds))
+        return bounds, spare, spare / sums(counts, bounds)
+
+    def backoffs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The weights of the contexts."""
+        for grams in matrices(batches):
+            bounds, _, backoff = self.contexts(grams)
+            yield _weight_parcels(gram_keys(grams[1:-1].take(bounds[:-1], axis=1)), np.log(backoff), self.n_shards)
+
+    def by_suffix(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each n-gram's suffix, oldest token, discounted count over its context's discounts, and backoff."""
+        for grams in matrices(batches):
+            bounds, *per_context = self.contexts(grams)
+            spare, backoff = np.repeat(per_context, np.diff(bounds), axis=1)
+            shares = np.stack([self.discounted(grams[-1]) / spare, backoff][: 1 if self.is_highest else 2])
+            suffixes = gram_keys(grams[:-2])
+            yield dealt(np.vstack([suffixes, grams[-2], shares.view(np.int64)]), _shard(suffixes, self.n_joins))
+
+    def estimates(self, grams: np.ndarray, lower, share: np.ndarray, backoff=None) -> Iterator[pa.RecordBatch]:
+        """The gains of n-grams and, marked ``is_chance``, their probabilities: ``lower`` to the next order."""
+        gains = _weight_parcels(grams, np.log1p(share / lower), self.n_shards)
+        yield gains.append_column("is_chance", pa.repeat(False, len(gains)))
+        if not self.is_highest:
+            chances = dealt(np.stack([grams, (backoff * (share + lower)).view(np.int64)]), _shard(grams, self.n_joins))
+            yield chances.append_column("is_chance", pa.repeat(True, len(chances)))
+
+    def interpolate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The probabilities of the suffixes come first and are kept; the n-grams stream past."""
+        parcels = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
+        for are_chances, group in groupby(parcels, lambda parcel: parcel[0]):
+            contents = (unpack_matrix(body) for _, body in group)
+            if are_chances:
+                table = np.hstack(list(contents))
+                known, chances = table.take(np.argsort(table[0]), axis=1)
+                continue
+            for grams in gathered(contents):
+                suffixes, oldest, *shares = grams.take(np.argsort(grams[0]), axis=1)
+                lower = chances[np.searchsorted(known, suffixes)]
+                numbers = (column.view(np.float64) for column in (lower, *shares))
+                yield from self.estimates(gram_keys([oldest], suffixes), *numbers)
+
+
+def _longer_weights(lower: DataFrame, counts: list[DataFrame], orders: list[_Order]) -> DataFrame:
+    """The weights of the orders from 2 up, given the estimates of single words."""
     parts = []
-    for grams in counts:
-        weights, lower = _interpolate(grams, lower)
-        parts.append(weights)
-    return _in_units(reduce(DataFrame.union, parts))
+    for grams, order in zip(counts, orders):
+        sent = grams.mapInArrow(order.by_suffix, _DEALT_DDL).withColumn("is_chance", F.lit(False))
+        met = sent.union(lower.where("is_chance")).repartitionById(order.n_joins, "shard").select("is_chance", "body")
+        lower = met.sortWithinPartitions(F.desc("is_chance")).mapInArrow(order.interpolate, _ESTIMATE_DDL)
+        lower = lower if order.is_highest else stored(lower)
+        parts += [lower.where("NOT is_chance").drop("is_chance"), grams.mapInArrow(order.backoffs, _DEALT_DDL)]
+    return reduce(DataFrame.union, parts)
 
 
-@staged
-def _weights(texts: DataFrame, order: int) -> DataFrame:
-    tokens = [f"back{distance}" for distance in range(order)]
+def _word_weights(unigrams: GramCounts, order: _Order) -> tuple[DataFrame, DataFrame]:
+    """The weights of single words and of the empty n-gram, and the estimates of the words."""
+    spare, even = order.spare(unigrams.size, *unigrams.rare[:2]), 1 / _n_tokens(unigrams)
+    backoff = spare / unigrams.total if unigrams.total else 1
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            columns, _ = ngrams(*tokenize(batch["text"], mark_loops=False), order)
-            yield pa.record_batch(columns, tokens)
-
-    # Below the highest order, an n-gram counts the different tokens that it follows.
-    grams, counts = texts.mapInArrow(cut, ", ".join(f"{name} long" for name in tokens)), []
-    for n in range(order, 0, -1):
-        grams = stored(grams.groupBy(tokens[:n]).agg(F.count("*").alias("n")))
-        counts.insert(0, grams.withColumn("discount", _discount(grams)))
-    unigrams, *longer = counts
-
-    even_chance = F.lit(1 / _n_tokens(unigrams))
-    even = texts.sparkSession.range(1).select(gram_key([]).alias("suffix"), even_chance.alias("lower"))
-    weights, lower = _interpolate(unigrams, even)
-    parts = [_in_units(weights.union(even.selectExpr("suffix", "ln(lower)")))]
-    # A longer n-gram has its last token but one in common with its context and with all its longer suffixes.
-    n_passes = _PASSES if longer[-1].count() > ONE_PASS_GRAMS else 1
-    for no in range(n_passes):
-        parts.append(_longer_weights(lower, [grams.where(F.pmod("back1", n_passes) == no) for grams in longer]))
-    return reduce(DataFrame.union, parts)
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, counts in matrices(batches):
+            yield from order.estimates(gram_keys([words]), even, order.discounted(counts) / spare, backoff)
+
+    estimates = stored(unigrams.parcels.mapInArrow(estimate, _ESTIMATE_DDL))
+    (floor,) = _weight_parcels(np.full(2, EMPTY_GRAM), np.log([backoff, even]), order.n_shards).to_pylist()
+    empty_gram = estimates.sparkSession.range(0, 1, 1, 1).select(*map(F.lit, floor.values()))
+    return estimates.where("NOT is_chance").drop("is_chance").union(empty_gram), estimates
 
 
 def train_language_model(trusted: DataFrame, order: int = 3) -> LanguageModel:
     """Estimate the model from all words of the ``trusted`` documents. Without any, every token is equally likely."""
     if order < 2:
         raise ValueError("the order must be at least 2")
-    return LanguageModel(order, _weights(corpus_bytes(trusted).select("text"), order))
-
-
-def _shards_of(grams: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard with its stretch of the sorted n-grams. A shard is a range of keys."""
-    shards = ((grams >> 32) + (1 << 31)) * n_shards >> 32
-    bounds = run_offsets(shards)
-    return zip(shards[bounds[:-1]].tolist(), map(slice, bounds, bounds[1:]))
+    folder = scratch_folder(trusted.sparkSession)
+    with scratch_scope():
+        counts = count_grams(corpus_bytes(trusted).select("text"), order)
+        unigrams, *longer = counts
+        # Apart from the opening of a text, every context is an n-gram of the order below.
+        n_weights = longer[-1].size + sum(2 * grams.size + 1 for grams in counts[:-1]) + 2
+        n_passes = N_PARTS if longer[-1].size > ONE_PASS_GRAMS else 1
+        n_joins = math.ceil((longer[-1].size / n_passes + unigrams.size + 1) / SHARD_GRAMS)
+        words, *orders = (
+            _Order(discounts(grams.rare), _n_shards(n_weights), n_joins, grams is longer[-1]) for grams in counts
+        )
+        weights, lower = _word_weights(unigrams, words)
+        paths = [f"{folder}/{no}" for no in range(n_passes + 1)]
+        stored(weights, paths[-1])
+        for no in range(n_passes):
+            in_pass = [grams.parcels.where(F.col("part").isin(*range(no, N_PARTS, n_passes))) for grams in longer]
+            with scratch_scope():
+                stored(_longer_weights(lower, [grams.coalesce(n_joins) for grams in in_pass], orders), paths[no])
+    return LanguageModel(order, trusted.sparkSession.read.schema(_DEALT_DDL).parquet(*paths), n_weights)
 
 
 def _parcels(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(_PARCEL.names, row)) for row in rows], _PARCEL)
 
 
-def _weight_parcels(weights: DataFrame, n_shards: int) -> DataFrame:
-    """The model's n-grams and their weights, packed by shard. These parcels have no ``doc_ids``."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for several in batched(batches, _BATCHES_PER_PARCEL):
-            grams, values = (column.to_numpy() for column in pa.concat_batches(several).sort_by("gram"))
-            rows = []
-            for shard, at in _shards_of(grams, n_shards):
-                rows.append((shard, None, pack_columns([np.diff(grams[at], prepend=0), values[at]]), None))
-            yield _parcels(rows)
-
-    return weights.mapInArrow(deal, _PARCEL_DDL)
-
-
-def _count_parcels(texts: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """Per slice of documents and shard: the n-grams of every order, in which document each occurs, and how often."""
+def _count_parcels(texts: DataFrame, order: int, n_shards: int, wanted: range) -> DataFrame:
+    """Per slice of documents and wanted shard: the n-grams of every order, where each occurs, and how often."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             columns, owners = ngrams(*tokenize(batch["text"], mark_loops=True), order)
-            distinct, codes = np.unique(suffix_keys(columns), return_inverse=True)
-            keys, counts = np.unique(codes << _DOCUMENT_BITS | np.tile(owners, order), return_counts=True)
+            grams = suffix_keys(columns)
+            shards = _shard(grams, n_shards)
+            places = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
+            distinct, codes = np.unique(grams[places], return_inverse=True)
+            keys, counts = np.unique(codes << _DOCUMENT_BITS | owners.take(places, mode="wrap"), return_counts=True)
             grams, owners = distinct[keys >> _DOCUMENT_BITS], keys & (1 << _DOCUMENT_BITS) - 1
             ids, rows = batch["doc_id"].to_numpy(), []
             for shard, at in _shards_of(grams, n_shards):
@@ -194,7 +260,7 @@ def _layout(docs: DataFrame, n_weights: int) -> tuple[int, int]:
     beside the model gets its further tasks from lanes, each with a copy of the model.
     """
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(MIN_SHARDS, math.ceil(n_weights / SHARD_WEIGHTS))
+    n_shards = _n_shards(n_weights)
     worth_a_copy = estimated_bytes(docs) // (_LANE_BYTES_PER_WEIGHT * max(n_weights, 1))
     return n_shards, max(1, min(n_tasks // n_shards, worth_a_copy))
 
@@ -202,7 +268,10 @@ def _layout(docs: DataFrame, n_weights: int) -> tuple[int, int]:
 def _fixed_weights(model: LanguageModel) -> tuple[int, int]:
     """What any token adds, which is the floor of an unseen word, and what the backoffs of a text's opening add."""
     openings = suffix_keys([np.array([BEGIN])] * (model.order - 1)).tolist()
-    fixed = model.weights.where(F.col("gram").isin(EMPTY_GRAM, *openings))
+    shards = _shard(np.array([EMPTY_GRAM, *openings]), _n_shards(model.n_weights)).tolist()
+    n_cores = model.parcels.sparkSession.sparkContext.defaultParallelism
+    nearby = model._replace(parcels=model.parcels.where(F.col("shard").isin(shards)).coalesce(n_cores))
+    fixed = nearby.weights.where(F.col("gram").isin(EMPTY_GRAM, *openings))
     weights = Counter(dict(fixed.groupBy("gram").sum("weight").collect()))
     return weights[EMPTY_GRAM], sum(weights[gram] for gram in openings)
 
@@ -231,25 +300,31 @@ def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"doc_id": np.cumsum(id_steps), "weight": weight, "n": n_grams})
 
 
+def _shares(texts: DataFrame, model: LanguageModel, shards: range, n_lanes: int) -> DataFrame:
+    """Per ``doc_id``, the ``weight`` and the number ``n`` of its n-grams that belong to some of the shards."""
+    counted = _count_parcels(texts, model.order, _n_shards(model.n_weights), shards)
+    weighed = model.parcels.where(F.col("shard").between(shards[0], shards[-1]))
+    copies = weighed.selectExpr("shard", "NULL", "body", "NULL", f"explode(sequence(0, {n_lanes - 1}))")
+    parcels = counted.withColumn("lane", F.spark_partition_id() % n_lanes).union(copies)
+    by_shard = parcels.repartitionById(len(shards) * n_lanes, F.col("lane") * len(shards) + F.col("shard") - shards[0])
+    by_shard = by_shard.select("doc_ids", "grams", "counts").sortWithinPartitions(F.col("doc_ids").isNotNull())
+    shares = by_shard.mapInArrow(_join_shard, "doc_id long, weight long, n long")
+    return shares.groupBy("doc_id").agg(F.sum("weight").alias("weight"), F.sum("n").alias("n"))
+
+
 def weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``doc_id``, the ``weight`` and number ``n`` of its predicted tokens, and its ``n_texts``.
 
     An n-gram is counted per document before it is sent, so a very frequent one weighs on its shard with at most one
     entry per document.
     """
-    order, weights = model
-    n_shards, n_lanes = _layout(docs, weights.count())
+    n_shards, n_lanes = _layout(docs, model.n_weights)
     per_token, per_text = _fixed_weights(model)
     texts = corpus_bytes(docs).dropna(subset="doc_id")
-    counted = _count_parcels(texts, order, n_shards).withColumn("lane", F.spark_partition_id() % n_lanes)
-    weighed = _weight_parcels(weights, n_shards)
-    parcels = counted.union(weighed.selectExpr("*", f"explode(sequence(0, {n_lanes - 1}))"))
-    by_shard = parcels.repartitionById(n_shards * n_lanes, F.col("lane") * n_shards + F.col("shard"))
-    by_shard = by_shard.select("doc_ids", "grams", "counts").sortWithinPartitions(F.col("doc_ids").isNotNull())
-    shares = by_shard.mapInArrow(_join_shard, "doc_id long, weight long, n long").withColumn("n_texts", F.lit(0))
+    shares = _shares(texts, model, range(n_shards), n_lanes).withColumn("n_texts", F.lit(0))
     totals = shares.union(texts.selectExpr("doc_id", "0", "0", "1")).groupBy("doc_id")
     # One n-gram of each order ends at a token.
-    n, n_texts = F.expr(f"sum(n) div {order}"), F.sum("n_texts")
+    n, n_texts = F.expr(f"sum(n) div {model.order}"), F.sum("n_texts")
     weight = F.sum("weight") + per_token * n + per_text * n_texts
     return totals.agg(weight.alias("weight"), n.alias("n"), n_texts.alias("n_texts"))
 

@@ -26,3 +26,13 @@ def unpack_columns(packed: bytes) -> list[np.ndarray]:
     planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), -1))
     columns = [sum(next(planes).astype(np.uint64) << 8 * place for place in range(width)) for width in widths]
     return [(column >> 1 ^ -(column & 1)).view(np.int64) for column in columns]
+
+
+def pack_matrix(matrix: np.ndarray) -> bytes:
+    """A few long rows of 64-bit integers, such as hashes, which are large but recur."""
+    return bytes([len(matrix)]) + zstandard.compress(matrix.tobytes(), level=1)
+
+
+def unpack_matrix(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack_matrix``."""
+    return np.frombuffer(zstandard.decompress(packed[1:]), np.int64).reshape(packed[0], -1)

@@ -4,12 +4,11 @@ Words are the runs between white space, of any length, with their case and punct
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lapsewatch.llm.arrays import offsets_of, owners_of, ranges
@@ -70,6 +69,7 @@ def suffix_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def gram_key(columns: Sequence[str]) -> Column:
-    """The key that ``suffix_keys`` gives the whole n-gram in these columns."""
-    return F.xxhash64(*columns) if columns else F.lit(EMPTY_GRAM).cast("long")
+def gram_keys(columns: Sequence[np.ndarray], suffixes: np.ndarray | None = None) -> np.ndarray:
+    """The keys that ``suffix_keys`` gives the whole n-grams: the tokens in ``columns``, before any keyed suffixes."""
+    seeds = np.uint64(EMPTY_GRAM) if suffixes is None else suffixes.view(np.uint64)
+    return reduce(_extended, columns, seeds).view(np.int64)

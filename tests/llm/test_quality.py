@@ -9,10 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.llm import gram_counts
 from lapsewatch.llm.kneser_ney import perplexities, train_language_model
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.quality import classify_quality, drop_low_quality, language_limits, trusted_documents
 from lapsewatch.llm.queries import read_input
+from lapsewatch.llm.staging import corpus_bytes
 from lapsewatch.llm.word_grams import UNKNOWN, tokenize
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpora import corpus, table_rows, tuples
@@ -74,6 +76,19 @@ def test_passes_do_not_change_a_perplexity(spark, tiny_dir, monkeypatch):
     assert scores() == pytest.approx(in_one_pass, rel=1e-9)
 
 
+def test_counts_are_whole_and_each_context_lies_in_one_of_many_small_parcels(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(gram_counts, "SHARD_GRAMS", 500)
+    docs = table_rows(tiny_dir, "documents", "doc_id", "text")[:30]
+    plain = KneserNey([text.encode().split() for _, text in docs], 3, 1)
+    counts = gram_counts.count_grams(corpus_bytes(corpus(spark, docs)).select("text"), 3)
+    for order, grams in enumerate(counts, 1):
+        parcels = list(gram_counts.matrices(grams.parcels.toArrow().to_batches()))
+        assert sorted(np.hstack(parcels)[-1]) == sorted(plain.counts[order].values())
+    contexts = [context for parcel in parcels for context in set(zip(*parcel[1:-1]))]
+    assert len(contexts) == len(set(contexts))
+    assert len(parcels) > gram_counts.N_PARTS and max(parcel.shape[1] for parcel in parcels) < 1500
+
+
 def test_lanes_do_not_change_a_perplexity(spark, data_dir):
     session = spark.newSession()
     model = train_language_model(corpus(session, [(1, "the of and the a of the and to " * 9)]))
