@@ -38,8 +38,10 @@ MIN_SHARDS = 16
 # The model is copied to a further lane only for this many more bytes of corpus per weight.
 _LANE_BYTES_PER_WEIGHT = 32
 _DOCUMENT_BITS = 15
-# A model with more n-grams than this is estimated in several passes, so that less of it lies in shuffle files at once.
+# A model with more n-grams of an order than this is estimated and applied in several passes, so that less of it, and
+# of the corpus, lies in shuffle files at once.
 ONE_PASS_GRAMS = 1 << 22
+_SCORING_PASSES = 4
 # Weights are whole multiples of a small unit, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -321,7 +323,10 @@ def weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     n_shards, n_lanes = _layout(docs, model.n_weights)
     per_token, per_text = _fixed_weights(model)
     texts = corpus_bytes(docs).dropna(subset="doc_id")
-    shares = _shares(texts, model, range(n_shards), n_lanes).withColumn("n_texts", F.lit(0))
+    n_passes = _SCORING_PASSES if model.n_weights > model.order * ONE_PASS_GRAMS else 1
+    bounds = [no * n_shards // n_passes for no in range(n_passes + 1)]
+    passes = [_shares(texts, model, shards, n_lanes) for shards in map(range, bounds, bounds[1:])]
+    shares = reduce(DataFrame.union, map(stored, passes) if n_passes > 1 else passes).withColumn("n_texts", F.lit(0))
     totals = shares.union(texts.selectExpr("doc_id", "0", "0", "1")).groupBy("doc_id")
     # One n-gram of each order ends at a token.
     n, n_texts = F.expr(f"sum(n) div {model.order}"), F.sum("n_texts")

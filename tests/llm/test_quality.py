@@ -3,18 +3,19 @@
 import random
 import string
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import gram_counts
+from lapsewatch.llm import gram_counts, kneser_ney
 from lapsewatch.llm.kneser_ney import perplexities, train_language_model
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.quality import classify_quality, drop_low_quality, language_limits, trusted_documents
 from lapsewatch.llm.queries import read_input
-from lapsewatch.llm.staging import corpus_bytes
+from lapsewatch.llm.staging import corpus_bytes, stored
 from lapsewatch.llm.word_grams import UNKNOWN, tokenize
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpora import corpus, table_rows, tuples
@@ -89,6 +90,16 @@ def test_counts_are_whole_and_each_context_lies_in_one_of_many_small_parcels(spa
     assert len(parcels) > gram_counts.N_PARTS and max(parcel.shape[1] for parcel in parcels) < 1500
 
 
+def test_a_large_model_is_applied_to_a_part_of_the_n_grams_at_a_time(spark, tiny_dir, monkeypatch):
+    docs = read_input(spark, tiny_dir, "documents").where("doc_id < 50")
+    model = train_language_model(docs)
+    monkeypatch.setattr(kneser_ney, "ONE_PASS_GRAMS", 0)
+    with mock.patch.object(kneser_ney, "stored", side_effect=stored) as storing:
+        n_tokens = kneser_ney.weight_sums(docs, model).agg(F.sum("n")).first()[0]
+    sent = [call.args[0].agg(F.sum("n")).first()[0] for call in storing.call_args_list]
+    assert sum(sent) == model.order * n_tokens and max(sent) < sum(sent) / 3
+
+
 def test_lanes_do_not_change_a_perplexity(spark, data_dir):
     session = spark.newSession()
     model = train_language_model(corpus(session, [(1, "the of and the a of the and to " * 9)]))
