@@ -27,17 +27,23 @@ MAX_BINS = 128
 N_TREES = 20
 BOOSTED_DEPTH = 3
 ROWS_PER_PARTITION = 500_000
+BYTES_PER_PARTITION = 64 << 20
+# MLlib's trees cache an example as a few objects and a bin number for every feature, however sparse its vector is.
+_BYTES_PER_EXAMPLE = 160
+_BYTES_PER_FEATURE = 4
 _FEW_PARTITIONS = 8
 _FEW_ROWS = 5_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def in_fixed_layout(rows: DataFrame, row_hash: Column, n_rows: int) -> DataFrame:
-    """Partition and order rows by their own hash, in as many partitions as their count calls for.
+def in_fixed_layout(rows: DataFrame, row_hash: Column, n_rows: int, row_bytes: int = 0) -> DataFrame:
+    """Partition and order rows by their own hash, in as many partitions as their count and size call for.
 
     MLlib samples within partitions, so this makes a fit the same on any cluster and on any rerun.
+    ``row_bytes`` is what the learner will hold for a row, and read again in each of its passes.
     """
-    n_partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), min(_FEW_PARTITIONS, math.ceil(n_rows / _FEW_ROWS)))
+    needed = math.ceil(max(n_rows / ROWS_PER_PARTITION, n_rows * row_bytes / BYTES_PER_PARTITION))
+    n_partitions = max(needed, min(_FEW_PARTITIONS, math.ceil(n_rows / _FEW_ROWS)))
     return rows.repartition(n_partitions, row_hash).sortWithinPartitions(row_hash)
 
 
@@ -64,7 +70,8 @@ class TrainingSet:
         rows, size = strategy(self.points, self.sizes, seed)
         if not size:
             raise ValueError("there are no rows to train on")
-        laid_out = in_fixed_layout(rows, F.col("example_no"), size)
+        row_bytes = _BYTES_PER_EXAMPLE + _BYTES_PER_FEATURE * self.preparation.model_width()
+        laid_out = in_fixed_layout(rows, F.col("example_no"), size, row_bytes)
         label = F.col(LABEL).alias("label", metadata=_TWO_CLASSES)
         cached = laid_out.select(label, "weight", feature_vector(self.preparation).alias("features")).persist()
         try:

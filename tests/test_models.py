@@ -14,8 +14,8 @@ from lapsewatch.jobs import experiments
 from lapsewatch.jobs.datasets import development_set, write_splits
 from lapsewatch.jobs.scoring import newest_scores
 from lapsewatch.jobs.training import publish_tree, train_and_publish
-from lapsewatch.ml import clustering, splits
-from lapsewatch.ml.balancing import oversampled
+from lapsewatch.ml import clustering, fitting, splits
+from lapsewatch.ml.balancing import oversampled, weighted
 from lapsewatch.ml.exact_tree import fit_exact_tree
 from lapsewatch.ml.fitting import fit_tree, with_probability
 from lapsewatch.ml.inputs import ModelInputs
@@ -396,3 +396,15 @@ def test_a_long_registry_is_compared_page_by_page(spark, awkward_dir, awkward):
     registry = read_table(spark, awkward_dir, "model_registry")
     expected = duckdb_result(awkward_dir, scoring_sql.MODEL_VERSION_COMPARISON)
     assert_same_rows(compare_versions(rows, registry, page_size=2), expected)
+
+
+def largest_partition(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_task_gets_fewer_examples_the_more_features_they_have(spark):
+    panel = made_up_panel(spark, 10_000, churn="id % 5 = 0", avg_overall="id % 10", hotel_name="id")
+    training = fitting.TrainingSet.of(panel, ModelInputs(["avg_overall"], ["hotel_name"]))
+    with training.vectors(weighted) as examples:
+        assert examples.rows.count() == 10_001
+        assert largest_partition(examples.rows) * training.preparation.model_width() < 20_000_000
