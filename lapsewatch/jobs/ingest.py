@@ -109,7 +109,8 @@ def merge_batch(batch: DataFrame, path: str, batch_name: str) -> None:
     for part in journal.versions():
         rows, part_name = part.read(ADDED_TABLE), f"{batch_name}.{part.number}"
         keyless = rows.where(~deliveries.has_delivery_key())
-        merge = partial(table.merge, part_name, deliveries.as_deliveries(rows), deliveries.latest_deliveries)
+        keyed = deliveries.as_deliveries(rows)
+        merge = partial(table.merge, part_name, keyed, deliveries.latest_deliveries, is_stored=True)
         concurrently(spark, [merge, partial(append_batch, keyless, f"{path}/quarantine", part_name)])
 
 

@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.constants import empty_frame
-from lapsewatch.runtime import materialize
+from lapsewatch.operators.joins import broadcast_if_small, is_small
+from lapsewatch.runtime import materialize, scratch_scope
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import Schema, conform, ddl
 from lapsewatch.sources.versions import MAIN_TABLE, Version, VersionedStore
 
 COMPACTED = "compacted"
 COMPACT_AFTER = 16
+# With at most this many buckets, a task that has combined its share of a batch can write a file to each of them.
+FEW_BUCKETS = 32
 
 
 class KeyedTable:
@@ -46,7 +49,7 @@ class KeyedTable:
         self._folders: dict[str, list[str]] = defaultdict(list)
 
     def read(self) -> DataFrame:
-        """The current rows of every key."""
+        """The current rows of every key. Of a large table, the keys that have changed are first listed in scratch."""
         self._refresh()
         return self._current(self._folders)
 
@@ -54,33 +57,39 @@ class KeyedTable:
         """Replace all stored rows of the keys in ``rows``, and insert the new keys. False if the batch was skipped."""
         return self._apply(batch_name, lambda: rows)
 
-    def merge(self, batch_name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
+    @scratch_scope()
+    def merge(
+        self, batch_name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], is_stored: bool = False
+    ) -> bool:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
-        The keys of a small batch are broadcast, so its buckets are filtered without a shuffle.
+        In a large table, those rows are found by the hashes of their keys, and all others stay where they are.
+        ``rows`` are read several times, so they are first copied unless they come from a table that ``is_stored``.
         """
 
         def combined() -> DataFrame:
-            batch = materialize(rows)
+            batch = rows if is_stored else materialize(rows)
             touched = [bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()]
             return combine(self._current(touched, only=batch.select(*self.keys)).select(*rows.columns).union(batch))
 
-        return self._apply(batch_name, combined)
+        return self._apply(batch_name, combined, gather=False)
 
-    def _apply(self, batch_name: str, changes: Callable[[], DataFrame]) -> bool:
+    def _apply(self, batch_name: str, changes: Callable[[], DataFrame], gather: bool = True) -> bool:
         self._refresh()
         tag = f"batch-{batch_name}"
         if any(version.tag == tag for version in self._versions):
             return False
-        self._publish(changes(), tag)
+        self._publish(changes(), tag, gather or self._n_buckets > FEW_BUCKETS)
         if due := [bucket for bucket, folders in self._folders.items() if len(folders) > self.compact_after]:
             self._publish(self._current(due), COMPACTED)
         return True
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*[F.col(name).cast(self.schema[name]) for name in self.keys])
+
     def _bucket(self) -> Column:
         """A bucket is named as in ``3-of-8``, so that the folders themselves record how many there are."""
-        key = [F.col(name).cast(self.schema[name]) for name in self.keys]
-        return F.concat(F.pmod(F.xxhash64(*key), F.lit(self._n_buckets)), F.lit(f"-of-{self._n_buckets}"))
+        return F.concat(F.pmod(self._key_hash(), F.lit(self._n_buckets)), F.lit(f"-of-{self._n_buckets}"))
 
     def _current(self, buckets: Iterable[str], only: DataFrame | None = None) -> DataFrame:
         chains = [self._folders[bucket] for bucket in buckets if bucket in self._folders]
@@ -89,12 +98,31 @@ class KeyedTable:
         reader = self.spark.read.schema(ddl({**self.schema, "_version": "int"}))
         rows = reader.parquet(*[folder for chain in chains for folder in chain])
         if only is not None:
-            only = only.distinct()
-            rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "left_semi")
-        if max(map(len, chains)) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(*self.schema)
+            rows = self._of_keys(rows, only)
+        if max(map(len, chains)) == 1:
+            return rows.select(*self.schema)
+        if only is not None or is_small(rows):
+            return self._newest(rows)
+        by_key = rows.groupBy(self._key_hash().alias("_hash")).agg(F.expr("min(_version) < max(_version) AS changed"))
+        changed = materialize(by_key.where("changed").select("_hash"))
+        unchanged = self._by_hashes(rows, changed, "left_anti").select(*self.schema)
+        return unchanged.union(self._newest(self._by_hashes(rows, changed)))
+
+    def _by_hashes(self, rows: DataFrame, hashes: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(broadcast_if_small(hashes), self._key_hash() == F.col("_hash"), how)
+
+    def _of_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows with one of ``keys``. Hashes only narrow the search; the keys themselves decide."""
+        if not is_small(rows):
+            held, wanted = (side.select(self._key_hash().alias("_hash")) for side in (rows, keys))
+            shared = materialize(held.join(wanted.distinct(), "_hash", "left_semi").distinct())
+            rows, keys = self._by_hashes(rows, shared), self._by_hashes(keys, shared)
+        keys = keys.distinct()
+        return rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in self.keys], "left_semi")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").select(*self.schema)
 
     def _refresh(self) -> None:
         """List the markers once. Versions never change, so only the new ones are looked into."""
@@ -111,9 +139,11 @@ class KeyedTable:
                     self._folders[bucket].clear()
                 self._folders[bucket].append(f"{table}/{name}")
 
-    def _publish(self, rows: DataFrame, tag: str) -> None:
+    def _publish(self, rows: DataFrame, tag: str, gather: bool = True) -> None:
+        """Write the next version. With ``gather``, each bucket's rows are first brought together in few files."""
         rows = conform(rows, self.schema, self.path).withColumn("key_bucket", self._bucket())
         with self._store.publishing(tag, number=len(self._versions) + 1) as version:
-            numbered = rows.hint("rebalance", "key_bucket").withColumn("_version", F.lit(version.number))
+            laid_out = rows.hint("rebalance", "key_bucket") if gather else rows
+            numbered = laid_out.withColumn("_version", F.lit(version.number))
             numbered.write.parquet(f"{version.path}/{MAIN_TABLE}", partitionBy="key_bucket")
         self._note(version)

@@ -1,5 +1,6 @@
 """Stored tables: replacing, upserting, and surviving a write that fails."""
 
+import re
 import shutil
 import sqlite3
 from contextlib import closing
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lapsewatch.operators import joins
 from lapsewatch.sources import files
 from lapsewatch.sources.keyed import KeyedTable
 from lapsewatch.sources.names import name_folders, name_published
@@ -18,7 +20,7 @@ from lapsewatch.sources.snapshots import SnapshotTable
 from lapsewatch.sources.sqlite import read_sqlite
 from lapsewatch.sources.tables import read_table
 from lapsewatch.sources.versions import VersionedStore, publish_tables, read_published, replace_table
-from tests.support import Stopped, frame, stop_at_call
+from tests.support import Stopped, final_plan, frame, stop_at_call
 
 SNAPSHOT = {"ref_date": "date", "value": "int"}
 PAIRS = {"key": "string", "value": "int"}
@@ -154,6 +156,23 @@ def test_a_batch_reads_and_compacts_only_the_buckets_of_its_keys(spark, tmp_path
     assert sorted("compacted" in file for file in table.read().inputFiles()) == [False] * 4 + [True]
 
 
+def test_only_the_changed_keys_of_a_large_table_are_shuffled_to_merge_or_read_it(at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_DIMENSION_BYTES", 5000)
+    many, plans = [(None, 1), *((f"k{no}", no) for no in range(3000))], []
+    table = KeyedTable(at_scale, str(tmp_path), PAIRS, ["key"], n_buckets=2)
+    table.upsert("all", table_of(at_scale, PAIRS, *many))
+
+    def add_up(rows):
+        plans.append(final_plan(rows))
+        return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    for batch_no in range(2):
+        table.merge(str(batch_no), table_of(at_scale, PAIRS, ("k7", 10), (None, 2), ("new", 3)), add_up)
+    assert content(table.read()) == sorted((dict(many) | {"k7": 27, None: 5, "new": 6}).items(), key=str)
+    assert all(re.search(r"BroadcastHashJoin \[xxhash64.*LeftSemi", plan) for plan in plans)
+    assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftAnti", final_plan(table.read()))
+
+
 def test_a_name_leads_every_session_to_the_latest_version(spark, tmp_path):
     name_folders(spark, "latest_pairs", [], PAIRS)
     assert spark.table("latest_pairs").dtypes == list(PAIRS.items())
