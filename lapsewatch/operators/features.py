@@ -1,9 +1,11 @@
 """Per-user recency, frequency, satisfaction and diversity features.
 
 Reviews are aggregated before they meet the users table, so a busy account is reduced inside each
-map task and never lands whole in one.
+map task and never lands whole in one. For several snapshots at once, the reviews of all other users
+are moved first instead: they take far less room than their partial sums for every snapshot.
 """
 
+import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -11,15 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import MEAN_RATINGS, PLACE, PROFILE, RATINGS, SNAPSHOT_KEY
-from lapsewatch.functions.dates import as_date, days_between
+from lapsewatch.functions.dates import as_date, as_dates, days_between, shift
 from lapsewatch.functions.numbers import number
-from lapsewatch.operators.joins import dimension_join
+from lapsewatch.operators.joins import crowded_keys, dimension_join
 from lapsewatch.operators.timeline import LOOKBACK_DAYS, by_snapshot, dated, identified, past
 from lapsewatch.sources.schemas import FEATURE_BOOK
 from lapsewatch.sources.tables import Sources
 
 # The lengths of the windows in which recent reviews are counted.
 TRAILING_DAYS = (90, 180, 365)
+# A task sorts this many pairs of a review and a snapshot without spilling. A few thousand are worth a task.
+_PAIRS_PER_TASK = 500_000
+_FEW_PAIRS = 10_000
 
 
 def user_profiles(users: DataFrame) -> DataFrame:
@@ -149,9 +154,27 @@ def feature_book(
 
     The window is the ``lookback`` days before the date, and with ``end_of_day`` the date too. The
     user's latest review represents them; ties go to the greatest review id, then hotel.
+
+    For several dates, the user ids are counted at once, and any very busy users get a scan of their own.
     """
-    activity = user_activity(sources.reviews, hotel_listings(sources.hotels), ref_dates, lookback, end_of_day)
-    return with_profiles(activity, user_profiles(sources.users))
+    ref_dates = as_dates(ref_dates)
+    listings, profiles = hotel_listings(sources.hotels), user_profiles(sources.users)
+
+    def book(reviews: DataFrame, users: DataFrame) -> DataFrame:
+        return with_profiles(user_activity(reviews, listings, ref_dates, lookback, end_of_day), users)
+
+    if len(ref_dates) < 2 or sources.reviews.isStreaming:
+        return book(sources.reviews, profiles)
+    window = past(lookback, end_of_day)
+    reviews = dated(identified(sources.reviews), shift(ref_dates[0], window.first), shift(ref_dates[-1], window.last))
+    is_busy, n_others = crowded_keys(reviews, "user_id")
+    overlap = max(sum(0 <= (later - day).days <= lookback for later in ref_dates) for day in ref_dates)
+    n_pairs, n_cores = n_others * overlap, reviews.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_pairs / _PAIRS_PER_TASK), min(n_cores, n_pairs // _FEW_PAIRS + 1))
+    others = reviews if is_busy is None else reviews.where(~is_busy)
+    # Dealt alike, reviews and profiles need no further shuffle to be summed up and joined.
+    by_user = book(*(rows.repartition(n_tasks, "user_id") for rows in (others, profiles)))
+    return by_user if is_busy is None else by_user.union(book(reviews.where(is_busy), profiles))
 
 
 def end_of_day_book(sources: Sources, ref_date: date, lookback: int = LOOKBACK_DAYS) -> DataFrame:

@@ -48,9 +48,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     # Equal keys hash alike only if they have the same type.
     widened = [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).union(table.select(*keys)).schema]
-    n_slots = _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slot = F.pmod(F.xxhash64(*widened), F.lit(n_slots)).cast("int")
-    salts_per_slot = [1] if rows.isStreaming else _salts_per_slot(rows, slot, n_slots)
+    slot, n_slots = _slot(rows, widened)
+    salts_per_slot = [1] if rows.isStreaming else _salts_per_slot(_rows_per_slot(rows, slot, n_slots))
     if max(salts_per_slot) == 1:
         return rows.join(table, list(keys), how)
 
@@ -62,12 +61,31 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.withColumn(salt, own_salt).join(copies, [*keys, salt], how).drop(salt)
 
 
-def _salts_per_slot(rows: DataFrame, slot: Column, n_slots: int) -> list[int]:
-    """One salt for each share of a slot's rows. A share is twice the mean slot, or a quarter of a partition."""
+def crowded_keys(rows: DataFrame, key: str) -> tuple[Column | None, int]:
+    """The condition that ``key`` lies in a crowded slot, or None if none is, and the number of all other rows."""
+    slot, n_slots = _slot(rows, [F.col(key)])
+    counts = _rows_per_slot(rows, slot, n_slots)
+    salts = _salts_per_slot(counts)
+    is_crowded = constant(salts, "array<int>")[slot] > 1 if max(salts) > 1 else None
+    return is_crowded, sum(count for count, n_salts in zip(counts, salts) if n_salts == 1)
+
+
+def _slot(rows: DataFrame, keys: Sequence[Column]) -> tuple[Column, int]:
+    """The slot of a row's keys, and the number of slots."""
+    n_slots = _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*keys), F.lit(n_slots)).cast("int"), n_slots
+
+
+def _rows_per_slot(rows: DataFrame, slot: Column, n_slots: int) -> list[int]:
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     counts = dict(rows.groupBy(slot).count().coalesce(n_cores).collect())
-    share = max(MIN_ROWS_PER_SALT, 2 * sum(counts.values()) / n_slots)
-    return [math.ceil(counts.get(no, 1) / share) for no in range(n_slots)]
+    return [counts.get(no, 0) for no in range(n_slots)]
+
+
+def _salts_per_slot(counts: Sequence[int]) -> list[int]:
+    """One salt for each share of a slot's rows. A share is twice the mean slot, or a quarter of a partition."""
+    share = max(MIN_ROWS_PER_SALT, 2 * sum(counts) / len(counts))
+    return [max(1, math.ceil(count / share)) for count in counts]
 
 
 def is_small(table: DataFrame) -> bool:

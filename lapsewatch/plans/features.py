@@ -46,7 +46,7 @@ def feature_book_inclusive(
 
 
 def feature_book_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature book filled for every quarter end, from one scan."""
+    """The feature book filled for every quarter end, in one load."""
     return book.load_snapshots(read_sources(spark, data_dir), f"{scratch_folder(spark)}/book", schedule.QUARTER_ENDS)
 
 

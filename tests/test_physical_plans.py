@@ -37,6 +37,12 @@ def test_all_snapshots_come_from_one_filtered_scan_that_skips_the_texts(session,
     assert "review_text" not in scan and "Expand" not in plan
 
 
+def test_overlapping_snapshots_move_each_review_once_and_no_partial_sums(at_scale, tiny_dir):
+    plan = final_plan(feature_book(read_sources(at_scale, tiny_dir), schedule.QUARTER_ENDS))
+    assert "hashpartitioning(ref_date" not in plan
+    assert "Exchange" not in plan[: plan.rindex("Aggregate(keys=[ref_date")]
+
+
 def test_one_stored_snapshot_is_read_from_its_own_partition(session, tiny_dir, tmp_path):
     book = SnapshotTable(session, str(tmp_path / "book"))
     load_snapshots(read_sources(session, tiny_dir), book.path, schedule.YEAR_ENDS)
