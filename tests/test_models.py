@@ -408,3 +408,10 @@ def test_a_task_gets_fewer_examples_the_more_features_they_have(spark):
     with training.vectors(weighted) as examples:
         assert examples.rows.count() == 10_001
         assert largest_partition(examples.rows) * training.preparation.model_width() < 20_000_000
+
+
+def test_synthetic_examples_of_chosen_inputs_count_towards_the_size_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "BYTES_PER_PARTITION", 50_000)
+    panel = made_up_panel(spark, 999, churn="id % 10 = 0", recency_days="id", city="id % 7")
+    with fitting.TrainingSet.of(panel, ModelInputs(["recency_days"], ["city"])).vectors(oversampled) as examples:
+        assert examples.rows.count() == 1800 and largest_partition(examples.rows) < 350
