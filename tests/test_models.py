@@ -415,3 +415,17 @@ def test_synthetic_examples_of_chosen_inputs_count_towards_the_size_of_a_task(sp
     panel = made_up_panel(spark, 999, churn="id % 10 = 0", recency_days="id", city="id % 7")
     with fitting.TrainingSet.of(panel, ModelInputs(["recency_days"], ["city"])).vectors(oversampled) as examples:
         assert examples.rows.count() == 1800 and largest_partition(examples.rows) < 350
+
+
+def test_every_fold_of_the_depth_selection_is_fitted_in_tasks_of_a_bounded_size(spark, awkward, tmp_path, monkeypatch):
+    fit, sizes = fitting.DecisionTreeRegressor.fit, []
+
+    def measure_and_fit(learner, rows):
+        sizes.append(largest_partition(rows))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(fitting, "BYTES_PER_PARTITION", 20_000)
+    monkeypatch.setattr(fitting.DecisionTreeRegressor, "fit", measure_and_fit)
+    panel = made_up_panel(spark, 600, churn="id % 5 = 0", avg_overall="id % 10", hotel_name="id % 7")
+    scores = experiments.select_depth(panel, awkward[1], str(tmp_path), depths=[2], n_folds=2)
+    assert scores.count() == 600 and len(sizes) == 2 and max(sizes) < 170
