@@ -12,11 +12,11 @@ from lapsewatch.operators import joins
 from lapsewatch.operators.correlation import rank_correlations
 from lapsewatch.operators.features import feature_book
 from lapsewatch.operators.labels import with_follow_up
-from lapsewatch.plans import features, labels, retention, schedule, scoring, sentiment, study
+from lapsewatch.plans import features, labels, labels_sql, retention, schedule, scoring, sentiment, study
 from lapsewatch.runtime import materialize
 from lapsewatch.sources.snapshots import SnapshotTable
 from lapsewatch.sources.tables import read_sources, read_tables
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, duckdb_result, final_plan
 
 
 @pytest.fixture
@@ -43,6 +43,15 @@ def test_overlapping_snapshots_move_each_review_once_and_no_partial_sums(at_scal
     assert "Exchange" not in plan[: plan.rindex("Aggregate(keys=[ref_date")]
 
 
+def test_the_labelled_book_is_whole_when_busy_users_are_summed_apart(at_scale, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
+    with mock.patch.object(SnapshotTable, "replace", autospec=True, side_effect=SnapshotTable.replace) as loading:
+        labelled = labels.labelled_table_rebuild(at_scale, awkward_dir)
+    assert_same_rows(labelled, duckdb_result(awkward_dir, labels_sql.LABELLED_TABLE_REBUILD))
+    plan = final_plan(loading.call_args.args[1])
+    assert "Union" in plan and plan.count("Exchange hashpartitioning(ref_date") == 1
+
+
 def test_one_stored_snapshot_is_read_from_its_own_partition(session, tiny_dir, tmp_path):
     book = SnapshotTable(session, str(tmp_path / "book"))
     load_snapshots(read_sources(session, tiny_dir), book.path, schedule.YEAR_ENDS)
