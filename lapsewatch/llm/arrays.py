@@ -56,6 +56,24 @@ def portions(weights, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit integers in stable order, and the place that each came from.
+
+    Sorting values is several times faster than sorting places, so the places ride along in the lowest bits. Values
+    that differ only in those bits, as hashes seldom do, are put right afterwards.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    mended = np.argsort(ordered, kind="stable")
+    return ordered.take(mended), order.take(mended)
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
     """The values of ``wanted`` in a table with sorted keys."""
     if not len(keys):

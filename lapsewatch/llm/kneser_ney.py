@@ -7,7 +7,8 @@ With counts c, discounts D and a context h whose oldest token dropped gives h',
 So log P(w | h) = log P(w | h') + log backoff(h) + gain(hw), where the gain of an unseen n-gram is 0. A context is
 itself the n-gram that ended one token earlier. The model is therefore kept as one table of *weights*, and the
 log-probability of a text is the sum of the weights of all its n-grams of every order. That table grows with the trusted
-text and is never collected or broadcast: it is sharded, and each document's n-gram counts are sent to the shards.
+text and is never collected or broadcast: it is sharded. A *block* of texts asks the shards for the weights of its
+distinct n-grams and adds up their answers, so a shard knows nothing of documents, and more shards add no work to one.
 
 Every trusted word is in the vocabulary. The lowest order is interpolated with an even spread over those words, the end
 of a text and an estimated number of unseen words; that backed-off share is all that an unseen word gets.
@@ -17,7 +18,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import look_up, run_offsets, sums
+from lapsewatch.llm.arrays import look_up, run_heads, run_offsets, sort_hashes, sums
 from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.gram_counts import N_PARTS, SHARD_GRAMS, GramCounts, count_grams, dealt, gathered, matrices
 from lapsewatch.llm.packing import pack_columns, unpack_columns, unpack_matrix
@@ -37,16 +38,22 @@ SHARD_WEIGHTS = 1 << 20
 MIN_SHARDS = 16
 # The model is copied to a further lane only for this many more bytes of corpus per weight.
 _LANE_BYTES_PER_WEIGHT = 32
-_DOCUMENT_BITS = 15
-# A model with more n-grams of an order than this is estimated and applied in several passes, so that less of it, and
-# of the corpus, lies in shuffle files at once.
+# A block grows with the shards that it asks, within bounds, so that its parcels stay worth sending.
+_PARCEL_GRAMS = 1 << 13
+BLOCK_GRAMS = (1 << 20, 1 << 22)
+# The arrays for this much text stay in a processor's cache.
+_BYTES_AT_ONCE = 256 << 10
+# A model with more n-grams of an order than this is estimated in several passes, and this many weights are worth a pass
+# of scoring, so that less of the model, and of the corpus, lies in shuffle files at once.
 ONE_PASS_GRAMS = 1 << 22
-_SCORING_PASSES = 4
+_MAX_SCORING_PASSES = 6
 # Weights are whole multiples of a small unit, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_PARCEL = pa.schema({"shard": pa.int32(), "doc_ids": pa.binary(), "grams": pa.binary(), "counts": pa.binary()})
-_PARCEL_DDL = "shard int, doc_ids binary, grams binary, counts binary"
+_PARCEL = pa.schema(
+    {"shard": pa.int32(), "block": pa.int64(), "start": pa.int64(), "body": pa.binary(), "doc_ids": pa.binary()}
+)
+_PARCEL_DDL = "shard int, block long, start long, body binary, doc_ids binary"
 _DEALT_DDL = "shard int, body binary"
 _ESTIMATE_DDL = f"{_DEALT_DDL}, is_chance boolean"
 
@@ -100,11 +107,15 @@ def _shard(grams: np.ndarray, n_shards: int) -> np.ndarray:
     return ((grams >> 32) + (1 << 31)) * n_shards >> 32
 
 
-def _shards_of(grams: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """Each shard with its stretch of the sorted n-grams."""
-    shards = _shard(grams, n_shards)
-    bounds = run_offsets(shards)
-    return zip(shards[bounds[:-1]].tolist(), map(slice, bounds, bounds[1:]))
+def _least_key(shard: int, n_shards: int) -> int:
+    return -(-shard * 2**32 // n_shards) * 2**32 - 2**63
+
+
+def _shards_of(grams: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
+    """Each shard that has some of the sorted n-grams, with its stretch of them."""
+    starts = np.searchsorted(grams, [_least_key(shard, n_shards) for shard in range(n_shards)]).tolist()
+    stretches = map(slice, starts, [*starts[1:], len(grams)])
+    return [(shard, at) for shard, at in enumerate(stretches) if at.start < at.stop]
 
 
 def _weight_parcels(grams: np.ndarray, weights: np.ndarray, n_shards: int) -> pa.RecordBatch:
@@ -228,38 +239,71 @@ def train_language_model(trusted: DataFrame, order: int = 3) -> LanguageModel:
     return LanguageModel(order, trusted.sparkSession.read.schema(_DEALT_DDL).parquet(*paths), n_weights)
 
 
-def _parcels(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(_PARCEL.names, row)) for row in rows], _PARCEL)
+class _Parcel(NamedTuple):
+    """A row on the way from texts to their weights.
+
+    With a ``start``, it asks for or gives the weights of a block's distinct n-grams from that place on. With
+    ``doc_ids``, it is the block's *index* of where its n-grams occur. Without a block, it is part of the model.
+    """
+
+    shard: int | None
+    block: int | None
+    start: int | None
+    body: bytes
+    doc_ids: bytes | None = None
+
+
+def _as_batch(parcels: Iterable[_Parcel]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([parcel._asdict() for parcel in parcels], _PARCEL)
+
 
+def _parcels(batch: pa.RecordBatch) -> Iterator[_Parcel]:
+    return (_Parcel(**row) for portion in slices([batch], "body") for row in portion.to_pylist())
 
-def _count_parcels(texts: DataFrame, order: int, n_shards: int, wanted: range) -> DataFrame:
-    """Per slice of documents and wanted shard: the n-grams of every order, where each occurs, and how often."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+def _block_parcels(pieces: list[tuple[np.ndarray, ...]], n_shards: int) -> Iterator[_Parcel]:
+    """A block's index and questions. A piece has row numbers and ids of texts, n-grams, and the row number of each."""
+    row_nos, ids, grams, owners = map(np.concatenate, zip(*pieces))
+    block = int(row_nos[0])
+    grams, order = sort_hashes(grams)
+    is_new = run_heads(grams)
+    index = pack_columns([(owners.take(order) - block) << 1 | is_new])
+    yield _Parcel(None, block, None, index, pack_columns([ids]))
+    distinct = grams.compress(is_new)
+    for shard, at in _shards_of(distinct, n_shards):
+        yield _Parcel(shard, block, at.start, pack_columns([np.diff(distinct[at], prepend=0)]))
+
+
+def _questions(texts: DataFrame, order: int, n_shards: int, wanted: range) -> DataFrame:
+    """Cut texts into blocks, and ask once per block for each n-gram, of any order, that lies in a wanted shard."""
+    least, greatest = _least_key(wanted.start, n_shards), _least_key(wanted.stop, n_shards) - 1
+    block_grams = np.clip(len(wanted) * _PARCEL_GRAMS, *BLOCK_GRAMS)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, size = [], 0
+        for batch in slices(batches, "text", _BYTES_AT_ONCE):
             columns, owners = ngrams(*tokenize(batch["text"], mark_loops=True), order)
             grams = suffix_keys(columns)
-            shards = _shard(grams, n_shards)
-            places = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
-            distinct, codes = np.unique(grams[places], return_inverse=True)
-            keys, counts = np.unique(codes << _DOCUMENT_BITS | owners.take(places, mode="wrap"), return_counts=True)
-            grams, owners = distinct[keys >> _DOCUMENT_BITS], keys & (1 << _DOCUMENT_BITS) - 1
-            ids, rows = batch["doc_id"].to_numpy(), []
-            for shard, at in _shards_of(grams, n_shards):
-                present, bounds = np.bincount(owners[at], minlength=len(ids)) > 0, run_offsets(grams[at])
-                doc_ids = pack_columns([np.diff(ids[present], prepend=0)])
-                runs = pack_columns([np.diff(grams[at][bounds[:-1]], prepend=0), np.diff(bounds)])
-                rows.append((shard, doc_ids, runs, pack_columns([np.cumsum(present)[owners[at]] - 1, counts[at]])))
-            yield _parcels(rows)
-
-    return texts.mapInArrow(deal, _PARCEL_DDL)
+            places = np.flatnonzero((grams >= least) & (grams <= greatest))
+            row_nos, ids = (batch[name].to_numpy().copy() for name in ("row_no", "doc_id"))
+            pieces.append((row_nos, ids, grams.take(places), row_nos[0] + owners.take(places, mode="wrap")))
+            size += len(places)
+            if size >= block_grams:
+                yield _as_batch(_block_parcels(pieces, n_shards))
+                pieces, size = [], 0
+        if pieces:
+            yield _as_batch(_block_parcels(pieces, n_shards))
+
+    # A task that is run again must cut the same blocks, as some of their questions may have been answered already.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    return in_order.withColumn("row_no", F.monotonically_increasing_id()).mapInArrow(ask, _PARCEL_DDL)
 
 
 def _layout(docs: DataFrame, n_weights: int) -> tuple[int, int]:
     """The number of shards of the model, and of lanes of documents. A task joins one shard with one lane.
 
-    Every shard adds a partial sum to every document, so only the size of the model adds shards. A corpus that is large
-    beside the model gets its further tasks from lanes, each with a copy of the model.
+    Every block asks every shard, so only the size of the model adds shards. A corpus that is large beside the model
+    gets its further tasks from lanes, each with a copy of the model.
     """
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = _n_shards(n_weights)
@@ -280,56 +324,75 @@ def _fixed_weights(model: LanguageModel) -> tuple[int, int]:
 
 def _weight_table(contents: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct n-grams of a shard's parcels, and their weights."""
-    grams, weights = np.hstack([(np.cumsum(steps), values) for steps, values in map(unpack_columns, contents)])
-    order = np.argsort(grams)
-    bounds = run_offsets(grams[order])
-    return grams[order[bounds[:-1]]], sums(weights[order], bounds)
+    columns = ((np.cumsum(steps), values) for steps, values in map(unpack_columns, contents))
+    grams, weights = np.hstack([np.zeros((2, 0), np.int64), *columns])
+    grams, order = sort_hashes(grams)
+    bounds = run_offsets(grams)
+    return grams[bounds[:-1]], sums(weights[order], bounds)
 
 
 def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One shard's share of each document's weight. Its weights come first and are kept; the counts stream past."""
-    table = np.zeros((2, 0), np.int64)
-    parcels = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
-    for are_weights, group in groupby(parcels, lambda parcel: parcel[0] is None):
-        if are_weights:
-            table = _weight_table(grams for _, grams, _ in group)
-            continue
-        for parcel in group:
-            (id_steps,), (steps, n_owners), (owners, counts) = map(unpack_columns, parcel)
-            weight, n_grams = np.zeros((2, len(id_steps)), np.int64)
-            np.add.at(weight, owners, counts * np.repeat(look_up(*table, np.cumsum(steps), 0), n_owners))
-            np.add.at(n_grams, owners, counts)
-            yield pa.record_batch({"doc_id": np.cumsum(id_steps), "weight": weight, "n": n_grams})
+    """Answer each question with the places and weights of its known n-grams. Indexes pass through.
+
+    The shard's weights come first and are kept; the questions stream past.
+    """
+    contents, table = [], None
+
+    def answer(question: _Parcel) -> _Parcel:
+        weights = look_up(*table, np.cumsum(*unpack_columns(question.body)), 0)
+        known = np.flatnonzero(weights != 0)
+        return question._replace(body=pack_columns([np.diff(known, prepend=0), weights[known]]))
+
+    for batch in slices(batches, "body"):
+        parcels = list(_parcels(batch))
+        contents += [parcel.body for parcel in parcels if parcel.block is None]
+        if of_blocks := [parcel for parcel in parcels if parcel.block is not None]:
+            table, contents = table or _weight_table(contents), []
+            yield _as_batch(parcel if parcel.doc_ids else answer(parcel) for parcel in of_blocks)
+
+
+def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weight and the number of the asked n-grams of each text. A block's index comes before its answers."""
+    for _, (index, *answers) in groupby(chain.from_iterable(map(_parcels, batches)), lambda parcel: parcel.block):
+        (ids,), (occurrences,) = unpack_columns(index.doc_ids), unpack_columns(index.body)
+        owners, gram_nos = occurrences >> 1, np.cumsum(occurrences & 1) - 1
+        weights, totals = np.zeros(len(owners), np.int64), np.zeros(len(ids), np.int64)
+        for answer in answers:
+            steps, known = unpack_columns(answer.body)
+            weights[answer.start + np.cumsum(steps)] = known
+        np.add.at(totals, owners, weights.take(gram_nos))
+        yield pa.record_batch({"doc_id": ids, "weight": totals, "n": np.bincount(owners, minlength=len(ids))})
 
 
 def _shares(texts: DataFrame, model: LanguageModel, shards: range, n_lanes: int) -> DataFrame:
-    """Per ``doc_id``, the ``weight`` and the number ``n`` of its n-grams that belong to some of the shards."""
-    counted = _count_parcels(texts, model.order, _n_shards(model.n_weights), shards)
+    """For each text, its ``doc_id``, and the ``weight`` and number ``n`` of its n-grams in some of the shards."""
+    asked = _questions(texts, model.order, _n_shards(model.n_weights), shards)
     weighed = model.parcels.where(F.col("shard").between(shards[0], shards[-1]))
-    copies = weighed.selectExpr("shard", "NULL", "body", "NULL", f"explode(sequence(0, {n_lanes - 1}))")
-    parcels = counted.withColumn("lane", F.spark_partition_id() % n_lanes).union(copies)
-    by_shard = parcels.repartitionById(len(shards) * n_lanes, F.col("lane") * len(shards) + F.col("shard") - shards[0])
-    by_shard = by_shard.select("doc_ids", "grams", "counts").sortWithinPartitions(F.col("doc_ids").isNotNull())
-    shares = by_shard.mapInArrow(_join_shard, "doc_id long, weight long, n long")
-    return shares.groupBy("doc_id").agg(F.sum("weight").alias("weight"), F.sum("n").alias("n"))
+    copies = weighed.withColumn("lane", F.expr(f"explode(sequence(0, {n_lanes - 1}))"))
+    parcels = asked.withColumn("lane", F.spark_partition_id() % n_lanes).unionByName(copies, allowMissingColumns=True)
+    n_tasks = len(shards) * n_lanes
+    home = F.pmod(F.hash("block"), F.lit(n_tasks))
+    task = F.coalesce(F.col("lane") * len(shards) + F.col("shard") - shards[0], home)
+    by_shard = parcels.repartitionById(n_tasks, task).drop("lane").sortWithinPartitions("block")
+    answered = by_shard.mapInArrow(_join_shard, _PARCEL_DDL)
+    by_block = answered.repartitionById(n_tasks, home).sortWithinPartitions("block", "start")
+    return by_block.mapInArrow(_sum_blocks, "doc_id long, weight long, n long")
 
 
 def weight_sums(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per ``doc_id``, the ``weight`` and number ``n`` of its predicted tokens, and its ``n_texts``.
 
-    An n-gram is counted per document before it is sent, so a very frequent one weighs on its shard with at most one
-    entry per document.
+    A block asks for an n-gram once, so a very frequent one weighs on its shard with at most one entry per block.
     """
     n_shards, n_lanes = _layout(docs, model.n_weights)
     per_token, per_text = _fixed_weights(model)
     texts = corpus_bytes(docs).dropna(subset="doc_id")
-    n_passes = _SCORING_PASSES if model.n_weights > model.order * ONE_PASS_GRAMS else 1
+    n_passes = min(_MAX_SCORING_PASSES, model.n_weights // (ONE_PASS_GRAMS + 1) + 1)
     bounds = [no * n_shards // n_passes for no in range(n_passes + 1)]
     passes = [_shares(texts, model, shards, n_lanes) for shards in map(range, bounds, bounds[1:])]
-    shares = reduce(DataFrame.union, map(stored, passes) if n_passes > 1 else passes).withColumn("n_texts", F.lit(0))
-    totals = shares.union(texts.selectExpr("doc_id", "0", "0", "1")).groupBy("doc_id")
-    # One n-gram of each order ends at a token.
-    n, n_texts = F.expr(f"sum(n) div {model.order}"), F.sum("n_texts")
+    totals = reduce(DataFrame.union, map(stored, passes) if n_passes > 1 else passes).groupBy("doc_id")
+    # One n-gram of each order ends at a token, and each pass has a row for every text.
+    n, n_texts = F.expr(f"sum(n) div {model.order}"), F.expr(f"count(*) div {n_passes}")
     weight = F.sum("weight") + per_token * n + per_text * n_texts
     return totals.agg(weight.alias("weight"), n.alias("n"), n_texts.alias("n_texts"))
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import gram_counts, kneser_ney
+from lapsewatch.llm.arrays import sort_hashes
 from lapsewatch.llm.kneser_ney import perplexities, train_language_model
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.quality import classify_quality, drop_low_quality, language_limits, trusted_documents
@@ -100,6 +101,40 @@ def test_a_large_model_is_applied_to_a_part_of_the_n_grams_at_a_time(spark, tiny
     assert sum(sent) == model.order * n_tokens and max(sent) < sum(sent) / 3
 
 
+def test_more_shards_change_no_perplexity_and_add_no_rows_per_document(spark, monkeypatch):
+    draw = random.Random(1)
+    docs = corpus(spark, [(no, random_letters(draw, 50)) for no in range(400)]).coalesce(1)
+    n_rows = spark.sparkContext.accumulator(0)
+
+    def counting_join(batches):
+        # Workers import the module afresh, so they find the original here.
+        for batch in kneser_ney._join_shard(batches):
+            n_rows.add(len(batch))
+            yield batch
+
+    in_few_shards = tuples(perplexities(docs, train_language_model(docs.where("doc_id < 200"))))
+    monkeypatch.setattr(kneser_ney, "MIN_SHARDS", 40)
+    monkeypatch.setattr(kneser_ney, "_join_shard", counting_join)
+    assert tuples(perplexities(docs, train_language_model(docs.where("doc_id < 200")))) == in_few_shards
+    assert 0 < n_rows.value < 100
+
+
+def test_blocks_do_not_change_a_perplexity(spark, monkeypatch):
+    rows = [(1, None), (2, "a b c"), (2, "a b c"), (3, "c b a a"), (3, ""), (4, "x"), (5, "a b " * 50)]
+    docs, model = corpus(spark, rows).coalesce(1), train_language_model(corpus(spark, rows[:4]))
+    in_one_block = tuples(perplexities(docs, model))
+    monkeypatch.setattr(kneser_ney, "_BYTES_AT_ONCE", 1)
+    monkeypatch.setattr(kneser_ney, "BLOCK_GRAMS", (0, 0))
+    monkeypatch.setattr(kneser_ney, "ONE_PASS_GRAMS", model.n_weights // 3)
+    assert tuples(perplexities(corpus(spark, rows).coalesce(2), model)) == in_one_block
+
+
+@pytest.mark.parametrize("values", [[], [5, 4, 5, -1, 2**63 - 1, -(2**63), 4, 0], [7 << 40, -3 << 50, 7 << 40]])
+def test_hashes_are_sorted_stably_even_if_only_their_lowest_bits_differ(values):
+    ordered, order = sort_hashes(np.array(values, np.int64))
+    assert list(zip(ordered.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
+
+
 def test_lanes_do_not_change_a_perplexity(spark, data_dir):
     session = spark.newSession()
     model = train_language_model(corpus(session, [(1, "the of and the a of the and to " * 9)]))
