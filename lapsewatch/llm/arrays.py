@@ -82,6 +82,31 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -
     return np.where(keys[places] == wanted, values[places], default)
 
 
+class HashTable:
+    """Whole numbers under sorted, distinct, signed 64-bit hashes.
+
+    Hashes are spread evenly, so their leading bits lead to within a step or two of them, without a binary search.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        low, high = (int(keys[0]), int(keys[-1])) if len(keys) else (0, 0)
+        self._shift = max(1, ((high - low) // (2 * len(keys) + 1)).bit_length())
+        self._first = low >> self._shift
+        self._starts = offsets_of(np.bincount((keys >> self._shift) - self._first)).astype(np.int32)
+        self._keys, self._values = np.append(keys, np.iinfo(np.int64).max), np.append(values, 0)
+
+    def get(self, wanted: np.ndarray) -> np.ndarray:
+        """The value of each hash; 0 for one that is not in the table."""
+        places = self._starts.take((wanted >> self._shift) - self._first, mode="clip").astype(np.intp)
+        found = self._keys.take(places)
+        behind = np.flatnonzero(found < wanted)
+        while len(behind):
+            places[behind] += 1
+            found[behind] = self._keys.take(places[behind])
+            behind = behind.compress(found[behind] < wanted[behind])
+        return self._values.take(places) * (found == wanted)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = values.astype(np.uint64)

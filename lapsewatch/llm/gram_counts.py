@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import run_offsets, sums
+from lapsewatch.llm.arrays import run_offsets, sort_hashes, sums
 from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.packing import pack_matrix, unpack_matrix
-from lapsewatch.llm.staging import stored
+from lapsewatch.llm.staging import StoredParts
 from lapsewatch.llm.word_grams import END, gram_keys, ngrams, tokenize
 
 SHARD_GRAMS = 400_000
@@ -33,12 +33,16 @@ class GramCounts(NamedTuple):
     those of the ones that end a text to ``n_ends``.
     """
 
-    parcels: DataFrame
+    parts: StoredParts
     size: int
     total: int
     n_ends: int
     rare: list[int]
 
+    @property
+    def parcels(self) -> DataFrame:
+        return self.parts.read().select("part", "body")
+
 
 def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The content of each parcel."""
@@ -68,9 +72,8 @@ def dealt(matrix: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
 
 def _summed(grams: np.ndarray) -> np.ndarray:
     """Each n-gram once, with the sum of its counts."""
-    keys = gram_keys(grams[:-1])
-    order = np.argsort(keys)
-    bounds = run_offsets(keys[order])
+    keys, order = sort_hashes(gram_keys(grams[:-1]))
+    bounds = run_offsets(keys)
     distinct = grams.take(order[bounds[:-1]], axis=1)
     distinct[-1] = sums(grams[-1][order], bounds)
     return distinct
@@ -92,7 +95,10 @@ def _count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if grams is None:
         return
     context = grams[1:-1] if len(grams) > 2 else grams[:1]
-    grams = grams.take(np.lexsort(context[::-1]), axis=1)
+    order = np.arange(grams.shape[1])
+    for tokens in context[::-1]:
+        order = order.take(sort_hashes(tokens.take(order))[1])
+    grams = grams.take(order, axis=1)
     n = grams[-1]
     figures = [len(n), n.sum(), n[grams[0] == END].sum(), *(np.count_nonzero(n == k) for k in (1, 2, 3, 4))]
     row = {"part": context[0, 0] % N_PARTS, "body": pack_matrix(grams), **dict(zip(_FIGURES, figures))}
@@ -112,9 +118,10 @@ def _counted(source: DataFrame, order: int, n_grams: float) -> GramCounts:
 
     sent = source.mapInArrow(cut if "text" in source.columns else shorten, "shard int, body binary")
     columns = ", ".join(["part long", "body binary", *(f"{name} long" for name in _FIGURES)])
-    parcels = stored(sent.repartitionById(shards_per_part * N_PARTS, "shard").mapInArrow(_count_shard, columns))
-    size, total, n_ends, *rare = (figure or 0 for figure in parcels.agg(*map(F.sum, _FIGURES)).first())
-    return GramCounts(parcels.select("part", "body"), size, total, n_ends, rare)
+    counted = sent.repartitionById(shards_per_part * N_PARTS, "shard").mapInArrow(_count_shard, columns)
+    parts = StoredParts(counted, N_PARTS)
+    size, total, n_ends, *rare = (figure or 0 for figure in parts.read().agg(*map(F.sum, _FIGURES)).first())
+    return GramCounts(parts, size, total, n_ends, rare)
 
 
 def count_grams(texts: DataFrame, order: int) -> list[GramCounts]:

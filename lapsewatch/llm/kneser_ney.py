@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import look_up, run_heads, run_offsets, sort_hashes, sums
+from lapsewatch.llm.arrays import HashTable, run_heads, run_offsets, sort_hashes, sums
 from lapsewatch.llm.batches import python_values, slices
 from lapsewatch.llm.gram_counts import N_PARTS, SHARD_GRAMS, GramCounts, count_grams, dealt, gathered, matrices
 from lapsewatch.llm.packing import pack_columns, unpack_columns, unpack_matrix
@@ -42,11 +42,11 @@ _LANE_BYTES_PER_WEIGHT = 32
 _PARCEL_GRAMS = 1 << 13
 BLOCK_GRAMS = (1 << 20, 1 << 22)
 # The arrays for this much text stay in a processor's cache.
-_BYTES_AT_ONCE = 256 << 10
+_BYTES_AT_ONCE = 512 << 10
 # A model with more n-grams of an order than this is estimated in several passes, and this many weights are worth a pass
 # of scoring, so that less of the model, and of the corpus, lies in shuffle files at once.
 ONE_PASS_GRAMS = 1 << 22
-_MAX_SCORING_PASSES = 6
+_MAX_SCORING_PASSES = 5
 # Weights are whole multiples of a small unit, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -99,7 +99,8 @@ def _n_tokens(unigrams: GramCounts) -> int:
 
 
 def _n_shards(n_weights: int) -> int:
-    return max(MIN_SHARDS, math.ceil(n_weights / SHARD_WEIGHTS))
+    """A large model has equally many shards for each pass of scoring."""
+    return max(MIN_SHARDS, _MAX_SCORING_PASSES * math.ceil(n_weights / (_MAX_SCORING_PASSES * SHARD_WEIGHTS)))
 
 
 def _shard(grams: np.ndarray, n_shards: int) -> np.ndarray:
@@ -120,8 +121,8 @@ def _shards_of(grams: np.ndarray, n_shards: int) -> list[tuple[int, slice]]:
 
 def _weight_parcels(grams: np.ndarray, weights: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """N-grams and their weights, in whole units, packed by shard."""
-    order = np.argsort(grams)
-    grams, units = grams[order], np.rint(weights[order] / _UNIT).astype(np.int64)
+    grams, order = sort_hashes(grams)
+    units = np.rint(weights[order] / _UNIT).astype(np.int64)
     shards, stretches = zip(*_shards_of(grams, n_shards))
     bodies = [pack_columns([np.diff(grams[at], prepend=0), units[at]]) for at in stretches]
     return pa.record_batch({"shard": pa.array(shards, pa.int32()), "body": bodies})
@@ -178,10 +179,10 @@ class _Order(NamedTuple):
             contents = (unpack_matrix(body) for _, body in group)
             if are_chances:
                 table = np.hstack(list(contents))
-                known, chances = table.take(np.argsort(table[0]), axis=1)
+                known, chances = table.take(sort_hashes(table[0])[1], axis=1)
                 continue
             for grams in gathered(contents):
-                suffixes, oldest, *shares = grams.take(np.argsort(grams[0]), axis=1)
+                suffixes, oldest, *shares = grams.take(sort_hashes(grams[0])[1], axis=1)
                 lower = chances[np.searchsorted(known, suffixes)]
                 numbers = (column.view(np.float64) for column in (lower, *shares))
                 yield from self.estimates(gram_keys([oldest], suffixes), *numbers)
@@ -233,9 +234,12 @@ def train_language_model(trusted: DataFrame, order: int = 3) -> LanguageModel:
         paths = [f"{folder}/{no}" for no in range(n_passes + 1)]
         stored(weights, paths[-1])
         for no in range(n_passes):
-            in_pass = [grams.parcels.where(F.col("part").isin(*range(no, N_PARTS, n_passes))) for grams in longer]
+            in_pass = slice(no, None, n_passes)
+            parcels = [grams.parts.read(in_pass).select("body").coalesce(n_joins) for grams in longer]
             with scratch_scope():
-                stored(_longer_weights(lower, [grams.coalesce(n_joins) for grams in in_pass], orders), paths[no])
+                stored(_longer_weights(lower, parcels, orders), paths[no])
+            for grams in longer:
+                grams.parts.free(in_pass)
     return LanguageModel(order, trusted.sparkSession.read.schema(_DEALT_DDL).parquet(*paths), n_weights)
 
 
@@ -322,13 +326,13 @@ def _fixed_weights(model: LanguageModel) -> tuple[int, int]:
     return weights[EMPTY_GRAM], sum(weights[gram] for gram in openings)
 
 
-def _weight_table(contents: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct n-grams of a shard's parcels, and their weights."""
+def _weight_table(contents: Iterable[bytes]) -> HashTable:
+    """The weight of each n-gram in a shard's parcels."""
     columns = ((np.cumsum(steps), values) for steps, values in map(unpack_columns, contents))
     grams, weights = np.hstack([np.zeros((2, 0), np.int64), *columns])
     grams, order = sort_hashes(grams)
     bounds = run_offsets(grams)
-    return grams[bounds[:-1]], sums(weights[order], bounds)
+    return HashTable(grams[bounds[:-1]], sums(weights[order], bounds))
 
 
 def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,7 +343,7 @@ def _join_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     contents, table = [], None
 
     def answer(question: _Parcel) -> _Parcel:
-        weights = look_up(*table, np.cumsum(*unpack_columns(question.body)), 0)
+        weights = table.get(np.cumsum(*unpack_columns(question.body)))
         known = np.flatnonzero(weights != 0)
         return question._replace(body=pack_columns([np.diff(known, prepend=0), weights[known]]))
 

@@ -13,8 +13,8 @@ def pack_columns(columns: Sequence[np.ndarray]) -> bytes:
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
     parts = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths):
-        for place in range(width):
-            parts.append(compressor.compress((column >> 8 * place).astype(np.uint8)))
+        for plane in column.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
+            parts.append(compressor.compress(plane.copy()))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, compressor.flush()])
 
@@ -23,14 +23,17 @@ def unpack_columns(packed: bytes) -> list[np.ndarray]:
     """The inverse of ``pack_columns``."""
     widths, body = packed[1 : 1 + packed[0]], packed[1 + packed[0] :]
     content = zstandard.ZstdDecompressor().decompressobj().decompress(body)
-    planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), -1))
-    columns = [sum(next(planes).astype(np.uint64) << 8 * place for place in range(width)) for width in widths]
+    planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
+    digits = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    for plane, (no, place) in zip(planes, ((no, place) for no, width in enumerate(widths) for place in range(width))):
+        digits[no, :, place] = plane
+    columns = digits.view("<u8")[:, :, 0]
     return [(column >> 1 ^ -(column & 1)).view(np.int64) for column in columns]
 
 
 def pack_matrix(matrix: np.ndarray) -> bytes:
     """A few long rows of 64-bit integers, such as hashes, which are large but recur."""
-    return bytes([len(matrix)]) + zstandard.compress(matrix.tobytes(), level=1)
+    return bytes([len(matrix)]) + zstandard.compress(matrix.tobytes(), level=-3)
 
 
 def unpack_matrix(packed: bytes) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.runtime import scratch_folder, scratch_scope
+from lapsewatch.sources.files import TemporaryFolder
 
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -45,6 +46,27 @@ def stored(rows: DataFrame, path: str | None = None, **options: str) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class StoredParts:
+    """A scratch table with a folder for each ``part`` from 0 up, so that it can be freed as it is used up."""
+
+    def __init__(self, rows: DataFrame, n_parts: int):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        path = scratch_folder(self._spark)
+        self._folders = [TemporaryFolder(self._spark, path, prefix="tag=") for _ in range(n_parts)]
+        tagged = rows.withColumn("tag", F.lit([folder.tag for folder in self._folders])[F.col("part")])
+        with _storing(self._spark):
+            tagged.write.parquet(path, mode="append", partitionBy="tag", compression="zstd")
+
+    def read(self, parts: slice = slice(None)) -> DataFrame:
+        """The rows of some parts, or of all."""
+        return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in self._folders[parts]))
+
+    def free(self, parts: slice) -> None:
+        """Give up parts that will not be read again."""
+        for folder in self._folders[parts]:
+            folder.remove()
+
+
 def staged(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step store its result and free all the other tables that it stored on the way."""
 

@@ -9,18 +9,32 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
+import pyarrow.compute as pc
 
-from lapsewatch.llm.arrays import offsets_of, owners_of, ranges
-from lapsewatch.llm.batches import python_values
-from lapsewatch.llm.words import WHITE_SPACE, split_words
+from lapsewatch.llm.arrays import mix, owners_of, ranges
+from lapsewatch.llm.batches import flat_bytes
 
 BEGIN, END, UNKNOWN = 1, 2, 3
-# The seed and the primes of Spark's xxhash64.
 EMPTY_GRAM = 42
-_PRIMES = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
-)
+_PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F], np.uint64)
+_BLANKS = b" " * 8
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash whole words, eight bytes at a time. ``data`` must go on for seven bytes after the last word."""
+    windows = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+    def chunks(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        # No word holds a blank, so only the bytes shifted in are zero, and chunks of different lengths differ.
+        return (windows[places] ^ int.from_bytes(_BLANKS)) << (64 - 8 * np.minimum(n_left, 8)).view(np.uint64)
+
+    hashes = chunks(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    words, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
+    more = mix(chunks(starts[words] + skipped, lengths[words] - skipped) + skipped.view(np.uint64) * _PRIMES[0])
+    np.add.at(hashes, words, more)
+    return mix(hashes).view(np.int64)
 
 
 def tokenize(texts: pa.Array, mark_loops: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -29,13 +43,17 @@ def tokenize(texts: pa.Array, mark_loops: bool) -> tuple[np.ndarray, np.ndarray]
     An n-gram model finds a common word said over and over quite likely. With ``mark_loops``, a word that equals
     both words before it therefore becomes ``UNKNOWN``, a token that training never sees.
     """
-    words = split_words(texts, WHITE_SPACE, lower=False)
-    tokens = np.fromiter(map(xxh3_64_intdigest, python_values(words.distinct)), np.uint64).view(np.int64)[words.codes]
+    blanks, nothing = (pa.scalar(value, pa.large_binary()) for value in (_BLANKS, b""))
+    data, bounds = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.large_binary()), blanks, nothing))
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    edges = np.flatnonzero(np.diff(is_space, prepend=True))
+    starts, ends = edges[::2].copy(), edges[1::2]
+    tokens, offsets = _word_hashes(data, starts, ends - starts), np.searchsorted(starts, bounds)
     if mark_loops:
-        again = np.append(words.codes == np.roll(words.codes, 1), False)
-        again[words.offsets] = False
+        again = np.append(tokens == np.roll(tokens, 1), False)
+        again[offsets] = False
         tokens[1:][again[1:-1] & again[:-2]] = UNKNOWN
-    return tokens, words.offsets
+    return tokens, offsets
 
 
 def ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -43,24 +61,20 @@ def ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[list[np
 
     The n-grams come as ``order`` columns of tokens, the newest first. ``BEGIN`` fills the places before a text.
     """
-    lengths = np.diff(offsets)
-    starts = offsets_of(lengths + order)
-    padded = np.full(starts[-1], BEGIN)
-    padded[ranges(starts[:-1] + order - 1, lengths)] = tokens
-    padded[starts[1:] - 1] = END
-    places = ranges(starts[:-1] + order - 1, lengths + 1)
-    return [padded[places - distance] for distance in range(order)], owners_of(lengths + 1)
+    columns = [np.insert(tokens, offsets[1:], END)]
+    firsts = offsets[:-1] + np.arange(len(offsets) - 1)
+    for _ in range(order - 1):
+        columns.append(np.roll(columns[-1], 1))
+        columns[-1][firsts] = BEGIN
+    return columns, owners_of(np.diff(offsets) + 1)
 
 
 def _extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """XXH64 of each token, seeded with its key."""
-    first, second, third, fourth, fifth = _PRIMES
-    lanes = tokens.view(np.uint64) * second
-    keys = (keys + fifth + 8) ^ (lanes << 31 | lanes >> 33) * first
-    keys = (keys << 27 | keys >> 37) * first + fourth
-    for shift, factor in ((33, second), (29, third)):
-        keys = (keys ^ keys >> shift) * factor
-    return keys ^ keys >> 32
+    """The keys after one more token. Tokens are hashes already, so one round of scrambling is enough."""
+    keys = keys * _PRIMES[:1] + tokens.view(np.uint64)
+    keys ^= keys >> 32
+    keys *= _PRIMES[1]
+    return keys
 
 
 def suffix_keys(columns: Sequence[np.ndarray]) -> np.ndarray:

@@ -38,8 +38,9 @@ def touch(spark: SparkSession, path: str) -> None:
 class TemporaryFolder:
     """A folder with a fresh name inside ``parent``. It is removed when the application ends, at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/lapsewatch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "lapsewatch-"):
+        self.tag = uuid.uuid4().hex
+        self.path = f"{parent.rstrip('/')}/{prefix}{self.tag}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

@@ -3,6 +3,7 @@
 import random
 import string
 from collections import Counter
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import gram_counts, kneser_ney
-from lapsewatch.llm.arrays import sort_hashes
+from lapsewatch.llm.arrays import HashTable, sort_hashes
 from lapsewatch.llm.kneser_ney import perplexities, train_language_model
 from lapsewatch.llm.packing import pack_columns, unpack_columns
 from lapsewatch.llm.quality import classify_quality, drop_low_quality, language_limits, trusted_documents
@@ -135,6 +136,43 @@ def test_hashes_are_sorted_stably_even_if_only_their_lowest_bits_differ(values):
     assert list(zip(ordered.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
 
 
+def test_counts_leave_the_disk_as_the_weights_arrive(spark, monkeypatch):
+    estimate, files, sizes = kneser_ney._longer_weights, [], []
+
+    def count_and_list(texts, order):
+        counts = gram_counts.count_grams(texts, order)
+        files.extend(map(Path.from_uri, counts[-1].parcels.inputFiles()))
+        return counts
+
+    def measure_and_estimate(*arguments):
+        sizes.append(sum(file.exists() for file in files))
+        return estimate(*arguments)
+
+    monkeypatch.setattr(kneser_ney, "ONE_PASS_GRAMS", 0)
+    monkeypatch.setattr(kneser_ney, "count_grams", count_and_list)
+    monkeypatch.setattr(kneser_ney, "_longer_weights", measure_and_estimate)
+    train_language_model(corpus(spark, [(1, random_letters(random.Random(1), 500))]), order=2)
+    assert sizes == list(range(gram_counts.N_PARTS, 0, -1))
+
+
+def test_words_share_a_token_only_if_all_their_bytes_are_equal():
+    # Made up for the test: words that differ in one byte, in their length, or in the order of their halves.
+    words = [b"a" * n + odd + b"a" * m for n in range(26) for m in (0, 1, 8) for odd in (b"a", b"\0", b"!", b"\xa0")]
+    words += [b"12345678abcdefghABCDEFGH", b"12345678ABCDEFGHabcdefgh", b"abcdefgh12345678ABCDEFGH"]
+    texts = [b" ".join(words), None, b"", b"\t" + b"\n\v\f\r ".join(reversed(words)), *words[:9]]
+    tokens, offsets = tokenize(pa.array(texts), mark_loops=False)
+    expected = [(text or b"").split() for text in texts]
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+    assert len(set(zip(tokens, sum(expected, [])))) == len(set(tokens)) == len(set(words))
+
+
+@pytest.mark.parametrize("keys", [[], [7], [-(2**63), -1, 0, 1, 2, 3, 5 << 60, 2**63 - 1], [10, 11, 12, 90]])
+def test_a_hash_table_finds_its_keys_and_no_others(keys):
+    table = HashTable(np.array(keys, np.int64), np.arange(1, len(keys) + 1))
+    wanted = [*keys, -(2**63), 4, 13, 91, 2**63 - 1]
+    assert table.get(np.array(wanted)).tolist() == [keys.index(key) + 1 if key in keys else 0 for key in wanted]
+
+
 def test_lanes_do_not_change_a_perplexity(spark, data_dir):
     session = spark.newSession()
     model = train_language_model(corpus(session, [(1, "the of and the a of the and to " * 9)]))
