@@ -97,8 +97,18 @@ def follow_up_table(
 
     That text lies in the future and is null for every churner, so it gives the label away. Use
     this table to study what returning guests write, and ``leak_free_table`` to train.
+
+    Follow-ups are found for the book's keys alone. Its wide rows move once, by user, which serves both to choose among
+    them and to label them. A user has one row per snapshot, however many reviews they wrote.
     """
-    return with_follow_up(one_row_per_review(book), reviews, ref_dates, horizon)
+    keys = book.select(*SNAPSHOT_KEY).distinct()
+    returns = with_follow_up(keys, reviews, ref_dates, horizon).where(F.col(LABEL) == 0)
+    by_date = F.map_from_entries(F.collect_list(F.struct("ref_date", "review_text")))
+    texts = returns.repartition("user_id").groupBy("user_id").agg(by_date.alias("follow_up"))
+    rows = one_row_per_review(book.repartition("user_id")).join(texts, "user_id", "left")
+    text = F.try_element_at("follow_up", F.col("ref_date")).alias("review_text")
+    churn = F.when(F.map_contains_key("follow_up", F.col("ref_date")), 0).otherwise(1)
+    return rows.select(*book.columns, text, churn.alias(LABEL))
 
 
 def newest_labels(

@@ -11,7 +11,7 @@ from lapsewatch.jobs.scoring import newest_scores
 from lapsewatch.operators import joins
 from lapsewatch.operators.correlation import rank_correlations
 from lapsewatch.operators.features import feature_book
-from lapsewatch.operators.labels import with_follow_up
+from lapsewatch.operators.labels import follow_up_table, one_row_per_review, with_follow_up
 from lapsewatch.plans import features, labels, labels_sql, retention, schedule, scoring, sentiment, study
 from lapsewatch.runtime import materialize
 from lapsewatch.sources.snapshots import SnapshotTable
@@ -103,6 +103,18 @@ def test_follow_ups_are_chosen_without_the_texts_which_are_then_shuffled_once(se
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(follow_up") == 3
 
 
+def test_the_wide_rows_of_a_book_move_once_to_be_labelled(at_scale, awkward_dir):
+    sources, days = read_sources(at_scale, awkward_dir), schedule.HALF_YEAR_ENDS
+    book = materialize(feature_book(sources, days))
+    book = materialize(book.union(book).union(book.withColumn("user_id", F.lit(None)).limit(1)))
+    with mock.patch("lapsewatch.operators.labels.materialize", side_effect=materialize) as storing:
+        labelled = follow_up_table(book, sources.reviews, days)
+    assert "avg_overall" not in storing.call_args.args[0].columns
+    plan = final_plan(labelled)
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+    assert_same_rows(labelled, with_follow_up(one_row_per_review(book), sources.reviews, days).toArrow())
+
+
 def test_rank_lookups_take_the_same_shuffles_for_any_number_of_features_and_none_moves_a_hot_value(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     columns = [f"if(id % 3 = 0, 0, if(id % 7 = {no}, NULL, hash(id div {no + 1}))) AS x{no}" for no in range(6)]
