@@ -105,11 +105,10 @@ def test_a_large_model_is_applied_to_a_part_of_the_n_grams_at_a_time(spark, tiny
 def test_more_shards_change_no_perplexity_and_add_no_rows_per_document(spark, monkeypatch):
     draw = random.Random(1)
     docs = corpus(spark, [(no, random_letters(draw, 50)) for no in range(400)]).coalesce(1)
-    n_rows = spark.sparkContext.accumulator(0)
+    join, n_rows = kneser_ney._join_shard, spark.sparkContext.accumulator(0)
 
     def counting_join(batches):
-        # Workers import the module afresh, so they find the original here.
-        for batch in kneser_ney._join_shard(batches):
+        for batch in join(batches):
             n_rows.add(len(batch))
             yield batch
 
