@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from lapsewatch.llm.arrays import offsets_of, owners_of, portions, ranges, run_offsets, run_totals
+from lapsewatch.llm.arrays import mix, offsets_of, owners_of, portions, ranges, run_offsets, run_totals
 from lapsewatch.llm.batches import binary_rows, flat_bytes
 from lapsewatch.llm.bwt import merge, transform
+from lapsewatch.llm.words import WHITE_SPACE, word_places
 
 SYMBOL_BYTES = 8
 SHARD_SYMBOLS = 1 << 14
@@ -80,6 +81,36 @@ class ExcerptCutter:
             }
 
 
+def word_excerpts(texts: pa.Array, n_words: int, window: int) -> Iterator[tuple[np.ndarray, dict]]:
+    """Like ``ExcerptCutter.cut``, for the runs of ``n_words`` words that are shorter than ``window`` bytes.
+
+    An anchor is a shorter run of words, hashed by their first eight bytes. Equal runs thus have the same ``route``,
+    but a shared route proves nothing.
+    """
+    data, bounds = flat_bytes(texts)
+    raw = data.tobytes()
+    starts, lengths = word_places(raw, bounds, WHITE_SPACE)
+    owners, ends = owners_of(np.diff(np.searchsorted(starts, bounds))), (starts + lengths)[n_words - 1 :]
+    runs = np.flatnonzero((owners[: len(ends)] == owners[n_words - 1 :]) & (ends - starts[: len(ends)] < window))
+    if not len(runs):
+        return
+
+    reach = 1 << max(1, 2 * n_words // 3).bit_length() - 1
+    length, low_bits = n_words - reach + 1, np.uint64(0xFFFFFFFF)
+    eight_bytes_at = np.ndarray(len(raw), "<u8", raw + bytes(SYMBOL_BYTES), strides=1)
+    surplus_bits = 8 * np.maximum(SYMBOL_BYTES - lengths, 0).astype(np.uint64)
+    totals = np.zeros(len(starts) + 1, np.uint64)
+    np.cumsum(mix(eight_bytes_at[starts] << surplus_bits), out=totals[1:])
+    hashes = totals[length:] - totals[:-length]
+    least = _sliding_minimum(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64), reach)
+    anchors = (least & low_bits).view(np.int64)
+
+    offsets = run_offsets(anchors[runs])
+    first, last = runs[offsets[:-1]], runs[offsets[1:] - 1]
+    rows, routes = owners[first], hashes[anchors[first]].view(np.int64)
+    yield rows, {"start": starts[first] - bounds[rows], "end": ends[last] - bounds[rows], "route": routes}
+
+
 def repeated_windows(bodies: pa.Array, leads: np.ndarray, copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """The stretches ``(excerpt, start, end)`` that are covered by windows occurring twice among these excerpts.
 

@@ -61,13 +61,17 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeats of 400 bytes, where, and a digest of the rest."""
-    return find_repeats(_documents(spark, data_dir), min_bytes=400).selectExpr(
+    """How much of every document lies in repeats of 400 bytes, where, and a digest of the rest.
+
+    ``n_passage_bytes`` counts those bytes together with the shorter repeats of over 50 words, which are not removed.
+    """
+    return find_repeats(_documents(spark, data_dir), min_bytes=400, min_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (total, passage) -> total + passage.end - passage.start) AS n_passage_bytes",
     )
 
 

@@ -24,7 +24,7 @@ SELECT doc_id, coalesce(min(n), 0) AS n_shingles, min(other) AS component_id, do
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id) GROUP BY doc_id
 """
 
-REPEATED_PASSAGES = """
+REPEATED_PASSAGES = r"""
 WITH
 texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, strlen(digits) // 2 AS n_bytes FROM documents),
 chunks AS (
@@ -36,6 +36,23 @@ windows AS (
     FROM (SELECT *, unnest(range(strlen(digits) // 2 - 399)) AS step FROM chunks)
 ),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY content) > 1),
+spaced AS (SELECT doc_id, regexp_extract_all(text, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+') AS words FROM documents),
+runs AS (
+    SELECT doc_id, sum(strlen(word)) OVER (PARTITION BY doc_id ORDER BY nth) AS high,
+        regexp_replace(
+            string_agg(word, '') OVER (PARTITION BY doc_id ORDER BY nth ROWS 50 PRECEDING), '^[\x20\x09-\x0D]+', ''
+        ) AS content
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS nth FROM spaced) QUALIFY nth > 50
+),
+passages AS (
+    SELECT doc_id, high - strlen(content) AS low, high FROM runs QUALIFY count(*) OVER (PARTITION BY content) > 1
+    UNION ALL SELECT doc_id, place, place + 400 FROM repeated
+),
+gains AS (
+    SELECT doc_id, high - greatest(low, coalesce(max(high) OVER earlier, 0)) AS gain FROM passages
+    WINDOW earlier AS (PARTITION BY doc_id ORDER BY low, high ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+totals AS (SELECT doc_id, CAST(sum(gain) AS bigint) AS total FROM gains WHERE gain > 0 GROUP BY doc_id),
 edges AS (
     SELECT *, lag(place + 400) OVER (PARTITION BY doc_id ORDER BY place) AS covered
     FROM (FROM repeated UNION ALL SELECT doc_id, n_bytes FROM texts)
@@ -43,8 +60,9 @@ edges AS (
 gaps AS (SELECT doc_id, coalesce(covered, 0) AS low, place AS high FROM edges WHERE covered IS NULL OR place > covered)
 SELECT doc_id, n_bytes, CAST(n_bytes - sum(high - low) AS bigint) AS n_removed,
     count(*) FILTER (high < n_bytes) AS n_spans,
-    sha256(unhex(string_agg(substring(digits, 2 * low + 1, 2 * (high - low)), '' ORDER BY low))) AS kept_sha256
-FROM texts JOIN gaps USING (doc_id) GROUP BY doc_id, n_bytes
+    sha256(unhex(string_agg(substring(digits, 2 * low + 1, 2 * (high - low)), '' ORDER BY low))) AS kept_sha256,
+    coalesce(total, 0) AS n_passage_bytes
+FROM texts JOIN gaps USING (doc_id) LEFT JOIN totals USING (doc_id) GROUP BY doc_id, n_bytes, total
 """
 
 _TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"

@@ -13,14 +13,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lapsewatch.functions.arrays import bind
 from lapsewatch.llm.arrays import owners_of, run_totals
 from lapsewatch.llm.batches import flat_bytes, slices, whole_groups
-from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, repeated_windows
+from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, repeated_windows, word_excerpts
 from lapsewatch.llm.staging import doc_id, merge_spans, staged, stored, text_or_empty
 from lapsewatch.llm.words import WHITE_SPACE, word_places
 from lapsewatch.operators.joins import salted_join, split_join
@@ -37,6 +37,16 @@ def _text_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc")
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_text_key(), text_or_empty().cast("binary").alias("bytes"))
+
+
+def _united(spans: DataFrame, name: str) -> DataFrame:
+    """One row per ``doc``, with its maximal spans in order as ``name``."""
+    merged = merge_spans(spans, ["doc"])
+    return merged.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
+
+
 def _for_each(items: str, cut: Callable[[Column, Column], Column]) -> Column:
     """Apply ``cut`` to the row's ``bytes`` and each item. Unbound, a long text would be copied once per item."""
     return bind(F.col("bytes"), then=lambda text: F.transform(items, lambda item: cut(text, item)))
@@ -140,42 +150,79 @@ def _short_passages(texts: DataFrame, window: int, min_words: int) -> DataFrame:
             places = {"start": starts - bounds[rows], "end": ends - bounds[rows], "digest": digests}
             yield pa.record_batch({"doc": batch["doc"].take(rows), **places})
 
-    runs = stored(texts.mapInArrow(cut, "doc struct<doc_id long, text_hash long>, start long, end long, digest binary"))
+    runs = stored(texts.mapInArrow(cut, f"doc {dict(texts.dtypes)['doc']}, start long, end long, digest binary"))
     repeated = stored(runs.groupBy("digest").count().where("count > 1").select("digest"))
     return split_join(runs, repeated, ["digest"], "left_semi").select("doc", "start", "end")
 
 
 @staged
-def _spans_by_text(docs: DataFrame, window: int, max_route_excerpts: int, min_words: int | None) -> DataFrame:
+def _unsettled_stretches(texts: DataFrame, spans: DataFrame, window: int, min_words: int) -> DataFrame:
+    """The ``stretches`` of each text that can hold a short repeated run of words that ``spans`` miss in some place.
+
+    Nearly every word starts a run, so routes rule out most runs first: those that occur once or only inside spans.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bytes"):
+            for rows, columns in word_excerpts(batch["bytes"], min_words, window):
+                yield pa.record_batch({"doc": batch["doc"].take(rows), **columns})
+
+    places = stored(texts.mapInArrow(cut, "doc struct<doc_id long, text_hash long>, start long, end long, route long"))
+    # Spans are the rows without a route.
+    reached = F.max(F.when(F.isnull("route"), F.col("end"))).over(Window.partitionBy("doc").orderBy("start"))
+    marked = places.unionByName(spans, allowMissingColumns=True).withColumn("reached", F.nvl(reached, F.lit(0)))
+    unsettled = F.expr("count(*) > 1 AND any(end > reached) AS unsettled")
+    routes = marked.where("route IS NOT NULL").groupBy("route").agg(unsettled).where("unsettled").select("route")
+    return _united(split_join(places, stored(routes), ["route"], "left_semi"), "stretches")
+
+
+@staged
+def _with_passages(spans: DataFrame, texts: DataFrame, window: int, min_words: int) -> DataFrame:
+    """The ``spans`` of each text, and as ``passages`` their union with its repeated runs of ``min_words`` words."""
+
+    def piece(text: Column, stretch: Column) -> Column:
+        return F.struct(stretch.start.alias("place"), _between(text, stretch.start, stretch.end).alias("bytes"))
+
+    long = spans.select("doc", F.inline("spans"))
+    wanted = texts.join(_unsettled_stretches(texts, long, window, min_words).hint("shuffle_hash"), "doc")
+    pieces = wanted.select("doc", F.inline_outer(_for_each("stretches", piece)))
+    found = _short_passages(pieces.select(F.struct("doc", "place").alias("doc"), "bytes"), window, min_words)
+    short = found.selectExpr("doc.doc", "doc.place + start", "doc.place + end")
+    return _united(long.union(short), "passages").join(spans.hint("shuffle_hash"), "doc", "left")
+
+
+def _check_lengths(window: int, min_words: int | None) -> None:
     if window < 2 * SYMBOL_BYTES:
         raise ValueError(f"repeats must be at least {2 * SYMBOL_BYTES} bytes long")
     if min_words is not None and min_words < 1:
         raise ValueError("a passage needs a word")
+
+
+@staged
+def _spans_by_text(docs: DataFrame, window: int, max_route_excerpts: int, min_words: int | None = None) -> DataFrame:
     # An anchor takes at least a third of a window, so that few anchors recur by chance.
     reach = min(_MAX_REACH, 1 << (2 * window // 3).bit_length() - 1)
-    texts = docs.select(_text_key(), text_or_empty().cast("binary").alias("bytes"))
+    texts = _keyed_texts(docs)
     places = _shared_places(texts, window, reach)
     stretches = _repeated_stretches(_distinct_excerpts(places, texts), window, reach, max_route_excerpts)
     found = split_join(places.withColumnRenamed("start", "place"), stretches, ["digest"])
     spans = found.selectExpr("doc", "place + start AS start", "place + end + stretch AS end")
     if min_words is not None:
         spans = spans.union(_short_passages(texts, window, min_words))
-    spans = merge_spans(spans, ["doc"])
-    return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return _united(spans, "spans")
 
 
-def _with_spans(
-    docs: DataFrame, carried: list[Column], window: int, max_route_excerpts: int, min_words: int | None = None
-) -> DataFrame:
+def _with_spans(docs: DataFrame, carried: list[Column], spans: DataFrame) -> DataFrame:
     """Each row as ``carried``, its ``bytes``, its repeated ``spans`` and the ``gaps`` between them."""
-    spans = _spans_by_text(docs, window, max_route_excerpts, min_words)
     rows = docs.select(_text_key(), F.struct(*carried).alias("carried"), text_or_empty().cast("binary").alias("bytes"))
     joined = rows.join(spans.hint("shuffle_hash"), "doc", "left").withColumn("spans", F.nvl("spans", F.array()))
     starts, ends = "array_prepend(spans.end, 0)", "array_append(spans.start, length(bytes))"
     return joined.withColumn("gaps", F.expr(f"zip_with({starts}, {ends}, (start, end) -> struct(start, end))"))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 400, max_route_excerpts: int = MAX_ROUTE_EXCERPTS) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_route_excerpts: int = MAX_ROUTE_EXCERPTS, min_words: int | None = None
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, the repeated ``spans`` and the ``kept`` bytes of every text, read as UTF-8.
 
     A byte is repeated if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same text or
@@ -183,12 +230,20 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, max_route_excerpts: int
     row and counts as an occurrence, whatever its id, so a row that comes twice repeats itself. A null text is empty.
     Texts of any length are handled whole, other columns are ignored, and an empty table gives no rows.
 
+    With ``min_words``, a further column ``passages`` unites the spans with every run of so many whole words that
+    occurs twice, byte for byte, however few bytes it takes. ``spans`` and ``kept`` do not depend on it.
+
     Equal excerpts are recognised by 128-bit digests. ``max_route_excerpts`` bounds what a task must hold at once;
     it never changes the result.
     """
+    _check_lengths(min_bytes, min_words)
+    spans = _spans_by_text(docs, min_bytes, max_route_excerpts)
+    columns = ["carried.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "binary(kept) AS kept"]
+    if min_words is not None:
+        spans = _with_passages(spans, _keyed_texts(docs), min_bytes, min_words)
+        columns.append("nvl(passages, array()) AS passages")
     parts = _for_each("gaps", lambda text, gap: _between(text, gap.start, gap.end).cast("string"))
-    rows = _with_spans(docs, [doc_id()], min_bytes, max_route_excerpts).withColumn("kept", F.array_join(parts, ""))
-    return rows.selectExpr("carried.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "binary(kept) AS kept")
+    return _with_spans(docs, [doc_id()], spans).withColumn("kept", F.array_join(parts, "")).selectExpr(*columns)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
@@ -212,9 +267,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None
     def characters(text: Column, gap: Column) -> Column:
         return _between(text, character_edge(text, gap.start, 1), character_edge(text, gap.end, -1)).cast("string")
 
+    _check_lengths(min_bytes, min_words)
+    spans = _spans_by_text(docs, min_bytes, MAX_ROUTE_EXCERPTS, min_words)
     # The other columns travel inside a struct, so that their names cannot clash with the working columns.
     others = [docs[no] for no, name in enumerate(docs.columns) if name != "text"]
-    rows = _with_spans(docs, [*others, docs.text.isNotNull().alias("text")], min_bytes, MAX_ROUTE_EXCERPTS, min_words)
+    rows = _with_spans(docs, [*others, docs.text.isNotNull().alias("text")], spans)
     left = F.when(F.col("carried.text"), F.array_join(_for_each("gaps", characters), ""))
     rows = rows.withColumn("left", left).where((F.size("spans") == 0) | F.col("left").rlike(r"\S"))
     return rows.select([(F.col("left") if name == "text" else rows.carried[name]).alias(name) for name in docs.columns])

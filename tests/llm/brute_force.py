@@ -56,6 +56,25 @@ def repeats(docs, length: int) -> list[tuple]:
     return rows
 
 
+def passages(docs, length: int, n_words: int) -> list[list[dict]]:
+    """For each document, its spans united with its runs of ``n_words`` words that occur twice."""
+
+    def runs(text: bytes) -> list[tuple[int, int]]:
+        words = list(re.finditer(rb"\S+", text))
+        return [(first.start(), last.end()) for first, last in zip(words, words[n_words - 1 :])]
+
+    texts = [(text or "").encode() for _, text in docs]
+    counts = Counter(text[start:end] for text in texts for start, end in runs(text))
+    rows = []
+    for text, (_, _, spans, _) in zip(texts, repeats(docs, length)):
+        covered = bytearray(len(text))
+        twice = [(start, end) for start, end in runs(text) if counts[text[start:end]] > 1]
+        for start, end in twice + [(span["start"], span["end"]) for span in spans]:
+            covered[start:end] = b"x" * (end - start)
+        rows.append([{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)])
+    return rows
+
+
 def index_words(text: str | None) -> tuple[bytes, ...]:
     return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
 

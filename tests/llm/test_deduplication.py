@@ -6,6 +6,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lapsewatch.llm import bwt, queries
@@ -128,6 +129,34 @@ def test_repeats_are_exact_however_routes_are_split(at_scale, length, max_route_
     assert tuples(found) == in_order(brute_force.repeats(patchwork(length), length))
 
 
+@pytest.mark.parametrize(("length", "n_words"), [(16, 1), (37, 7), (400, 51)])
+def test_passages_are_exact_and_leave_spans_and_kept_bytes_alone(at_scale, length, n_words):
+    draw = random.Random(n_words)
+    source, twice = [f"é{word}" for word in prose(draw, 40 * n_words)], " ".join(prose(draw, n_words))
+    # Both copies of the source lie in spans, and are the only other places of what is quoted from it.
+    texts = [None, "", " \n", *[" ".join(source)] * 2, "a " * n_words, "b\t" * (n_words + 1), "c d " * 5000]
+    for _ in range(30):
+        at = draw.randrange(len(source))
+        quote = source[at : at + n_words + draw.randint(-1, 2)]
+        texts.append(" ".join(prose(draw, draw.randrange(3) * n_words) + quote + prose(draw, draw.randrange(3))))
+    rows = [*enumerate(texts), (900, twice), (900, twice), (900, twice.replace(" ", "\n")), (None, f"x {twice}")]
+    found = find_repeats(corpus(at_scale, rows), length, min_words=n_words)
+    expected = zip(brute_force.repeats(rows, length), brute_force.passages(rows, length, n_words))
+    assert tuples(found) == in_order((*row, passages) for row, passages in expected)
+
+
+def test_a_shared_passage_of_over_fifty_short_words_is_reported_but_not_removed(spark, tmp_path):
+    over, under = (" ".join(prose(random.Random(n_words), n_words)) for n_words in (51, 50))
+    texts = [f"one {over} two", f"three {over}", f"four {under} five", f"six {under} seven"]
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    found = tuples(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_passage_bytes")
+    assert found == [(0, 0, len(over)), (1, 0, len(over)), (2, 0, 0), (3, 0, 0)]
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert tuples(find_repeats(corpus(spark, []), min_words=51)) == []
+
+
 def test_a_repeat_never_crosses_documents(spark):
     rows = [(1, "abcdefghij"), (2, "klmnopqrst"), (3, "abcdefghijklmnopqrst")]
     assert tuples(find_repeats(corpus(spark, rows).orderBy("doc_id").coalesce(1), 16), "spans") == [([],)] * 3
@@ -150,8 +179,9 @@ def test_the_queries_agree_with_brute_force(spark, tiny_dir):
     docs = table_rows(tiny_dir, "documents", "doc_id", "text")
     groups = brute_force.near_duplicate_groups(docs, 2)
     assert tuples(queries.near_duplicate_groups(spark, tiny_dir)) == in_order(groups)
+    in_passages = [sum(span["end"] - span["start"] for span in spans) for spans in brute_force.passages(docs, 400, 51)]
     digests = [
-        (doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept))
-        for doc_id, size, spans, kept in brute_force.repeats(docs, 400)
+        (doc_id, size, size - len(kept), len(spans), brute_force.sha256(kept), n_passage_bytes)
+        for (doc_id, size, spans, kept), n_passage_bytes in zip(brute_force.repeats(docs, 400), in_passages)
     ]
     assert tuples(queries.repeated_passages(spark, tiny_dir)) == in_order(digests)
