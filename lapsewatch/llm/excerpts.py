repeated_passages: shuffle the texts once, not for every lookup

Symptom: Finding repeated passages shuffled eight times as many bytes as it read.
Evidence: On 0.51 GB, three joins each moved all texts (1,700 of 4,128 MB), and word places and runs were shuffled although known spans already covered them.
Fix: find_repeats stores the texts once in buckets by document and sends lookups and spans to them, so covered places are marked on the spot and covered runs are counted but not joined back.
Effect: at 0.6 GB of input CPU 1176 -> 982 s, shuffle 4.53 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 4.39 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 239 -> 168 MB; at 6 GB of input CPU 7968 -> 6536 s, shuffle 49.41 -> 29.90 GB, spill 0.00 -> 0.00 GB, read 49.60 -> 45.13 GB, longest task 67 -> 53 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 0.6 GB of input CPU 684 -> 541 s, shuffle 1.31 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 169 -> 118 MB.

@@ -12,7 +12,7 @@ import pyarrow as pa
 from xxhash import xxh3_128_digest
 
 from lapsewatch.llm.arrays import mix, offsets_of, owners_of, portions, ranges, run_offsets, run_totals
-from lapsewatch.llm.batches import binary_rows, flat_bytes
+from lapsewatch.llm.batches import binary_rows, flat_bytes, sizes_of
 from lapsewatch.llm.bwt import merge, transform
 from lapsewatch.llm.words import WHITE_SPACE, word_places
 
@@ -111,6 +111,16 @@ def word_excerpts(texts: pa.Array, n_words: int, window: int) -> Iterator[tuple[
     yield rows, {"start": starts[first] - bounds[rows], "end": ends[last] - bounds[rows], "route": routes}
 
 
+def lie_within(spans: pa.Array, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each stretch ``[start, end)`` of the texts that lie end to end between ``bounds`` is inside one span.
+
+    ``spans`` has a list for each text, counted from that text's start, in order and without overlaps. Null is empty.
+    """
+    shifts = np.repeat(bounds[:-1], sizes_of(spans))
+    opens, closes = (spans.flatten().field(edge).to_numpy() + shifts for edge in ("start", "end"))
+    return ends <= np.append(0, closes)[np.searchsorted(opens, starts, "right")]
+
+
 def repeated_windows(bodies: pa.Array, leads: np.ndarray, copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """The stretches ``(excerpt, start, end)`` that are covered by windows occurring twice among these excerpts.
 

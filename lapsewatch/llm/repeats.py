@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lapsewatch.functions.arrays import bind
-from lapsewatch.llm.arrays import owners_of, run_totals
-from lapsewatch.llm.batches import flat_bytes, slices, whole_groups
-from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, repeated_windows, word_excerpts
-from lapsewatch.llm.staging import doc_id, merge_spans, staged, stored, text_or_empty
+from lapsewatch.llm.arrays import offsets_of, owners_of, run_totals
+from lapsewatch.llm.batches import flat_bytes, sizes_of, slices, whole_groups
+from lapsewatch.llm.excerpts import SYMBOL_BYTES, ExcerptCutter, lie_within, repeated_windows, word_excerpts
+from lapsewatch.llm.staging import bucketed, doc_id, merge_spans, staged, stored, text_or_empty
 from lapsewatch.llm.words import WHITE_SPACE, word_places
 from lapsewatch.operators.joins import salted_join, split_join
 
@@ -29,6 +29,7 @@ MAX_ROUTE_EXCERPTS = 256
 _MAX_REACH = 1024
 _MERGE_BYTES = 512 << 10
 _FINER = 8
+_DOC = "doc struct<doc_id long, text_hash long>"
 _PLACES = "start long, size long, lead long, stretch long, copies long, route long, digest binary"
 
 
@@ -37,8 +38,8 @@ def _text_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc")
 
 
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_text_key(), text_or_empty().cast("binary").alias("bytes"))
+def _keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
+    return docs.select(_text_key(), *others, text_or_empty().cast("binary").alias("bytes"))
 
 
 def _united(spans: DataFrame, name: str) -> DataFrame:
@@ -66,7 +67,7 @@ def _shared_places(texts: DataFrame, window: int, reach: int) -> DataFrame:
             for rows, columns in cutter.cut(batch["bytes"]):
                 yield pa.record_batch({"doc": batch["doc"].take(rows), **columns})
 
-    places = stored(texts.mapInArrow(cut, f"doc struct<doc_id long, text_hash long>, {_PLACES}"))
+    places = stored(texts.mapInArrow(cut, f"{_DOC}, {_PLACES}"))
     shared = places.groupBy("route").agg(F.sum("copies").alias("n")).where("n > 1").select("route")
     return salted_join(places, stored(shared).hint("shuffle_hash"), ["route"], "left_semi")
 
@@ -135,7 +136,11 @@ def _repeated_stretches(excerpts: DataFrame, window: int, reach: int, max_route_
 
 
 def _short_passages(texts: DataFrame, window: int, min_words: int) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of the repeated runs of ``min_words`` words that are too short for a window."""
+    """``doc``, ``start`` and ``end`` of the repeated runs of ``min_words`` words that are too short for a window.
+
+    Texts that come with ``stretches`` are searched only there. If they come with ``spans``, the runs inside those
+    count as occurrences but are not returned.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bytes"):
@@ -145,18 +150,22 @@ def _short_passages(texts: DataFrame, window: int, min_words: int) -> DataFrame:
             owners, ends = owners_of(np.diff(np.searchsorted(starts, bounds))), (starts + lengths)[min_words - 1 :]
             starts, rows = starts[: len(ends)], owners[: len(ends)]
             short = (rows == owners[min_words - 1 :]) & (ends - starts < window)
+            if "stretches" in batch.column_names:
+                short &= lie_within(batch["stretches"], bounds, starts, ends)
             starts, ends, rows = starts[short], ends[short], rows[short]
             digests = pa.array([xxh3_128_digest(raw[start:end]) for start, end in zip(starts, ends)], pa.binary())
             places = {"start": starts - bounds[rows], "end": ends - bounds[rows], "digest": digests}
-            yield pa.record_batch({"doc": batch["doc"].take(rows), **places})
+            has_spans = "spans" in batch.column_names
+            covered = lie_within(batch["spans"], bounds, starts, ends) if has_spans else np.zeros(len(rows), bool)
+            yield pa.record_batch({"doc": batch["doc"].take(rows), **places, "covered": covered})
 
-    runs = stored(texts.mapInArrow(cut, f"doc {dict(texts.dtypes)['doc']}, start long, end long, digest binary"))
+    runs = stored(texts.mapInArrow(cut, f"{_DOC}, start long, end long, digest binary, covered boolean"))
     repeated = stored(runs.groupBy("digest").count().where("count > 1").select("digest"))
-    return split_join(runs, repeated, ["digest"], "left_semi").select("doc", "start", "end")
+    return split_join(runs.where("NOT covered"), repeated, ["digest"], "left_semi").select("doc", "start", "end")
 
 
 @staged
-def _unsettled_stretches(texts: DataFrame, spans: DataFrame, window: int, min_words: int) -> DataFrame:
+def _unsettled_stretches(texts: DataFrame, window: int, min_words: int) -> DataFrame:
     """The ``stretches`` of each text that can hold a short repeated run of words that ``spans`` miss in some place.
 
     Nearly every word starts a run, so routes rule out most runs first: those that occur once or only inside spans.
@@ -164,30 +173,24 @@ def _unsettled_stretches(texts: DataFrame, spans: DataFrame, window: int, min_wo
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bytes"):
+            bounds = offsets_of(sizes_of(batch["bytes"]))
             for rows, columns in word_excerpts(batch["bytes"], min_words, window):
-                yield pa.record_batch({"doc": batch["doc"].take(rows), **columns})
+                starts, ends = bounds[rows] + columns["start"], bounds[rows] + columns["end"]
+                covered = lie_within(batch["spans"], bounds, starts, ends)
+                yield pa.record_batch({"doc": batch["doc"].take(rows), **columns, "covered": covered})
 
-    places = stored(texts.mapInArrow(cut, "doc struct<doc_id long, text_hash long>, start long, end long, route long"))
-    # Spans are the rows without a route.
-    reached = F.max(F.when(F.isnull("route"), F.col("end"))).over(Window.partitionBy("doc").orderBy("start"))
-    marked = places.unionByName(spans, allowMissingColumns=True).withColumn("reached", F.nvl(reached, F.lit(0)))
-    unsettled = F.expr("count(*) > 1 AND any(end > reached) AS unsettled")
-    routes = marked.where("route IS NOT NULL").groupBy("route").agg(unsettled).where("unsettled").select("route")
-    return _united(split_join(places, stored(routes), ["route"], "left_semi"), "stretches")
+    places = stored(texts.mapInArrow(cut, f"{_DOC}, start long, end long, route long, covered boolean"))
+    unsettled = F.expr("count(*) > 1 AND any(NOT covered) AS unsettled")
+    routes = places.groupBy("route").agg(unsettled).where("unsettled").select("route")
+    return _united(split_join(places.drop("covered"), stored(routes), ["route"], "left_semi"), "stretches")
 
 
 @staged
 def _with_passages(spans: DataFrame, texts: DataFrame, window: int, min_words: int) -> DataFrame:
     """The ``spans`` of each text, and as ``passages`` their union with its repeated runs of ``min_words`` words."""
-
-    def piece(text: Column, stretch: Column) -> Column:
-        return F.struct(stretch.start.alias("place"), _between(text, stretch.start, stretch.end).alias("bytes"))
-
-    long = spans.select("doc", F.inline("spans"))
-    wanted = texts.join(_unsettled_stretches(texts, long, window, min_words).hint("shuffle_hash"), "doc")
-    pieces = wanted.select("doc", F.inline_outer(_for_each("stretches", piece)))
-    found = _short_passages(pieces.select(F.struct("doc", "place").alias("doc"), "bytes"), window, min_words)
-    short = found.selectExpr("doc.doc", "doc.place + start", "doc.place + end")
+    marked = texts.join(spans.hint("shuffle_hash"), "doc", "left")
+    wanted = marked.join(_unsettled_stretches(marked, window, min_words).hint("shuffle_hash"), "doc")
+    long, short = spans.select("doc", F.inline("spans")), _short_passages(wanted, window, min_words)
     return _united(long.union(short), "passages").join(spans.hint("shuffle_hash"), "doc", "left")
 
 
@@ -199,10 +202,9 @@ def _check_lengths(window: int, min_words: int | None) -> None:
 
 
 @staged
-def _spans_by_text(docs: DataFrame, window: int, max_route_excerpts: int, min_words: int | None = None) -> DataFrame:
+def _spans_by_text(texts: DataFrame, window: int, max_route_excerpts: int, min_words: int | None = None) -> DataFrame:
     # An anchor takes at least a third of a window, so that few anchors recur by chance.
     reach = min(_MAX_REACH, 1 << (2 * window // 3).bit_length() - 1)
-    texts = _keyed_texts(docs)
     places = _shared_places(texts, window, reach)
     stretches = _repeated_stretches(_distinct_excerpts(places, texts), window, reach, max_route_excerpts)
     found = split_join(places.withColumnRenamed("start", "place"), stretches, ["digest"])
@@ -212,10 +214,9 @@ def _spans_by_text(docs: DataFrame, window: int, max_route_excerpts: int, min_wo
     return _united(spans, "spans")
 
 
-def _with_spans(docs: DataFrame, carried: list[Column], spans: DataFrame) -> DataFrame:
-    """Each row as ``carried``, its ``bytes``, its repeated ``spans`` and the ``gaps`` between them."""
-    rows = docs.select(_text_key(), F.struct(*carried).alias("carried"), text_or_empty().cast("binary").alias("bytes"))
-    joined = rows.join(spans.hint("shuffle_hash"), "doc", "left").withColumn("spans", F.nvl("spans", F.array()))
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text with its repeated ``spans`` and the ``gaps`` between them."""
+    joined = texts.join(spans.hint("shuffle_hash"), "doc", "left").withColumn("spans", F.nvl("spans", F.array()))
     starts, ends = "array_prepend(spans.end, 0)", "array_append(spans.start, length(bytes))"
     return joined.withColumn("gaps", F.expr(f"zip_with({starts}, {ends}, (start, end) -> struct(start, end))"))
 
@@ -234,16 +235,17 @@ def find_repeats(
     occurs twice, byte for byte, however few bytes it takes. ``spans`` and ``kept`` do not depend on it.
 
     Equal excerpts are recognised by 128-bit digests. ``max_route_excerpts`` bounds what a task must hold at once;
-    it never changes the result.
+    it never changes the result. The texts are shuffled once, into a scratch table from which the result is read.
     """
     _check_lengths(min_bytes, min_words)
-    spans = _spans_by_text(docs, min_bytes, max_route_excerpts)
-    columns = ["carried.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "binary(kept) AS kept"]
+    texts = bucketed(_keyed_texts(docs), "doc", sized_like=docs)
+    spans = _spans_by_text(texts, min_bytes, max_route_excerpts)
+    columns = ["doc.doc_id", "bigint(length(bytes)) AS n_bytes", "spans", "binary(kept) AS kept"]
     if min_words is not None:
-        spans = _with_passages(spans, _keyed_texts(docs), min_bytes, min_words)
+        spans = _with_passages(spans, texts, min_bytes, min_words)
         columns.append("nvl(passages, array()) AS passages")
     parts = _for_each("gaps", lambda text, gap: _between(text, gap.start, gap.end).cast("string"))
-    return _with_spans(docs, [doc_id()], spans).withColumn("kept", F.array_join(parts, "")).selectExpr(*columns)
+    return _with_spans(texts, spans).withColumn("kept", F.array_join(parts, "")).selectExpr(*columns)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
@@ -268,10 +270,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None
         return _between(text, character_edge(text, gap.start, 1), character_edge(text, gap.end, -1)).cast("string")
 
     _check_lengths(min_bytes, min_words)
-    spans = _spans_by_text(docs, min_bytes, MAX_ROUTE_EXCERPTS, min_words)
+    spans = _spans_by_text(_keyed_texts(docs), min_bytes, MAX_ROUTE_EXCERPTS, min_words)
     # The other columns travel inside a struct, so that their names cannot clash with the working columns.
     others = [docs[no] for no, name in enumerate(docs.columns) if name != "text"]
-    rows = _with_spans(docs, [*others, docs.text.isNotNull().alias("text")], spans)
+    carried = F.struct(*others, docs.text.isNotNull().alias("text")).alias("carried")
+    rows = _with_spans(_keyed_texts(docs, carried), spans)
     left = F.when(F.col("carried.text"), F.array_join(_for_each("gaps", characters), ""))
     rows = rows.withColumn("left", left).where((F.size("spans") == 0) | F.col("left").rlike(r"\S"))
     return rows.select([(F.col("left") if name == "text" else rows.carried[name]).alias(name) for name in docs.columns])

@@ -1,14 +1,15 @@
 """Intermediate tables on shared storage, and the small Spark steps that several operators have in common."""
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.runtime import scratch_folder, scratch_scope
-from lapsewatch.sources.files import TemporaryFolder
+from lapsewatch.runtime import estimated_bytes, scratch_folder, scratch_scope
+from lapsewatch.sources.files import TemporaryFolder, qualified
 
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -19,13 +20,15 @@ _WHILE_STORING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# A task that holds a single bucket need not sort its rows by bucket, which Spark does unless it may open several files.
+_WHILE_BUCKETING = {**_WHILE_STORING, "spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 @contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
+def _storing(spark: SparkSession, settings: Mapping[str, str] = _WHILE_STORING) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name, value in _WHILE_STORING.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -46,6 +49,32 @@ def stored(rows: DataFrame, path: str | None = None, **options: str) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _n_buckets(rows: DataFrame) -> int:
+    """About as many as the partitions that adaptive execution would leave of a shuffle of ``rows``."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    bucket_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // bucket_bytes + 1)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def bucketed(rows: DataFrame, key: str, sized_like: DataFrame) -> DataFrame:
+    """Like ``stored``, in buckets by ``key``: the rows are shuffled once, and joins on it move only the other side.
+
+    The number of buckets follows the size of ``sized_like``, as Spark underrates a selection of long columns.
+    """
+    spark, n_buckets = rows.sparkSession, _n_buckets(sized_like)
+    name, path = f"lapsewatch_{uuid.uuid4().hex}", f"{scratch_folder(spark)}/rows"
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    try:
+        with _storing(spark, _WHILE_BUCKETING):
+            writer.saveAsTable(name, "parquet", path=qualified(spark, path), compression="zstd")
+        return spark.table(name)
+    finally:
+        # Spark learns of buckets only through its catalog. The files and the DataFrame outlast the name.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class StoredParts:
     """A scratch table with a folder for each ``part`` from 0 up, so that it can be freed as it is used up."""
 

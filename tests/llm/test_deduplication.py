@@ -9,13 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lapsewatch.llm import bwt, queries
+from lapsewatch.llm import bwt, queries, repeats
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.minhash import Similarity, shingle_sets, signatures
 from lapsewatch.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from lapsewatch.llm.repeats import find_repeats, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, corpus, in_order, prose, table_rows, tuples
+from tests.support import final_plan
 
 
 def mutated(draw: random.Random, words: list[str], n_changes: int) -> list[str]:
@@ -153,6 +154,41 @@ def test_a_shared_passage_of_over_fifty_short_words_is_reported_but_not_removed(
     assert found == [(0, 0, len(over)), (1, 0, len(over)), (2, 0, 0), (3, 0, 0)]
 
 
+def test_no_join_shuffles_the_texts_and_odd_rows_keep_their_passages(at_scale, monkeypatch):
+    long, short = (" ".join(prose(random.Random(n_words), n_words)) for n_words in (200, 51))
+    rows = [(1, long), (1, long), (1, f"a {short}"), (None, f"{short} b"), (None, None), (None, None), (2, "")]
+    plans, store, tables = [], repeats.stored, at_scale.catalog.listTables()
+
+    def store_and_note(step):
+        plans.append(step._jdf.queryExecution().executedPlan().toString())
+        return store(step)
+
+    monkeypatch.setattr(repeats, "stored", store_and_note)
+    found = find_repeats(corpus(at_scale, rows), min_words=51)
+    text_joins = [plan for plan in [*plans, final_plan(found)] if "bytes#" in plan and "Join" in plan]
+    assert text_joins
+    assert all(plan.count("Exchange") == plan.count("Join") and "Bucketed: true" in plan for plan in text_joins)
+    assert at_scale.catalog.listTables() == tables
+    expected = zip(brute_force.repeats(rows, 400), brute_force.passages(rows, 400, 51))
+    assert tuples(found) == in_order((*row, passages) for row, passages in expected)
+
+
+def test_a_run_inside_a_span_counts_as_an_occurrence_but_is_not_joined(spark, monkeypatch):
+    words = prose(random.Random(8), 200)
+    source, quote = " ".join(words), " ".join(words[70:121])
+    joined_runs, join = [], repeats.split_join
+
+    def join_and_note(rows, table, keys, how="inner"):
+        if (keys, how) == (["digest"], "left_semi"):
+            joined_runs.extend(tuples(rows.select("doc.doc_id", "start", "end")))
+        return join(rows, table, keys, how)
+
+    monkeypatch.setattr(repeats, "split_join", join_and_note)
+    found = find_repeats(corpus(spark, enumerate([source, source, quote])), min_words=51)
+    assert joined_runs == [(2, 0, len(quote))]
+    assert tuples(found.where("doc_id = 2"), "spans", "passages") == [([], [{"start": 0, "end": len(quote)}])]
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert tuples(find_repeats(corpus(spark, []), min_words=51)) == []
 
