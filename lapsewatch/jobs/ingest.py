@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_date, utc_midnight, utc_year
@@ -15,6 +15,7 @@ from lapsewatch.operators.joins import dimension_join
 from lapsewatch.operators.quality import with_review_status
 from lapsewatch.runtime import concurrently, materialize
 from lapsewatch.sources.keyed import KeyedTable
+from lapsewatch.sources.progress import Progress
 from lapsewatch.sources.schemas import HOTELS, REVIEW_EXPORTS, REVIEW_FIELDS, REVIEWS, TYPED_REVIEWS, USERS, conform
 from lapsewatch.sources.sqlite import read_sqlite
 from lapsewatch.sources.tables import Sources
@@ -92,6 +93,26 @@ def current_reviews(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/reviews", deliveries.CURRENT_REVIEWS, deliveries.DELIVERY_KEY)
 
 
+def _add_to_journal(batch: DataFrame, journal: VersionedStore, table: KeyedTable) -> list[str] | None:
+    """Store the rows that the journal lacks as its next part. A batch that comes unchanged is known by its fingerprint.
+
+    A new batch is read once: its fingerprint and its buckets in ``table``, which are returned, are noted on the way.
+    """
+    spark = batch.sparkSession
+    taken = Progress(spark, journal.path, "taken")
+    checksum = F.sum(digest(*REVIEWS)[0].cast("decimal(38)"))
+    fingerprint = F.concat_ws(".", F.count("*"), F.coalesce(checksum, F.lit(0))).alias("fingerprint")
+    if journal.versions():
+        (name,) = batch.agg(fingerprint).first()
+        unseen = batch.exceptAll(read_appended(spark, journal.path, REVIEWS))
+        taken.run_once(name, partial(append_batch, unseen, journal.path, name))
+        return None
+    noted = Observation()
+    append_batch(batch.observe(noted, fingerprint, table.touched_buckets().alias("buckets")), journal.path, "first")
+    taken.mark(noted.get["fingerprint"])
+    return noted.get["buckets"]
+
+
 def merge_batch(batch: DataFrame, path: str, batch_name: str) -> None:
     """Merge each delivery of a named batch once. Rows without a whole key go to ``<path>/quarantine``.
 
@@ -101,16 +122,14 @@ def merge_batch(batch: DataFrame, path: str, batch_name: str) -> None:
     spark = batch.sparkSession
     batch = conform(batch, REVIEWS, batch_name)
     journal = VersionedStore(spark, f"{path}/journal/{checked_tag(batch_name)}")
-    n_rows, checksum = batch.agg(F.count("*"), F.sum(digest(*REVIEWS)[0].cast("decimal(38)"))).first()
-    unseen = batch.exceptAll(read_appended(spark, journal.path, REVIEWS)) if journal.versions() else batch
-    append_batch(unseen, journal.path, f"{n_rows}.{checksum or 0}")
-
     table = current_reviews(spark, path)
+    touched = _add_to_journal(batch, journal, table)
+
     for part in journal.versions():
         rows, part_name = part.read(ADDED_TABLE), f"{batch_name}.{part.number}"
         keyless = rows.where(~deliveries.has_delivery_key())
         keyed = deliveries.as_deliveries(rows)
-        merge = partial(table.merge, part_name, keyed, deliveries.latest_deliveries, is_stored=True)
+        merge = partial(table.merge, part_name, keyed, deliveries.latest_deliveries, is_stored=True, touched=touched)
         concurrently(spark, [merge, partial(append_batch, keyless, f"{path}/quarantine", part_name)])
 
 

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.constants import empty_frame
@@ -57,20 +57,31 @@ class KeyedTable:
         """Replace all stored rows of the keys in ``rows``, and insert the new keys. False if the batch was skipped."""
         return self._apply(batch_name, lambda: rows)
 
+    def touched_buckets(self) -> Column:
+        """The aggregate that lists the buckets of a batch's keys."""
+        self._refresh()
+        return F.collect_set(self._bucket())
+
     @scratch_scope()
     def merge(
-        self, batch_name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], is_stored: bool = False
+        self,
+        batch_name: str,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        is_stored: bool = False,
+        touched: Sequence[str] | None = None,
     ) -> bool:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
         In a large table, those rows are found by the hashes of their keys, and all others stay where they are.
         ``rows`` are read several times, so they are first copied unless they come from a table that ``is_stored``.
+        A caller that already has their ``touched_buckets`` saves one of those reads by giving them as ``touched``.
         """
 
         def combined() -> DataFrame:
             batch = rows if is_stored else materialize(rows)
-            touched = [bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()]
-            return combine(self._current(touched, only=batch.select(*self.keys)).select(*rows.columns).union(batch))
+            buckets = touched or [bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()]
+            return combine(self._current(buckets, only=batch.select(*self.keys)).select(*rows.columns).union(batch))
 
         return self._apply(batch_name, combined, gather=False)
 
@@ -95,10 +106,8 @@ class KeyedTable:
         chains = [self._folders[bucket] for bucket in buckets if bucket in self._folders]
         if not chains:
             return empty_frame(self.spark, ddl(self.schema))
-        reader = self.spark.read.schema(ddl({**self.schema, "_version": "int"}))
-        rows = reader.parquet(*[folder for chain in chains for folder in chain])
-        if only is not None:
-            rows = self._of_keys(rows, only)
+        folders = [folder for chain in chains for folder in chain]
+        rows = self._rows_in(folders) if only is None else self._of_keys(folders, only)
         if max(map(len, chains)) == 1:
             return rows.select(*self.schema)
         if only is not None or is_small(rows):
@@ -108,14 +117,26 @@ class KeyedTable:
         unchanged = self._by_hashes(rows, changed, "left_anti").select(*self.schema)
         return unchanged.union(self._newest(self._by_hashes(rows, changed)))
 
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        columns = ddl({**self.schema, "_version": "int"})
+        return self.spark.read.schema(columns).parquet(*folders) if folders else empty_frame(self.spark, columns)
+
     def _by_hashes(self, rows: DataFrame, hashes: DataFrame, how: str = "left_semi") -> DataFrame:
         return rows.join(broadcast_if_small(hashes), self._key_hash() == F.col("_hash"), how)
 
-    def _of_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows with one of ``keys``. Hashes only narrow the search; the keys themselves decide."""
+    def _of_keys(self, folders: Sequence[str], keys: DataFrame) -> DataFrame:
+        """The rows with one of ``keys``. Hashes only narrow the search; the keys themselves decide.
+
+        Of a large table, whole rows are read only from the versions in which one of the hashes was found.
+        """
+        rows = self._rows_in(folders)
         if not is_small(rows):
-            held, wanted = (side.select(self._key_hash().alias("_hash")) for side in (rows, keys))
-            shared = materialize(held.join(wanted.distinct(), "_hash", "left_semi").distinct())
+            key_hash, found = self._key_hash().alias("_hash"), Observation()
+            hits = rows.select(key_hash, "_version").join(keys.select(key_hash).distinct(), "_hash", "left_semi")
+            hits = hits.distinct().observe(found, F.collect_set("_version").alias("versions"))
+            shared, numbers = materialize(hits.select("_hash")), found.get["versions"]
+            paths = tuple(f"{version.path}/" for version in self._versions if version.number in numbers)
+            rows = self._rows_in([folder for folder in folders if folder.startswith(paths)])
             rows, keys = self._by_hashes(rows, shared), self._by_hashes(keys, shared)
         keys = keys.distinct()
         return rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in self.keys], "left_semi")

@@ -16,11 +16,12 @@ from lapsewatch.operators.features import feature_book
 from lapsewatch.plans import labels_sql, quality_sql, schedule, scoring_sql, study_sql
 from lapsewatch.plans.models import churn_end_to_end
 from lapsewatch.sources.keyed import KeyedTable
+from lapsewatch.sources.progress import Progress
 from lapsewatch.sources.schemas import FEATURE_BOOK, REVIEW_EXPORTS, REVIEWS, SchemaError
 from lapsewatch.sources.snapshots import SnapshotTable
 from lapsewatch.sources.tables import read_panel_and_lexicon, read_sources, read_table, read_tables
 from lapsewatch.sources.versions import VersionedStore, read_appended, read_published
-from tests.support import Stopped, assert_same_rows, duckdb_result, stop_at_call
+from tests.support import Stopped, assert_same_rows, counting_reads, duckdb_result, frame, stop_at_call
 
 DATES = [date(2023, 12, 31), date(2024, 6, 30), date(2024, 12, 31)]
 
@@ -91,6 +92,26 @@ def test_a_year_that_has_grown_is_merged_without_counting_its_old_rows_again(sou
     assert_same_rows(merged, duckdb_result(awkward_dir, quality_sql.MERGE_REVIEW_BATCHES))
 
 
+@pytest.mark.parametrize("n_copies", [0, 2])
+def test_a_batch_is_read_once_when_new_and_once_when_it_comes_again(spark, tmp_path, n_copies):
+    records, path = [{"review_id": "r", "user_id": "u"}, {"review_id": "r"}, {}] * n_copies, str(tmp_path)
+    batch, n_read = counting_reads(frame(spark, REVIEWS, records))
+    for n_deliveries in (1, 2):
+        ingest.merge_batch(batch, path, "first")
+        assert n_read.value == n_deliveries * len(records)
+    merged = ingest.current_reviews(spark, path).read().select("review_id", "user_id", "n_deliveries")
+    assert merged.collect() == ([("r", "u", n_copies)] if n_copies else [])
+    assert read_appended(spark, f"{path}/quarantine", REVIEWS).count() == 2 * n_copies
+
+
+def test_a_stop_before_a_batchs_fingerprint_is_kept_counts_no_row_twice(spark, tmp_path):
+    batch = frame(spark, REVIEWS, [{"review_id": "r", "user_id": "u"}] * 2)
+    with stop_at_call(Progress, "mark", 1), pytest.raises(Stopped):
+        ingest.merge_batch(batch, str(tmp_path), "first")
+    ingest.merge_batch(batch, str(tmp_path), "first")
+    assert ingest.current_reviews(spark, str(tmp_path)).read().select("n_deliveries").collect() == [(2,)]
+
+
 @pytest.mark.parametrize("ending", ["; -- it's done", ";\n/* a; b */ ;\n-- c\n", " -- no semicolon"])
 def test_a_query_may_end_in_comments(sources, ending):
     assert dated_query(f"SELECT '; --' -- why;\n{ending}", sources._asdict(), DATES[0]).collect() == [("; --",)]

@@ -173,6 +173,23 @@ def test_only_the_changed_keys_of_a_large_table_are_shuffled_to_merge_or_read_it
     assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftAnti", final_plan(table.read()))
 
 
+def test_a_merge_fetches_rows_only_from_the_versions_that_hold_its_keys(at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_DIMENSION_BYTES", 0)
+    table, fetched = KeyedTable(at_scale, str(tmp_path), PAIRS, ["key"], n_buckets=1), []
+    for name, rows in {"one": [("a", 1), (None, 1)], "two": [("b", 2)], "three": [(None, 3)]}.items():
+        table.upsert(name, table_of(at_scale, PAIRS, *rows))
+
+    def add_up(rows):
+        fetched.append(set(re.findall(r"-batch-(\w+)/", " ".join(rows.inputFiles()))))
+        return rows.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    table.merge("known", table_of(at_scale, PAIRS, (None, 10), (None, 10)), add_up)
+    table.merge("new", table_of(at_scale, PAIRS, ("c", 4)), add_up)
+    table.merge("empty", table_of(at_scale, PAIRS), add_up)
+    assert fetched == [{"one", "three"}, set(), set()]
+    assert content(table.read()) == [("a", 1), ("b", 2), ("c", 4), (None, 23)]
+
+
 def test_a_name_leads_every_session_to_the_latest_version(spark, tmp_path):
     name_folders(spark, "latest_pairs", [], PAIRS)
     assert spark.table("latest_pairs").dtypes == list(PAIRS.items())
