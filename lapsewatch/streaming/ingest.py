@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import RATINGS
@@ -27,19 +27,26 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_STORED_COLUMNS).parquet(path)
 
 
-def append_new_reviews(batch: DataFrame, path: str) -> None:
-    """Append the batch's dated reviews that the table lacks. Repeating a batch, or part of one, adds nothing.
+def _not_stored(reviews: DataFrame, path: str) -> DataFrame:
+    """Those of some distinct reviews that the table lacks.
 
     A review can be resent years later, so the table itself is the memory, not a state store that
     would grow for ever. Only the digests of the batch's years are read, and they are filtered
     by the batch first, so a small batch is broadcast and the table is never shuffled.
     """
-    distinct = dated(batch).withColumns(numbers(RATINGS)).select(*TYPED_REVIEWS).distinct()
-    arrived = materialize(distinct.select("*", *digest(*TYPED_REVIEWS), F.year("review_date").alias("review_year")))
-    years = [year for (year,) in arrived.select("review_year").distinct().collect()]
-    candidates = _stored(batch.sparkSession, path).where(F.col("review_year").isin(years)).select(*DIGEST)
+    noted = Observation()
+    arrived = materialize(reviews.observe(noted, F.collect_set("review_year").alias("years")))
+    years = noted.get["years"]
+    candidates = _stored(reviews.sparkSession, path).where(F.col("review_year").isin(years)).select(*DIGEST)
     resent = candidates.join(arrived.select(*DIGEST), list(DIGEST), "left_semi")
-    new = lookup_join(arrived, resent, DIGEST, "left_anti").select(*arrived.columns)
+    return lookup_join(arrived, resent, DIGEST, "left_anti").select(*arrived.columns)
+
+
+def append_new_reviews(batch: DataFrame, path: str) -> None:
+    """Append the batch's dated reviews that the table lacks. Repeating a batch, or part of one, adds nothing."""
+    distinct = dated(batch).withColumns(numbers(RATINGS)).select(*TYPED_REVIEWS).distinct()
+    reviews = distinct.select("*", *digest(*TYPED_REVIEWS), F.year("review_date").alias("review_year"))
+    new = _not_stored(reviews, path) if files.exists(batch.sparkSession, path) else reviews
     new.write.parquet(path, mode="append", partitionBy="review_year")
 
 

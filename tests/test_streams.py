@@ -1,6 +1,7 @@
 """Stream jobs resume after a stop, and take late rows into account."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +71,30 @@ def test_late_reviews_withdraw_a_verdict_and_activate_an_earlier_return(deliver,
     assert {row.ref_date.year: row.churn for row in job.catch_up().collect()} == {2022: 0, 2023: 0}
 
 
+def test_ingest_copies_no_first_batch_and_runs_no_query_for_the_years(at_scale, tmp_path):
+    path, day = str(tmp_path / "reviews"), {"review_date": "2024-02-29"}
+    first = frame(at_scale, REVIEWS, [day, day, {**day, "score_overall": float("nan")}, {}])
+    second = frame(at_scale, REVIEWS, [day, {**day, "review_text": ""}, {"review_date": "2021-01-01"}])
+    with (
+        mock.patch.object(ingest, "materialize", wraps=ingest.materialize) as copy,
+        mock.patch.object(type(first), "collect", autospec=True, side_effect=type(first).collect) as collect,
+    ):
+        for batch in (first, second):
+            ingest.append_new_reviews(batch, path)
+    assert copy.call_count == 1
+    assert ["review_year"] not in [call.args[0].columns for call in collect.call_args_list]
+    stored = at_scale.read.parquet(path).select("review_year", "review_text").orderBy("review_year", "review_text")
+    assert stored.collect() == [(2021, None), (2024, None), (2024, "")]
+
+
+def test_ingest_takes_batches_with_no_dated_or_no_new_rows(deliver, tmp_path):
+    job = ingest.review_ingest(deliver(None), str(tmp_path / "out"))
+    assert job.catch_up().count() == 0
+    for days in (["2024-01-01"] * 2, ["2023-02-29"], [], ["2024-01-01"]):
+        deliver(*days)
+        assert job.catch_up().select("review_date").collect() == [(date(2024, 1, 1),)]
+
+
 def test_ingest_sets_every_undated_row_aside_unchanged(spark, awkward_dir, tmp_path):
     reviews = read_table(spark, awkward_dir, "reviews")
     ingest.review_ingest(replay(reviews, REVIEWS, str(tmp_path / "in")), str(tmp_path / "out")).catch_up()
